@@ -19,8 +19,8 @@ from gridlift.sources.tables import small_table
 MAX_LEAVES = 1_000_000
 
 
-def _from_rows(leaves: Sequence[Row], names: Sequence[str]) -> LeafModel:
-    """A test on a feature that isn't among the names counts as a test on a null, and is settled here."""
+def model_from_rows(leaves: Sequence[Row], names: Sequence[str]) -> LeafModel:
+    """The model in the rows of a leaf table. A test on a feature that isn't among the names is a test on a null."""
     places = {name: place for place, name in enumerate(names)}
     tests: dict[tuple, int] = {}
     kept = []
@@ -38,7 +38,7 @@ def _from_rows(leaves: Sequence[Row], names: Sequence[str]) -> LeafModel:
 
 def read_model(leaves: DataFrame, design: Design) -> Scorer:
     """The model in a leaf table, over the features of ``design``."""
-    return Scorer(design, _from_rows(collect_small(leaves, MAX_LEAVES, "leaves in one model"), design.names))
+    return Scorer(design, model_from_rows(collect_small(leaves, MAX_LEAVES, "leaves in one model"), design.names))
 
 
 def read_raw_model(leaves: DataFrame, columns: Sequence[str], always: Sequence[str] = ()) -> Scorer:
@@ -46,7 +46,7 @@ def read_raw_model(leaves: DataFrame, columns: Sequence[str], always: Sequence[s
     rows = collect_small(leaves, MAX_LEAVES, "leaves in one model")
     needed = {test.feature for leaf in rows for test in leaf.tests if test}.union(always)
     design = raw_design([name for name in columns if name in needed])
-    return Scorer(design, _from_rows(rows, design.names))
+    return Scorer(design, model_from_rows(rows, design.names))
 
 
 def save_model(workspace: Workspace, name: str, scorer: Scorer) -> None:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlift.functions.stats import varies
 from gridlift.functions.text import quoted, text_array
-from gridlift.operators.ordering import ranked_values
-from gridlift.operators.relational import melt
+from gridlift.operators.ordering import sort_tally, values_at
+from gridlift.operators.profile import tally_numbers
 from gridlift.operators.sizing import spread
 from gridlift.sources.tables import small_table
 
@@ -51,13 +51,14 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 def with_rank_bins(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Replace each value by ``bins`` times the share of values below it, rounded down; nulls get the bin -1."""
-    ranked = ranked_values(melt(df, columns, "double"), ["column_name"], "value")
-    starts = ranked.groupBy("column_name", F.expr(f"{bins} * below DIV total AS bin")).agg(F.min("value")).collect()
+    # A value reaches bin k once it exceeds the last of the lowest k / bins of the values.
+    ranks = {f"edge_{k}": f"({k} * total + {bins - 1}) DIV {bins} - 1" for k in range(1, bins)}
+    blocks = sort_tally(tally_numbers({"": df.select(*columns)}), ["column_no"])
+    edges = {columns[number]: own for number, _, *own in values_at(blocks, ["column_no"], ranks).collect()}
 
     def bin_of(name: str) -> str:
-        own = sorted(((number, start) for column, number, start in starts if column == name), reverse=True)
-        cases = " ".join(f"WHEN double({quoted(name)}) >= {start!r}D THEN {number}" for number, start in own)
-        return f"CASE WHEN {quoted(name)} IS NULL THEN -1 {cases} END"
+        exceeded = [f"int(double({quoted(name)}) > {edge!r}D)" for edge in edges.get(name, [0.0])]
+        return f"coalesce({' + '.join(exceeded)}, -1)"
 
     return df.withColumns({name: F.expr(bin_of(name)) for name in columns})
 
@@ -106,7 +107,7 @@ def redundant_clusters(distances: DataFrame, features: Iterable[str], cutoff: fl
     return sorted(sorted(cluster) for cluster in set(cluster_of.values()))
 
 
-def pair_names(pairs: Sequence[tuple[str, str]]) -> list:
+def pair_names(pairs: Sequence[tuple[str, str]]) -> list[Column]:
     """The columns ``column_a`` and ``column_b`` for the ``pair_no`` that ``column_pairs`` gave."""
     return [
         text_array(pair[end] for pair in pairs)[F.col("pair_no")].alias(name)

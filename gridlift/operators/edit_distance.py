@@ -12,8 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlift.operators.joins import signature_join
-from gridlift.operators.relational import distinct_values
+from gridlift.operators.joins import tiled_join, with_crowd_sizes
 from gridlift.operators.sizing import spread
 
 _INTACT = 3
@@ -42,7 +41,8 @@ def _signatures(names: DataFrame, edits: int, shifted: bool) -> DataFrame:
         return f"segment{at}, substring({name}, {start} + shift{at} + 1, {end} - {start})"
 
     return (
-        spread(distinct_values(names, name), name)
+        spread(names.dropna(), name)
+        .distinct()
         .selectExpr(name, f"inline(array({layouts})) AS (gain, {fields})")
         .selectExpr("*", f"char_length({name}) - gain AS size")
         .where("size >= 0")
@@ -54,5 +54,5 @@ def pairs_within(left: DataFrame, right: DataFrame, edits: int = 2) -> DataFrame
     """Pair the distinct non-null names of two one-column tables that are at most ``edits`` code points apart."""
     (a,), (b,) = left.columns, right.columns
     near = F.levenshtein(a, b, edits) >= 0
-    met = signature_join(_signatures(left, edits, False), _signatures(right, edits, True), (a, b), near)
+    met = tiled_join(*with_crowd_sizes(_signatures(left, edits, False), _signatures(right, edits, True)), (a, b), near)
     return met.distinct().select(a, b, F.levenshtein(a, b, edits).alias("distance"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlift.functions.days import calendar_features
 from gridlift.functions.grid import grid_zone
-from gridlift.functions.text import split_tags, sql_text
+from gridlift.functions.text import sql_text
 from gridlift.operators.distributions import MAX_WIDE_COLUMNS
 from gridlift.operators.feeds import DAY_AND_GAME
 from gridlift.operators.joins import lookup_join
@@ -42,9 +42,13 @@ NUMBERS = (*UNSCALED, *(f"{name}_z" for name in SCALED), "occurrences")
 POSITION_FEATURES = ("grid_row", "grid_col", "zone", "weighting_tile", "location_weighting", "weighted_days")
 
 
-def game_days(history: DataFrame) -> DataFrame:
-    """Each game's first tile of a day. Takings are per game and day, so further tiles would repeat the label."""
-    return keep_first(history, DAY_AND_GAME, "row_id")
+def game_days(history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each game's first tile of a day, with ``row_id``, day, game and the further ``columns`` (all by default).
+
+    Takings are per game and day, so further tiles would only repeat the label.
+    """
+    needed = history if columns is None else history.select("row_id", *DAY_AND_GAME, *columns)
+    return keep_first(needed, DAY_AND_GAME, "row_id")
 
 
 def with_rtp(df: DataFrame) -> DataFrame:
@@ -56,9 +60,12 @@ def indicator_flags(legacy_weekday: bool = False) -> Column:
     """The indicators that are 1 for a row, as sorted ``name=value`` texts: categories, calendar, zone and themes."""
     single = {name: F.col(name) for name in CATEGORIES}
     single |= calendar_features("play_date", legacy_weekday) | {"zone": grid_zone().cast("string")}
-    named = F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in single.items()))
-    themes = F.transform(split_tags("themes"), lambda theme: F.concat(F.lit("theme="), theme))
-    return F.sort_array(F.concat(F.array_compact(named), themes))
+    # A null category and an empty theme both end up as this, to be removed together. No step needs a lambda, which
+    # would keep the expression out of generated code.
+    blank = F.lit("theme=")
+    named = F.array(*(F.coalesce(F.concat(F.lit(f"{name}="), value), blank) for name, value in single.items()))
+    themes = F.expr("split(concat('theme=', replace(coalesce(themes, ''), ',', ',theme=')), ',')")
+    return F.sort_array(F.array_remove(F.concat(named, F.array_distinct(themes)), blank))
 
 
 @dataclass(frozen=True)

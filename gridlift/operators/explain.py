@@ -63,7 +63,7 @@ class Explainer:
         return float(self.scorer.model.predict(self.background).mean())
 
     def exact(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``, ``base_value`` and the array ``phi`` of a tree model's exact Shapley values."""
+        """Add ``prediction``, ``base_value`` and the array ``phi`` of exact Shapley values (trees or linear)."""
         return self._attribute(df, partial(exact_shapley, self.scorer.model, self.background))
 
     def sampled(self, df: DataFrame, walks: int = 100, seed: int = 0) -> DataFrame:

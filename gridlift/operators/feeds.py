@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlift.functions.days import parse_day
-from gridlift.operators.joins import lookup_join
+from gridlift.operators.joins import lookup_join, measured_for
 from gridlift.operators.relational import distinct_values, group_concat, keep_first, prefix_clashes, replace_values
+from gridlift.operators.sizing import will_be_broadcast
 from gridlift.sources.schemas import MEASURES
 
 DAY_AND_GROUP = ("play_date", "game_group_id")
@@ -69,24 +70,26 @@ def with_themes(games: DataFrame, themes: DataFrame) -> DataFrame:
 def with_games(tracking: DataFrame, games: DataFrame, how: str = "left") -> DataFrame:
     """Add the day and the catalogue row of each tile's search string. The tile's own game id is ``tracked_game_id``."""
     tiles = prefix_clashes(tracking, games, "search_string_id", "tracked_")
-    joined = lookup_join(tiles, games, "search_string_id", how, spread_by="line_no")
+    joined = lookup_join(tiles, measured_for(tiles, games), "search_string_id", how, spread_by="line_no")
     return joined.withColumn("play_date", parse_day("track_date"))
 
 
 def with_pages(tiles: DataFrame, grid: DataFrame, pages: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the page that the grid names for each tile's location. That page's id is ``grid_page_id``."""
-    located = lookup_join(grid.select("location_id", "page_id"), pages, "page_id", spread_by="location_id")
-    located = located.withColumnRenamed("page_id", "grid_page_id")
-    return lookup_join(tiles, located, "location_id", spread_by="line_no", keys_from=keys_from)
+    locations = grid.selectExpr("location_id", "page_id AS grid_page_id")
+    pages = pages.withColumnRenamed("page_id", "grid_page_id")
+    if will_be_broadcast(pages):
+        located = lookup_join(tiles, locations, "location_id", spread_by="line_no", keys_from=keys_from)
+        return located.join(pages, "grid_page_id", "left")
+    # Too many pages to broadcast: joining them to the grid first saves the tiles a shuffle.
+    locations = lookup_join(locations, pages, "grid_page_id", spread_by="location_id")
+    return lookup_join(tiles, locations, "location_id", spread_by="line_no", keys_from=keys_from)
 
 
 def flatten_tracking(
     tracking: DataFrame, games: DataFrame, themes: DataFrame, grid: DataFrame, pages: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """One row per tile with its game, themes and page; ``how='inner'`` keeps only the tiles of the given games.
-
-    The small tables are joined to each other first, so the tiles pass through two joins instead of four.
-    """
+    """One row per tile with its game, themes and page; ``how='inner'`` keeps only the tiles of the given games."""
     return with_pages(with_games(tracking, with_themes(games, themes), how), grid, pages, keys_from=tracking)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlift.operators.sizing import scanned_bytes, shuffle_partitions, will_be_broadcast
+from gridlift.sources.storage import materialise
 from gridlift.sources.tables import small_table
 
 # An input of this stored size is no burden even if it all meets in one task.
@@ -33,6 +34,14 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     return [(key, math.ceil(pieces * seen / total)) for key, seen in counts.items() if seen > least]
 
 
+def measured_for(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Store a lookup that was made by joining or grouping, before it meets a large table.
+
+    Spark then goes by its true size instead of a far too high estimate, and may spare the large table a shuffle.
+    """
+    return materialise(lookup, "lookup") if scanned_bytes(facts) > SMALL_INPUT_BYTES else lookup
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -66,37 +75,32 @@ def lookup_join(
     return dealt.drop(*helpers).join(repeated.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
 
 
-def signature_join(left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column) -> DataFrame:
+def with_crowd_sizes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``lefts`` and ``rights``, each side's rows with the same ``signature``, where either would fill a tile."""
+    sides = left.selectExpr("signature", "true AS is_left").union(right.selectExpr("signature", "false"))
+    counts = sides.groupBy("signature").agg(F.expr("count_if(is_left) lefts"), F.expr("count_if(NOT is_left) rights"))
+    crowds = materialise(counts.where(F.greatest("lefts", "rights") > TILE_ROWS), "crowds")
+    return left.join(crowds, "signature", "left"), right.join(crowds, "signature", "left")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column) -> DataFrame:
     """Join on the column ``signature`` and keep the pairs that meet ``condition``, which is tested inside the join.
 
-    A crowded signature is cut into tiles of about ``TILE_ROWS`` rows per side by a hash of each side's id column,
-    so that no task meets a whole crowd and no pair is lost.
+    Both sides say in ``lefts`` and ``rights`` how crowded a signature is. A crowd is cut into tiles of about
+    ``TILE_ROWS`` rows per side by a hash of each side's id column, so no task meets all of it and no pair is lost.
     """
-    sides = left.select("signature", F.lit(True).alias("is_left")).unionByName(
-        right.select("signature", F.lit(False).alias("is_left"))
-    )
-    crowded = (
-        sides.groupBy("signature")
-        .agg(
-            F.ceil(F.count_if("is_left") / TILE_ROWS).alias("left_tiles"),
-            F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("right_tiles"),
-        )
-        .where("left_tiles > 1 OR right_tiles > 1")
-    )
-    tile = ["signature", "left_tile", "right_tile"]
+    tile = ["signature", "lefts_tile", "rights_tile"]
 
     def tiled(side: DataFrame, own: str, other: str, id_column: str) -> DataFrame:
-        own_tiles, other_tiles = (F.greatest(f"{name}_tiles", F.lit(1)) for name in (own, other))
-        return (
-            side.join(crowded, "signature", "left")
-            .withColumn(f"{own}_tile", F.pmod(F.xxhash64(id_column), own_tiles))
-            .withColumn(f"{other}_tile", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
-            .drop("left_tiles", "right_tiles")
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
-        )
-
-    tiled_right = tiled(right, "right", "left", ids[1]).hint("merge")
-    return tiled(left, "left", "right", ids[0]).join(tiled_right, tile).where(condition).drop(*tile)
+        own_tiles, other_tiles = (f"greatest(1, ceil({rows} / {TILE_ROWS}))" for rows in (own, other))
+        return side.selectExpr(
+            "* EXCEPT (lefts, rights)",
+            f"pmod(xxhash64({id_column}), {own_tiles}) AS {own}_tile",
+            f"explode(sequence(0, {other_tiles} - 1)) AS {other}_tile",
+        ).repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    tiled_right = tiled(right, "rights", "lefts", ids[1]).hint("merge")
+    return tiled(left, "lefts", "rights", ids[0]).join(tiled_right, tile).where(condition).drop(*tile)
 
 
 def audit_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and exact quantiles over tables and groups of any size.
+"""Row numbers, values by rank and exact quantiles, over tables and groups of any size.
 
 Rows are split by range and counted within each range. Only the ranges' totals are brought together, so no task
 ever holds a whole table or a whole group.
@@ -16,6 +16,8 @@ from gridlift.sources.storage import checkpoint, materialise
 from gridlift.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+# Sorted values are counted in blocks of 2^18, and only the blocks that hold a wanted rank are looked into.
+BLOCK_BITS = 18
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -26,52 +28,61 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     placed = checkpoint(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
+        .selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place")
     )
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
-    starts = small_table(df.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "_range int, _start bigint")
-    return placed.join(F.broadcast(starts), "_range").select(F.expr("_start + _place").alias(name), *df.columns)
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    per_range = F.broadcast(small_table(df.sparkSession, starts, "_range int, _start bigint"))
+    return placed.join(per_range, "_range").select(F.expr("_start + _place").alias(name), *df.columns)
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "ranking") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task keeps only its own first ``k``."""
-    first = df.orderBy(*order).limit(k).withColumn("_all", F.lit(0))
-    return first.withColumn(name, F.row_number().over(Window.partitionBy("_all").orderBy(*order))).drop("_all")
+    return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct value: its rows (``weight``), the rows ``below`` it and the group's ``total``.
+def tally(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct ``value``s with their number of rows, the ``weight``. Rows with a null are left out."""
+    return df.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
 
-    Rows with a null key or value are left out.
-    """
-    counts = df.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("weight"))
-    ranged = materialise(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()), "ranges")
+
+def sort_tally(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store a tally in order of group and value, cut into numbered blocks."""
+    ordered = tallied.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    return materialise(ordered.selectExpr("*", f"monotonically_increasing_id() >> {BLOCK_BITS} AS block"), "tally")
+
+
+def values_at(blocks: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Per group of a sorted tally, its ``total`` weight and the value at each rank, from 0, given as SQL of ``total``."""
     group = Window.partitionBy(*keys)
-    starts = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.sum("weight").alias("_rows"))
-        .select(
-            *keys,
-            "_range",
-            (F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")).alias("_start"),
-            F.sum("_rows").over(group).alias("total"),
-        )
+    holds_rank = " OR ".join(f"({rank}) - start BETWEEN 0 AND rows - 1" for rank in ranks.values())
+    wanted = (
+        blocks.groupBy(*keys, "block")
+        .agg(F.sum("weight").alias("rows"))
+        .withColumn("start", F.sum("rows").over(group.orderBy("block")) - F.col("rows"))
+        .withColumn("total", F.sum("rows").over(group))
+        .where(holds_rank)
+    )
+    in_block = Window.partitionBy(*keys, "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        blocks.join(wanted, [*keys, "block"])
+        .withColumn("below", F.col("start") + F.sum("weight").over(in_block) - F.col("weight"))
+        .groupBy(*keys, "total")
+        .agg(*(F.expr(f"max(value) FILTER (WHERE below <= {rank})").alias(name) for name, rank in ranks.items()))
+    )
+
+
+def quantiles_of(blocks: DataFrame, keys: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Exact quantiles per group of a sorted tally: share ``p`` interpolates at place ``p * (n - 1)``."""
+    places = {name: f"({share}D * (total - 1))" for name, share in shares.items()}
+    ranks = {f"{name}_{end}": end + place for name, place in places.items() for end in ("floor", "ceil")}
+    return values_at(blocks, keys, ranks).selectExpr(
+        *keys, *(f"{q}_floor + ({place} - floor{place}) * ({q}_ceil - {q}_floor) AS {q}" for q, place in places.items())
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    below = F.col("_start") + F.sum("weight").over(so_far) - F.col("weight")
-    return ranged.join(starts, [*keys, "_range"]).select(*keys, value, "weight", below.alias("below"), "total")
 
 
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Exact quantiles per group: share ``p`` interpolates at place ``p * (n - 1)`` of the sorted values."""
-
-    def quantile(share: float) -> str:
-        place = f"({share}D * (total - 1))"
-        lower, upper = (f"max({value}) FILTER (WHERE below <= {end}{place})" for end in ("floor", "ceil"))
-        return f"{lower} + max({place} - floor{place}) * ({upper} - {lower})"
-
-    ranked = ranked_values(df, keys, value)
-    return ranked.groupBy(*keys).agg(*(F.expr(quantile(share)).alias(name) for name, share in shares.items()))
+    """Exact quantiles of a column per group. Spark's ``percentile`` would hold each group's values in one task."""
+    return quantiles_of(sort_tally(tally(df, keys, value), keys), keys, shares)

@@ -53,14 +53,18 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def keep_first(df: DataFrame, keys: Sequence[str], order: str, *totals: Column) -> DataFrame:
     """Keep the row with the lowest ``order`` of each key, and add ``totals`` aggregated over all the key's rows.
 
-    ``order`` must be filled and tell a key's rows apart. Each task reduces its own rows before the shuffle, and
-    columns that nobody asks for are never read.
+    ``order`` must be filled and tell a key's rows apart. Each task reduces its own rows before the shuffle.
     """
-    firsts = [
-        F.expr(f"min_by({quoted(name)}, {quoted(order)}) AS {quoted(name)}") for name in df.columns if name not in keys
-    ]
-    kept = df.groupBy(*keys).agg(*firsts, *totals)
-    return kept.select(*df.columns, *kept.columns[len(df.columns) :])
+    others = [field for field in df.schema if field.name not in keys]
+    names = [quoted(field.name) for field in others]
+    # Numbers fit a hash aggregate one by one. Anything else makes Spark sort, and then one struct is much cheaper.
+    if all(isinstance(field.dataType, NumericType) for field in others):
+        first = f"struct({', '.join(f'min_by({name}, {quoted(order)}) AS {name}' for name in names)})"
+    else:
+        first = f"min_by(struct({', '.join(names)}), {quoted(order)})"
+    kept = df.groupBy(*keys).agg(F.expr(first).alias("_first"), *totals)
+    columns = (quoted(name) if name in keys else f"_first.{quoted(name)}" for name in df.columns)
+    return kept.selectExpr(*columns, *kept.columns[len(keys) + 1 :])
 
 
 def with_first(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

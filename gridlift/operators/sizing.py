@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-# Below this much input per core, a scan gives too few tasks for work that is heavy per row.
-_BYTES_PER_CORE = 32 << 20
+# Spark doesn't cut files into pieces smaller than this, so less input per core leaves cores without a task.
+_BYTES_PER_CORE = 4 << 20
 
 
 class TooLargeError(ValueError):

@@ -86,7 +86,7 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_move_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a game's turnover changes from one day to the next when its tile moves between zones or stays."""
-    days = game_days(_history(spark, data_dir)).where("turnover > 0").withColumn("zone", grid_zone())
+    days = game_days(_history(spark, data_dir), [*CELL, "turnover"]).where("turnover > 0").withColumn("zone", grid_zone())
     before = days.selectExpr("game", "date_add(play_date, 1) AS play_date", "zone AS from_zone", "turnover AS before")
     after = days.selectExpr("game", "play_date", "zone AS to_zone", "turnover AS after")
     return (

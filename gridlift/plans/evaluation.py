@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlift.models.design import Scorer
 from gridlift.models.store import read_raw_model
 from gridlift.operators import evaluate
+from gridlift.operators.distributions import normal_fit
 from gridlift.operators.relational import numeric_columns, with_facets
 from gridlift.sources.stages import Workspace
 from gridlift.sources.tables import read_table
@@ -21,6 +22,7 @@ ERROR_SIZES = {
     "under": "turnover - prediction",
     "over": "prediction - turnover",
 }
+ERROR_FACETS = ("brand", "page_type")
 WORST_ROWS = 10
 RESIDUAL_REACH, RESIDUAL_BIN_WIDTH = 20_000, 1000
 
@@ -47,7 +49,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_history(spark, data_dir)
     (mean,) = scored.agg(F.avg("turnover")).first()
     baseline = F.avg(F.abs(F.col("turnover") - F.lit(mean))).alias("baseline_mae")
-    groups = with_facets(scored, ["brand", "page_type"]).groupBy("facet", "facet_value")
+    groups = with_facets(scored, ERROR_FACETS).groupBy("facet", "facet_value")
     return groups.agg(*evaluate.error_metrics("turnover", "prediction"), baseline)
 
 
@@ -68,6 +70,12 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return worst.select("list_name", "ranking", *_SCORED_ROW, "error_size")
 
 
+def residual_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how biased, skewed and heavy-tailed the stored model's residuals are, overall and per brand and page type."""
+    residuals = evaluate.with_residuals(_scored_history(spark, data_dir), "turnover", "prediction")
+    return normal_fit(with_facets(residuals, ERROR_FACETS), ["facet", "facet_value"], "residual")
+
+
 def residual_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distribution of the stored model's residuals with a fitted normal curve."""
     return evaluate.residual_histogram(residual_table(spark, data_dir), "residual", RESIDUAL_REACH, RESIDUAL_BIN_WIDTH)

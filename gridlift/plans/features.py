@@ -100,7 +100,7 @@ def imputation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_rare_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the game's name usable as a feature: keep often-seen names and fold the rest into ``Other``."""
-    days = encode.game_days(read_table(spark, data_dir, "position_history"))
+    days = encode.game_days(read_table(spark, data_dir, "position_history"), [])
     counted = lookup_join(days, count_values(days, "game", "occurrences"), "game", "inner", spread_by="row_id")
     return counted.selectExpr(
         "row_id", "game", "occurrences", f"if(occurrences >= {POPULAR_FROM}, game, 'Other') AS popular_name"

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridlift.functions.days import parse_day
+from gridlift.operators.ordering import number_rows
 from gridlift.operators.parallel import run_together
 from gridlift.operators.relational import count_values, labelled_union
 from gridlift.operators.sizing import spread
-from gridlift.sources.csv_files import read_csv, write_csv
+from gridlift.sources.csv_files import read_csv, scan_csv, write_csv
 from gridlift.sources.csv_lines import infer_types, parse_lines, split_lines
 from gridlift.sources.schemas import schema_of
 from gridlift.sources.stages import StageError, Workspace
-from gridlift.sources.tables import read_table
+from gridlift.sources.tables import conform, read_table, table_path
 
 # Some deliveries write the visit's id as 123.0, which would make it a double.
 TYPE_OVERRIDES = {"date_page_link": "bigint"}
@@ -26,6 +29,24 @@ def delivery_schema() -> StructType:
     return StructType([StructField(f.name, DateType()) if f.name == "track_date" else f for f in fields])
 
 
+def import_csv_table(
+    spark: SparkSession, csv_path: str, data_dir: str, table: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store headered CSV files as one of the input tables, which must not be there yet, and return it.
+
+    ``renames`` maps the files' headers to the table's columns. Where the files have no line numbers, rows are
+    numbered in the order of the file names and of the lines, because later steps keep a key's first row.
+    """
+    renames, declared = renames or {}, {field.name: field.dataType.simpleString() for field in schema_of(table)}
+    types = declared | {header: declared[name] for header, name in renames.items() if name in declared}
+    rows, number = scan_csv(spark, csv_path, types).withColumnsRenamed(renames), next(iter(declared))
+    if number in ("line_no", "row_id") and number not in rows.columns:
+        placed = rows.selectExpr("*", "input_file_name() AS _file", "monotonically_increasing_id() AS _line")
+        rows = number_rows(placed, ["_file", "_line"], number)
+    conform(rows, table).write.parquet(table_path(data_dir, table))
+    return read_table(spark, data_dir, table)
+
+
 def ingest_tracking_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the tracker's CSV deliveries into the stage ``loaded``, and set bad lines aside in ``quarantine``.
 

@@ -24,7 +24,7 @@ INSPECTED_NUMBERS = (12, 28, 2238, 4654, 4807)
 
 
 def _numbered_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    days = game_days(read_table(spark, data_dir, "position_history")).select("row_id", *DAY_AND_GAME, *columns)
+    days = game_days(read_table(spark, data_dir, "position_history"), columns)
     return number_rows(days, ["play_date", "row_id"], "row_no")
 
 

@@ -13,7 +13,7 @@ from gridlift.operators import feeds
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
 from gridlift.operators.joins import audit_join, lookup_join
-from gridlift.operators.matching import PERFECT, best_matches, repair_dictionary
+from gridlift.operators.matching import PERFECT, best_matches, contested_matches, repair_dictionary
 from gridlift.operators.relational import distinct_values, union_all
 from gridlift.operators.sizing import spread
 from gridlift.sources.schemas import CELL, FEEDS, OPERATOR_FEEDS
@@ -75,6 +75,12 @@ def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.select("search_string_id", similarity("search_name", "game").alias("score"))
 
 
+def shared_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the makers that both feeds spell exactly alike."""
+    tables = read_tables(spark, data_dir, "games", *OPERATOR_FEEDS)
+    return distinct_values(tables["games"], "brand").intersect(distinct_values(_reported(tables), "game_provider_name"))
+
+
 def match_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of the tracker's brands are providers in the operator's books, by equal or similar name."""
     tables = read_tables(spark, data_dir, "games", *OPERATOR_FEEDS)
@@ -87,6 +93,13 @@ def match_game_names(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Workspace(spark, out_dir).write("game_matches", repair_dictionary(matches, "game"))
 
 
+def contested_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the partner titles that two operator names compete for, where a repair may merge a sequel into its original."""
+    tables = read_tables(spark, data_dir, "games", "partner_brands", *OPERATOR_FEEDS)
+    contests = contested_matches(_partner_games(tables).select("game"), _reported(tables).select("game_group_name"))
+    return contests.withColumnRenamed("name", "game").withColumn("margin", F.expr("score - rival_score"))
+
+
 def match_search_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every spelling in the catalogue to an operator name. Scores are true, but a few matches may be missed."""
     games, metadata = read_tables(spark, data_dir, "games", "performance_metadata").values()

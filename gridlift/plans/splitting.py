@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlift.operators.encode import game_days
-from gridlift.operators.feeds import DAY_AND_GAME
 from gridlift.operators.splits import deal, draw_sample, fold_sizes, holdout_sizes, three_way_sizes
 from gridlift.sources.schemas import PLACEMENT
 from gridlift.sources.storage import materialise
@@ -26,7 +25,7 @@ BACKGROUND_ROWS = 100
 
 
 def _day_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    days = game_days(read_table(spark, data_dir, "position_history")).select("row_id", *DAY_AND_GAME)
+    days = game_days(read_table(spark, data_dir, "position_history"), [])
     stored = materialise(days, "game-days")
     return stored, stored.count()
 
@@ -59,6 +58,5 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the 100 game days against which a newly fitted model is explained."""
-    days = game_days(read_table(spark, data_dir, "position_history"))
-    shown = days.select("row_id", *DAY_AND_GAME, "brand", *PLACEMENT, "turnover")
-    return draw_sample(shown, "row_id", BACKGROUND_ROWS, BACKGROUND_SEED)
+    days = game_days(read_table(spark, data_dir, "position_history"), ["brand", *PLACEMENT, "turnover"])
+    return draw_sample(days, "row_id", BACKGROUND_ROWS, BACKGROUND_SEED)

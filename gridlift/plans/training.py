@@ -13,6 +13,7 @@ from gridlift.models.descent import fit_network
 from gridlift.models.design import Model, Scorer
 from gridlift.models.kernel import fit_kernel
 from gridlift.models.linear import fit_huber, fit_linear, measure_moments
+from gridlift.models.mllib import fit_with_mllib
 from gridlift.models.networks import FeedForward
 from gridlift.models.shards import Target
 from gridlift.models.store import load_model, save_model
@@ -50,8 +51,14 @@ def _predictions(training: TrainingSet, model: Model) -> DataFrame:
     return training.scored(prediction=model).select(*_ROW, "prediction")
 
 
-def fit_main_model(training: TrainingSet) -> Scorer:
-    """The boosted trees that are stored, explained and asked for recommendations."""
+def fit_main_model(training: TrainingSet, exact_splits: bool = False) -> Scorer:
+    """The boosted trees that are stored, explained and asked for recommendations.
+
+    With ``exact_splits``, MLlib chooses every split from all rows, at the price of a pass per tree level.
+    """
+    if exact_splits:
+        rows = training.rows.where("split = 'train'")
+        return Scorer(training.design, fit_with_mllib(rows, training.design, "turnover", suite.DEFAULT_TREES))
     with training.shards("turnover") as shards:
         (run,) = boost(shards, [Fit(TURNOVER, suite.DEFAULT_TREES)])
     return Scorer(training.design, run.model())
@@ -94,10 +101,12 @@ def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(training, model)
 
 
-def boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exact_splits: bool = False
+) -> DataFrame:
     """Fit the main turnover model and store it. The predictions come from the model as it is read back."""
     training, workspace = TrainingSet.of(archive_features(spark, data_dir)), Workspace(spark, out_dir)
-    save_model(workspace, "model", fit_main_model(training))
+    save_model(workspace, "model", fit_main_model(training, exact_splits))
     prediction = load_model(workspace, "model").prediction().alias("prediction")
     stage = workspace.write("predictions", training.spread().rows.select(*_ROW, prediction))
     report_errors(workspace, stage, ["prediction"])
