@@ -34,12 +34,16 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     return [(key, math.ceil(pieces * seen / total)) for key, seen in counts.items() if seen > least]
 
 
+def _needs_no_care(facts: DataFrame, lookup: DataFrame) -> bool:
+    return scanned_bytes(facts) <= SMALL_INPUT_BYTES or will_be_broadcast(lookup)
+
+
 def measured_for(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Store a lookup that was made by joining or grouping, before it meets a large table.
 
     Spark then goes by its true size instead of a far too high estimate, and may spare the large table a shuffle.
     """
-    return materialise(lookup, "lookup") if scanned_bytes(facts) > SMALL_INPUT_BYTES else lookup
+    return lookup if _needs_no_care(facts, lookup) else materialise(lookup, "lookup")
 
 
 def lookup_join(
@@ -58,7 +62,7 @@ def lookup_join(
     are hot decides the balance alone, never the result. ``keys_from`` names a cheaper table with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if scanned_bytes(facts) <= SMALL_INPUT_BYTES or will_be_broadcast(lookup):
+    if _needs_no_care(facts, lookup):
         return facts.join(lookup, keys, how)
     hot = hot_keys(facts if keys_from is None else keys_from, keys)
     if not hot:

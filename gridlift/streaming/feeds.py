@@ -6,6 +6,8 @@ from there. No result depends on the order of arrival or on how the stream is cu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,19 @@ from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import materialise
 from gridlift.sources.tables import read_tables
 from gridlift.streaming.source import catch_up, read_stream
-from gridlift.streaming.tables import SlicedTable, week_of
+from gridlift.streaming.tables import SlicedTable, add_up, week_of
 
 DICTIONARY_SLICES = 4
 
 _REPORT = "play_date date, game_group_id bigint, line_no bigint, num_bets bigint, turnover double"
 _TILE = "play_date date, game string, grid_row int, grid_col int"
+_LINK = f"line_no bigint, performance_line_no bigint, {_TILE}, num_bets bigint, turnover double"
+_EXPOSURE = "play_date date, brand string, page_type string, tile_count bigint, weighted_days double"
+
+
+def _days_in(rows: DataFrame, day_text: str) -> DataFrame:
+    """The days that a batch names. It has far fewer spellings than rows, so they are parsed after deduplicating."""
+    return distinct_values(rows, day_text).select(parse_day(day_text).alias("play_date"))
 
 
 def _weekly(workspace: Workspace, name: str, schema: str, append: bool = False) -> SlicedTable:
@@ -48,7 +57,11 @@ def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
     def handle(daily: DataFrame, batch: int) -> None:
         reports = feeds.dated_takings(daily).withColumn("report_count", F.lit(1).cast("bigint"))
         unusable = daily.where(parse_day("begin_time").isNull() | F.isnull("game_group_id"))
-        run_together(spark, lambda: takings.merge(batch, reports, first_wins), lambda: rejected.write(batch, unusable))
+        run_together(
+            spark,
+            lambda: takings.merge(batch, reports, first_wins, takings.slices_in(_days_in(daily, "begin_time"))),
+            lambda: rejected.write(batch, unusable),
+        )
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_daily"), handle)
     return takings.read(spark).select(*feeds.DAY_AND_GROUP, "line_no", *MEASURES, "report_count")
@@ -76,21 +89,18 @@ def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
     A row that comes again under another line number counts once, however much later: the table ``seen`` has them all.
     """
     games, grid, pages = read_tables(spark, data_dir, "games", "location_grid", "site_pages").values()
+    brands, page_types = games.select("search_string_id", "brand"), pages.select("page_id", "page_type")
     workspace, group = Workspace(spark, out_dir), ("play_date", "brand", "page_type")
-    fields = TABLES["daily_tracking"].replace("line_no bigint", "play_date date")
-    seen = _weekly(workspace, "seen", fields, append=True)
-    totals = _weekly(workspace, "exposure", "play_date date, brand string, page_type string, tile_count bigint, weighted_days double")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(*(F.sum(name).alias(name) for name in ("tile_count", "weighted_days")))
+    seen = _weekly(workspace, "seen", TABLES["daily_tracking"].replace("line_no bigint", "play_date date"), append=True)
+    totals = _weekly(workspace, "exposure", _EXPOSURE)
 
     def handle(tracking: DataFrame, batch: int) -> None:
-        dated = tracking.select(parse_day("track_date").alias("play_date"), *tracking.columns[1:]).dropna(subset=["play_date"])
-        weeks = seen.slices_in(dated)
-        seen.write(batch, dated.subtract(seen.read(spark, weeks, before=batch)))
-        branded = feeds.with_games(seen.read_batch(spark, batch).withColumn("line_no", F.xxhash64("*")), games)
-        tiles = feeds.with_pages(branded, grid, pages).selectExpr(*group, "1L AS tile_count", "weighted_days")
-        totals.merge(batch, tiles, add_up, weeks)
+        dated = tracking.select(parse_day("track_date").alias("play_date"), *tracking.columns[1:])
+        weeks = seen.slices_in(_days_in(tracking, "track_date"))
+        seen.write(batch, dated.subtract(seen.read(spark, weeks, before=batch)).dropna(subset=["play_date"]))
+        new = seen.read_batch(spark, batch).withColumn("line_no", F.xxhash64("*"))
+        tiles = feeds.with_pages(lookup_join(new, brands, "search_string_id", spread_by="line_no"), grid, page_types, new)
+        totals.merge(batch, tiles.selectExpr(*group, "1L AS tile_count", "weighted_days"), partial(add_up, group), weeks)
 
     catch_up(workspace, read_stream(workspace, data_dir, "daily_tracking"), handle)
     return totals.read(spark)
@@ -104,19 +114,21 @@ def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     games, partner_brands, metadata = read_tables(spark, data_dir, "games", "partner_brands", "performance_metadata").values()
     workspace = Workspace(spark, out_dir)
-    titles = feeds.partner_games(games, partner_brands).select("search_string_id", "game")
+    titles = materialise(feeds.partner_games(games, partner_brands).select("search_string_id", "game"), "titles")
     names = feeds.descriptions(metadata.select("game_group_id", "game_group_name"))
     tiles = _weekly(workspace, "tiles", f"line_no bigint, {_TILE}", append=True)
     takings = _weekly(workspace, "takings", _REPORT)
-    links = _weekly(workspace, "links", f"line_no bigint, performance_line_no bigint, {_TILE}, num_bets bigint, turnover double")
+    links = _weekly(workspace, "links", _LINK)
 
     def store_tiles(arrivals: DataFrame, batch: int) -> set[int]:
         titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), titles, "inner")
         return tiles.write(batch, titled.select("line_no", *feeds.DAY_AND_GAME, *CELL).dropna(subset=feeds.DAY_AND_GAME))
 
     def store_takings(arrivals: DataFrame, batch: int) -> set[int]:
-        reports = feeds.dated_takings(arrivals.select("report.*")).drop("ggr", "distinct_accounts")
-        return takings.merge(batch, reports, lambda rows: keep_first(rows, feeds.DAY_AND_GROUP, "line_no"))
+        daily = arrivals.where("report IS NOT NULL").select("report.*")
+        reports, weeks = feeds.dated_takings(daily), takings.slices_in(_days_in(daily, "begin_time"))
+        first_wins = partial(keep_first, keys=feeds.DAY_AND_GROUP, order="line_no")
+        return takings.merge(batch, reports.drop("ggr", "distinct_accounts"), first_wins, weeks)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
         weeks = set.union(*run_together(spark, lambda: store_tiles(arrivals, batch), lambda: store_takings(arrivals, batch)))

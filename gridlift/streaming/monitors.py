@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,7 @@ from gridlift.plans.evaluation import stored_model
 from gridlift.sources.schemas import CELL
 from gridlift.sources.stages import Workspace
 from gridlift.streaming.source import catch_up, read_stream
-from gridlift.streaming.tables import SlicedTable
-
-
-def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+from gridlift.streaming.tables import SlicedTable, add_up
 
 
 def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +22,7 @@ def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     sums = SlicedTable(workspace.path("grid_turnover"), schema, F.year("week_start"))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        sums.merge(batch, rows, partial(_add_up, keys))
+        sums.merge(batch, rows, partial(add_up, keys))
 
     placed = read_stream(workspace, data_dir, "position_history").dropna(subset=CELL)
     terms = placed.withColumn("week_start", week_start("play_date")).selectExpr(
@@ -53,7 +48,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
             *("play_date", "1L AS row_count", "turnover", "prediction"),
             *("abs(turnover - prediction) AS absolute", "pow(turnover - prediction, 2) AS squared"),
         )
-        sums.merge(batch, terms, partial(_add_up, ["play_date"]), years)
+        sums.merge(batch, terms, partial(add_up, ["play_date"]), years)
 
     history = read_stream(workspace, data_dir, "position_history")
     prediction = stored_model(spark, data_dir, history).prediction().alias("prediction")

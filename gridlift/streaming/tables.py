@@ -7,7 +7,7 @@ A batch writes its own folder and builds only on earlier ones, so running it aga
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,11 @@ def week_of(day: str) -> Column:
     return F.expr(f"unix_date(trunc({day}, 'week'))")
 
 
+def add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Combine rows of counts and sums: per key, the sum of every other column."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 @dataclass
 class SlicedTable:
     """A table under ``path`` as folders ``batch=N/slice=S``; ``slice_of`` gives a row's slice as a whole number.
@@ -37,7 +42,7 @@ class SlicedTable:
 
     def slices_in(self, df: DataFrame) -> set[int]:
         """The slices that some rows fall in."""
-        return {number for (number,) in df.select(self.slice_of).distinct().collect()}
+        return {number for (number,) in df.select(self.slice_of).distinct().collect()} - {None}
 
     def read(self, spark: SparkSession, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The table, or some of its slices, as it stands or as it stood before a batch."""
