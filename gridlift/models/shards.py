@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,24 +83,34 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
 
 
 def _batch(**cells: Any) -> pa.RecordBatch:
-    packed = {name: None if cell is None else pickle.dumps(cell, pickle.HIGHEST_PROTOCOL) for name, cell in cells.items()}
-    return pa.record_batch({name: pa.array([cell], pa.binary()) for name, cell in packed.items()})
+    packed = (None if cell is None else pickle.dumps(cell, pickle.HIGHEST_PROTOCOL) for cell in cells.values())
+    return pa.record_batch([pa.array([cell], pa.binary()) for cell in packed], list(cells))
 
 
-def _add_packed(sums: Iterable[tuple[int, bytes]]) -> dict:
-    return reduce(_add, (pickle.loads(packed) for _, packed in sorted(sums)), {})
+def _add_packed(sums: pa.Table) -> dict:
+    """Add the tasks' sums in a fixed order, so that reruns agree to the last digit."""
+    return reduce(_add, (pickle.loads(packed.as_buffer()) for packed in sums.sort_by("task")["sums"]), {})
 
 
 def _add_up(sums: DataFrame, tasks: int) -> dict:
     def add_group(group: pa.Table) -> pa.Table:
-        total = _add_packed(zip(group["task"].to_pylist(), group["sums"].to_pylist()))
-        return pa.table({"task": group["parent"].slice(0, 1), "sums": _batch(sums=total)["sums"]})
+        return pa.table({"task": group["parent"].slice(0, 1), "sums": _batch(sums=_add_packed(group))["sums"]})
 
-    sums = sums.select(F.spark_partition_id().alias("task"), "sums").where("sums IS NOT NULL")
+    sums = sums.where("sums IS NOT NULL").selectExpr("spark_partition_id() AS task", "sums")
     while tasks > FAN_IN:
         grouped = sums.withColumn("parent", F.expr(f"int(task DIV {FAN_IN})")).groupBy("parent")
         sums, tasks = grouped.applyInArrow(add_group, "task int, sums binary"), math.ceil(tasks / FAN_IN)
-    return _add_packed(sums.collect())
+    return _add_packed(sums.toArrow())
+
+
+@contextmanager
+def _mapped(table: DataFrame, run: Callable, schema: str) -> Iterator[DataFrame]:
+    """``mapInArrow`` with a function that holds model parameters. They go to each executor once, outside the plan."""
+    shipped = table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(run))
+    try:
+        yield table.mapInArrow(lambda batches: pickle.loads(shipped.value)(batches), schema)
+    finally:
+        shipped.destroy()
 
 
 @dataclass(frozen=True)
@@ -151,7 +163,8 @@ class Shards:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(sums=reduce(_add, map(measure, _unpack(batches)), {}))
 
-        return _add_up(self.table.mapInArrow(run, "sums binary"), self.tasks)
+        with _mapped(self.table, run, "sums binary") as sums:
+            return _add_up(sums, self.tasks)
 
     def update(self, change: Callable[[Shard], tuple[Shard, dict]]) -> tuple[Shards, dict]:
         """Replace each shard and add up what comes with it. The new shards are checkpointed in the shared folder."""
@@ -163,7 +176,8 @@ class Shards:
                 yield _batch(shard=shard, sums=None)
             yield _batch(shard=None, sums=total)
 
-        stored = checkpoint(self.table.mapInArrow(run, "shard binary, sums binary"))
+        with _mapped(self.table, run, "shard binary, sums binary") as changed:
+            stored = checkpoint(changed)
         return replace(self, table=stored.where("shard IS NOT NULL").select("shard")), _add_up(stored, self.tasks)
 
     def in_lanes(self, lanes: int) -> Shards:

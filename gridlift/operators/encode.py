@@ -56,6 +56,12 @@ def with_rtp(df: DataFrame) -> DataFrame:
     return df.withColumn("rtp", F.expr("(rtp_high + coalesce(rtp_low, rtp_high)) / 2"))
 
 
+def collapse_rare(df: DataFrame, column: str, least: int, name: str, spread_by: str) -> DataFrame:
+    """Add each value's ``occurrences``, and as ``name`` the value if it has ``least`` of them, else ``Other``."""
+    counted = lookup_join(df, count_values(df, column, "occurrences"), column, spread_by=spread_by)
+    return counted.withColumn(name, F.when(F.col("occurrences") >= least, F.col(column)).otherwise("Other"))
+
+
 def indicator_flags(legacy_weekday: bool = False) -> Column:
     """The indicators that are 1 for a row, as sorted ``name=value`` texts: categories, calendar, zone and themes."""
     single = {name: F.col(name) for name in CATEGORIES}

@@ -108,15 +108,17 @@ def leading_features(df: DataFrame, features: Sequence[str], k: int, array: str
     return [(name, rank, sizes[name], sizes[name] / (total or 1)) for rank, name in enumerate(ranked[:k], start=1)]
 
 
-def waterfall(df: DataFrame, features: Sequence[str], steps: int) -> DataFrame:
+def waterfall(df: DataFrame, features: Sequence[str], steps: int, decimals: int | None = None) -> DataFrame:
     """The path from ``base_value`` to the prediction: ``step_no``, ``feature``, ``phi`` and ``running_total``.
 
-    Features come by absolute attribution at six decimals, then by name. The last step, ``other``, sums up the rest.
+    Features come by absolute attribution, compared at ``decimals`` if given, then by name. The last step, ``other``,
+    sums up the rest.
     """
     shown = min(steps - 1, len(features))
     by_name = ", ".join(str(sorted(features).index(name)) for name in features)
+    size = "abs(value)" if decimals is None else f"rint(1e{decimals}D * abs(value))"
     ranked = f"""sort_array(transform(phi, (value, place) ->
-        struct(-rint(1e6D * abs(value)) AS size, array({by_name})[place] AS name_no, value)))"""
+        struct(-{size} AS size, array({by_name})[place] AS name_no, value)))"""
     rest = f"aggregate(slice(_ranked.value, {shown + 1}, {len(features)}), 0D, (total, value) -> total + value)"
     kept = [name for name in df.columns if name != "phi"]
     return (

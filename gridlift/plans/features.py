@@ -12,7 +12,6 @@ from gridlift.operators import encode, feeds, impute
 from gridlift.operators.encode import FeatureEncoder
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.parallel import run_together
-from gridlift.operators.relational import count_values
 from gridlift.plans.wrangling import FILL_SEED, FILL_WEIGHTS
 from gridlift.sources.schemas import TRACKER_FEEDS
 from gridlift.sources.stages import Workspace
@@ -25,22 +24,25 @@ POPULAR_FROM = 100
 FEATURE_COLUMNS = ("row_id", "play_date", "game", "turnover", "tile_no", *encode.NUMBERS, "flags")
 
 
-def encode_days(days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def encode_days(days: DataFrame, keep: Sequence[str] = (), legacy_weekday: bool = False) -> DataFrame:
     """Fit an encoder on game days and return their features, with the columns in ``keep`` beside them."""
-    return FeatureEncoder.fit(days).transform(days, "row_id").select(*FEATURE_COLUMNS, *keep)
+    return FeatureEncoder.fit(days).transform(days, "row_id", legacy_weekday).select(*FEATURE_COLUMNS, *keep)
 
 
-def write_feature_table(workspace: Workspace, days: DataFrame) -> DataFrame:
+def write_feature_table(workspace: Workspace, days: DataFrame, legacy_weekday: bool = False) -> DataFrame:
     """Write the stages ``game_days``, ``features`` (indicators as a list) and ``model_table`` (a column for each)."""
-    features = workspace.write("features", encode_days(workspace.write("game_days", days)))
+    days = workspace.write("game_days", days)
+    features = workspace.write("features", encode_days(days, legacy_weekday=legacy_weekday))
     workspace.write("model_table", encode.widen(features, "flags", encode.fit_vocabulary(features, "flags"), "is"))
     return features
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, legacy_weekday: bool = False
+) -> DataFrame:
     """Make the model table: one row per game and day, with counts, scaled numbers and indicators."""
     days = encode.game_days(read_table(spark, data_dir, "position_history"))
-    return write_feature_table(Workspace(spark, out_dir), days)
+    return write_feature_table(Workspace(spark, out_dir), days, legacy_weekday)
 
 
 def encode_new_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,7 +103,5 @@ def imputation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_rare_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the game's name usable as a feature: keep often-seen names and fold the rest into ``Other``."""
     days = encode.game_days(read_table(spark, data_dir, "position_history"), [])
-    counted = lookup_join(days, count_values(days, "game", "occurrences"), "game", "inner", spread_by="row_id")
-    return counted.selectExpr(
-        "row_id", "game", "occurrences", f"if(occurrences >= {POPULAR_FROM}, game, 'Other') AS popular_name"
-    )
+    collapsed = encode.collapse_rare(days, "game", POPULAR_FROM, "popular_name", spread_by="row_id")
+    return collapsed.select("row_id", "game", "occurrences", "popular_name")

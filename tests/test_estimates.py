@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gridlift.operators.profile import distinct_estimates
 from gridlift.plans.charts import PLOTTED, kernel_density, position_quartiles_approx
 from gridlift.plans.profiling import TRACKED_IDS, distinct_counts_approx
-from tests.support import sql_frame, to_pandas
+from tests.support import rows_of, sql_frame, to_pandas
 
 
 def normal(x, mean, deviation):
@@ -38,6 +39,12 @@ def test_distinct_estimates_are_close(spark, awkward_dir):
         assert estimate == pytest.approx(periods[period][name].nunique(), rel=0.05, abs=2)
 
 
+def test_repeating_and_reordering_rows_changes_no_estimate(spark):
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id", "if(id % 8 = 0, 'few', 'many') AS period")
+    once, twice = (distinct_estimates(df, df["period"], ["id"]) for df in (rows, rows.union(rows).repartition(5)))
+    assert rows_of(once) == rows_of(twice)
+
+
 def test_sketched_quartiles_are_within_a_percent_of_their_rank(spark, awkward_dir):
     cells = pd.read_parquet(f"{awkward_dir}/position_history.parquet").groupby(["grid_row", "grid_col"]).turnover
     estimates = position_quartiles_approx(spark, awkward_dir).collect()

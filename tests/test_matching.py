@@ -13,7 +13,7 @@ from gridlift.functions.similarity import pair_score, similarity
 from gridlift.operators import joins
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
-from gridlift.operators.matching import best_matches, contested_matches
+from gridlift.operators.matching import best_matches, contested_matches, repair_dictionary
 from gridlift.plans.linking import match_search_names_approx
 from gridlift.sources.tables import read_table, small_table
 from tests.awkward import ODD_NAMES
@@ -129,6 +129,15 @@ def test_a_score_too_low_for_the_filters_is_refused(spark):
         best_matches(column(spark, "a", []), column(spark, "b", []), min_score=80)
 
 
+def test_perfect_scores_are_repaired_only_on_request(spark):
+    rows = [("GOLD", "Gold", 100, False), ("Gold", "Gold", 100, True), ("Golt Rush", "Gold Rush", 89, False)]
+    schema = "name string, match_name string, score int, is_candidate boolean"
+    matches = small_table(spark, [*rows, ("Tin", None, None, False)], schema)
+    for perfect, first in ((False, "same"), (True, "repaired")):
+        statuses = [status for _, status, *_ in rows_of(repair_dictionary(matches, "game", perfect))]
+        assert statuses == [first, "same", "repaired", "none"]
+
+
 def test_a_sequel_contests_its_original(spark):
     names = column(spark, "a", ["Copper Comet 3", "Copper Comet 2", "Lone Lanter"])
     candidates = column(spark, "b", ["Copper Comet", "COPPER COMET", "Copper Comet 2", "Lone Lantern"])
