@@ -8,12 +8,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlift.catalogue import jobs
 from gridlift.plans.ingestion import import_csv_table
 from gridlift.plans.study import STEPS, run_step
 from gridlift.session import build_session
-from gridlift.sources.csv_files import write_csv
 from gridlift.sources.schemas import TABLES
 from gridlift.sources.stages import Workspace
 
@@ -25,10 +25,11 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, workspace = jobs()[options.job], Workspace(spark, options.out)
-    has_stages = "out_dir" in inspect.signature(job).parameters
-    result = workspace.write("result", job(spark, options.data, **({"out_dir": workspace.folder} if has_stages else {})))
+    stages = {"out_dir": workspace.folder} if "out_dir" in inspect.signature(job).parameters else {}
+    result = workspace.write("result", job(spark, options.data, **stages))
     if options.csv:
-        write_csv(result, workspace.path("result_csv"))
+        as_text = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
+        workspace.write_csv("result_csv", result.withColumns(as_text))
     return result
 
 

@@ -38,5 +38,5 @@ def quoted(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """Text as an SQL string literal. The dollar sign is escaped too, or Spark would fill in ``${...}`` as a variable."""
+    """Text as an SQL string literal. Dollar signs are escaped too, or Spark would fill in ``${variables}``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridlift.functions.text import quoted
 from gridlift.operators.encode import fit_vocabulary
-from gridlift.operators.parallel import run_together
 from gridlift.operators.sizing import TooLargeError, collect_small
+from gridlift.parallel import run_together
 
 # A linear fit holds a square matrix of this side, and every task a row of this length.
 MAX_FEATURES = 4096
@@ -30,6 +30,11 @@ class Model(Protocol):
     def predict(self, x: np.ndarray) -> np.ndarray: ...
 
 
+def steadied(predictions: np.ndarray) -> np.ndarray:
+    """Drop the last digits, in which a matrix product depends on where in a batch a row stands."""
+    return predictions.astype(np.float32).astype(float)
+
+
 @dataclass(frozen=True)
 class Design:
     """A model's features: numeric columns, each with the value that stands in for null, then indicators.

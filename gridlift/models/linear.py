@@ -123,7 +123,12 @@ def fit_linear(shards: Shards, targets: Sequence[Target], penalty: float = 0.0)
 
 
 def fit_huber(
-    shards: Shards, targets: Sequence[Target], penalty: float, threshold: float, max_passes: int, tolerance: float = 1e-3
+    shards: Shards,
+    targets: Sequence[Target],
+    penalty: float,
+    threshold: float,
+    max_passes: int,
+    tolerance: float = 1e-3,
 ) -> list[LinearModel]:
     """Huber regression with a jointly fitted scale (Owen 2007), by reweighted least squares; all targets share passes.
 

@@ -30,7 +30,7 @@ MAX_SHARD_ROWS = 1 << 15
 MAX_SHARD_CELLS = 1 << 23
 SHARDS_PER_TASK = 16
 # No task, and no caller, receives more partial sums than this.
-FAN_IN = 16
+FAN_IN = 8
 
 # A shard: its ``number``, and per row ``numbers``, packed ``indicators``, ``part`` and ``labels`` by name.
 Shard = dict[str, Any]
@@ -190,7 +190,8 @@ class Shards:
 
         if lanes == 1:
             return self
-        copies = self.table.selectExpr("shard", "spark_partition_id() AS task", f"explode(sequence(0, {lanes - 1})) lane")
+        each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"
+        copies = self.table.selectExpr("shard", "spark_partition_id() AS task", each_lane)
         placed = copies.repartitionById(self.tasks * lanes, F.expr(f"task * {lanes} + lane"))
         return replace(self, table=placed.mapInArrow(mark, "shard binary"), tasks=self.tasks * lanes)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -49,20 +50,27 @@ def read_raw_model(leaves: DataFrame, columns: Sequence[str], always: Sequence[s
     return Scorer(design, model_from_rows(rows, design.names))
 
 
-def save_model(workspace: Workspace, name: str, scorer: Scorer) -> None:
-    """Write a tree model as the stages ``<name>_leaves`` and ``<name>_features``."""
-    design, model = scorer.design, scorer.model
+def _leaf_rows(model: LeafModel, names: Sequence[str]) -> list[tuple]:
+    def bound(value: float) -> float | None:
+        return None if math.isnan(value) else float(value)
+
     tests = [
-        (design.names[feature], *(None if math.isnan(bound) else bound for bound in bounds), if_null)
-        for feature, *bounds, if_null in zip(*(a.tolist() for a in (model.feature, model.low, model.high, model.if_null)))
+        (names[feature], bound(low), bound(high), bool(if_null))
+        for feature, low, high, if_null in zip(model.feature, model.low, model.high, model.if_null)
     ]
-    leaves = [
-        (leaf_id, tree, value, [tests[test] for test in path if test >= 0])
-        for leaf_id, (tree, value, path) in enumerate(zip(*(a.tolist() for a in (model.trees, model.values, model.paths))))
+    return [
+        (leaf_id, int(tree), float(value), [tests[test] for test in path if test >= 0])
+        for leaf_id, (tree, value, path) in enumerate(zip(model.trees, model.values, model.paths))
     ]
-    features = zip(range(len(design.names)), design.names, [*design.fills, *[None] * len(design.indicators)])
-    workspace.write(f"{name}_leaves", small_table(workspace.spark, leaves, schema_of("model_leaves")))
-    workspace.write(f"{name}_features", small_table(workspace.spark, features, "place int, feature string, fill double"))
+
+
+def save_model(workspace: Workspace, name: str, scorer: Scorer) -> None:
+    """Write a tree model as the stages ``<name>_leaves`` and ``<name>_features``; an indicator has no fill."""
+    spark, design = workspace.spark, scorer.design
+    leaves = small_table(spark, _leaf_rows(scorer.model, design.names), schema_of("model_leaves"))
+    features = zip_longest(range(len(design.names)), design.names, design.fills)
+    workspace.write(f"{name}_leaves", leaves)
+    workspace.write(f"{name}_features", small_table(spark, features, "place int, feature string, fill double"))
 
 
 def load_model(workspace: Workspace, name: str) -> Scorer:

@@ -15,7 +15,7 @@ from gridlift.models.leaves import LeafModel
 from gridlift.models.linear import fit_huber, fit_linear
 from gridlift.models.shards import Shards, Target
 from gridlift.models.trees import TreeSettings
-from gridlift.operators.parallel import run_together
+from gridlift.parallel import run_together
 from gridlift.sources.storage import materialise
 
 # The settings of the study's models.
@@ -44,7 +44,7 @@ SUITE = ("baseline", *MODELS, *BLENDS)
 
 def blend(weights: Mapping[str, float]) -> Column:
     """The weighted mean of prediction columns."""
-    return F.expr(f"({' + '.join(f'{weight}D * {name}' for name, weight in weights.items())}) / {sum(weights.values())}")
+    return sum(weight * F.col(name) for name, weight in weights.items()) / sum(weights.values())
 
 
 def fit_trees(shards: Shards, targets: Sequence[Target], settings: TreeSettings) -> list[LeafModel]:

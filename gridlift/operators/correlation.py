@@ -20,7 +20,7 @@ _CONSTANT_BELOW = 1e-24
 
 
 def column_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], kind: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Per row and listed pair of columns that are both filled: ``pair_no``, the values ``a`` and ``b``, and ``keep``."""
+    """Per row and listed pair of columns that are both filled: ``pair_no``, values ``a`` and ``b``, and ``keep``."""
     names = sorted({name for pair in pairs for name in pair})
     values = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in names)
     first, second = (f"array({', '.join(str(names.index(pair[end])) for pair in pairs)})" for end in (0, 1))
@@ -79,7 +79,7 @@ def redundancy(df: DataFrame, features: Sequence[str], label: str, bins: int = 1
         .repartition("pair_no")
     )
 
-    def mean(total: str, *within: str):
+    def mean(total: str, *within: str) -> Column:
         window = Window.partitionBy("pair_no", "of_a", *within)
         return F.sum(F.expr(total)).over(window) / F.sum("rows").over(window)
 
@@ -95,7 +95,8 @@ def redundancy(df: DataFrame, features: Sequence[str], label: str, bins: int = 1
         .groupBy("pair_no")
         .agg(F.expr(f"{remaining('of_a')} AS a_given_b"), F.expr(f"{remaining('NOT of_a')} AS b_given_a"))
     )
-    return _name_pairs(shares, pairs, "feature").fillna(1.0).withColumn("distance", F.greatest("a_given_b", "b_given_a"))
+    named = _name_pairs(shares, pairs, "feature").fillna(1.0)
+    return named.withColumn("distance", F.greatest("a_given_b", "b_given_a"))
 
 
 def redundant_clusters(distances: DataFrame, features: Iterable[str], cutoff: float) -> list[list[str]]:

@@ -61,12 +61,13 @@ def residual_histogram(df: DataFrame, residual: str, reach: int, width: int) ->
     figures = binned.rollup("bin_no").agg(F.count("*"), F.avg(residual), population_deviation(residual)).collect()
     mean, deviation = next((row[2:] for row in figures if row.bin_no is None), (None, None))
     counts = small_table(df.sparkSession, (row[:2] for row in figures), "bin_no int, row_count bigint")
+    middle = F.expr("(bin_low + bin_high) / 2")
     return (
         _intervals(df, edges, "bin", 0)
         .join(counts, "bin_no", "left")
         .fillna({"row_count": 0})
         .withColumns({"fit_mean": F.lit(mean).cast("double"), "fit_std": F.lit(deviation).cast("double")})
-        .withColumn("normal_density", normal_density(F.expr("(bin_low + bin_high) / 2"), F.col("fit_mean"), F.col("fit_std")))
+        .withColumn("normal_density", normal_density(middle, F.col("fit_mean"), F.col("fit_std")))
     )
 
 
@@ -77,6 +78,7 @@ def worst_rows(df: DataFrame, sizes: Mapping[str, str], key: str, k: int) -> Dat
     task's rows down to ``k`` per list before it shuffles them.
     """
     lists = ", ".join(f"{sql_text(name)}, {size}" for name, size in sizes.items())
-    listed = df.selectExpr("*", f"stack({len(sizes)}, {lists}) AS (list_name, error_size)").dropna(subset=["error_size"])
+    listed = df.selectExpr("*", f"stack({len(sizes)}, {lists}) AS (list_name, error_size)")
     order = Window.partitionBy("list_name").orderBy(F.expr("rint(1e6D * error_size)").desc(), key)
-    return listed.withColumn("ranking", F.row_number().over(order)).where(F.col("ranking") <= k)
+    ranked = listed.dropna(subset=["error_size"]).withColumn("ranking", F.row_number().over(order))
+    return ranked.where(F.col("ranking") <= k)

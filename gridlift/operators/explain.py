@@ -6,7 +6,7 @@ array per row, so nothing is shuffled and no row is copied per background row or
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,9 @@ MAX_BACKGROUND_ROWS = 10_000
 # Keeps a row whose attributions are all 0 from dividing by 0.
 SHARE_EPSILON = 1e-8
 
+_ADD = "(total, value) -> total + value"
+_CURVE_SUMS = "feature string, unchanged double, rows bigint, point_no int, forced double"
+
 
 def predict_variants(model: Model, x: np.ndarray, features: Sequence[int], settings: np.ndarray) -> np.ndarray:
     """Each row's prediction under each line of ``settings`` for the features. Tree models have a faster way."""
@@ -68,11 +71,12 @@ class Explainer:
 
     def sampled(self, df: DataFrame, walks: int = 100, seed: int = 0) -> DataFrame:
         """The same for any model, estimated from its predictions alone."""
-        return self._attribute(df, partial(sampled_shapley, self.scorer.model.predict, self.background, walks=walks, seed=seed))
+        estimate = partial(sampled_shapley, self.scorer.model.predict, self.background, walks=walks, seed=seed)
+        return self._attribute(df, estimate)
 
-    def _attribute(self, df: DataFrame, attribute: partial) -> DataFrame:
-        phi = self.scorer.design.apply(attribute, "array<double>")
-        return df.withColumns({"prediction": self.scorer.prediction(), "base_value": F.lit(self.base_value), "phi": phi})
+    def _attribute(self, df: DataFrame, attribute: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        prediction, phi = self.scorer.prediction(), self.scorer.design.apply(attribute, "array<double>")
+        return df.withColumns({"prediction": prediction, "base_value": F.lit(self.base_value), "phi": phi})
 
     def curve_value(self, feature: str) -> Column:
         """The background's mean prediction with the feature set to each row's own value."""
@@ -119,7 +123,7 @@ def waterfall(df: DataFrame, features: Sequence[str], steps: int, decimals: int
     size = "abs(value)" if decimals is None else f"rint(1e{decimals}D * abs(value))"
     ranked = f"""sort_array(transform(phi, (value, place) ->
         struct(-{size} AS size, array({by_name})[place] AS name_no, value)))"""
-    rest = f"aggregate(slice(_ranked.value, {shown + 1}, {len(features)}), 0D, (total, value) -> total + value)"
+    rest = f"aggregate(slice(_ranked.value, {shown + 1}, {len(features)}), 0D, {_ADD})"
     kept = [name for name in df.columns if name != "phi"]
     return (
         df.selectExpr(*kept, f"{ranked} AS _ranked")
@@ -134,13 +138,13 @@ def waterfall(df: DataFrame, features: Sequence[str], steps: int, decimals: int
             F.expr("_place + 1 AS step_no"),
             text_array([*sorted(features), "other"])[F.expr("_names[_place]")].alias("feature"),
             "phi",
-            F.expr("aggregate(slice(_steps, 1, _place + 1), base_value, (total, value) -> total + value) running_total"),
+            F.expr(f"aggregate(slice(_steps, 1, _place + 1), base_value, {_ADD}) AS running_total"),
         )
     )
 
 
 def per_cluster(df: DataFrame, features: Sequence[str], clusters: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per cluster of features: ``cluster_name`` (its first feature), ``feature_count`` and the summed ``phi``."""
+    """One row per cluster: ``cluster_name`` (its first feature), ``feature_count`` and the summed ``phi``."""
     sums = [" + ".join(f"phi[{features.index(name)}]" for name in cluster) for cluster in clusters]
     long = per_feature(df.withColumn("phi", F.expr(f"array({', '.join(sums)})")), [cluster[0] for cluster in clusters])
     sizes = F.expr(f"array({', '.join(str(len(cluster)) for cluster in clusters)})[place]")
@@ -171,7 +175,7 @@ def dependence_curves(df: DataFrame, scorer: Scorer, features: Sequence[str], po
     listed = [(name, no, value, mean) for name, _, _, mean in ranges for no, value in enumerate(grids[name].tolist())]
     means = (
         df.select(scorer.design.inputs())
-        .mapInArrow(partial(_curve_sums, scorer, grids), "feature string, unchanged double, rows bigint, point_no int, forced double")
+        .mapInArrow(partial(_curve_sums, scorer, grids), _CURVE_SUMS)
         .groupBy("feature", "point_no")
         .agg(F.expr("sum(forced) / sum(rows) AS mean_prediction"), F.expr("sum(unchanged) / sum(rows) AS base_value"))
     )

@@ -87,21 +87,25 @@ def with_crowd_sizes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Data
     return left.join(crowds, "signature", "left"), right.join(crowds, "signature", "left")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column, tasks: int | None = None
+) -> DataFrame:
     """Join on the column ``signature`` and keep the pairs that meet ``condition``, which is tested inside the join.
 
     Both sides say in ``lefts`` and ``rights`` how crowded a signature is. A crowd is cut into tiles of about
     ``TILE_ROWS`` rows per side by a hash of each side's id column, so no task meets all of it and no pair is lost.
+    Spark sizes tasks by their bytes; a caller that knows how many pairs will meet can name the number of ``tasks``.
     """
     tile = ["signature", "lefts_tile", "rights_tile"]
 
     def tiled(side: DataFrame, own: str, other: str, id_column: str) -> DataFrame:
         own_tiles, other_tiles = (f"greatest(1, ceil({rows} / {TILE_ROWS}))" for rows in (own, other))
-        return side.selectExpr(
+        placed = side.selectExpr(
             "* EXCEPT (lefts, rights)",
             f"pmod(xxhash64({id_column}), {own_tiles}) AS {own}_tile",
             f"explode(sequence(0, {other_tiles} - 1)) AS {other}_tile",
-        ).repartition(shuffle_partitions(side.sparkSession), *tile)
+        )
+        return placed.repartition(tasks, *tile) if tasks else placed
 
     tiled_right = tiled(right, "rights", "lefts", ids[1]).hint("merge")
     return tiled(left, "lefts", "rights", ids[0]).join(tiled_right, tile).where(condition).drop(*tile)

@@ -43,7 +43,8 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, name: str = "ran
 
 def tally(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct ``value``s with their number of rows, the ``weight``. Rows with a null are left out."""
-    return df.dropna(subset=[*keys, value]).groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+    filled = df.dropna(subset=[*keys, value])
+    return filled.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
 
 
 def sort_tally(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def sort_tally(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def values_at(blocks: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """Per group of a sorted tally, its ``total`` weight and the value at each rank, from 0, given as SQL of ``total``."""
+    """Per group of a sorted tally, its ``total`` and the value at each rank (from 0, as SQL over ``total``)."""
     group = Window.partitionBy(*keys)
     holds_rank = " OR ".join(f"({rank}) - start BETWEEN 0 AND rows - 1" for rank in ranks.values())
     wanted = (

@@ -112,7 +112,7 @@ def melt(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] =
 
 
 def with_facets(df: DataFrame, facets: Sequence[str]) -> DataFrame:
-    """Repeat each row for the facet ``all`` and for each facet column it has a value in (``facet``, ``facet_value``)."""
+    """Repeat each row, with ``facet`` and ``facet_value``, for ``all`` and for each facet it has a value in."""
     cells = "".join(f", {sql_text(name)}, CAST({quoted(name)} AS string)" for name in facets)
     stacked = df.selectExpr("*", f"stack({len(facets) + 1}, 'all', 'all'{cells}) AS (facet, facet_value)")
     return stacked.where("facet_value IS NOT NULL")

@@ -11,8 +11,8 @@ from gridlift.functions.grid import grid_zone
 from gridlift.functions.stats import log_target
 from gridlift.operators import distributions
 from gridlift.operators.encode import game_days
-from gridlift.operators.parallel import run_together
 from gridlift.operators.relational import labelled_union, melt, with_facets
+from gridlift.parallel import run_together
 from gridlift.sources.schemas import CELL
 from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import materialise
@@ -86,7 +86,8 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_move_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a game's turnover changes from one day to the next when its tile moves between zones or stays."""
-    days = game_days(_history(spark, data_dir), [*CELL, "turnover"]).where("turnover > 0").withColumn("zone", grid_zone())
+    days = game_days(_history(spark, data_dir), [*CELL, "turnover"])
+    days = days.where("turnover > 0").withColumn("zone", grid_zone())
     before = days.selectExpr("game", "date_add(play_date, 1) AS play_date", "zone AS from_zone", "turnover AS before")
     after = days.selectExpr("game", "play_date", "zone AS to_zone", "turnover AS after")
     return (

@@ -71,7 +71,7 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how biased, skewed and heavy-tailed the stored model's residuals are, overall and per brand and page type."""
+    """Measure how biased, skewed and heavy-tailed the stored model's residuals are, also by brand and page type."""
     residuals = evaluate.with_residuals(_scored_history(spark, data_dir), "turnover", "prediction")
     return normal_fit(with_facets(residuals, ERROR_FACETS), ["facet", "facet_value"], "residual")
 

@@ -11,7 +11,7 @@ from gridlift.functions.text import split_tags
 from gridlift.operators import encode, feeds, impute
 from gridlift.operators.encode import FeatureEncoder
 from gridlift.operators.joins import lookup_join
-from gridlift.operators.parallel import run_together
+from gridlift.parallel import run_together
 from gridlift.plans.wrangling import FILL_SEED, FILL_WEIGHTS
 from gridlift.sources.schemas import TRACKER_FEEDS
 from gridlift.sources.stages import Workspace

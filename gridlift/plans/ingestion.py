@@ -9,14 +9,14 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from gridlift.functions.days import parse_day
 from gridlift.operators.ordering import number_rows
-from gridlift.operators.parallel import run_together
 from gridlift.operators.relational import count_values, labelled_union
 from gridlift.operators.sizing import spread
-from gridlift.sources.csv_files import read_csv, scan_csv, write_csv
+from gridlift.parallel import run_together
+from gridlift.sources.csv_files import scan_csv
 from gridlift.sources.csv_lines import infer_types, parse_lines, split_lines
 from gridlift.sources.schemas import schema_of
 from gridlift.sources.stages import StageError, Workspace
-from gridlift.sources.tables import conform, read_table, table_path
+from gridlift.sources.tables import conform, read_table, read_tables, table_path
 
 # Some deliveries write the visit's id as 123.0, which would make it a double.
 TYPE_OVERRIDES = {"date_page_link": "bigint"}
@@ -77,20 +77,18 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the game catalogue as CSV and return it as read back, which loses nothing."""
     games = read_table(spark, data_dir, "games")
-    path = Workspace(spark, out_dir).path("games_csv")
-    write_csv(games, path)
-    copy = read_csv(spark, path, schema_of("games"))
+    copy = Workspace(spark, out_dir).write_csv("games_csv", games)
     written, found = run_together(spark, games.count, copy.count)
     if written != found:
-        raise StageError(f"{path} holds {found} rows instead of {written}")
+        raise StageError(f"the CSV files hold {found} rows instead of {written}")
     return copy
 
 
 def parse_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which spellings of days the two daily feeds use, how often, and which of them name no day."""
     spellings = {
-        feed: count_values(read_table(spark, data_dir, feed).selectExpr(f"{column} AS day_text"), "day_text", "row_count")
-        for feed, column in DAY_COLUMNS.items()
+        feed: count_values(rows, DAY_COLUMNS[feed], "row_count").toDF("day_text", "row_count")
+        for feed, rows in read_tables(spark, data_dir, *DAY_COLUMNS).items()
     }
     counted = labelled_union(spellings, "feed")
     return counted.select("feed", "day_text", parse_day("day_text").alias("play_date"), "row_count")

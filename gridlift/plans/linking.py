@@ -94,7 +94,7 @@ def match_game_names(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def contested_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the partner titles that two operator names compete for, where a repair may merge a sequel into its original."""
+    """List the partner titles that two operator names compete for: a repair may merge a sequel into its original."""
     tables = read_tables(spark, data_dir, "games", "partner_brands", *OPERATOR_FEEDS)
     contests = contested_matches(_partner_games(tables).select("game"), _reported(tables).select("game_group_name"))
     return contests.withColumnRenamed("name", "game").withColumn("margin", F.expr("score - rival_score"))
@@ -147,7 +147,7 @@ def unmatched_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_rate_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per partner brand the tiles that link as they are, after repair, and if perfect scores were repaired too."""
+    """Count per partner brand the tiles that link as they are, repaired, and with perfect scores repaired too."""
     tables = read_tables(spark, data_dir, *LINK_TABLES)
     matches = materialise(game_matches(tables), "game-matches").withColumnRenamed("name", "game")
     games = lookup_join(_partner_games(tables), matches, "game", spread_by="search_string_id").selectExpr(

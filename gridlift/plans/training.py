@@ -18,7 +18,7 @@ from gridlift.models.networks import FeedForward
 from gridlift.models.shards import Target
 from gridlift.models.store import load_model, save_model
 from gridlift.operators.evaluate import banded_mae, leaderboard
-from gridlift.operators.parallel import run_together
+from gridlift.parallel import run_together
 from gridlift.plans.evaluation import TURNOVER_BANDS
 from gridlift.plans.splitting import STACKING_FOLDS, THREE_WAY_SEED
 from gridlift.plans.training_set import THREE_WAY, TRAIN, VALID, TrainingSet, archive_features, folds_of, holdout
@@ -70,8 +70,8 @@ def linear_regression(spark: SparkSession, data_dir: str, out_dir: str | None =
     with training.shards("turnover", "log10_turnover") as shards:
         plain, logged = measure_moments(shards, [TURNOVER, Target("log10_turnover", (TRAIN,))])
     models = {"prediction": plain.solve(), "log_prediction": logged.solve()}
-    scored = training.scored(**models).select(*_ROW, *models, from_log_target("log_prediction").alias("back_prediction"))
-    stage = workspace.write("predictions", scored)
+    in_money = from_log_target("log_prediction").alias("back_prediction")
+    stage = workspace.write("predictions", training.scored(**models).select(*_ROW, *models, in_money))
     report_errors(workspace, stage, ["prediction", "back_prediction"])
     workspace.report("log_fit", {"train_r2": logged.r_squared(models["log_prediction"])})
     return stage

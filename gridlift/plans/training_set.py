@@ -13,9 +13,9 @@ from gridlift.models.design import Design, Model, fit_design
 from gridlift.models.shards import Shards
 from gridlift.models.suite import with_predictions
 from gridlift.operators.encode import NUMBERS, game_days
-from gridlift.operators.parallel import run_together
 from gridlift.operators.sizing import spread
 from gridlift.operators.splits import deal, fold_sizes, holdout_sizes, share_of, three_way_sizes
+from gridlift.parallel import run_together
 from gridlift.plans import splitting
 from gridlift.plans.features import encode_days
 from gridlift.sources.storage import materialise
@@ -34,7 +34,7 @@ class Split:
 
 
 def holdout(test_share: float = splitting.TEST_SHARE, folds: int = 1, valid_share: float = 0) -> Split:
-    """Test rows, then ``valid_share`` of the rest for validation, then equal folds. The test rows are always the same."""
+    """Test rows, then ``valid_share`` of the rest for validation, then equal folds. Test rows never differ."""
 
     def sizes(rows: int) -> dict[int, int]:
         test, rest = holdout_sizes(rows, test_share).values()

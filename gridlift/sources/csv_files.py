@@ -24,9 +24,9 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of an earlier one. Null is an empty field, and empty text is ``""``."""
-    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files. Null is an empty field, and empty text is a pair of quotes."""
+    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,7 +55,7 @@ def parse_lines(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     raw = {name: f"_raw{at}" for at, name in enumerate(kinds)}
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         if kinds[name] == "date":
             return parse_day(raw[name])
         return F.expr(raw[name] if kinds[name] == "string" else as_number(raw[name], kinds[name]))
@@ -94,7 +94,6 @@ def infer_types(
         .groupBy(*by, "place")
         .agg(F.expr(f"max({width}) AS width"), F.count("value").alias("value_count"), F.count("*").alias("rows"))
         .withColumn("column_name", text_array(names)[F.col("place")])
-        .select(
-            *by, "column_name", inferred.alias("inferred_type"), "value_count", F.expr("rows - value_count AS null_count")
-        )
+        .withColumns({"inferred_type": inferred, "null_count": F.expr("rows - value_count")})
+        .select(*by, "column_name", "inferred_type", "value_count", "null_count")
     )

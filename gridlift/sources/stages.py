@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridlift.sources.storage import fresh_folder, read_json, write_json
+from gridlift.sources.csv_files import read_csv, write_csv
+from gridlift.sources.storage import exists, fresh_folder, read_json, write_json
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +34,29 @@ class Workspace:
         """Return where a stage lies."""
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """Return where a stage is to be written. Something there that no job has written is never replaced."""
+        mark = f"{self.folder}/_claims/{name}"
+        if not exists(self.spark, mark):
+            if exists(self.spark, self.path(name)):
+                raise StageError(f"{self.path(name)} is there already, and isn't a stage of this workspace")
+            write_json(self.spark, mark, name)
+        return self.path(name)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage in place of an earlier one and return it as read back."""
         written = Observation()
-        df.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.path(name))
+        df.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(self.claim(name))
         rows = written.get["rows"]
         write_json(self.spark, self._manifest_path(name), {"rows": rows, "schema": df.schema.jsonValue()})
         log.info("wrote %d rows to %s", rows, self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a stage as CSV files, in place of an earlier one, and return it as read back."""
+        write_csv(df, self.claim(name), "overwrite")
+        return read_csv(self.spark, self.path(name), df.schema)
+
     def read(self, name: str) -> DataFrame:
         """Read a finished stage."""
         schema = StructType.fromJson(self._manifest(name)["schema"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class StoredFile(NamedTuple):
-    """One entry of a folder listing."""
+    """A file or folder with its size in bytes and the time of its last change."""
 
     path: str
     size: int

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridlift.parallel import run_together
 from gridlift.sources.schemas import schema_of
 
 
@@ -44,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Read and check several tables before any work starts."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
+    return dict(zip(tables, run_together(spark, *(partial(read_table, spark, data_dir, name) for name in tables))))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -15,8 +15,8 @@ from gridlift.functions.days import parse_day
 from gridlift.operators import feeds
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.matching import best_matches, keep_best, repair_dictionary
-from gridlift.operators.parallel import run_together
 from gridlift.operators.relational import distinct_values, keep_first
+from gridlift.parallel import run_together
 from gridlift.sources.schemas import CELL, MEASURES, TABLES
 from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import materialise
@@ -38,7 +38,7 @@ def _days_in(rows: DataFrame, day_text: str) -> DataFrame:
 
 
 def _weekly(workspace: Workspace, name: str, schema: str, append: bool = False) -> SlicedTable:
-    return SlicedTable(workspace.path(name), schema, week_of("play_date"), append)
+    return SlicedTable(workspace.claim(name), schema, week_of("play_date"), append)
 
 
 def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,11 +48,11 @@ def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, out_dir)
     takings = _weekly(workspace, "takings", f"{_REPORT}, ggr double, distinct_accounts bigint, report_count bigint")
-    rejected = SlicedTable(workspace.path("rejected"), TABLES["performance_daily"], F.lit(0), append=True)
+    rejected = SlicedTable(workspace.claim("rejected"), TABLES["performance_daily"], F.lit(0), append=True)
 
     def first_wins(reports: DataFrame) -> DataFrame:
-        counted = reports.withColumnRenamed("report_count", "reports")
-        return keep_first(counted, feeds.DAY_AND_GROUP, "line_no", F.sum("reports").alias("report_count")).drop("reports")
+        counted, total = reports.withColumnRenamed("report_count", "reports"), F.sum("reports").alias("report_count")
+        return keep_first(counted, feeds.DAY_AND_GROUP, "line_no", total).drop("reports")
 
     def handle(daily: DataFrame, batch: int) -> None:
         reports = feeds.dated_takings(daily).withColumn("report_count", F.lit(1).cast("bigint"))
@@ -73,7 +73,7 @@ def refresh_name_matches(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, out_dir)
     titles = materialise(distinct_values(feeds.partner_games(games, partner_brands), "game").toDF("name"), "titles")
     slice_of = F.expr(f"pmod(hash(name), {DICTIONARY_SLICES})")
-    best = SlicedTable(workspace.path("best_matches"), "name string, match_name string, score int", slice_of)
+    best = SlicedTable(workspace.claim("best_matches"), "name string, match_name string, score int", slice_of)
 
     def handle(metadata: DataFrame, batch: int) -> None:
         found = best_matches(titles, metadata.select("game_group_name")).drop("is_candidate").dropna()
@@ -99,8 +99,10 @@ def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
         weeks = seen.slices_in(_days_in(tracking, "track_date"))
         seen.write(batch, dated.subtract(seen.read(spark, weeks, before=batch)).dropna(subset=["play_date"]))
         new = seen.read_batch(spark, batch).withColumn("line_no", F.xxhash64("*"))
-        tiles = feeds.with_pages(lookup_join(new, brands, "search_string_id", spread_by="line_no"), grid, page_types, new)
-        totals.merge(batch, tiles.selectExpr(*group, "1L AS tile_count", "weighted_days"), partial(add_up, group), weeks)
+        branded = lookup_join(new, brands, "search_string_id", spread_by="line_no")
+        tiles = feeds.with_pages(branded, grid, page_types, keys_from=new)
+        terms = tiles.selectExpr(*group, "1L AS tile_count", "weighted_days")
+        totals.merge(batch, terms, partial(add_up, group), weeks)
 
     catch_up(workspace, read_stream(workspace, data_dir, "daily_tracking"), handle)
     return totals.read(spark)
@@ -112,9 +114,9 @@ def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     A lower line that arrives late can withdraw links, which a stream-to-stream join can't do. So both sides are
     stored, and the weeks that a batch touches are linked again.
     """
-    games, partner_brands, metadata = read_tables(spark, data_dir, "games", "partner_brands", "performance_metadata").values()
+    games, brands, metadata = read_tables(spark, data_dir, "games", "partner_brands", "performance_metadata").values()
     workspace = Workspace(spark, out_dir)
-    titles = materialise(feeds.partner_games(games, partner_brands).select("search_string_id", "game"), "titles")
+    titles = materialise(feeds.partner_games(games, brands).select("search_string_id", "game"), "titles")
     names = feeds.descriptions(metadata.select("game_group_id", "game_group_name"))
     tiles = _weekly(workspace, "tiles", f"line_no bigint, {_TILE}", append=True)
     takings = _weekly(workspace, "takings", _REPORT)
@@ -122,7 +124,8 @@ def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def store_tiles(arrivals: DataFrame, batch: int) -> set[int]:
         titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), titles, "inner")
-        return tiles.write(batch, titled.select("line_no", *feeds.DAY_AND_GAME, *CELL).dropna(subset=feeds.DAY_AND_GAME))
+        usable = titled.dropna(subset=feeds.DAY_AND_GAME)
+        return tiles.write(batch, usable.select("line_no", *feeds.DAY_AND_GAME, *CELL))
 
     def store_takings(arrivals: DataFrame, batch: int) -> set[int]:
         daily = arrivals.where("report IS NOT NULL").select("report.*")
@@ -131,7 +134,8 @@ def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
         return takings.merge(batch, reports.drop("ggr", "distinct_accounts"), first_wins, weeks)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        weeks = set.union(*run_together(spark, lambda: store_tiles(arrivals, batch), lambda: store_takings(arrivals, batch)))
+        touched = run_together(spark, partial(store_tiles, arrivals, batch), partial(store_takings, arrivals, batch))
+        weeks = set.union(*touched)
         counting = takings.read(spark, weeks).dropna(subset=["turnover"])
         named = lookup_join(counting, names, "game_group_id", "inner", spread_by="line_no")
         links.write(batch, feeds.link_takings(tiles.read(spark, weeks), named).drop(*names.columns), weeks)

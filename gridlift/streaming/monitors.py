@@ -18,8 +18,9 @@ from gridlift.streaming.tables import SlicedTable, add_up
 def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a weekly map of mean turnover and mean bets per grid cell."""
     workspace, keys = Workspace(spark, out_dir), ("week_start", *CELL)
-    schema = "week_start date, grid_row int, grid_col int, row_count bigint, turnover double, bet_rows bigint, bets double"
-    sums = SlicedTable(workspace.path("grid_turnover"), schema, F.year("week_start"))
+    schema = """week_start date, grid_row int, grid_col int,
+        row_count bigint, turnover double, bet_rows bigint, bets double"""
+    sums = SlicedTable(workspace.claim("grid_turnover"), schema, F.year("week_start"))
 
     def handle(rows: DataFrame, batch: int) -> None:
         sums.merge(batch, rows, partial(add_up, keys))
@@ -38,9 +39,9 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score arriving rows with the stored model, keep each once in ``scored``, and track the error per day."""
     workspace, year = Workspace(spark, out_dir), F.year("play_date")
     row = "row_id bigint, play_date date, game string, turnover double, prediction double"
-    scored = SlicedTable(workspace.path("scored"), row, year, append=True)
+    scored = SlicedTable(workspace.claim("scored"), row, year, append=True)
     schema = "play_date date, row_count bigint, turnover double, prediction double, absolute double, squared double"
-    sums = SlicedTable(workspace.path("daily_errors"), schema, year)
+    sums = SlicedTable(workspace.claim("daily_errors"), schema, year)
 
     def handle(rows: DataFrame, batch: int) -> None:
         years = scored.write(batch, rows)

@@ -25,7 +25,7 @@ def read_stream(workspace: Workspace, data_dir: str, table: str, batches: int =
     spark, path = workspace.spark, table_path(data_dir, table)
     stored = read_table(spark, data_dir, table)
     if not is_folder(spark, path):
-        path = workspace.path(f"landing/{table}")
+        path = workspace.claim(f"landing/{table}")
         if not exists(spark, f"{path}/_SUCCESS"):
             stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path, "overwrite")
     files = len(spark.read.schema(schema_of(table)).parquet(path).inputFiles())
@@ -34,8 +34,8 @@ def read_stream(workspace: Workspace, data_dir: str, table: str, batches: int =
 
 
 def catch_up(workspace: Workspace, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand every batch that is waiting to ``handle``. After a stop, the unfinished batch comes again under its number."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", workspace.path("offsets"))
+    """Hand every waiting batch to ``handle``. After a stop, the unfinished batch comes again under its number."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", workspace.claim("offsets"))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

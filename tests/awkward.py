@@ -1,4 +1,4 @@
-"""A copy of the small tables with hot keys, nulls, repeats and odd text. All corrupted text is made up for the tests."""
+"""The small tables with hot keys, nulls, repeats and odd text. All corrupted text is made up for the tests."""
 
 import datetime
 import random
@@ -17,7 +17,8 @@ NEVER_NULL = {
 }
 ODD_NAMES = [
     *("", " ", "NA", "???", "a", "of", "A B", "é", "😀😀", "éclair", "Éclair", "snake_case name", "\\N"),
-    *('say "hi", twice', "it's", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "#hash", "${x} %s {0}"),
+    *('say "hi", twice', "it's", "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr"),
+    *(" padded ", "#hash", "${x} %s {0}"),
 ]
 ODD_DAYS = [
     *("", "31/02/2022", "12/31/2021", "2021-13-01", "2021-1-5", "1/1/022", "01/12/21\n", "\t01/12/21", "0000-01-01"),
@@ -25,7 +26,8 @@ ODD_DAYS = [
 ]
 GOOD_LINE = "7,8,01/02/2022,1,2,3,4,5,6,7,8,1,0.5,0.25,1.5".split(",")
 ODD_FIELDS = [
-    *((0, text) for text in ("+7", "-7.0", "7.00", "7.", "9223372036854775808", " 7 ", '" 7 "', ' "7" ', "1e3", "na", '"')),
+    *((0, text) for text in ("+7", "-7.0", "7.00", "7.", "9223372036854775808", "1e3", "na")),
+    *((1, text) for text in (" 7 ", '" 7 "', ' "7" ', '"')),
     *((8, text) for text in ("2147483648", "-2147483648", '"NA"', '"1,5"', '"a""b"')),
     *((14, text) for text in (".5", "5.", "1e999", "-1E-3", "Infinity", "1d", "0x10", "1,5", "", "N/A", '"open')),
     *((2, text) for text in ("30/02/2022", "2022-02-03", "NULL", "3/2/22", "soon")),
@@ -85,7 +87,9 @@ def _spoil(table, rows, chance):
         lines += ["", " ", "," * 14, "tracking_id", '"tracking_id"' + "," * 14]
         rows += [{"line_no": 0, "file_name": f"odd_{n % 9}.csv", "line_text": line} for n, line in enumerate(lines)]
     elif table == "model_leaves":
-        rows += [{"leaf_id": 0, "tree_no": 99, "leaf_value": 500.0 * n, "tests": t} for n, t in enumerate(ODD_LEAVES, 1)]
+        rows += [
+            {"leaf_id": 0, "tree_no": 99, "leaf_value": 500.0 * n, "tests": t} for n, t in enumerate(ODD_LEAVES, 1)
+        ]
 
 
 def write_awkward_tables(source, target):
@@ -94,7 +98,8 @@ def write_awkward_tables(source, target):
         rows, (key, *others), chance = stored.to_pylist(), stored.column_names, random.Random(table)
         _spoil(table, rows, chance)
         for row in rows:
-            row.update((name, None) for name in others if name not in NEVER_NULL.get(table, ()) and chance.random() < 0.04)
+            optional = (name for name in others if name not in NEVER_NULL.get(table, ()))
+            row.update((name, None) for name in optional if chance.random() < 0.04)
         if table not in ("partner_brands", "model_leaves"):
             rows += [dict(row) for row in chance.sample(rows, len(rows) // 10)]
         if table not in ("partner_brands", "performance_metadata"):

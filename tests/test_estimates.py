@@ -31,7 +31,8 @@ def test_density_curves_follow_the_sum_over_all_values(spark, awkward_dir):
 
 def test_distinct_estimates_are_close(spark, awkward_dir):
     tracking = sql_frame(awkward_dir, "dated_tracking")
-    periods = dict(list(tracking.groupby(tracking.play_date.astype("string").str[:10].fillna("no_day")))) | {"all": tracking}
+    days = tracking.play_date.astype("string").str[:10].fillna("no_day")
+    periods = dict(list(tracking.groupby(days))) | {"all": tracking}
     estimates = distinct_counts_approx(spark, awkward_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted((p, name) for p in periods for name in TRACKED_IDS)
     for period, name, rows, estimate in estimates:
@@ -42,7 +43,7 @@ def test_distinct_estimates_are_close(spark, awkward_dir):
 def test_repeating_and_reordering_rows_changes_no_estimate(spark):
     rows = spark.range(40_000, numPartitions=1).selectExpr("id", "if(id % 8 = 0, 'few', 'many') AS period")
     once, twice = (distinct_estimates(df, df["period"], ["id"]) for df in (rows, rows.union(rows).repartition(5)))
-    assert rows_of(once) == rows_of(twice)
+    assert rows_of(once.withColumn("row_count", 2 * once["row_count"])) == rows_of(twice)
 
 
 def test_sketched_quartiles_are_within_a_percent_of_their_rank(spark, awkward_dir):

@@ -141,7 +141,9 @@ def test_perfect_scores_are_repaired_only_on_request(spark):
 def test_a_sequel_contests_its_original(spark):
     names = column(spark, "a", ["Copper Comet 3", "Copper Comet 2", "Lone Lanter"])
     candidates = column(spark, "b", ["Copper Comet", "COPPER COMET", "Copper Comet 2", "Lone Lantern"])
-    assert rows_of(contested_matches(names, candidates)) == [("Copper Comet 3", "COPPER COMET", 95, "Copper Comet 2", 93)]
+    assert rows_of(contested_matches(names, candidates)) == [
+        ("Copper Comet 3", "COPPER COMET", 95, "Copper Comet 2", 93)
+    ]
 
 
 def test_quick_matching_finds_nearly_all_best_scores(spark, medium_dir):

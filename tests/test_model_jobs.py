@@ -49,7 +49,8 @@ def main_model(spark, awkward_dir, tmp_path_factory):
 
 def test_least_squares_is_exact_on_both_scales(spark, awkward_dir, awkward):
     result, x = to_pandas(training.linear_regression(spark, awkward_dir), "row_id"), awkward[0].to_numpy()
-    for column, y in (("prediction", result.turnover), ("log_prediction", np.log10(result.turnover.where(lambda t: t > 0)))):
+    logarithm = np.log10(result.turnover.where(result.turnover > 0))
+    for column, y in (("prediction", result.turnover), ("log_prediction", logarithm)):
         rows = (result.split == "train") & y.notna()
         weights, intercept = least_squares(x[rows], y[rows].to_numpy())
         assert result[column].to_numpy() == pytest.approx(x @ weights + intercept, abs=1e-6 * y.std())
@@ -68,7 +69,8 @@ def test_huber_reaches_the_minimum_despite_high_rollers(spark, awkward_dir, awkw
     def inflate(rows):
         return [{**row, "turnover": 1e7} if row["row_id"] % 40 == 0 else row for row in rows]
 
-    result = to_pandas(training.huber_regression(spark, copy_tables(awkward_dir, tmp_path, position_history=inflate)), "row_id")
+    inflated = copy_tables(awkward_dir, tmp_path, position_history=inflate)
+    result = to_pandas(training.huber_regression(spark, inflated), "row_id")
     x, train = awkward[0].to_numpy(), result.split == "train"
     y = result.turnover[train].to_numpy()
     errors, scales = np.abs(y - np.median(y)), np.geomspace(1e2, 1e7, 4000)[:, None]
@@ -102,18 +104,21 @@ def test_neither_test_labels_nor_stored_order_reach_the_model(spark, awkward_dir
     def change(rows):
         return [{**row, "turnover": 1e6} if row["row_id"] in test_rows else row for row in reversed(rows)]
 
-    again = to_pandas(training.boosted_trees(spark, copy_tables(awkward_dir, tmp_path, position_history=change)), "row_id")
+    changed = copy_tables(awkward_dir, tmp_path, position_history=change)
+    again = to_pandas(training.boosted_trees(spark, changed), "row_id")
     assert again.prediction.to_numpy() == pytest.approx(result.prediction.to_numpy(), rel=1e-12)
 
 
-@pytest.mark.parametrize("job, limit", [(training.stochastic_boosted_trees, 0.9), (training.neural_net_regression, 0.85)])
+@pytest.mark.parametrize(
+    "job, limit", [(training.stochastic_boosted_trees, 0.9), (training.neural_net_regression, 0.85)]
+)
 def test_model_beats_the_mean_on_held_out_rows(spark, small_dir, job, limit):
     assert error_ratio(to_pandas(job(spark, small_dir))) <= limit
 
 
 def test_the_stack_learns_from_predictions_made_without_the_row(spark, small_dir):
-    result, x = to_pandas(training.stacked_regression(spark, small_dir), "row_id"), model_matrix(small_dir)[0].to_numpy()
-    fold = result.fold.fillna(0)
+    result = to_pandas(training.stacked_regression(spark, small_dir), "row_id")
+    x, fold = model_matrix(small_dir)[0].to_numpy(), result.fold.fillna(0)
     for own in range(6):
         others = (fold > 0) & (fold != own)
         weights, intercept = least_squares(x[others], result.turnover[others].to_numpy(), 26)
@@ -152,7 +157,8 @@ def test_position_helps_and_both_variants_beat_the_mean(spark, medium_dir):
     result = to_pandas(comparison.position_ablation(spark, medium_dir))
     assert set(result.target) == {"log10_turnover", "num_bets"}
     for _, own in result.groupby("target"):
-        assert error_ratio(own, "with_position", label="actual") < error_ratio(own, "without_position", label="actual") < 1
+        seeing, blind = (error_ratio(own, name, label="actual") for name in comparison.POSITION_SETS)
+        assert seeing < blind < 1
 
 
 def test_feature_sets_and_coefficients_equal_direct_fits(spark, awkward_dir, awkward):
@@ -209,7 +215,9 @@ def test_estimated_attributions_are_close_and_add_up(spark, awkward_dir):
     found = to_pandas(explanation.shapley_values_approx(spark, awkward_dir), "row_id", "feature")
     exact = sql_frame(awkward_dir, "shapley_values").sort_values(["row_id", "feature"], ignore_index=True)
     assert (found.phi - exact.phi).abs().sum() <= 0.15 * exact.phi.abs().sum()
-    assert (found.base_value + found.groupby("row_id").phi.transform("sum")).to_numpy() == pytest.approx(exact.prediction.to_numpy())
+    assert (found.base_value + found.groupby("row_id").phi.transform("sum")).to_numpy() == pytest.approx(
+        exact.prediction.to_numpy()
+    )
     assert not found.phi[found.feature == "active"].any()
 
 
@@ -231,11 +239,14 @@ def test_recommendations_are_the_nearest_cells_in_range(spark, awkward_dir, awkw
     for row, col in placed.drop_duplicates().to_numpy():
         changes = {"grid_row": row, "grid_col": col}
         if job is recommendation.recommend_positions_with_zones:
-            changes |= {f"zone={zone}": float(zone == 1 + np.searchsorted([4, 8, 12], max(row, col))) for zone in range(1, 5)}
-        distance = ((table[list(placed)].astype(float) - (row, col)).abs() / deviations).sum(axis=1, skipna=False).round(9)
+            new_zone = 1 + np.searchsorted([4, 8, 12], max(row, col))
+            changes |= {f"zone={zone}": float(zone == new_zone) for zone in range(1, 5)}
+        steps = (table[list(placed)].astype(float) - (row, col)).abs()
+        distance = (steps / deviations).sum(axis=1, skipna=False).round(9)
         prediction = model.predict(x.assign(**changes).to_numpy())
         tries.append(table[["row_id"]].assign(distance=distance, row=row, col=col, prediction=prediction))
-    fitting = pd.concat(tries).query("distance > 0 and 20000 <= prediction <= 25000").sort_values(["distance", "row", "col"])
+    fitting = pd.concat(tries).query("distance > 0 and 20000 <= prediction <= 25000")
+    fitting = fitting.sort_values(["distance", "row", "col"])
     result = to_pandas(job(spark, awkward_dir), "row_id")
     for place, choice in enumerate(("first", "second")):
         expected = fitting.groupby("row_id").nth(place).reindex(table.index)[["row", "col", "prediction"]]

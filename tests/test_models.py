@@ -43,11 +43,11 @@ def made():
 @pytest.fixture(scope="module")
 def table(spark, made):
     rows = [
-        (n, int(x[0]), int(x[1]), x[2] if n % 10 else None, 1.0, ["kind=a" if x[4] else "kind=b", "unknown"], y, int(train))
-        for n, (x, y, train) in enumerate(zip(*made))
+        (n, int(row), int(col), size if n % 10 else None, 1.0, ["kind=a" if a else "kind=b", "unknown"], y, int(train))
+        for n, ((row, col, size, _, a, _), y, train) in enumerate(zip(*made))
     ]
-    schema = "row_id bigint, grid_row int, grid_col int, size double, constant double, flags array<string>, y double, part int"
-    return small_table(spark, rows, schema)
+    numbers = "grid_row int, grid_col int, size double, constant double"
+    return small_table(spark, rows, f"row_id bigint, {numbers}, flags array<string>, y double, part int")
 
 
 @pytest.fixture(scope="module")
@@ -173,7 +173,9 @@ def test_the_kernel_model_follows_a_curve_that_no_line_can(shards, made):
     assert np.abs(y - model.predict(x))[~train].mean() < 0.5 * np.abs(y - line.predict(x))[~train].mean()
 
 
-@pytest.mark.parametrize("network, loss", [(FeedForward(5, (7, 4)), np.abs), (Attentive(5, hidden=6, sparsity=0), np.square)])
+@pytest.mark.parametrize(
+    "network, loss", [(FeedForward(5, (7, 4)), np.abs), (Attentive(5, hidden=6, sparsity=0), np.square)]
+)
 def test_gradients_agree_with_finite_differences(network, loss):
     chance = np.random.default_rng(2)
     x, y = chance.normal(size=(20, 5)), chance.normal(size=20)
@@ -187,7 +189,9 @@ def test_gradients_agree_with_finite_differences(network, loss):
 
 
 def test_sparsemax_gives_sparse_shares():
-    assert sparsemax(np.array([[1.0, 0.5, -2.0], [0.0, 0.0, 0.0]])) == pytest.approx(np.array([[0.75, 0.25, 0], [1 / 3] * 3]))
+    assert sparsemax(np.array([[1.0, 0.5, -2.0], [0.0, 0.0, 0.0]])) == pytest.approx(
+        np.array([[0.75, 0.25, 0], [1 / 3] * 3])
+    )
 
 
 def shapley_by_definition(predict, background, row):
@@ -236,5 +240,7 @@ def test_moves_are_the_nearest_for_any_model_and_any_number_of_cells(spark, tabl
         own = x[row_id]
         tries = np.array([[row, col, *own[2:4], col < 3, own[5]] for row in range(1, 7) for col in range(1, 7)])
         distances = (np.abs(tries[:, :2] - own[:2]) / deviations).sum(axis=1)
-        fitting = [(round(d, 9), *t[:2]) for d, t, p in zip(distances, tries, model.predict(tries)) if d and 22 <= p <= 25]
+        fitting = [
+            (round(d, 9), *t[:2]) for d, t, p in zip(distances, tries, model.predict(tries)) if d and 22 <= p <= 25
+        ]
         assert [(move.new_row, move.new_col) for move in moves] == [cell[1:] for cell in sorted(fitting)[:2]]

@@ -50,7 +50,9 @@ def test_zones_are_nested_squares(spark):
 
 @pytest.mark.parametrize("kind, later", [("double", 1.0), ("string", "later")])
 def test_the_first_row_is_kept_with_its_nulls(spark, kind, later):
-    rows = small_table(spark, [(1, 9, later), (1, 2, None), (None, 5, later), (None, 7, None)], f"k int, n int, v {kind}")
+    rows = small_table(
+        spark, [(1, 9, later), (1, 2, None), (None, 5, later), (None, 7, None)], f"k int, n int, v {kind}"
+    )
     assert rows_of(keep_first(rows, ["k"], "n", F.count("*").alias("seen"))) == [(1, 2, None, 2), (None, 5, later, 2)]
 
 
@@ -118,7 +120,9 @@ def test_quantiles_are_exact_across_blocks(spark, many_ranges, monkeypatch):
 
 def test_one_late_row_tells_columns_apart(spark):
     last = profile.WITNESS_ROWS + 500
-    columns = ("id", "id AS twin", f"if(id = {last}, 0, id) AS near", f"int(id = {last}) AS rare", "string(NULL) AS void")
+    columns = (
+        "id", "id AS twin", f"if(id = {last}, 0, id) AS near", f"int(id = {last}) AS rare", "string(NULL) AS void"
+    )
     verdicts = profile.droppable_columns(spark.range(last + 1, numPartitions=1).selectExpr(*columns))
     dropped = [("twin", False, False, "id", True), ("void", True, False, None, True)]
     assert rows_of(verdicts.where("droppable")) == dropped
@@ -135,7 +139,9 @@ def test_a_column_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
 
 def test_moments_are_not_corrected_for_sample_size(spark):
     values = small_table(spark, [(float(x),) for x in (1, 2, 3, 4, 10)], "x double")
-    assert tuple(distributions.normal_fit(values, [], "x").first()) == pytest.approx((5, 4, math.sqrt(10), 1.13842, -0.212))
+    assert tuple(distributions.normal_fit(values, [], "x").first()) == pytest.approx(
+        (5, 4, math.sqrt(10), 1.13842, -0.212)
+    )
 
 
 def test_a_band_includes_its_upper_edge(spark):
@@ -145,7 +151,9 @@ def test_a_band_includes_its_upper_edge(spark):
 
 
 def test_tags_that_differ_in_case_or_spaces_get_their_own_columns(spark):
-    rows = small_table(spark, enumerate(["a, b,a", None, "b,,B"]), "n int, tags string").withColumn("tags", split_tags("tags"))
+    rows = small_table(spark, enumerate(["a, b,a", None, "b,,B"]), "n int, tags string").withColumn(
+        "tags", split_tags("tags")
+    )
     wide = encode.widen(rows, "tags", encode.fit_vocabulary(rows, "tags"), "tag")
     assert len({name.lower() for name in wide.columns}) == 5
     assert rows_of(wide) == [(0, 1, 0, 1, 0), (1, 0, 0, 0, 0), (2, 0, 1, 0, 1)]

@@ -17,7 +17,8 @@ def plan(spark, small_dir, capsys, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["shapley_values", "shapley_values_approx", "dependence_overlay", "counterfactual_search", "counterfactual_report"]
+    "name",
+    ["shapley_values", "shapley_values_approx", "dependence_overlay", "counterfactual_search", "counterfactual_report"],
 )
 def test_rows_are_explained_where_they_are_read(plan, name):
     text = plan(name)

@@ -35,7 +35,9 @@ def assert_filled(raw, clean):
 
 
 def assert_fair(days, labels):
-    for strata in (pd.to_datetime(days.play_date).dt.to_period("M"), days.brand, pd.qcut(days.turnover, 4, labels=False)):
+    for strata in (
+        pd.to_datetime(days.play_date).dt.to_period("M"), days.brand, pd.qcut(days.turnover, 4, labels=False)
+    ):
         for _, own in labels.groupby(strata):
             for label, share in labels.value_counts(normalize=True).items():
                 assert_share((own == label).sum(), len(own), share)
@@ -62,7 +64,9 @@ def test_wrangling_fills_the_linked_rows_and_keeps_its_stages(spark, awkward_dir
     stages = {"performance": "build_performance", "brand_matches": "match_brands", "game_matches": "match_game_names"}
     for stage, statement in {**stages, "linked": "link_feeds"}.items():
         assert_matches_sql(workspace.read(stage), awkward_dir, statement)
-    assert {"game_id", "tracked_game_id", "page_id", "grid_page_id", "page_url"} <= set(workspace.read("tracking").columns)
+    assert {"game_id", "tracked_game_id", "page_id", "grid_page_id", "page_url"} <= set(
+        workspace.read("tracking").columns
+    )
     linked = to_pandas(workspace.read("linked"), *order)
     assert_filled(linked, clean)
     untouched = [name for name in clean if name not in (*MEAN_FILLED, *FILL_WEIGHTS)]
@@ -86,14 +90,20 @@ def test_splits_and_folds_have_exact_sizes_and_fair_chances(spark, medium_dir, d
     holdout, three_way, folds = (to_pandas(job(spark, medium_dir), "row_id") for job in jobs)
     rows = len(days)
     assert holdout.row_id.equals(days.row_id) and folds.split.equals(holdout.split_10)
-    assert [(holdout[name] == "test").sum() for name in ("split_10", "split_15")] == [-(-rows * p // 100) for p in (10, 15)]
+    assert [(holdout[name] == "test").sum() for name in ("split_10", "split_15")] == [
+        -(-rows * p // 100) for p in (10, 15)
+    ]
     rest = rows - rows * 8 // 10
-    assert dict(three_way.split.value_counts()) == {"train": rows - rest, "test": math.ceil(rest / 2), "valid": rest // 2}
+    assert dict(three_way.split.value_counts()) == {
+        "train": rows - rest, "test": math.ceil(rest / 2), "valid": rest // 2
+    }
     for count in (2, 5):
         fold = folds[f"fold_of_{count}"]
         assert fold.isna().equals(folds.split == "test") and set(fold.dropna()) == set(range(1, count + 1))
         assert fold.value_counts().max() - fold.value_counts().min() <= 1
-    for labels in (holdout.split_10, holdout.split_15, three_way.split, folds.fold_of_2.dropna(), folds.fold_of_5.dropna()):
+    for labels in (
+        holdout.split_10, holdout.split_15, three_way.split, folds.fold_of_2.dropna(), folds.fold_of_5.dropna()
+    ):
         assert_fair(days, labels)
 
 

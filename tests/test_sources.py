@@ -24,7 +24,9 @@ from tests.support import copy_tables, rows_of, to_pandas
 
 def test_a_missing_column_stops_a_job_before_any_work(spark, small_dir, tmp_path):
     folder = copy_tables(small_dir, tmp_path / "in")
-    pq.write_table(pq.read_table(f"{small_dir}/site_pages.parquet").drop_columns("device"), f"{folder}/site_pages.parquet")
+    pq.write_table(
+        pq.read_table(f"{small_dir}/site_pages.parquet").drop_columns("device"), f"{folder}/site_pages.parquet"
+    )
     with pytest.raises(SchemaError, match="site_pages lacks the columns device"):
         wrangle_feeds(spark, folder, tmp_path / "out")
     assert not (tmp_path / "out").exists()
@@ -54,8 +56,16 @@ def test_a_stage_is_replaced_and_a_broken_write_is_not_finished(spark, tmp_path)
         workspace.read("numbers")
 
 
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "clean").mkdir()
+    (tmp_path / "clean" / "notes.txt").write_text("mine")
+    with pytest.raises(StageError, match="isn't a stage"):
+        Workspace(spark, tmp_path).write("clean", spark.range(1))
+    assert (tmp_path / "clean" / "notes.txt").read_text() == "mine"
+
+
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [*ODD_NAMES, None, '"', '""', ",", "\n", "\r", "\0", "\t", "﻿mark", '\\"', "end\r", "x" * 100_000]
+    texts = [*ODD_NAMES, None, '"', '""', ",", "\n", "\r", "\0", "\t", "\ufeffmark", '\\"', "end\r", "x" * 100_000]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None]
     rows = [(text, None if n % 3 else 2**63 - n - 1, numbers[n % 4], text) for n, text in enumerate(texts)]
     table = small_table(spark, [*rows, (None,) * 4], "first string, whole bigint, fraction double, last string")
@@ -90,7 +100,9 @@ def test_the_model_table_has_a_column_per_indicator_and_no_leaking_measure(spark
     features = to_pandas(build_feature_table(spark, awkward_dir, tmp_path), "row_id")
     wide = to_pandas(Workspace(spark, tmp_path).read("model_table"), "row_id")
     vocabulary = sorted(set(features["flags"].explode()))
-    assert wide.filter(regex="^is_").to_numpy().tolist() == [[int(f in list(own)) for f in vocabulary] for own in features["flags"]]
+    assert wide.filter(regex="^is_").to_numpy().tolist() == [
+        [int(f in list(own)) for f in vocabulary] for own in features["flags"]
+    ]
     assert not {"num_bets", "ggr", "distinct_accounts"} & set(wide)
 
 

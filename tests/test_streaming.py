@@ -1,6 +1,7 @@
 """Streams resume after a stop, take in later files, and count no row twice."""
 
 import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,7 +26,9 @@ from tests.support import assert_matches_sql, rows_of
         (monitors.stream_error_monitor, "daily_errors"),
     ],
 )
-def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, small_dir, tmp_path, monkeypatch, job, last_table):
+def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
+    spark, small_dir, tmp_path, monkeypatch, job, last_table
+):
     write_json = tables.write_json
 
     def stop_before_commit(session, path, content):
@@ -43,7 +46,7 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, small_
 def test_a_replayed_batch_changes_nothing_and_other_slices_are_left_alone(spark, tmp_path):
     def merge(batch, rows):
         table = SlicedTable(str(tmp_path), "key int, total bigint", F.col("key"))
-        table.merge(batch, small_table(spark, rows, table.schema), lambda df: df.groupBy("key").agg(F.sum("total").alias("total")))
+        table.merge(batch, small_table(spark, rows, table.schema), partial(tables.add_up, ["key"]))
         return rows_of(table.read(spark))
 
     merge(0, [(1, 10), (2, 20)])
@@ -55,7 +58,9 @@ def test_a_lower_line_that_arrives_in_a_later_run_withdraws_a_link(spark, small_
     def deliver(table, name, **row):
         folder = tmp_path / "in" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist([row], pq.read_schema(f"{small_dir}/{table}.parquet")), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([row], pq.read_schema(f"{small_dir}/{table}.parquet")), folder / f"{name}.parquet"
+        )
 
     def links():
         return rows_of(feeds.stream_link_feeds(spark, tmp_path / "in", tmp_path / "out"))
