@@ -51,9 +51,9 @@ def partner_games(games: DataFrame, partner_brands: DataFrame) -> DataFrame:
 
 
 def tracked_names(tracking: DataFrame, games: DataFrame) -> DataFrame:
-    """The distinct titles of the catalogue rows that were seen on a tile."""
+    """The titles of the catalogue rows that were seen on a tile."""
     seen = distinct_values(tracking, "search_string_id")
-    return distinct_values(games.join(seen, "search_string_id", "left_semi"), "game")
+    return games.join(seen, "search_string_id", "left_semi").select("game")
 
 
 def theme_lists(games: DataFrame, themes: DataFrame) -> DataFrame:

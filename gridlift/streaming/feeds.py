@@ -29,6 +29,7 @@ DICTIONARY_SLICES = 4
 _REPORT = "play_date date, game_group_id bigint, line_no bigint, num_bets bigint, turnover double"
 _TILE = "play_date date, game string, grid_row int, grid_col int"
 _LINK = f"line_no bigint, performance_line_no bigint, {_TILE}, num_bets bigint, turnover double"
+_SEEN = TABLES["daily_tracking"].replace("line_no bigint", "fingerprint bigint") + ", play_date date"
 _EXPOSURE = "play_date date, brand string, page_type string, tile_count bigint, weighted_days double"
 
 
@@ -37,8 +38,8 @@ def _days_in(rows: DataFrame, day_text: str) -> DataFrame:
     return distinct_values(rows, day_text).select(parse_day(day_text).alias("play_date"))
 
 
-def _weekly(workspace: Workspace, name: str, schema: str, append: bool = False) -> SlicedTable:
-    return SlicedTable(workspace.claim(name), schema, week_of("play_date"), append)
+def _weekly(workspace: Workspace, name: str, schema: str) -> SlicedTable:
+    return SlicedTable(workspace, name, schema, week_of("play_date"))
 
 
 def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,14 +49,14 @@ def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     workspace = Workspace(spark, out_dir)
     takings = _weekly(workspace, "takings", f"{_REPORT}, ggr double, distinct_accounts bigint, report_count bigint")
-    rejected = SlicedTable(workspace.claim("rejected"), TABLES["performance_daily"], F.lit(0), append=True)
+    rejected = SlicedTable(workspace, "rejected", TABLES["performance_daily"], F.lit(0))
 
     def first_wins(reports: DataFrame) -> DataFrame:
         counted, total = reports.withColumnRenamed("report_count", "reports"), F.sum("reports").alias("report_count")
         return keep_first(counted, feeds.DAY_AND_GROUP, "line_no", total).drop("reports")
 
     def handle(daily: DataFrame, batch: int) -> None:
-        reports = feeds.dated_takings(daily).withColumn("report_count", F.lit(1).cast("bigint"))
+        reports = feeds.dated_takings(daily).selectExpr("*", "1L AS report_count")
         unusable = daily.where(parse_day("begin_time").isNull() | F.isnull("game_group_id"))
         run_together(
             spark,
@@ -64,7 +65,7 @@ def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_daily"), handle)
-    return takings.read(spark).select(*feeds.DAY_AND_GROUP, "line_no", *MEASURES, "report_count")
+    return takings.read().select(*feeds.DAY_AND_GROUP, "line_no", *MEASURES, "report_count")
 
 
 def refresh_name_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,14 +74,14 @@ def refresh_name_matches(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, out_dir)
     titles = materialise(distinct_values(feeds.partner_games(games, partner_brands), "game").toDF("name"), "titles")
     slice_of = F.expr(f"pmod(hash(name), {DICTIONARY_SLICES})")
-    best = SlicedTable(workspace.claim("best_matches"), "name string, match_name string, score int", slice_of)
+    best = SlicedTable(workspace, "best_matches", "name string, match_name string, score int", slice_of)
 
     def handle(metadata: DataFrame, batch: int) -> None:
         found = best_matches(titles, metadata.select("game_group_name")).drop("is_candidate").dropna()
-        best.merge(batch, materialise(found, "new-matches"), lambda matches: keep_best(matches, "name"))
+        best.merge(batch, materialise(found, "new-matches"), partial(keep_best, key="name"))
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_metadata"), handle)
-    return repair_dictionary(titles.join(best.read(spark), "name", "left"), "game")
+    return repair_dictionary(titles.join(best.read(), "name", "left"), "game")
 
 
 def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,58 +92,75 @@ def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
     games, grid, pages = read_tables(spark, data_dir, "games", "location_grid", "site_pages").values()
     brands, page_types = games.select("search_string_id", "brand"), pages.select("page_id", "page_type")
     workspace, group = Workspace(spark, out_dir), ("play_date", "brand", "page_type")
-    seen = _weekly(workspace, "seen", TABLES["daily_tracking"].replace("line_no bigint", "play_date date"), append=True)
-    totals = _weekly(workspace, "exposure", _EXPOSURE)
-
-    def handle(tracking: DataFrame, batch: int) -> None:
-        dated = tracking.select(parse_day("track_date").alias("play_date"), *tracking.columns[1:])
-        weeks = seen.slices_in(_days_in(tracking, "track_date"))
-        seen.write(batch, dated.subtract(seen.read(spark, weeks, before=batch)).dropna(subset=["play_date"]))
-        new = seen.read_batch(spark, batch).withColumn("line_no", F.xxhash64("*"))
+    seen, totals = _weekly(workspace, "seen", _SEEN), _weekly(workspace, "exposure", _EXPOSURE)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        # Fingerprints find the few stored rows that may be repeats, so that only those are compared in full.
+        earlier = seen.read(seen.slices_in(_days_in(rows, "track_date")), before=batch)
+        suspects = earlier.join(rows.select("fingerprint").distinct(), "fingerprint", "left_semi")
+        dated = rows.subtract(suspects.select(*rows.columns)).withColumn("play_date", parse_day("track_date"))
+        weeks = seen.write(batch, dated.dropna(subset=["play_date"]))
+
+        new = seen.read_batch(batch).withColumnRenamed("fingerprint", "line_no")
         branded = lookup_join(new, brands, "search_string_id", spread_by="line_no")
         tiles = feeds.with_pages(branded, grid, page_types, keys_from=new)
         terms = tiles.selectExpr(*group, "1L AS tile_count", "weighted_days")
         totals.merge(batch, terms, partial(add_up, group), weeks)
 
-    catch_up(workspace, read_stream(workspace, data_dir, "daily_tracking"), handle)
-    return totals.read(spark)
+    tracking = read_stream(workspace, data_dir, "daily_tracking").drop("line_no")
+    catch_up(workspace, tracking.select(F.xxhash64("*").alias("fingerprint"), "*"), handle)
+    return totals.read()
 
 
-def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Link tiles to takings by day and exact name while both feeds are arriving, whichever comes first.
+class _Linker:
+    """The stored tiles and takings of both streams, and the links between them.
 
-    A lower line that arrives late can withdraw links, which a stream-to-stream join can't do. So both sides are
-    stored, and the weeks that a batch touches are linked again.
+    A lower line that arrives late can withdraw links, which a stream-to-stream join can't do. Here new links are
+    appended, and only a week in which a report was overturned is linked anew.
     """
-    games, brands, metadata = read_tables(spark, data_dir, "games", "partner_brands", "performance_metadata").values()
-    workspace = Workspace(spark, out_dir)
-    titles = materialise(feeds.partner_games(games, brands).select("search_string_id", "game"), "titles")
-    names = feeds.descriptions(metadata.select("game_group_id", "game_group_name"))
-    tiles = _weekly(workspace, "tiles", f"line_no bigint, {_TILE}", append=True)
-    takings = _weekly(workspace, "takings", _REPORT)
-    links = _weekly(workspace, "links", _LINK)
 
-    def store_tiles(arrivals: DataFrame, batch: int) -> set[int]:
-        titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), titles, "inner")
+    def __init__(self, workspace: Workspace, titles: DataFrame, names: DataFrame):
+        self.titles, self.names = titles, names
+        self.tiles = _weekly(workspace, "tiles", f"line_no bigint, {_TILE}")
+        self.takings = _weekly(workspace, "takings", _REPORT)
+        self.links = _weekly(workspace, "links", _LINK)
+
+    def handle(self, arrivals: DataFrame, batch: int) -> None:
+        """Store a batch of rows that each hold a ``tile`` or a ``report``, and bring the links up to date."""
+        stores = (partial(store, arrivals, batch) for store in (self._store_tiles, self._store_takings))
+        tile_weeks, report_weeks = run_together(self.titles.sparkSession, *stores)
+        before, after = self.takings.read(report_weeks, before=batch), self.takings.read(report_weeks)
+        overturned = self.links.slices_in(before.join(after, "line_no", "left_anti"))
+        unlinked = after.join(self.takings.read(report_weeks - overturned, before=batch), "line_no", "left_anti")
+        of_new_tiles = self._link(self.tiles.read_batch(batch), self.takings.read(tile_weeks))
+        of_old_tiles = self._link(self.tiles.read(report_weeks, before=batch), unlinked)
+        self.links.write(batch, of_new_tiles.unionByName(of_old_tiles), replaces=overturned)
+
+    def _store_tiles(self, arrivals: DataFrame, batch: int) -> set[int]:
+        titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), self.titles, "inner")
         usable = titled.dropna(subset=feeds.DAY_AND_GAME)
-        return tiles.write(batch, usable.select("line_no", *feeds.DAY_AND_GAME, *CELL))
+        return self.tiles.write(batch, usable.select("line_no", *feeds.DAY_AND_GAME, *CELL))
 
-    def store_takings(arrivals: DataFrame, batch: int) -> set[int]:
+    def _store_takings(self, arrivals: DataFrame, batch: int) -> set[int]:
         daily = arrivals.where("report IS NOT NULL").select("report.*")
-        reports, weeks = feeds.dated_takings(daily), takings.slices_in(_days_in(daily, "begin_time"))
+        reports = feeds.dated_takings(daily).drop("ggr", "distinct_accounts")
         first_wins = partial(keep_first, keys=feeds.DAY_AND_GROUP, order="line_no")
-        return takings.merge(batch, reports.drop("ggr", "distinct_accounts"), first_wins, weeks)
-
-    def handle(arrivals: DataFrame, batch: int) -> None:
-        touched = run_together(spark, partial(store_tiles, arrivals, batch), partial(store_takings, arrivals, batch))
-        weeks = set.union(*touched)
-        counting = takings.read(spark, weeks).dropna(subset=["turnover"])
-        named = lookup_join(counting, names, "game_group_id", "inner", spread_by="line_no")
-        links.write(batch, feeds.link_takings(tiles.read(spark, weeks), named).drop(*names.columns), weeks)
-
-    tracking, daily = (
-        read_stream(workspace, data_dir, table).select(F.struct("*").alias(name))
-        for table, name in (("daily_tracking", "tile"), ("performance_daily", "report"))
-    )
-    catch_up(workspace, tracking.unionByName(daily, allowMissingColumns=True), handle)
-    return links.read(spark)
+        return self.takings.merge(batch, reports, first_wins, self.takings.slices_in(_days_in(daily, "begin_time")))
+
+    def _link(self, tiles: DataFrame, takings: DataFrame) -> DataFrame:
+        named = lookup_join(
+            takings.dropna(subset=["turnover"]), self.names, "game_group_id", "inner", spread_by="line_no"
+        )
+        return feeds.link_takings(tiles, named).drop(*self.names.columns)
+
+
+def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link tiles to takings by day and exact name while both feeds are arriving, whichever comes first."""
+    games, brands, metadata = read_tables(spark, data_dir, "games", "partner_brands", "performance_metadata").values()
+    workspace = Workspace(spark, out_dir)
+    titles = materialise(feeds.partner_games(games, brands).select("search_string_id", "game"), "titles")
+    linker = _Linker(workspace, titles, feeds.descriptions(metadata.select("game_group_id", "game_group_name")))
+    tiles = read_stream(workspace, data_dir, "daily_tracking").select(F.struct("*").alias("tile"))
+    reports = read_stream(workspace, data_dir, "performance_daily").select(F.struct("*").alias("report"))
+    catch_up(workspace, tiles.unionByName(reports, allowMissingColumns=True), linker.handle)
+    return linker.links.read()

@@ -20,7 +20,7 @@ def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace, keys = Workspace(spark, out_dir), ("week_start", *CELL)
     schema = """week_start date, grid_row int, grid_col int,
         row_count bigint, turnover double, bet_rows bigint, bets double"""
-    sums = SlicedTable(workspace.claim("grid_turnover"), schema, F.year("week_start"))
+    sums = SlicedTable(workspace, "grid_turnover", schema, F.year("week_start"))
 
     def handle(rows: DataFrame, batch: int) -> None:
         sums.merge(batch, rows, partial(add_up, keys))
@@ -30,7 +30,7 @@ def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
         *keys, "1L AS row_count", "turnover", "bigint(num_bets IS NOT NULL) AS bet_rows", "double(num_bets) AS bets"
     )
     catch_up(workspace, terms, handle)
-    return sums.read(spark).selectExpr(
+    return sums.read().selectExpr(
         *keys, "row_count", "turnover / row_count AS mean_turnover", "try_divide(bets, bet_rows) AS mean_bets"
     )
 
@@ -39,13 +39,13 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score arriving rows with the stored model, keep each once in ``scored``, and track the error per day."""
     workspace, year = Workspace(spark, out_dir), F.year("play_date")
     row = "row_id bigint, play_date date, game string, turnover double, prediction double"
-    scored = SlicedTable(workspace.claim("scored"), row, year, append=True)
+    scored = SlicedTable(workspace, "scored", row, year)
     schema = "play_date date, row_count bigint, turnover double, prediction double, absolute double, squared double"
-    sums = SlicedTable(workspace.claim("daily_errors"), schema, year)
+    sums = SlicedTable(workspace, "daily_errors", schema, year)
 
     def handle(rows: DataFrame, batch: int) -> None:
         years = scored.write(batch, rows)
-        terms = scored.read_batch(spark, batch).selectExpr(
+        terms = scored.read_batch(batch).selectExpr(
             *("play_date", "1L AS row_count", "turnover", "prediction"),
             *("abs(turnover - prediction) AS absolute", "pow(turnover - prediction, 2) AS squared"),
         )
@@ -54,7 +54,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     history = read_stream(workspace, data_dir, "position_history")
     prediction = stored_model(spark, data_dir, history).prediction().alias("prediction")
     catch_up(workspace, history.select("row_id", "play_date", "game", "turnover", prediction), handle)
-    return sums.read(spark).selectExpr(
+    return sums.read().selectExpr(
         "play_date",
         "row_count",
         "turnover / row_count AS mean_turnover",

@@ -8,11 +8,11 @@ A batch writes its own folder and builds only on earlier ones, so running it aga
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import list_names, read_json, write_json
 from gridlift.sources.tables import small_table
 
@@ -27,52 +27,48 @@ def add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-@dataclass
 class SlicedTable:
-    """A table under ``path`` as folders ``batch=N/slice=S``; ``slice_of`` gives a row's slice as a whole number.
+    """A stage made of folders ``batch=N/slice=S``; ``slice_of`` gives a row's slice as a whole number."""
 
-    Where batches ``append``, all their rows count. Otherwise a batch's version of a slice replaces the earlier ones.
-    """
-
-    path: str
-    schema: str
-    slice_of: Column
-    append: bool = False
-    _commits: dict[int, dict[str, list[int]]] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, workspace: Workspace, name: str, schema: str, slice_of: Column):
+        self.spark, self.path = workspace.spark, workspace.claim(name)
+        self.schema, self.slice_of = schema, slice_of
+        found = {batch: read_json(self.spark, self._commit_path(batch)) for batch in self._numbers(self.path, "batch=")}
+        self._commits = {batch: commit for batch, commit in found.items() if commit}
 
     def slices_in(self, df: DataFrame) -> set[int]:
         """The slices that some rows fall in."""
         return {number for (number,) in df.select(self.slice_of).distinct().collect()} - {None}
 
-    def read(self, spark: SparkSession, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+    def folders(self, slices: Collection[int] | None = None, before: int | None = None) -> list[str]:
+        """The folders that ``read`` reads. Any others hold old versions, which a retention job may remove."""
+        live: dict[int, list[str]] = {}
+        for batch, commit in sorted(self._commits.items()):
+            if before is None or batch < before:
+                live = {number: own for number, own in live.items() if number not in commit["replaced"]}
+                for number in commit["filled"]:
+                    live.setdefault(number, []).append(f"{self.path}/batch={batch}/slice={number}")
+        return [folder for number, own in live.items() if slices is None or number in slices for folder in own]
+
+    def read(self, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The table, or some of its slices, as it stands or as it stood before a batch."""
-        versions: dict[int, list[str]] = {}
-        for batch, commit in sorted(self._committed(spark).items()):
-            if before is not None and batch >= before:
-                break
-            versions.update(dict.fromkeys(commit["emptied"], []))
-            for number in commit["filled"]:
-                if slices is None or number in slices:
-                    earlier = versions.get(number, []) if self.append else []
-                    versions[number] = [*earlier, self._folder(batch, number)]
-        return self._scan(spark, [folder for own in versions.values() for folder in own])
-
-    def read_batch(self, spark: SparkSession, batch: int) -> DataFrame:
+        return self._scan(self.folders(slices, before))
+
+    def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan(spark, [self._folder(batch, number) for number in self._committed(spark)[batch]["filled"]])
+        return self._scan([f"{self.path}/batch={batch}/slice={number}" for number in self._commits[batch]["filled"]])
 
     def write(self, batch: int, rows: DataFrame, replaces: Collection[int] = ()) -> set[int]:
-        """Write a batch's rows, unless it has been written to its end before, and return the slices they fill.
+        """Add a batch's rows, in place of all earlier rows of the slices in ``replaces``. Returns the slices filled.
 
-        The rows count once the commit file is there. Slices in ``replaces`` that get no rows become empty.
+        The rows count once the batch's commit file is there, and a batch that has one isn't written again.
         """
-        spark, folder = rows.sparkSession, f"{self.path}/batch={batch}"
-        if batch not in self._committed(spark):
-            sliced = rows.withColumn("slice", self.slice_of)
-            sliced.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "slice")
-            filled = _numbers_in(spark, folder, "slice=")
-            commit = {"filled": filled, "emptied": sorted(set(replaces).difference(filled))}
-            write_json(spark, f"{folder}/_commit.json", commit)
+        if batch not in self._commits:
+            folder = f"{self.path}/batch={batch}"
+            writer = rows.withColumn("slice", self.slice_of).write.partitionBy("slice")
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+            commit = {"filled": self._numbers(folder, "slice="), "replaced": sorted(replaces)}
+            write_json(self.spark, self._commit_path(batch), commit)
             self._commits[batch] = commit
         return set(self._commits[batch]["filled"])
 
@@ -88,21 +84,15 @@ class SlicedTable:
         A caller that knows the ``touched`` slices saves a pass over the changes.
         """
         touched = self.slices_in(changes) if touched is None else touched
-        stored = self.read(changes.sparkSession, touched, before=batch)
-        return self.write(batch, combine(stored.unionByName(changes)), touched)
-
-    def _folder(self, batch: int, number: int) -> str:
-        return f"{self.path}/batch={batch}/slice={number}"
-
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*folders) if folders else small_table(spark, [], self.schema)
+        return self.write(batch, combine(self.read(touched, before=batch).unionByName(changes)), touched)
 
-    def _committed(self, spark: SparkSession) -> dict[int, dict[str, list[int]]]:
-        for batch in set(_numbers_in(spark, self.path, "batch=")).difference(self._commits):
-            if commit := read_json(spark, f"{self.path}/batch={batch}/_commit.json"):
-                self._commits[batch] = commit
-        return self._commits
+    def _commit_path(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}/_commit.json"
 
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        return [int(name.removeprefix(prefix)) for name in list_names(self.spark, folder) if name.startswith(prefix)]
 
-def _numbers_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return [int(name.removeprefix(prefix)) for name in list_names(spark, folder) if name.startswith(prefix)]
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

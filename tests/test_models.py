@@ -129,6 +129,12 @@ def test_a_shorter_model_is_the_beginning_of_a_longer_one(runs, made):
     assert np.array_equal(runs["short"].model().predict(made[0]), runs["plain"].model(16).predict(made[0]))
 
 
+def test_shards_that_are_lost_and_rebuilt_give_the_same_trees(table, runs, made):
+    never_cached = Shards.deal(table.repartition(7), DESIGN, ["y"], ROWS)
+    (again,) = boost(never_cached, [runs["short"].fit])
+    assert np.array_equal(again.model().predict(made[0]), runs["short"].model().predict(made[0]))
+
+
 def test_leaf_values_come_from_all_training_rows_and_their_penalties(runs, made):
     x, y, train = made
     steps, residuals = runs["penalised"].model().predict(x[train]) - y[train].mean(), y[train] - y[train].mean()

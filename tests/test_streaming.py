@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from gridlift.sources.stages import Workspace
 from gridlift.sources.tables import small_table
 from gridlift.streaming import feeds, monitors, tables
 from gridlift.streaming.tables import SlicedTable
@@ -45,13 +46,13 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
 
 def test_a_replayed_batch_changes_nothing_and_other_slices_are_left_alone(spark, tmp_path):
     def merge(batch, rows):
-        table = SlicedTable(str(tmp_path), "key int, total bigint", F.col("key"))
+        table = SlicedTable(Workspace(spark, tmp_path), "sums", "key int, total bigint", F.col("key"))
         table.merge(batch, small_table(spark, rows, table.schema), partial(tables.add_up, ["key"]))
-        return rows_of(table.read(spark))
+        return rows_of(table.read())
 
     merge(0, [(1, 10), (2, 20)])
     assert merge(1, [(2, 5)]) == merge(1, [(2, 5)]) == merge(2, []) == [(1, 10), (2, 25)]
-    assert [folder.name for folder in (tmp_path / "batch=1").glob("slice=*")] == ["slice=2"]
+    assert [folder.name for folder in (tmp_path / "sums" / "batch=1").glob("slice=*")] == ["slice=2"]
 
 
 def test_a_lower_line_that_arrives_in_a_later_run_withdraws_a_link(spark, small_dir, tmp_path):
