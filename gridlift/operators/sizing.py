@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 # Spark doesn't cut files into pieces smaller than this, so less input per core leaves cores without a task.
 _BYTES_PER_CORE = 4 << 20
+# Less input than this isn't worth starting a task for.
+_BYTES_PER_TASK = 16 << 10
 
 
 class TooLargeError(ValueError):
@@ -49,8 +53,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before work that is heavy per row. A large one is left as it is split."""
-    tasks = cores(df.sparkSession)
-    if df.isStreaming or scanned_bytes(df) > tasks * _BYTES_PER_CORE:
+    """Deal a small input out to the cores before work that is heavy per row. A large one is left as it is split."""
+    size, available = scanned_bytes(df), cores(df.sparkSession)
+    if not _BYTES_PER_TASK < size <= available * _BYTES_PER_CORE:
         return df
-    return df.repartition(tasks, *keys)
+    return df.repartition(min(available, math.ceil(size / _BYTES_PER_TASK)), *keys)
