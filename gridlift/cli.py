@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import logging
 from collections.abc import Sequence
@@ -26,7 +27,8 @@ def _pair(text: str) -> tuple[str, str]:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job, workspace = jobs()[options.job], Workspace(spark, options.out)
     stages = {"out_dir": workspace.folder} if "out_dir" in inspect.signature(job).parameters else {}
-    result = workspace.write("result", job(spark, options.data, **stages))
+    arguments = {name: ast.literal_eval(value) for name, value in options.set}
+    result = workspace.write("result", job(spark, options.data, **stages, **arguments))
     if options.csv:
         as_text = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith("array")}
         workspace.write_csv("result_csv", result.withColumns(as_text))
@@ -56,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[writing], help="run a job and write its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--csv", action="store_true", help="also write the result as CSV")
+    run.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="argument of the job")
     run.set_defaults(action=_run)
     step = commands.add_parser("step", parents=[writing], help="run one step of the study on its stored input")
     step.add_argument("step", choices=STEPS)

@@ -32,6 +32,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     )
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    # One row per shuffle partition, whatever the number of rows.
     per_range = F.broadcast(small_table(df.sparkSession, starts, "_range int, _start bigint"))
     return placed.join(per_range, "_range").select(F.expr("_start + _place").alias(name), *df.columns)
 

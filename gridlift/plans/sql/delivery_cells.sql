@@ -1,5 +1,6 @@
 SELECT *,
-    regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(value AS DOUBLE)) IS TRUE AS is_decimal
+    regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(try_cast(value AS DOUBLE)) IS TRUE AS is_decimal
 FROM (
     SELECT line_no, file_name, unnest(fields) AS value, unnest(range(1, 16)) AS place, unnest([
         'tracking_id', 'date_page_link', 'track_date', 'search_string_id', 'game_id', 'page_id', 'location_id',

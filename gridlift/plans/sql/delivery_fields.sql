@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT *, regexp_extract_all(line_text || ',', '((?:[^,"]|"[^"]*")*),', 1) AS raw
     FROM tracking_csv_lines WHERE line_text != '' AND NOT starts_with(line_text, 'tracking_id')
 ), unquoted AS (
-    SELECT *, list_transform(raw, lambda field: trim(regexp_replace(trim(field, ' '), '(?s)^"(.*)"\z', '\1'), ' ')) AS bare
+    SELECT *, list_transform(raw, lambda field: trim(regexp_replace(trim(field, ' '), '(?s)^"(.*)"\z', '\1'),
+        ' ')) AS bare
     FROM lines
 )
 SELECT line_no, file_name, if(

@@ -1,6 +1,7 @@
 WITH binned AS (
     SELECT row_id, name, turnover, if(value IS NULL, -1,
-        10 * (rank() OVER (PARTITION BY name ORDER BY value NULLS LAST) - 1) // greatest(1, count(value) OVER (PARTITION BY name))
+        10 * (rank() OVER (PARTITION BY name ORDER BY value NULLS LAST) - 1) // greatest(1,
+            count(value) OVER (PARTITION BY name))
     ) AS bin
     FROM $history_numbers JOIN position_history USING (row_id) WHERE name IN (SELECT name FROM $background_numbers)
 ), signals AS (

@@ -7,5 +7,6 @@ LEFT JOIN $partner_tiles t ON t.brand = b.brand
 LEFT JOIN $best_game_names m ON m.name = t.game
 LEFT JOIN days e ON e.play_date = t.play_date AND e.name = t.game
 LEFT JOIN days r ON r.play_date = t.play_date AND r.name = if(score < 100, match_name, t.game)
-LEFT JOIN days w ON w.play_date = t.play_date AND w.name = if(score < 100 OR score = 100 AND NOT is_candidate, match_name, t.game)
+LEFT JOIN days w ON w.play_date = t.play_date
+    AND w.name = if(score < 100 OR score = 100 AND NOT is_candidate, match_name, t.game)
 GROUP BY b.brand

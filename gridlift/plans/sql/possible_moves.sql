@@ -11,7 +11,8 @@ open_leaves AS (
     FROM $history_failures JOIN open_leaves USING (leaf_id)
     WHERE list_has_all(['grid_row', 'grid_col'], failed) GROUP BY ALL
 ), deviations AS (
-    SELECT coalesce(nullif(mad(grid_row::DOUBLE), 0), 1) AS row_mad, coalesce(nullif(mad(grid_col::DOUBLE), 0), 1) AS col_mad
+    SELECT coalesce(nullif(mad(grid_row::DOUBLE), 0), 1) AS row_mad,
+        coalesce(nullif(mad(grid_col::DOUBLE), 0), 1) AS col_mad
     FROM placed
 )
 SELECT predictions.*, abs(new_row::DOUBLE - grid_row) / row_mad + abs(new_col::DOUBLE - grid_col) / col_mad AS distance

@@ -7,7 +7,8 @@ bins AS (
     FROM bins LEFT JOIN residuals ON residual >= coalesce(bin_low, '-inf') AND residual < coalesce(bin_high, 'inf')
     GROUP BY ALL
 ), fitted AS (
-    SELECT *, exp(-0.5 * (((bin_low + bin_high) / 2 - fit_mean) / nullif(fit_std, 0)) ** 2) / (fit_std * sqrt(2 * pi())) AS density
+    SELECT *, exp(-0.5 * (((bin_low + bin_high) / 2 - fit_mean) / nullif(fit_std,
+        0)) ** 2) / (fit_std * sqrt(2 * pi())) AS density
     FROM counted, (SELECT avg(residual) AS fit_mean, stddev_pop(residual) AS fit_std FROM residuals)
 )
 SELECT * EXCLUDE (density), if(density < 1e-30, 0, density) AS normal_density FROM fitted

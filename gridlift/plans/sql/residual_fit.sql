@@ -1,5 +1,6 @@
 WITH faceted AS (
-    SELECT residual AS x, unnest(['all', 'brand', 'page_type']) AS facet, unnest(['all', brand, page_type]) AS facet_value
+    SELECT residual AS x, unnest(['all', 'brand', 'page_type']) AS facet,
+        unnest(['all', brand, page_type]) AS facet_value
     FROM position_history JOIN $residual_table USING (row_id)
 )
 SELECT facet, facet_value, count(x) AS value_count, avg(x) AS mean_value, stddev_pop(x) AS std_value,

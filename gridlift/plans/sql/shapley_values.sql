@@ -1,7 +1,8 @@
 -- A mix of a row and a background row reaches a leaf only if they fail it on different features.
 WITH own AS $history_failures,
 others AS (
-    SELECT leaf_id, failed, count(*) / (SELECT count(*) FROM model_background) AS share, any_value(leaf_value) AS leaf_value
+    SELECT leaf_id, failed, count(*) / (SELECT count(*) FROM model_background) AS share,
+        any_value(leaf_value) AS leaf_value
     FROM $background_failures GROUP BY leaf_id, failed
 ), mixes AS (
     SELECT leaf_id, r.failed, o.share * o.leaf_value AS amount, len(o.failed)::INT AS a, len(r.failed)::INT AS b,
@@ -10,7 +11,8 @@ others AS (
     WHERE NOT list_has_any(r.failed, o.failed)
 ), effects AS (
     SELECT leaf_id, failed, feature,
-        sum(amount * factorial(a) * factorial(b) / factorial(a + b) / if(list_contains(failed, feature), -b, a)) AS effect
+        sum(amount * factorial(a) * factorial(b) / factorial(a + b) / if(list_contains(failed, feature), -b,
+            a)) AS effect
     FROM mixes GROUP BY ALL
 ), sums AS (
     SELECT row_id, feature AS name, sum(effect) AS phi FROM own JOIN effects USING (leaf_id, failed) GROUP BY ALL

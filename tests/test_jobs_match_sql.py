@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same rows as DuckDB, on tables full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridlift.catalogue import jobs
@@ -7,9 +9,21 @@ from gridlift.portable_sql import has_sql
 from tests.support import assert_matches_sql, assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """The selected comparisons, run a few at a time, since one tiny job leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(jobs()[name](spark, awkward_dir), awkward_dir, name)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name in jobs() if has_sql(name)])
-def test_job_gives_the_rows_of_its_sql(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir), awkward_dir, name)
+def test_job_gives_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("other", [[], [(1, 2.0)] * 2, [(1, 2.00001)], [(1, None)], [(1.0, 2.0)], [(1, 2.0, 3)]])
