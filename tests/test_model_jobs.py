@@ -1,6 +1,7 @@
 """The jobs that fit models: exact where the optimum is unique, and by held-out error elsewhere."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,22 @@ def main_model(spark, awkward_dir, tmp_path_factory):
     return result, load_model(Workspace(spark, folder), "model"), Workspace(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def long_fits(spark, small_dir, tmp_path_factory):
+    """The jobs that take many passes, run at the same time. Gives a job's rows and its workspace."""
+    plain = (training.stochastic_boosted_trees, training.stacked_regression)
+    staged = (training.neural_net_regression, comparison.model_leaderboard, comparison.attention_net_explain)
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in (*plain, *staged)}
+
+    def run(job):
+        rows = job(spark, small_dir, folders[job]) if job in staged else job(spark, small_dir)
+        return to_pandas(rows), Workspace(spark, folders[job])
+
+    with ThreadPoolExecutor(len(folders)) as pool:
+        runs = {job: pool.submit(run, job) for job in folders}
+    return lambda job: runs[job].result()
+
+
 def test_least_squares_is_exact_on_both_scales(spark, awkward_dir, awkward):
     result, x = to_pandas(training.linear_regression(spark, awkward_dir), "row_id"), awkward[0].to_numpy()
     logarithm = np.log10(result.turnover.where(result.turnover > 0))
@@ -112,12 +129,12 @@ def test_neither_test_labels_nor_stored_order_reach_the_model(spark, awkward_dir
 @pytest.mark.parametrize(
     "job, limit", [(training.stochastic_boosted_trees, 0.9), (training.neural_net_regression, 0.85)]
 )
-def test_model_beats_the_mean_on_held_out_rows(spark, small_dir, job, limit):
-    assert error_ratio(to_pandas(job(spark, small_dir))) <= limit
+def test_model_beats_the_mean_on_held_out_rows(long_fits, job, limit):
+    assert error_ratio(long_fits(job)[0]) <= limit
 
 
-def test_the_stack_learns_from_predictions_made_without_the_row(spark, small_dir):
-    result = to_pandas(training.stacked_regression(spark, small_dir), "row_id")
+def test_the_stack_learns_from_predictions_made_without_the_row(long_fits, small_dir):
+    result = long_fits(training.stacked_regression)[0].sort_values("row_id", ignore_index=True)
     x, fold = model_matrix(small_dir)[0].to_numpy(), result.fold.fillna(0)
     for own in range(6):
         others = (fold > 0) & (fold != own)
@@ -126,14 +143,15 @@ def test_the_stack_learns_from_predictions_made_without_the_row(spark, small_dir
     assert np.ptp(result.fold.value_counts()) <= 1 and error_ratio(result) <= 0.85
 
 
-def test_the_leaderboard_ranks_models_on_the_logarithm(spark, small_dir, tmp_path):
-    board = to_pandas(comparison.model_leaderboard(spark, small_dir, tmp_path)).set_index(["model", "split"])
+def test_the_leaderboard_ranks_models_on_the_logarithm(long_fits):
+    rows, workspace = long_fits(comparison.model_leaderboard)
+    board = rows.set_index(["model", "split"])
     assert len(board) == 2 * len(suite.SUITE) and (board.mae <= board.rmse).all()
     for name in ("ridge", "boosted", "weighted_blend"):
         assert (board.mae[name].sort_index() <= 0.85 * board.mae["baseline"].sort_index()).all()
-    logs = to_pandas(Workspace(spark, tmp_path).read("log_predictions"))
+    logs = to_pandas(workspace.read("log_predictions"))
     assert board.rmse["baseline", "train"] == pytest.approx(logs.log10_turnover[logs.split == "train"].std(ddof=0))
-    assert Workspace(spark, tmp_path).rows("blend_test_predictions") == math.ceil(len(logs) * 15 / 100)
+    assert workspace.rows("blend_test_predictions") == math.ceil(len(logs) * 15 / 100)
 
 
 def test_growing_stops_ten_trees_after_the_best(spark, small_dir, tmp_path):
@@ -188,13 +206,13 @@ def test_feature_sets_and_coefficients_equal_direct_fits(spark, awkward_dir, awk
         assert list(ranked.feature[ranked.side == side]) == [name for _, name in expected]
 
 
-def test_attention_masks_name_the_leading_features(spark, small_dir, tmp_path):
-    result = to_pandas(comparison.attention_net_explain(spark, small_dir, tmp_path))
+def test_attention_masks_name_the_leading_features(long_fits):
+    result, workspace = long_fits(comparison.attention_net_explain)
     assert (result.groupby(["feature_set", "row_id"]).ranking.nunique() == 25).all()
     blind = result[result.feature_set == "without_position"]
     assert not blind.feature.str.split("=").str[0].isin(POSITION_FEATURES).any()
     assert all(error_ratio(own, label="log10_turnover") < 1 for _, own in result.groupby("feature_set"))
-    masks = np.vstack(to_pandas(Workspace(spark, tmp_path).read("with_position_masks")).mask_share)
+    masks = np.vstack(to_pandas(workspace.read("with_position_masks")).mask_share)
     assert masks.min() == 0 and masks.sum(axis=1).max() <= 1 and np.median(masks.sum(axis=1)) == pytest.approx(1)
 
 

@@ -1,6 +1,7 @@
 """Streams resume after a stop, take in later files, and count no row twice."""
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
@@ -15,33 +16,45 @@ from gridlift.streaming import feeds, monitors, tables
 from gridlift.streaming.tables import SlicedTable
 from tests.support import assert_matches_sql, rows_of
 
+# Each job, and the table whose commit of the second batch is made to fail.
+LAST_TABLES = {
+    feeds.upsert_performance: "rejected",
+    feeds.refresh_name_matches: "best_matches",
+    feeds.stream_brand_exposure: "exposure",
+    feeds.stream_link_feeds: "links",
+    monitors.stream_grid_turnover: "grid_turnover",
+    monitors.stream_error_monitor: "daily_errors",
+}
 
-@pytest.mark.parametrize(
-    "job, last_table",
-    [
-        (feeds.upsert_performance, "rejected"),
-        (feeds.refresh_name_matches, "best_matches"),
-        (feeds.stream_brand_exposure, "exposure"),
-        (feeds.stream_link_feeds, "links"),
-        (monitors.stream_grid_turnover, "grid_turnover"),
-        (monitors.stream_error_monitor, "daily_errors"),
-    ],
-)
-def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
-    spark, small_dir, tmp_path, monkeypatch, job, last_table
-):
+
+@pytest.fixture(scope="module")
+def resumed(spark, small_dir, tmp_path_factory):
+    """Every job stopped and run again, all at the same time."""
     write_json = tables.write_json
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in LAST_TABLES}
+    failing = {f"{folders[job]}/{table}/batch=1/_commit.json" for job, table in LAST_TABLES.items()}
 
-    def stop_before_commit(session, path, content):
-        if f"/{last_table}/batch=1/" in path:
+    def stop_once(session, path, content):
+        if path in failing:
+            failing.remove(path)
             raise OSError("stopped on purpose")
         write_json(session, path, content)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(tables, "write_json", stop_before_commit)
-        job(spark, small_dir, tmp_path)
-    assert_matches_sql(job(spark, small_dir, tmp_path), small_dir, job.__name__)
-    assert len(list((tmp_path / last_table).glob("batch=*"))) == 3
+    def stop_and_resume(job):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            job(spark, small_dir, folders[job])
+        return job(spark, small_dir, folders[job]), folders[job]
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(LAST_TABLES)) as pool:
+        patch.setattr(tables, "write_json", stop_once)
+        return {job: pool.submit(stop_and_resume, job) for job in LAST_TABLES}
+
+
+@pytest.mark.parametrize("job", LAST_TABLES)
+def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(resumed, small_dir, job):
+    result, folder = resumed[job].result()
+    assert_matches_sql(result, small_dir, job.__name__)
+    assert len(list((folder / LAST_TABLES[job]).glob("batch=*"))) == 3
 
 
 def test_a_replayed_batch_changes_nothing_and_other_slices_are_left_alone(spark, tmp_path):
