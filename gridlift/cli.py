@@ -75,8 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command line."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gridlift").setLevel(logging.INFO)
