@@ -32,6 +32,13 @@ def _only_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS open")).where("open").isEmpty()
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Rework stored edges (``high`` above ``low``) until every node points straight to the lowest of its component."""
+    while not _only_stars(edges):
+        edges = materialise(_small_star(_large_star(edges)), "edges")
+    return edges
+
+
 def clusters_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
     """Group the nodes that share a key, directly or through others: ``node``, ``cluster_id``, ``cluster_size``.
 
@@ -42,9 +49,7 @@ def clusters_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame
     # Tying a key's holders to the lowest of them connects them with one edge each.
     hubs = keyed.groupBy(key).agg(F.min(node).alias("low"))
     spokes = lookup_join(keyed, hubs, key, "inner", spread_by=node).select(F.col(node).alias("high"), "low")
-    edges = materialise(spokes.where("high > low").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), "edges")
+    edges = as_stars(materialise(spokes.where("high > low").distinct(), "edges"))
 
     sizes = edges.groupBy(F.col("low").alias("cluster_id")).agg((F.count("*") + 1).alias("cluster_size"))
     nodes = holdings.select(node).distinct().join(edges.toDF(node, "low"), node, "left")

@@ -84,17 +84,28 @@ def with_crowd_sizes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Data
     sides = left.selectExpr("signature", "true AS is_left").union(right.selectExpr("signature", "false"))
     counts = sides.groupBy("signature").agg(F.expr("count_if(is_left) lefts"), F.expr("count_if(NOT is_left) rights"))
     crowds = materialise(counts.where(F.greatest("lefts", "rights") > TILE_ROWS), "crowds")
-    return left.join(crowds, "signature", "left"), right.join(crowds, "signature", "left")
+
+    def sized(side: DataFrame) -> DataFrame:
+        rows = side.withColumn("_row", F.xxhash64(*side.columns))
+        return lookup_join(rows, crowds, "signature", spread_by="_row").drop("_row")
+
+    return sized(left), sized(right)
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column, tasks: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    ids: tuple[str, str],
+    condition: Column,
+    tasks: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join on the column ``signature`` and keep the pairs that meet ``condition``, which is tested inside the join.
 
     Both sides say in ``lefts`` and ``rights`` how crowded a signature is. A crowd is cut into tiles of about
     ``TILE_ROWS`` rows per side by a hash of each side's id column, so no task meets all of it and no pair is lost.
     Spark sizes tasks by their bytes; a caller that knows how many pairs will meet can name the number of ``tasks``.
+    With ``how="left_semi"``, a left row comes once for each tile in which it has a partner.
     """
     tile = ["signature", "lefts_tile", "rights_tile"]
 
@@ -107,8 +118,10 @@ def tiled_join(
         )
         return placed.repartition(tasks, *tile) if tasks else placed
 
-    tiled_right = tiled(right, "rights", "lefts", ids[1]).hint("merge")
-    return tiled(left, "lefts", "rights", ids[0]).join(tiled_right, tile).where(condition).drop(*tile)
+    twins = {name: f"_{name}" for name in tile}
+    tiled_right = tiled(right, "rights", "lefts", ids[1]).withColumnsRenamed(twins).hint("merge")
+    meeting = [*(F.col(name) == F.col(twin) for name, twin in twins.items()), condition]
+    return tiled(left, "lefts", "rights", ids[0]).join(tiled_right, meeting, how).drop(*tile[1:], *twins.values())
 
 
 def audit_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

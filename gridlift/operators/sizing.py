@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 _BYTES_PER_CORE = 4 << 20
 # Less input than this isn't worth starting a task for.
 _BYTES_PER_TASK = 16 << 10
+# What Spark gives as the size of an input that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 class TooLargeError(ValueError):
@@ -30,10 +32,11 @@ def collect_small(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def scanned_bytes(df: DataFrame) -> int:
-    """The stored size of all the tables that a plan reads; no job is run."""
+def scanned_bytes(df: DataFrame, unknown: int = _UNKNOWN_BYTES) -> int:
+    """The stored size of all the tables that a plan reads; no job is run. An input without one counts as ``unknown``."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(unknown if size >= _UNKNOWN_BYTES else size for size in sizes)
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
