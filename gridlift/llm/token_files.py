@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
 import uuid
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -30,8 +32,8 @@ from gridlift.sources.storage import exists
 
 # Stored input per file.
 FILE_BYTES = 128 << 20
-# The tokenizer keeps some hundred bytes per token while it works, so it gets little text at a time.
-_TOKENIZER_BYTES = 64 << 10
+# The tokenizer keeps some hundred bytes per token while it works, and is fastest while those stay in the cache.
+_TOKENIZER_BYTES = 1 << 10
 _READ_TOKENS = 1 << 19
 
 _MAGIC = b"PFORTOK1"
@@ -40,10 +42,12 @@ _FOOTER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("magic", "S8")])
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    ids = []
+    ids, ends = array("I"), array("i", [0])
     for part in text_portions(texts, _TOKENIZER_BYTES):
-        ids += [one.ids for one in tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.uint32()))
+        for encoding in tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
 
 def _ignores_spacing(tokenizer: Tokenizer, definition: str) -> bool:
@@ -60,6 +64,8 @@ def _ignores_spacing(tokenizer: Tokenizer, definition: str) -> bool:
 
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids and offsets. Where the result is the same, each word is encoded only once."""
+    # A task has one core, and further threads would only hold memory of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -144,7 +150,11 @@ def _write_file(
             for part in text_portions(batch["text"]):
                 ids, offsets = encode(batch["text"][part])
                 writer.append(batch["doc_id"][part], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))
+                pa.default_memory_pool().release_unused()
         totals = writer.finish()
+    # The worker outlives the task, and would otherwise keep the memory of the remembered words.
+    del encode
+    pa.default_memory_pool().release_unused()
     files.move(unfinished, f"{place}/{name}")
     yield pa.RecordBatch.from_pylist([{"file": name, **totals}])
 
