@@ -87,7 +87,8 @@ def _pieces(suspects: DataFrame, contexts: DataFrame, edits: int) -> DataFrame:
         records = [F.struct(F.lit(a).alias("slack"), b.alias("context"), c.alias("piece")) for a, b, c in cuts]
         return rows.select("rank", F.inline(F.array(*records)))
 
-    short, fits = None, F.length("piece") <= max(PIECE_CHARS, 4 * (edits + 1))
+    # Pieces of one context are equally long with their slack, so they all stop being cut at the same time.
+    short, fits = None, F.length("piece") + F.col("slack") <= max(PIECE_CHARS, 4 * (edits + 1))
     cut = options(suspects.withColumn("chars", F.length("line")), _whole_line_anchors(edits))
     while True:
         kept = materialise(lookup_join(cut, contexts, "context", "left_semi", spread_by="rank").distinct(), "pieces")
