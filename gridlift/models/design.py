@@ -18,8 +18,8 @@ from gridlift.operators.encode import fit_vocabulary
 from gridlift.operators.sizing import TooLargeError, collect_small
 from gridlift.parallel import run_together
 
-# A linear fit holds a square matrix of this side, and every task a row of this length.
-MAX_FEATURES = 4096
+# Indicators are kept sparse, but their names are part of the model, which every task holds.
+MAX_FEATURES = 2_000_000
 # Cells of the matrix that a task works on at a time.
 _CELLS_PER_STEP = 1 << 22
 
@@ -56,21 +56,34 @@ class Design:
         dropped = set(groups)
         return tuple(place for place, name in enumerate(self.names) if name.split("=")[0] not in dropped)
 
+    def only(self, places: Sequence[int]) -> Design:
+        """The design of just the features at these places."""
+        kept = {self.names[place] for place in places}
+        fills = {name: fill for name, fill in zip(self.numbers, self.fills) if name in kept}
+        return Design(tuple(fills), tuple(fills.values()), tuple(name for name in self.indicators if name in kept))
+
     def inputs(self) -> Column:
         """The struct of columns that ``matrix`` takes. It is never empty, so that it always has a length."""
         fields = [f"double({quoted(name)})" for name in self.numbers] + ["flags" if self.indicators else "true"]
         return F.expr(f"struct({', '.join(fields)})")
 
-    def matrix(self, rows: pa.StructArray) -> np.ndarray:
-        """One line per row and one column per feature, stored column by column."""
+    def entries(self, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        """The sparse form of the matrix: a line per number, and the rows and columns of the indicators that are 1."""
         *numbers, flags = rows.flatten()
-        x = np.zeros((len(rows), len(self.names)), order="F")
-        for place, (values, fill) in enumerate(zip(numbers, self.fills, strict=True)):
-            x[:, place] = values.fill_null(fill).to_numpy()
+        filled = [values.fill_null(fill).to_numpy() for values, fill in zip(numbers, self.fills, strict=True)]
+        ones = np.zeros((2, 0), np.int32)
         if self.indicators and len(rows):
             places = pc.index_in(flags.flatten(), pa.array(self.indicators)).fill_null(-1).to_numpy()
             owners = np.repeat(np.arange(len(rows)), flags.value_lengths().fill_null(0).to_numpy())
-            x[owners[places >= 0], len(self.numbers) + places[places >= 0]] = 1
+            ones = np.array([owners, len(self.numbers) + places], np.int32)[:, places >= 0]
+        return np.array(filled, float).reshape(len(numbers), len(rows)), ones
+
+    def matrix(self, rows: pa.StructArray) -> np.ndarray:
+        """One line per row and one column per feature, stored column by column."""
+        numbers, ones = self.entries(rows)
+        x = np.zeros((len(rows), len(self.names)), order="F")
+        x[:, : len(numbers)] = numbers.T
+        x[*ones] = 1
         return x
 
     def apply(self, compute: Callable[..., np.ndarray | pa.Array], kind: str, *extras: str) -> Column:

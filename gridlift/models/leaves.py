@@ -38,6 +38,11 @@ class LeafModel:
         paths, first, owner = np.unique(np.sort(self.paths, axis=1), axis=0, return_index=True, return_inverse=True)
         return replace(self, paths=paths, values=np.bincount(owner, self.values, len(paths)), trees=self.trees[first])
 
+    def first(self, size: int) -> LeafModel:
+        """The model of the trees numbered up to ``size``."""
+        kept = self.trees <= size
+        return replace(self, paths=self.paths[kept], values=self.values[kept], trees=self.trees[kept])
+
     def holds(self, x: np.ndarray) -> np.ndarray:
         """Which tests hold for which rows: one line per test, and a last line for the test that always holds."""
         result = np.ones((len(self.feature) + 1, len(x)), bool)
@@ -85,6 +90,11 @@ class LeafModel:
         steps = np.array_split(x, max(1, math.ceil(len(x) / _ROWS_PER_STEP)))
         return np.concatenate([self._sum(self.holds(step), every) for step in steps])
 
+    def predict_by_size(self, x: np.ndarray) -> np.ndarray:
+        """Each row's prediction after each tree: rows by trees."""
+        holds = self.holds(x)
+        return np.cumsum([self._sum(holds, np.flatnonzero(self.trees == tree)) for tree in np.unique(self.trees)], 0).T
+
     def predict_variants(self, x: np.ndarray, features: Sequence[int], settings: np.ndarray) -> np.ndarray:
         """Each row's prediction under each line of ``settings`` for the given features: rows by settings.
 

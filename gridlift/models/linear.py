@@ -1,20 +1,26 @@
 """Least squares, ridge and Huber regression from sums of products.
 
 One pass gives the products of all features per part. Every fold, penalty and subset of features is then solved
-exactly from those sums, also where indicators are collinear.
+from those sums, also where indicators are collinear. Only the products of features that occur together are kept, so
+thousands of rare indicators cost little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from gridlift.models.shards import Shard, Shards, Target, features_of
+from gridlift.models import sparse
+from gridlift.models.shards import Shard, Shards, Target, slices_of
 
 # Directions with less than this share of the largest variance are taken for exact collinearity.
 _COLLINEAR_BELOW = 1e-11
+# Up to this many features the equations are solved directly; with more, by conjugate gradients to this precision.
+DIRECT_FEATURES, _PRECISION = 1500, 1e-11
 
 
 @dataclass(frozen=True)
@@ -32,89 +38,142 @@ class LinearModel:
         return total
 
 
-def products(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """The weighted sums of products among the features, the label and a column of ones."""
-    columns = np.column_stack([x, y, np.ones(len(y))])
+def products(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None, features: np.ndarray | None = None
+) -> sparse.Sums:
+    """The weighted sums of products among a column of ones, the label and the ``features`` that ``x`` holds."""
+    columns = np.column_stack([np.ones(len(y)), y, x])
     if weights is not None:
         columns *= np.sqrt(weights)[:, None]
-    return columns.T @ columns
+    sums = columns.T @ columns
+    places = np.arange(len(sums)) if features is None else np.append([0, 1], 2 + features)
+    first, second = np.nonzero(sums)
+    return places[first] << 32 | places[second], sums[first, second]
 
 
 @dataclass(frozen=True)
 class Moments:
     """The total of ``products`` over rows whose features had ``origin`` taken off, which keeps the sums exact."""
 
-    sums: np.ndarray
+    sums: sparse.Sums
     origin: np.ndarray
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        """Both factors of each product, numbered as the features, then the label, then the ones."""
+        numbering = np.append([len(self.origin) + 1, len(self.origin)], np.arange(len(self.origin)))
+        return numbering[np.array([self.sums[0] >> 32, self.sums[0] & 0xFFFFFFFF])]
+
+    def _times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self._places[0], self.sums[1] * vector[self._places[1]], len(vector))
+
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return np.bincount(self._places[0], self.sums[1] * np.equal(*self._places), len(self.origin) + 2)
+
     @property
     def rows(self) -> float:
         """The number of rows, or their total weight."""
-        return float(self.sums[-1, -1])
+        return float(self._squares[-1])
 
-    @property
+    @cached_property
     def means(self) -> np.ndarray:
         """The means of the features, from their origin, and then of the label."""
-        return self.sums[-1, :-1] / (self.rows or 1)
+        return self._times(np.append(np.zeros(len(self.origin) + 1), 1))[:-1] / (self.rows or 1)
 
-    @property
+    @cached_property
     def scatter(self) -> np.ndarray:
-        """The sums of products of the deviations from the means."""
-        return self.sums[:-1, :-1] - self.rows * np.outer(self.means, self.means)
+        """The sums of the squared deviations from those means."""
+        return self._squares[:-1] - self.rows * self.means**2
 
     def varying(self) -> np.ndarray:
         """Which of the features, and whether the label, spread by more than rounding explains."""
-        noise = 1e-13 * np.diag(self.sums)[:-1] + self.rows * (1e-13 * np.append(self.origin, 0)) ** 2
-        return np.diag(self.scatter) > noise
+        return self.scatter > 1e-13 * self._squares[:-1] + self.rows * (1e-13 * np.append(self.origin, 0)) ** 2
+
+    def _centred_times(self, places: np.ndarray | int, values: np.ndarray | float) -> np.ndarray:
+        """The sums of products of the deviations, times the vector that has these values and is 0 elsewhere."""
+        vector = np.zeros(len(self.origin) + 2)
+        vector[places] = values
+        vector[-1] = -self.means @ vector[:-1]
+        return self._times(vector)
+
+    def _solve_directly(self, used: np.ndarray, wanted: np.ndarray, penalty: float) -> np.ndarray:
+        numbering = np.full(len(self.origin) + 2, len(used))
+        numbering[used] = np.arange(len(used))
+        sums = np.zeros((len(used) + 1,) * 2)
+        sums[*numbering[self._places]] = self.sums[1]
+        system = sums[:-1, :-1] - self.rows * np.outer(self.means[used], self.means[used]) + penalty * np.eye(len(used))
+        # Rank is judged on features of equal spread, where a rare indicator doesn't vanish beside a large number.
+        spread = np.sqrt(np.diag(system))
+        variances, directions = np.linalg.eigh(system / np.outer(spread, spread))
+        real = variances > _COLLINEAR_BELOW * variances.max(initial=0)
+        directions = directions / spread[:, None]
+        solution = directions[:, real] @ (directions[:, real].T @ wanted / variances[real])
+        idle, _ = np.linalg.qr(directions[:, ~real])
+        return solution - idle @ (idle.T @ solution)
+
+    def _solve_by_steps(self, used: np.ndarray, wanted: np.ndarray, penalty: float) -> np.ndarray:
+        """Conjugate gradients from 0 never move in an idle direction, so they too end at the smallest weights."""
+        solution, missing, direction = np.zeros(len(used)), wanted.copy(), wanted.copy()
+        spread = np.sqrt(self.scatter[used] + penalty)
+        for _ in range(100 * len(used) + 1000):
+            if np.linalg.norm(missing / spread) <= _PRECISION * np.linalg.norm(wanted / spread):
+                return solution
+            image, before = self._centred_times(used, direction)[used] + penalty * direction, missing @ missing
+            step = before / (direction @ image)
+            solution, missing = solution + step * direction, missing - step * image
+            direction = missing + missing @ missing / before * direction
+        raise ArithmeticError("the linear fit doesn't converge; give it a penalty")
 
     def solve(self, penalty: float = 0.0, features: Sequence[int] | None = None) -> LinearModel:
         """Minimise squared error plus ``penalty`` times the squared weights; the intercept is free.
 
         Without a penalty, collinear features allow many minimisers, and the one with the smallest weights is taken.
         """
-        used = np.flatnonzero(self.varying()[:-1])
+        used = np.flatnonzero(self.varying()[:-1] & self.varying()[-1])
         used = used if features is None else used[np.isin(used, features)]
-        scatter = self.scatter
-        system = scatter[np.ix_(used, used)] + penalty * np.eye(len(used))
-        # Rank is judged on features of equal spread, where a rare indicator doesn't vanish beside a large number.
-        spread = np.sqrt(np.diag(system))
-        variances, directions = np.linalg.eigh(system / np.outer(spread, spread))
-        real = variances > _COLLINEAR_BELOW * variances.max(initial=0)
-        directions = directions / spread[:, None]
-        solution = directions[:, real] @ (directions[:, real].T @ scatter[used, -1] / variances[real])
-        idle, _ = np.linalg.qr(directions[:, ~real])
+        solver = self._solve_directly if len(used) <= DIRECT_FEATURES else self._solve_by_steps
         weights = np.zeros(len(self.origin))
-        weights[used] = solution - idle @ (idle.T @ solution)
+        weights[used] = solver(used, self._centred_times(len(self.origin), 1.0)[used], penalty)
         return LinearModel(weights, float(self.means[-1] - weights @ (self.means[:-1] + self.origin)))
 
     def squared_error(self, model: LinearModel) -> float:
         """The model's sum of squared errors on these rows."""
         error = np.append(-model.weights, [1, -model.intercept - model.weights @ self.origin])
-        return max(0.0, float(error @ self.sums @ error))
+        return max(0.0, float(error @ self._times(error)))
 
     def r_squared(self, model: LinearModel) -> float | None:
         """The share of the label's variance that the model explains; a constant label has none."""
-        return 1 - self.squared_error(model) / float(self.scatter[-1, -1]) if self.varying()[-1] else None
+        return 1 - self.squared_error(model) / float(self.scatter[-1]) if self.varying()[-1] else None
 
     def gap(self, a: LinearModel, b: LinearModel) -> float:
         """The root mean square difference between two models' predictions on these rows."""
         weights = a.weights - b.weights
         difference = np.append(weights, [0, a.intercept - b.intercept + weights @ self.origin])
-        return float(np.sqrt(max(0.0, difference @ self.sums @ difference) / (self.rows or 1)))
+        return float(np.sqrt(max(0.0, difference @ self._times(difference)) / (self.rows or 1)))
+
+
+def _slices(shard: Shard, targets: Mapping[Hashable, Target]) -> Iterator[tuple]:
+    """For each slice of the shard and each target: the target's key, the features present, their values, the labels."""
+    chosen = {key: target.rows(shard) for key, target in targets.items()}
+    for rows, features, x in slices_of(shard):
+        for key, target in targets.items():
+            yield key, features, x[chosen[key][rows]], shard["labels"][target.label][rows][chosen[key][rows]]
 
 
 def measure_moments(shards: Shards, targets: Sequence[Target]) -> list[Moments]:
     """The moments of each target's training rows. Each part is summed once, however many targets share it."""
     origin = np.append(shards.design.fills, np.zeros(len(shards.design.indicators)))
-    pieces = {(target.label, part) for target in targets for part in target.train}
+    pieces = {(target.label, part): Target(target.label, (part,)) for target in targets for part in target.train}
 
     def measure(shard: Shard) -> dict:
-        x = features_of(shard) - origin
-        chosen = {(label, part): Target(label, (part,)).rows(shard) for label, part in pieces}
-        return {piece: products(x[rows], shard["labels"][piece[0]][rows]) for piece, rows in chosen.items()}
+        found = defaultdict(list)
+        for piece, features, x, y in _slices(shard, pieces):
+            found[piece].append(products(x - origin[features], y, features=features))
+        return {piece: sparse.total(*parts) for piece, parts in found.items()}
 
-    sums, nothing = shards.total(measure), np.zeros((len(origin) + 2,) * 2)
-    return [Moments(sum(sums.get((t.label, part), nothing) for part in t.train), origin) for t in targets]
+    sums = dict.fromkeys(pieces, sparse.NOTHING) | shards.total(measure)
+    return [Moments(sparse.total(*(sums[t.label, part] for part in t.train)), origin) for t in targets]
 
 
 def fit_linear(shards: Shards, targets: Sequence[Target], penalty: float = 0.0) -> list[LinearModel]:
@@ -139,22 +198,18 @@ def fit_huber(
     origin = start[0].origin
     models, scales, floors = [], [], []
     for moments, target in zip(start, targets):
-        scale = float(np.sqrt(max(0.0, moments.scatter[-1, -1]) / (moments.rows or 1))) or 1.0
+        scale = float(np.sqrt(max(0.0, moments.scatter[-1]) / (moments.rows or 1))) or 1.0
         models.append(moments.solve(penalty * scale, target.features))
         scales.append(scale)
         floors.append(1e-6 * scale)
 
     def measure(shard: Shard) -> dict:
-        x, sums = features_of(shard), {}
-        for at in moving:
-            rows = targets[at].rows(shard)
-            own, y = x[rows], shard["labels"][targets[at].label][rows]
-            error, limit = np.abs(y - own @ models[at].weights - models[at].intercept), threshold * scales[at]
-            sums[at] = {
-                "products": products(own - origin, y, limit / np.maximum(error, limit)),
-                "clipped": np.array([np.sum(np.minimum(error, limit) ** 2), len(y)]),
-            }
-        return sums
+        found, clipped = defaultdict(list), defaultdict(float)
+        for at, features, x, y in _slices(shard, {at: targets[at] for at in moving}):
+            error, limit = np.abs(y - x @ models[at].weights[features] - models[at].intercept), threshold * scales[at]
+            found[at].append(products(x - origin[features], y, limit / np.maximum(error, limit), features))
+            clipped[at] += np.array([np.sum(np.minimum(error, limit) ** 2), len(y)])
+        return {at: {"products": sparse.total(*found[at]), "clipped": clipped[at]} for at in found}
 
     moving = [at for at, moments in enumerate(start) if moments.rows]
     for _ in range(max_passes):

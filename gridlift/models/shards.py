@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlift.functions.draws import lot
+from gridlift.models import sparse
 from gridlift.models.design import Design
 from gridlift.operators.sizing import cores
 from gridlift.sources.storage import checkpoint
@@ -31,9 +32,13 @@ MAX_SHARD_CELLS = 1 << 23
 SHARDS_PER_TASK = 16
 # No task, and no caller, receives more partial sums than this.
 FAN_IN = 8
+# A matrix that is wider than this is taken so many rows at a time, without the indicators that these lack.
+DENSE_WIDTH, SPARSE_ROWS = 1024, 256
 
-# A shard: its ``number``, and per row ``numbers``, packed ``indicators``, ``part`` and ``labels`` by name.
+# A shard: its ``number``; per row ``numbers``, ``lot``, ``part`` and ``labels`` by name; the ``width`` of its matrix;
+# and as ``flags`` the row and column of each indicator that is 1, in the order of the rows.
 Shard = dict[str, Any]
+_SCHEMA = "shard binary, number int"
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,33 @@ class Target:
 
 def features_of(shard: Shard) -> np.ndarray:
     """A shard's matrix, stored column by column."""
-    return np.vstack([shard["numbers"], np.unpackbits(shard["indicators"], axis=1, count=len(shard["part"]))]).T
+    x = np.zeros((len(shard["part"]), shard["width"]), shard["numbers"].dtype, order="F")
+    x[:, : len(shard["numbers"])] = shard["numbers"].T
+    x[*shard["flags"]] = 1
+    return x
+
+
+def slices_of(shard: Shard) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The matrix as (rows, columns, values), leaving out the indicators that are 0 in all these rows."""
+    rows, numbers = len(shard["part"]), len(shard["numbers"])
+    step = rows if shard["width"] <= DENSE_WIDTH else SPARSE_ROWS
+    for start in range(0, rows, step):
+        owners, flags = shard["flags"][:, slice(*shard["flags"][0].searchsorted([start, start + step]))]
+        columns = np.union1d(np.arange(numbers), flags)
+        x = np.zeros((min(step, rows - start), len(columns)), order="F")
+        x[:, :numbers] = shard["numbers"][:, start : start + step].T
+        x[owners - start, columns.searchsorted(flags)] = 1
+        yield slice(start, start + step), columns, x
+
+
+def _joined(shards: Sequence[Shard]) -> Shard:
+    starts = np.cumsum([0, *(len(shard["part"]) for shard in shards)], dtype=np.int32)
+    return {
+        **shards[0],
+        **{name: np.concatenate([shard[name] for shard in shards], axis=-1) for name in ("numbers", "lot", "part")},
+        "flags": np.hstack([shard["flags"] + np.int32([[start], [0]]) for shard, start in zip(shards, starts)]),
+        "labels": {name: np.concatenate([shard["labels"][name] for shard in shards]) for name in shards[0]["labels"]},
+    }
 
 
 def shard_count(rows: int, width: int) -> int:
@@ -70,20 +101,23 @@ def shard_count(rows: int, width: int) -> int:
 
 
 def _add(a: Any, b: Any) -> Any:
-    """Add arrays and numbers; dictionaries are added key by key, and keep the keys that only one of them has."""
+    """Add arrays, numbers and sparse sums; dictionaries are added key by key, and keep the keys that only one has."""
     if isinstance(a, dict):
         return {**a, **{key: _add(a[key], value) if key in a else value for key, value in b.items()}}
-    return a + b
+    return sparse.total(a, b) if isinstance(a, tuple) else a + b
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    """The shards, each with any further columns of its row as further entries."""
     for batch in batches:
-        for packed in batch.column("shard"):
-            yield pickle.loads(packed.as_buffer())
+        for row in zip(*batch.columns):
+            cells = {name: pickle.loads(packed.as_buffer()) for name, packed in zip(batch.column_names, row)}
+            yield cells.pop("shard") | cells
 
 
-def _batch(**cells: Any) -> pa.RecordBatch:
-    packed = (None if cell is None else pickle.dumps(cell, pickle.HIGHEST_PROTOCOL) for cell in cells.values())
+def packed_row(**cells: Any) -> pa.RecordBatch:
+    """One row with a binary column per object."""
+    packed = (pickle.dumps(cell, pickle.HIGHEST_PROTOCOL) for cell in cells.values())
     return pa.record_batch([pa.array([cell], pa.binary()) for cell in packed], list(cells))
 
 
@@ -94,9 +128,9 @@ def _add_packed(sums: pa.Table) -> dict:
 
 def _add_up(sums: DataFrame, tasks: int) -> dict:
     def add_group(group: pa.Table) -> pa.Table:
-        return pa.table({"task": group["parent"].slice(0, 1), "sums": _batch(sums=_add_packed(group))["sums"]})
+        return pa.table({"task": group["parent"].slice(0, 1), "sums": packed_row(sums=_add_packed(group))["sums"]})
 
-    sums = sums.where("sums IS NOT NULL").selectExpr("spark_partition_id() AS task", "sums")
+    sums = sums.selectExpr("spark_partition_id() AS task", "sums")
     while tasks > FAN_IN:
         grouped = sums.withColumn("parent", F.expr(f"int(task DIV {FAN_IN})")).groupBy("parent")
         sums, tasks = grouped.applyInArrow(add_group, "task int, sums binary"), math.ceil(tasks / FAN_IN)
@@ -131,15 +165,17 @@ class Shards:
 
         def pack(group: pa.Table) -> pa.Table:
             group = group.sort_by("lot")
-            columns = design.matrix(group["inputs"].combine_chunks()).T
+            numbers, flags = design.entries(group["inputs"].combine_chunks())
             shard = {
                 "number": group["number"][0].as_py(),
-                "numbers": columns[: len(design.numbers)],
-                "indicators": np.packbits(columns[len(design.numbers) :] > 0, axis=1),
+                "width": len(design.names),
+                "numbers": numbers,
+                "flags": flags,
+                "lot": group["lot"].to_numpy().view(np.uint64),
                 "part": group["part"].to_numpy().astype(np.int8),
                 "labels": {name: group[f"label_{name}"].to_numpy() for name in labels},
             }
-            return pa.table(_batch(shard=shard))
+            return pa.table(packed_row(shard=shard)).append_column("number", group["number"][:1])
 
         drawn = df.select(
             lot(0, "shard", key).alias("lot"),
@@ -148,7 +184,7 @@ class Shards:
             *(F.expr(f"double({name}) AS label_{name}") for name in labels),
         )
         dealt = drawn.withColumn("number", F.expr(f"int(pmod(lot, {count}))")).repartitionById(tasks, "number")
-        return cls(dealt.groupBy("number").applyInArrow(pack, "shard binary"), design, rows, count, tasks)
+        return cls(dealt.groupBy("number").applyInArrow(pack, _SCHEMA), design, rows, count, tasks)
 
     def __enter__(self) -> Shards:
         self.table.persist()
@@ -161,49 +197,48 @@ class Shards:
         """Add up what ``measure`` gives for each shard, in one pass."""
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _batch(sums=reduce(_add, map(measure, _unpack(batches)), {}))
+            yield packed_row(sums=reduce(_add, map(measure, _unpack(batches)), {}))
 
-        with _mapped(self.table, run, "sums binary") as sums:
+        with _mapped(self.table.drop("number"), run, "sums binary") as sums:
             return _add_up(sums, self.tasks)
 
-    def update(self, change: Callable[[Shard], tuple[Shard, dict]]) -> tuple[Shards, dict]:
-        """Replace each shard and add up what comes with it. The new shards are checkpointed in the shared folder."""
+    def regroup(self, count: int, change: Callable[[Shard], Shard]) -> Shards:
+        """Join the shards into at most ``count`` larger ones, and ``change`` each of these."""
+        count = min(count, self.count)
+        tasks = min(count, self.tasks)
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total: dict = {}
-            for shard, sums in map(change, _unpack(batches)):
-                total = _add(total, sums)
-                yield _batch(shard=shard, sums=None)
-            yield _batch(shard=None, sums=total)
+        def join(group: pa.Table) -> pa.Table:
+            shards = sorted(_unpack(group.select(["shard"]).to_batches()), key=lambda shard: shard["number"])
+            return pa.table(packed_row(shard=change(_joined(shards)))).append_column("number", group["number"][:1])
+
+        dealt = self.table.withColumn("number", F.col("number") % count).repartitionById(tasks, "number")
+        return replace(self, table=dealt.groupBy("number").applyInArrow(join, _SCHEMA), count=count, tasks=tasks)
 
-        with _mapped(self.table, run, "shard binary, sums binary") as changed:
-            stored = checkpoint(changed)
-        return replace(self, table=stored.where("shard IS NOT NULL").select("shard")), _add_up(stored, self.tasks)
+    def with_state(self, current: Shards, compute: Callable[[Shard], Any]) -> Shards:
+        """These shards, cached, each with the ``state`` that ``compute`` gives for its ``current`` version.
 
-    def in_lanes(self, lanes: int) -> Shards:
-        """Copy each shard once per ``lane``, so that many models can keep more cores busy than there are shards."""
+        Only the states are checkpointed; a lost shard is rebuilt and joined to its state again.
+        """
 
-        def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for shard, lane in zip(_unpack([batch]), batch.column("lane").to_pylist()):
-                    yield _batch(shard={**shard, "lane": lane})
-
-        if lanes == 1:
-            return self
-        each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"
-        copies = self.table.selectExpr("shard", "spark_partition_id() AS task", each_lane)
-        placed = copies.repartitionById(self.tasks * lanes, F.expr(f"task * {lanes} + lane"))
-        return replace(self, table=placed.mapInArrow(mark, "shard binary"), tasks=self.tasks * lanes)
-
-    def sample(self, size: int, parts: Sequence[int], width: int | None = None) -> np.ndarray:
-        """The first ``width`` features of about ``size`` random rows, from which bin edges or landmarks are chosen."""
+                for place, shard in enumerate(_unpack([batch.drop_columns("number")])):
+                    yield packed_row(state=compute(shard)).append_column("number", batch["number"][place : place + 1])
+
+        with _mapped(current.table, run, "state binary, number int") as states:
+            stored = checkpoint(states)
+        joined = self.table.repartition(self.tasks, "number").join(stored.hint("merge"), "number")
+        return replace(self, table=joined.coalesce(self.tasks).persist())
+
+    def sample(self, size: int, parts: Sequence[int]) -> np.ndarray:
+        """The features of about ``size`` random rows, from which landmarks are chosen."""
         each = math.ceil(size / self.count)
 
         def first_rows(shard: Shard) -> dict:
             if shard["number"] >= size:
                 return {}
-            return {shard["number"]: features_of(shard)[np.flatnonzero(np.isin(shard["part"], parts))[:each], :width]}
+            return {shard["number"]: features_of(shard)[np.flatnonzero(np.isin(shard["part"], parts))[:each]]}
 
         drawn = self.total(first_rows)
-        nothing = np.zeros((0, len(self.design.names[:width])))
+        nothing = np.zeros((0, len(self.design.names)))
         return np.vstack([nothing, *(drawn[number] for number in sorted(drawn))])

@@ -8,13 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlift.models.boosting import Fit, boost
+from gridlift.models.boosting import boost
 from gridlift.models.design import Design, Model, Scorer
 from gridlift.models.kernel import fit_kernel
 from gridlift.models.leaves import LeafModel
 from gridlift.models.linear import fit_huber, fit_linear
 from gridlift.models.shards import Shards, Target
-from gridlift.models.trees import TreeSettings
+from gridlift.models.trees import Fit, TreeSettings
 from gridlift.parallel import run_together
 from gridlift.sources.storage import materialise
 
@@ -33,7 +33,6 @@ STOCHASTIC_TREES = TreeSettings(
     l2_penalty=20.0,
     row_share=0.3,
     feature_share=0.3,
-    trees_per_step=20,
 )
 
 STACK_BASES = ("ridge", "kernel", "huber", "stochastic")

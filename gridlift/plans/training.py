@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlift.functions.stats import from_log_target
 from gridlift.models import suite
-from gridlift.models.boosting import Fit, boost
 from gridlift.models.descent import fit_network
 from gridlift.models.design import Model, Scorer
 from gridlift.models.kernel import fit_kernel
@@ -42,26 +41,24 @@ def report_errors(workspace: Workspace, scored: DataFrame, models: Sequence[str]
     workspace.report("mae", errors)
 
 
+def report_bands(workspace: Workspace, name: str, scored: DataFrame, prediction: str = "prediction") -> None:
+    """Report the mean absolute error per band of turnover."""
+    bands = banded_mae(scored, "turnover", prediction, TURNOVER_BANDS)
+    workspace.report(name, [band.asDict() for band in sorted(bands.collect())])
+
+
 def _report_bands(workspace: Workspace, scored: DataFrame) -> None:
-    bands = banded_mae(scored.where("split = 'test'"), "turnover", "prediction", TURNOVER_BANDS)
-    workspace.report("test_mae_by_band", [band.asDict() for band in sorted(bands.collect())])
+    report_bands(workspace, "test_mae_by_band", scored.where("split = 'test'"))
 
 
 def _predictions(training: TrainingSet, model: Model) -> DataFrame:
     return training.scored(prediction=model).select(*_ROW, "prediction")
 
 
-def fit_main_model(training: TrainingSet, exact_splits: bool = False) -> Scorer:
-    """The boosted trees that are stored, explained and asked for recommendations.
-
-    With ``exact_splits``, MLlib chooses every split from all rows, at the price of a pass per tree level.
-    """
-    if exact_splits:
-        rows = training.rows.where("split = 'train'")
-        return Scorer(training.design, fit_with_mllib(rows, training.design, "turnover", suite.DEFAULT_TREES))
-    with training.shards("turnover") as shards:
-        (run,) = boost(shards, [Fit(TURNOVER, suite.DEFAULT_TREES)])
-    return Scorer(training.design, run.model())
+def fit_main_model(training: TrainingSet, label: str = "turnover", where: str = "true") -> Scorer:
+    """The boosted trees that are stored, explained and asked for recommendations, from the training rows ``where``."""
+    rows = training.rows.where("split = 'train'").where(where)
+    return Scorer(training.design, fit_with_mllib(rows, training.design, label, suite.DEFAULT_TREES))
 
 
 def linear_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,20 +90,19 @@ def huber_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(training, model)
 
 
-def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a support-vector model with a radial kernel."""
+def kernel_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a support-vector model with a radial kernel, and report whether the fit converged."""
     training = TrainingSet.of(archive_features(spark, data_dir))
     with training.shards("turnover") as shards:
         (model,) = fit_kernel(shards, [TURNOVER], **suite.KERNEL)
+    Workspace(spark, out_dir).report("kernel_fit", {"converged": model.converged})
     return _predictions(training, model)
 
 
-def boosted_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, exact_splits: bool = False
-) -> DataFrame:
+def boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the main turnover model and store it. The predictions come from the model as it is read back."""
     training, workspace = TrainingSet.of(archive_features(spark, data_dir)), Workspace(spark, out_dir)
-    save_model(workspace, "model", fit_main_model(training, exact_splits))
+    save_model(workspace, "model", fit_main_model(training))
     prediction = load_model(workspace, "model").prediction().alias("prediction")
     stage = workspace.write("predictions", training.spread().rows.select(*_ROW, prediction))
     report_errors(workspace, stage, ["prediction"])
@@ -146,14 +142,14 @@ def write_suite(workspace: Workspace, features: DataFrame) -> DataFrame:
     """Fit the whole suite on a feature table, write the stage ``suite`` and report the errors."""
     training = TrainingSet.of(features, holdout(folds=STACKING_FOLDS))
     with training.shards("turnover") as shards:
-        scored, (default,) = run_together(
+        scored, default = run_together(
             workspace.spark,
             lambda: suite.fit_suite(training.spread().rows, shards, FOLDED_TURNOVER),
-            lambda: suite.fit_trees(shards, [FOLDED_TURNOVER], suite.DEFAULT_TREES),
+            lambda: fit_main_model(training),
         )
     stage = workspace.write("suite", scored.select(*_ROW, *suite.SUITE))
     report_errors(workspace, stage, suite.SUITE)
-    _report_bands(workspace, _predictions(training, default))
+    _report_bands(workspace, _predictions(training, default.model))
     return stage
 
 

@@ -7,18 +7,19 @@ from math import comb
 import numpy as np
 import pytest
 
+from gridlift.models import boosting, growing, linear
 from gridlift.models import shards as sharding
-from gridlift.models.boosting import Fit, boost
+from gridlift.models.boosting import boost
 from gridlift.models.design import Design, Scorer
 from gridlift.models.kernel import fit_kernel
-from gridlift.models.linear import LinearModel, Moments, products
+from gridlift.models.linear import LinearModel, Moments, fit_linear, products
 from gridlift.models.mllib import fit_with_mllib
 from gridlift.models.networks import Attentive, FeedForward, sparsemax
 from gridlift.models.shapley import exact_shapley, sampled_shapley
 from gridlift.models.shards import Shards, Target, shard_count
 from gridlift.models.store import load_model, save_model
 from gridlift.models.suite import with_predictions
-from gridlift.models.trees import BIN, FEATURE, SplitFinder, TreeSettings, route
+from gridlift.models.trees import Fit, TreeSettings
 from gridlift.operators import counterfactual
 from gridlift.operators.explain import predict_variants
 from gridlift.sources.stages import Workspace
@@ -59,10 +60,10 @@ def shards(table):
 @pytest.fixture(scope="module")
 def runs(shards):
     base = TreeSettings(max_trees=30, max_depth=4)
-    stochastic = TreeSettings(2000, 2, 0.02, "absolute", row_share=0.3, feature_share=0.5, trees_per_step=10)
+    stochastic = TreeSettings(2000, 2, 0.02, "absolute", row_share=0.3, feature_share=0.5)
     fits = {
-        "plain": Fit(TARGET, base, wave=8),
-        "short": Fit(TARGET, replace(base, max_trees=16), wave=8),
+        "plain": Fit(TARGET, base),
+        "short": Fit(TARGET, replace(base, max_trees=16)),
         "coarse": Fit(TARGET, replace(base, min_leaf_rows=200)),
         "blind": Fit(replace(TARGET, features=DESIGN.without(["grid_row", "kind"])), base),
         "penalised": Fit(TARGET, replace(base, max_trees=1, l1_penalty=500, l2_penalty=50)),
@@ -86,38 +87,66 @@ def test_sums_are_the_same_through_a_deep_tree_of_tasks(table, made, monkeypatch
     assert total["x"] == pytest.approx(made[0].sum(axis=0))
 
 
-def test_collinear_features_get_the_smallest_weights(made):
+@pytest.mark.parametrize("direct_features", [linear.DIRECT_FEATURES, 0])
+def test_collinear_features_get_the_smallest_weights(made, monkeypatch, direct_features):
+    monkeypatch.setattr(linear, "DIRECT_FEATURES", direct_features)
     x, y, _ = made
     x = np.column_stack([x, 1000 * x[:, 0]])
     model = Moments(products(x, y), np.zeros(x.shape[1])).solve()
     assert model.weights == pytest.approx(np.linalg.lstsq(x - x.mean(axis=0), y - y.mean())[0], abs=1e-7)
 
 
-def test_every_split_is_the_best_one_for_its_rows():
-    chance = np.random.default_rng(1)
-    bins, gradient = chance.integers(0, 5, (4, 300)).astype(np.uint8), chance.normal(size=300)
-    settings = TreeSettings(max_depth=6, min_leaf_rows=4)
-    shape = SplitFinder(bins).grow(np.arange(300), np.zeros(300, int), gradient, settings, 1.0, None, np.ones(4, bool))
-    ((leaves,),), members = route(shape, bins, 1), {0: np.ones(300, bool)}
+@pytest.mark.parametrize("name, least", [("plain", 1), ("coarse", 200)])
+def test_every_split_is_the_best_one_for_all_training_rows_after_the_trees_before(runs, made, name, least):
+    run, x, y = runs[name], made[0][made[2]], made[1][made[2]]
+    candidates = [x[:, feature] >= edge for feature, edges in enumerate(run.splits.edges) for edge in edges]
+
+    def worth(rows, right):
+        sides = rows & ~right, rows & right
+        return sum(residuals[s].sum() ** 2 / (s.sum() + 1) for s in sides) * (min(s.sum() for s in sides) >= least)
+
+    for size in (1, 2, 30):
+        residuals, members = y - run.model(size - 1).predict(x), {0: np.ones(len(y), bool)}
+        shape, values = run.trees[size]
+        for node, (feature, first_right, left, _) in enumerate(shape.T):
+            rows = members[node]
+            if left == node:
+                assert values[node] == pytest.approx(0.3 * residuals[rows].sum() / (rows.sum() + 1), abs=1e-6)
+                continue
+            right = x[:, feature] >= run.splits.edges[feature][first_right - 1]
+            assert worth(rows, right) == pytest.approx(max(worth(rows, other) for other in candidates), rel=1e-5)
+            members[left], members[left + 1] = rows & ~right, rows & right
+
+
+def test_trees_are_the_same_from_one_eight_and_sixty_four_blocks(table, monkeypatch):
+    fits = [
+        Fit(TARGET, TreeSettings(2, 3, l1_penalty=40, min_split_gain=2, feature_share=0.8)),
+        Fit(TARGET, TreeSettings(2, 2, 0.5, "absolute", row_share=0.3, feature_share=0.5)),
+    ]
+    monkeypatch.setattr(sharding, "shard_count", lambda rows, width: 64)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    with Shards.deal(table, DESIGN, ["y"], ROWS) as dealt:
+        whole = boost(dealt, fits)
+        monkeypatch.setattr(growing, "QUESTION_CELLS", 200)
+        for block_rows in (ROWS // 8, ROWS // 64):
+            monkeypatch.setattr(boosting, "BLOCK_ROWS", block_rows)
+            for own, expected in zip(boost(dealt, fits), whole):
+                np.testing.assert_equal(own.trees, expected.trees)
+                assert own.mae(0) == pytest.approx(expected.mae(0)) and own.trees[-1][0].shape[1] > 3
 
-    def worth(rows, feature, first_right):
-        sides = rows & (bins[feature] < first_right), rows & (bins[feature] >= first_right)
-        return sum(gradient[s].sum() ** 2 / (s.sum() + 1) for s in sides) * (min(s.sum() for s in sides) >= 4)
 
-    for node, (feature, first_right, left, _) in enumerate(shape.T):
-        rows = members[node]
-        if left == node:
-            assert np.array_equal(leaves == node, rows)
-            continue
-        best = max(worth(rows, f, b) for f in range(4) for b in range(1, 5))
-        assert worth(rows, shape[FEATURE, node], shape[BIN, node]) == pytest.approx(best, rel=1e-4)
-        members[left], members[left + 1] = rows & (bins[feature] < first_right), rows & (bins[feature] >= first_right)
+def test_under_absolute_error_a_leaf_takes_the_median_of_all_its_rows(shards, made):
+    (run,), x, y = boost(shards, [Fit(TARGET, TreeSettings(1, 2, 1.0, "absolute", l2_penalty=0))]), *made[:2]
+    start, predictions = run.trees[0][1][0], run.model().predict(x[made[2]])
+    assert start == pytest.approx(np.median(y[made[2]]), rel=0.016) and len(np.unique(predictions)) > 2
+    for value in np.unique(predictions):
+        assert value - start == pytest.approx(np.median(y[made[2]][predictions == value]) - start, rel=0.016)
 
 
 @pytest.mark.parametrize("name", ["plain", "stochastic"])
 def test_trees_learn_and_their_curve_is_that_of_the_model(runs, made, name):
     (x, y, train), run = made, runs[name]
-    for size in (0, 1, 11, len(run.steps)):
+    for size in (0, 1, 11, len(run.trees) - 1):
         errors = np.abs(y - run.model(size).merged().predict(x))
         assert (run.mae()[size], run.mae(0)[size]) == pytest.approx((errors[train].mean(), errors[~train].mean()))
     assert run.model().trees.max() == run.fit.settings.max_trees
@@ -154,14 +183,31 @@ def test_limits_on_leaves_splits_and_features_hold(runs, made):
 
 def test_patience_ends_growing(runs):
     run = runs["patient"]
-    assert len(run.steps) == run.best_size + 3 == len(run.mae()) - 1
+    assert len(run.trees) - 1 == run.best_size + 3 == len(run.mae()) - 1
 
 
-def test_trees_grown_in_waves_are_as_good_as_those_of_mllib(table, runs, made):
+def test_summed_histograms_give_trees_as_good_as_those_of_mllib(table, runs, made):
     x, y, train = made
     exact = fit_with_mllib(table.where("part = 1"), DESIGN, "y", runs["plain"].fit.settings)
     error = np.abs(y - exact.predict(x))[~train].mean()
-    assert error < 0.12 * runs["plain"].mae(0)[0] and runs["plain"].mae(0)[-1] < 1.2 * error
+    assert error < 0.12 * runs["plain"].mae(0)[0] and runs["plain"].mae(0)[-1] < 1.05 * error
+    first, second = exact.predict_by_size(x[train])[:, :2].T
+    steps = (second - first).round(9)
+    assert all(step == pytest.approx(0.3 * (y[train] - first)[steps == step].mean()) for step in np.unique(steps))
+
+
+def test_thousands_of_indicators(spark):
+    chance, pages = np.random.default_rng(3), 5500
+    page, size = np.arange(2 * pages) % pages, chance.random(2 * pages)
+    y = 5 * size + chance.normal(size=pages)[page] + 900 * (page == 4321)
+    design = Design(("size",), (0.5,), tuple(f"page_name={number}" for number in range(pages)))
+    rows = [(n, size[n], [design.indicators[page[n]]], y[n], 1) for n in range(len(y))]
+    wide = small_table(spark, rows, "row_id bigint, size double, flags array<string>, y double, part int")
+    (ridge,) = fit_linear(Shards.deal(wide, design, ["y"], len(y)), [TARGET], penalty=26)
+    errors = y - ridge.intercept - ridge.weights[0] * size - ridge.weights[1:][page]
+    assert np.append(errors @ size, np.bincount(page, errors)) == pytest.approx(26 * ridge.weights, abs=1e-6)
+    trees = fit_with_mllib(wide, design, "y", TreeSettings(max_trees=1, max_depth=1))
+    assert {design.names[place] for place in trees.feature} == {"page_name=4321"}
 
 
 def test_a_stored_model_predicts_the_same(spark, table, runs, made, tmp_path):
