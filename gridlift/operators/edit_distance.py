@@ -55,4 +55,4 @@ def pairs_within(left: DataFrame, right: DataFrame, edits: int = 2) -> DataFrame
     (a,), (b,) = left.columns, right.columns
     near = F.levenshtein(a, b, edits) >= 0
     met = tiled_join(*with_crowd_sizes(_signatures(left, edits, False), _signatures(right, edits, True)), (a, b), near)
-    return met.distinct().select(a, b, F.levenshtein(a, b, edits).alias("distance"))
+    return met.select(a, b).distinct().select(a, b, F.levenshtein(a, b, edits).alias("distance"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlift.functions.days import parse_day
-from gridlift.operators.joins import lookup_join, measured_for
+from gridlift.operators.joins import lookup_join, measured_for, probe_of
 from gridlift.operators.relational import distinct_values, group_concat, keep_first, prefix_clashes, replace_values
 from gridlift.operators.sizing import will_be_broadcast
 from gridlift.sources.schemas import MEASURES
@@ -35,8 +35,7 @@ def descriptions(metadata: DataFrame) -> DataFrame:
 def reported_descriptions(daily: DataFrame, metadata: DataFrame) -> DataFrame:
     """The named descriptions of the groups that have takings, without deduplicating the takings first."""
     reported = dated_takings(daily).select("game_group_id").distinct()
-    named = metadata.dropna(subset=["game_group_name"])
-    return lookup_join(named, reported, "game_group_id", "left_semi", spread_by="game_group_name")
+    return lookup_join(descriptions(metadata), reported, "game_group_id", "left_semi", spread_by="game_group_name")
 
 
 def describe_takings(reports: DataFrame, described: DataFrame) -> DataFrame:
@@ -74,23 +73,29 @@ def with_games(tracking: DataFrame, games: DataFrame, how: str = "left") -> Data
     return joined.withColumn("play_date", parse_day("track_date"))
 
 
-def with_pages(tiles: DataFrame, grid: DataFrame, pages: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+def tile_probe(tracking: DataFrame, games: DataFrame) -> DataFrame:
+    """A sample of what ``with_games`` gives, drawn at the scan, to find the hot days and names of a link."""
+    sampled = probe_of(tracking).select("search_string_id", parse_day("track_date").alias("play_date"))
+    return sampled.join(games, "search_string_id")
+
+
+def with_pages(tiles: DataFrame, grid: DataFrame, pages: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Add the page that the grid names for each tile's location. That page's id is ``grid_page_id``."""
     locations = grid.selectExpr("location_id", "page_id AS grid_page_id")
     pages = pages.withColumnRenamed("page_id", "grid_page_id")
     if will_be_broadcast(pages):
-        located = lookup_join(tiles, locations, "location_id", spread_by="line_no", keys_from=keys_from)
+        located = lookup_join(tiles, locations, "location_id", spread_by="line_no", probe=probe)
         return located.join(pages, "grid_page_id", "left")
     # Too many pages to broadcast: joining them to the grid first saves the tiles a shuffle.
     locations = lookup_join(locations, pages, "grid_page_id", spread_by="location_id")
-    return lookup_join(tiles, locations, "location_id", spread_by="line_no", keys_from=keys_from)
+    return lookup_join(tiles, locations, "location_id", spread_by="line_no", probe=probe)
 
 
 def flatten_tracking(
     tracking: DataFrame, games: DataFrame, themes: DataFrame, grid: DataFrame, pages: DataFrame, how: str = "left"
 ) -> DataFrame:
     """One row per tile with its game, themes and page; ``how='inner'`` keeps only the tiles of the given games."""
-    return with_pages(with_games(tracking, with_themes(games, themes), how), grid, pages, keys_from=tracking)
+    return with_pages(with_games(tracking, with_themes(games, themes), how), grid, pages, probe_of(tracking))
 
 
 def repair_names(df: DataFrame, dictionary: DataFrame, spread_by: str) -> DataFrame:
@@ -99,12 +104,19 @@ def repair_names(df: DataFrame, dictionary: DataFrame, spread_by: str) -> DataFr
     return replace_values(remembered, "game", dictionary.select("game", "match_name"), spread_by)
 
 
-def link_takings(tiles: DataFrame, takings: DataFrame, name: str = "game", how: str = "inner") -> DataFrame:
+def link_takings(
+    tiles: DataFrame, takings: DataFrame, name: str = "game", how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join tiles to takings by day and by the column ``name``, which is ``game_group_name`` where takings lack it."""
     takings = takings.withColumnRenamed("line_no", "performance_line_no")
     if name not in takings.columns:
         takings = takings.withColumn(name, F.col("game_group_name"))
-    return lookup_join(tiles, takings, ["play_date", name], how, spread_by="line_no")
+    return lookup_join(tiles, takings, ["play_date", name], how, spread_by="line_no", probe=probe)
+
+
+def link_tracking(tracking: DataFrame, games: DataFrame, takings: DataFrame, name: str = "game", how: str = "inner") -> DataFrame:
+    """The tiles of the given games, joined to takings as in ``link_takings``."""
+    return link_takings(with_games(tracking, games, "inner"), takings, name, how, tile_probe(tracking, games))
 
 
 def named_days(takings: DataFrame) -> DataFrame:
@@ -113,9 +125,10 @@ def named_days(takings: DataFrame) -> DataFrame:
     return days.agg((F.count("turnover") > 0).alias("has_turnover"))
 
 
-def unlinked_tiles(tiles: DataFrame, takings: DataFrame) -> DataFrame:
-    """The tiles that find no turnover, with the ``reason``. ``is_known`` must say whether the books have their name."""
-    joined = lookup_join(tiles, named_days(takings), DAY_AND_GAME, spread_by="line_no")
+def unlinked_tiles(tracking: DataFrame, games: DataFrame, takings: DataFrame) -> DataFrame:
+    """The games' tiles that find no turnover, with the ``reason``. ``is_known`` says whether the books have a game."""
+    tiles, probe = with_games(tracking, games, "inner"), tile_probe(tracking, games)
+    joined = lookup_join(tiles, named_days(takings), DAY_AND_GAME, spread_by="line_no", probe=probe)
     reason = """CASE WHEN play_date IS NULL THEN 'no_day' WHEN game IS NULL THEN 'no_name'
         WHEN is_known IS NOT TRUE THEN 'unknown_name' WHEN has_turnover IS NULL THEN 'day_missing'
         ELSE 'no_turnover' END"""

@@ -21,14 +21,18 @@ HOT_KEY_SIGHTINGS = 100
 TILE_ROWS = 2048
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+def probe_of(facts: DataFrame) -> DataFrame:
+    """The rows that are looked at to find hot keys. Draw them before any joins, or those run twice in full."""
+    return facts.sample(HOT_KEY_PROBE, seed=0)
+
+
+def hot_keys(probe: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     """List (hash of key, number of salts) for keys that would fill over a quarter of an average partition.
 
     By that definition there are at most four per shuffle partition, however large the table is.
     """
-    pieces = 4 * shuffle_partitions(facts.sparkSession)
-    probe = facts.select(F.xxhash64(*on).alias("key_hash")).sample(HOT_KEY_PROBE, seed=0)
-    counts = dict(probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(pieces + 1).collect())
+    pieces, hashes = 4 * shuffle_partitions(probe.sparkSession), probe.select(F.xxhash64(*on).alias("key_hash"))
+    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).limit(pieces + 1).collect())
     total = counts.pop(None, 0)
     least = max(HOT_KEY_SIGHTINGS, total / pieces)
     return [(key, math.ceil(pieces * seen / total)) for key, seen in counts.items() if seen > least]
@@ -53,18 +57,18 @@ def lookup_join(
     how: str = "left",
     *,
     spread_by: str,
-    keys_from: DataFrame | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows per key to a few rows per key (``inner``, ``left``, ``left_semi`` or ``left_anti``).
 
     A lookup that passes Spark's own size check is broadcast by Spark. Otherwise the rows of each hot key are
     dealt over several tasks by a hash of ``spread_by``, and only that key's lookup rows are repeated. Which keys
-    are hot decides the balance alone, never the result. ``keys_from`` names a cheaper table with the same keys.
+    are hot decides the balance alone, never the result. ``probe`` is a cheaper sample of the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _needs_no_care(facts, lookup):
         return facts.join(lookup, keys, how)
-    hot = hot_keys(facts if keys_from is None else keys_from, keys)
+    hot = hot_keys(probe_of(facts) if probe is None else probe, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -84,8 +88,11 @@ def with_crowd_sizes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Data
     sides = left.selectExpr("signature", "true AS is_left").union(right.selectExpr("signature", "false"))
     counts = sides.groupBy("signature").agg(F.expr("count_if(is_left) lefts"), F.expr("count_if(NOT is_left) rights"))
     crowds = materialise(counts.where(F.greatest("lefts", "rights") > TILE_ROWS), "crowds")
+    calm = crowds.isEmpty()
 
     def sized(side: DataFrame) -> DataFrame:
+        if calm:
+            return side.withColumns({"lefts": F.lit(1), "rights": F.lit(1)})
         rows = side.withColumn("_row", F.xxhash64(*side.columns))
         return lookup_join(rows, crowds, "signature", spread_by="_row").drop("_row")
 
@@ -93,30 +100,23 @@ def with_crowd_sizes(left: DataFrame, right: DataFrame) -> tuple[DataFrame, Data
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    ids: tuple[str, str],
-    condition: Column,
-    tasks: int | None = None,
-    how: str = "inner",
+    left: DataFrame, right: DataFrame, ids: tuple[str, str], condition: Column, how: str = "inner"
 ) -> DataFrame:
     """Join on the column ``signature`` and keep the pairs that meet ``condition``, which is tested inside the join.
 
     Both sides say in ``lefts`` and ``rights`` how crowded a signature is. A crowd is cut into tiles of about
     ``TILE_ROWS`` rows per side by a hash of each side's id column, so no task meets all of it and no pair is lost.
-    Spark sizes tasks by their bytes; a caller that knows how many pairs will meet can name the number of ``tasks``.
     With ``how="left_semi"``, a left row comes once for each tile in which it has a partner.
     """
     tile = ["signature", "lefts_tile", "rights_tile"]
 
     def tiled(side: DataFrame, own: str, other: str, id_column: str) -> DataFrame:
         own_tiles, other_tiles = (f"greatest(1, ceil({rows} / {TILE_ROWS}))" for rows in (own, other))
-        placed = side.selectExpr(
+        return side.selectExpr(
             "* EXCEPT (lefts, rights)",
             f"pmod(xxhash64({id_column}), {own_tiles}) AS {own}_tile",
             f"explode(sequence(0, {other_tiles} - 1)) AS {other}_tile",
         )
-        return placed.repartition(tasks, *tile) if tasks else placed
 
     twins = {name: f"_{name}" for name in tile}
     tiled_right = tiled(right, "rights", "lefts", ids[1]).withColumnsRenamed(twins).hint("merge")

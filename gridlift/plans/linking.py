@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlift.functions.similarity import similarity
+from gridlift.functions.similarity import with_similarity
 from gridlift.functions.text import name_key
 from gridlift.operators import feeds
 from gridlift.operators.components import clusters_by_shared_key
@@ -22,8 +22,8 @@ from gridlift.sources.storage import materialise
 from gridlift.sources.tables import read_table, read_tables
 
 LINK_TABLES = ("daily_tracking", "games", "partner_brands", *OPERATOR_FEEDS)
-# How many of its rarest trigrams a name is looked up by when a few missed matches are acceptable.
-QUICK_PROBES = 4
+# Characters added or dropped up to which no match is lost when a few missed matches are acceptable.
+QUICK_EDITS = 3
 # The joins between the feeds: left table, right table, key.
 FEED_JOINS = (
     ("daily_tracking", "games", "search_string_id"),
@@ -72,7 +72,7 @@ def brand_matches(games: DataFrame, described: DataFrame) -> DataFrame:
 def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score from 0 to 100 how alike each search string and its game's title are."""
     games = spread(read_table(spark, data_dir, "games"))
-    return games.select("search_string_id", similarity("search_name", "game").alias("score"))
+    return with_similarity(games, "search_name", "game").select("search_string_id", "score")
 
 
 def shared_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def contested_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_search_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every spelling in the catalogue to an operator name. Scores are true, but a few matches may be missed."""
     games, metadata = read_tables(spark, data_dir, "games", "performance_metadata").values()
-    matches = best_matches(games.select("search_name"), metadata.select("game_group_name"), probes=QUICK_PROBES)
+    matches = best_matches(games.select("search_name"), metadata.select("game_group_name"), max_edits=QUICK_EDITS)
     return matches.selectExpr("name AS search_name", "match_name", "score")
 
 
@@ -116,8 +116,7 @@ def edit_distance_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_name_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the takings beside every partner tile by equal day and name, keeping the tiles that find none."""
     tables = read_tables(spark, data_dir, *LINK_TABLES)
-    tiles = feeds.with_games(tables["daily_tracking"], _partner_games(tables), "inner")
-    return feeds.link_takings(tiles, takings_of(tables), how="left").select(
+    return feeds.link_tracking(tables["daily_tracking"], _partner_games(tables), takings_of(tables), how="left").select(
         "line_no", "play_date", "game", "performance_line_no", "game_group_name", "num_bets", "turnover"
     )
 
@@ -127,7 +126,7 @@ def normalized_name_link(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, *LINK_TABLES)
     games = _partner_games(tables).withColumn("name_key", name_key("game"))
     takings = takings_of(tables).dropna(subset=["turnover"]).withColumn("name_key", name_key("game_group_name"))
-    return feeds.link_takings(feeds.with_games(tables["daily_tracking"], games, "inner"), takings, "name_key").select(
+    return feeds.link_tracking(tables["daily_tracking"], games, takings, "name_key").select(
         "line_no", "performance_line_no", "play_date", "name_key", "game", "game_group_name", "turnover"
     )
 
@@ -142,8 +141,8 @@ def unmatched_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, *LINK_TABLES)
     known = distinct_values(_reported(tables), "game_group_name").selectExpr("game_group_name game", "true is_known")
     games = lookup_join(_repaired_games(tables), known, "game", spread_by="search_string_id")
-    tiles = feeds.with_games(tables["daily_tracking"], games, "inner")
-    return feeds.unlinked_tiles(tiles, takings_of(tables)).select("line_no", "play_date", "brand", "game", "reason")
+    unlinked = feeds.unlinked_tiles(tables["daily_tracking"], games, takings_of(tables))
+    return unlinked.select("line_no", "play_date", "brand", "game", "reason")
 
 
 def match_rate_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +173,8 @@ def match_rate_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_grid_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer from the raw feeds what each grid cell turns over on average, once misspelled names are repaired."""
     tables = read_tables(spark, data_dir, *LINK_TABLES)
-    tiles = feeds.with_games(tables["daily_tracking"].dropna(subset=CELL), _repaired_games(tables), "inner")
-    linked = feeds.link_takings(tiles, takings_of(tables).dropna(subset=["turnover"]))
+    placed, takings = tables["daily_tracking"].dropna(subset=CELL), takings_of(tables).dropna(subset=["turnover"])
+    linked = feeds.link_tracking(placed, _repaired_games(tables), takings)
     return linked.groupBy(*CELL).agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(game != tracked_game) AS repaired_rows"),

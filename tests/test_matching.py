@@ -1,20 +1,20 @@
 """Name scores, the similarity join, edit distances and clusters, against brute force. All misspellings are made up."""
 
+import os
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from gridlift.functions.similarity import pair_score, similarity
-from gridlift.operators import joins
+from gridlift.functions.similarity import with_score, with_similarity
+from gridlift.operators import joins, matching
+from gridlift.operators.candidates import meetings
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
 from gridlift.operators.matching import best_matches, contested_matches, repair_dictionary
-from gridlift.plans.linking import match_search_names_approx
+from gridlift.plans.linking import match_game_names, match_search_names_approx
 from gridlift.sources.tables import read_table, small_table
 from tests.awkward import ODD_NAMES
 from tests.support import rows_of
@@ -95,13 +95,15 @@ def test_scores_on_both_sides_of_the_threshold(spark):
         (None, "gold", None),
     ]
     pairs = small_table(spark, cases, "a string, b string, expected int")
-    assert all(expected == score for expected, score in pairs.select("expected", similarity("a", "b")).collect())
+    assert all(row.expected == row.score for row in with_similarity(pairs, "a", "b").collect())
 
 
-@settings(max_examples=400, deadline=None, database=None)
-@given(*[st.text("abc  ", max_size=24).map(str.strip)] * 2)
-def test_score_equals_its_plain_definition_both_ways(a, b):
-    assert pair_score(a, b) == pair_score(b, a) == slow_score(a, b)
+def test_score_equals_its_plain_definition_both_ways(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abc  ", k=chance.randrange(size))).strip() for size in [25] * 3000 + [150] * 40]
+    rows = [(a, b, slow_score(a, b)) for a, b in zip(texts[::2], texts[1::2])]
+    pairs = small_table(spark, rows + [(b, a, score) for a, b, score in rows], "a string, b string, expected int")
+    assert with_score(pairs, "a", "b").where("NOT score <=> expected").collect() == []
 
 
 @pytest.mark.parametrize("seed, min_score, tile_rows", [(1, 87, joins.TILE_ROWS), (2, 87, 3), (3, 92, joins.TILE_ROWS)])
@@ -110,9 +112,11 @@ def test_join_misses_no_best_match(spark, monkeypatch, seed, min_score, tile_row
     names, candidates = made_up_names(seed)
     long = "a banner that goes on and on " * 5
     names, candidates = [*names, long + "z", "a b", "q"], [*candidates, long + "z", long + "az", "xa by", "aqa"]
-    expected, offered = {}, {name: normalise(name) for name in candidates if name is not None}
+    expected, offered = {}, set(candidates) - {None}
+    every = small_table(spark, product(set(names) - {None}, offered), "a string, b string")
+    scores = {(a, b): score for a, b, score in with_similarity(every, "a", "b").collect()}
     for name in set(names) - {None}:
-        loss, best = min((-pair_score(normalise(name), text), other) for other, text in offered.items())
+        loss, best = min((-scores[name, other], other) for other in offered)
         expected[name] = (*((best, -loss) if -loss >= min_score else (None, None)), name in offered)
     found = best_matches(column(spark, "a", names), column(spark, "b", candidates), min_score).collect()
     assert {row.name: tuple(row[1:]) for row in found} == expected
@@ -156,6 +160,15 @@ def test_quick_matching_finds_nearly_all_best_scores(spark, medium_dir):
     assert sum(score == best[name] for name, _, score in matched) >= 0.98 * sum(map(bool, best.values()))
 
 
+@pytest.mark.parametrize("job", [match_game_names, match_search_names_approx])
+def test_ten_times_the_names_meet_less_than_twenty_times_as_often(spark, monkeypatch, job):
+    counts = []
+    monkeypatch.setattr(matching, "meetings", lambda signed: counts.append((met := meetings(signed)).count()) or met)
+    for scale in ("sf0.01", "sf0.1"):
+        job(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}")
+    assert counts[0] < counts[1] < 20 * counts[0]
+
+
 @pytest.mark.parametrize("edits, tile_rows", [(2, 3), (1, joins.TILE_ROWS)])
 def test_edit_distance_join_misses_no_pair(spark, monkeypatch, edits, tile_rows):
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
