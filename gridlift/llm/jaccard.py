@@ -26,7 +26,7 @@ from gridlift.llm.components import component_roots, name_components
 from gridlift.llm.skipping import family_candidates
 from gridlift.llm.tables import join_documents, row_key, unused_name
 from gridlift.llm.texts import WHITE_SPACE, map_texts, offsets_of, ranges, split_words
-from gridlift.operators.joins import lookup_join, tiled_join, with_crowd_sizes
+from gridlift.operators.joins import lookup_join, probe_of, tiled_join, with_crowd_sizes
 from gridlift.sources.storage import materialise
 
 # Leaders are chosen again, up to ``MAX_ELECTIONS`` times, while so many sets chose one that they don't link with.
@@ -106,7 +106,7 @@ def _compare(pairs: DataFrame, member: str, ranked: DataFrame, percent: int) ->
     members = ranked.selectExpr(f"set_id AS {member}", "size", "shared")
     leaders = ranked.selectExpr("set_id AS leader", "size AS leader_size", "shared AS leading")
     halves = lookup_join(stored, members, member, "inner", spread_by="leader")
-    both = lookup_join(halves, leaders, "leader", "inner", spread_by=member, keys_from=stored)
+    both = lookup_join(halves, leaders, "leader", "inner", spread_by=member, probe=probe_of(stored))
     differences = both.selectExpr(
         "*", "array_except(shared, leading) AS added", "array_except(leading, shared) AS removed"
     ).selectExpr("* EXCEPT (shared, leading)", "size(shared) - size(added) AS overlap")
