@@ -8,23 +8,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlift.functions.days import parse_day
 from gridlift.operators import feeds
-from gridlift.operators.joins import lookup_join
-from gridlift.operators.matching import best_matches, keep_best, repair_dictionary
-from gridlift.operators.relational import distinct_values, keep_first
+from gridlift.operators.joins import lookup_join, probe_of
+from gridlift.operators.matching import NameIndex, keep_best, repair_dictionary
+from gridlift.operators.relational import keep_first
 from gridlift.parallel import run_together
 from gridlift.sources.schemas import CELL, MEASURES, TABLES
 from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import materialise
 from gridlift.sources.tables import read_tables
 from gridlift.streaming.source import catch_up, read_stream
-from gridlift.streaming.tables import SlicedTable, add_up, week_of
-
-DICTIONARY_SLICES = 4
+from gridlift.streaming.tables import LogTable, add_up, around
 
 _REPORT = "play_date date, game_group_id bigint, line_no bigint, num_bets bigint, turnover double"
 _TILE = "play_date date, game string, grid_row int, grid_col int"
@@ -33,13 +31,9 @@ _SEEN = TABLES["daily_tracking"].replace("line_no bigint", "fingerprint bigint")
 _EXPOSURE = "play_date date, brand string, page_type string, tile_count bigint, weighted_days double"
 
 
-def _days_in(rows: DataFrame, day_text: str) -> DataFrame:
-    """The days that a batch names. It has far fewer spellings than rows, so they are parsed after deduplicating."""
-    return distinct_values(rows, day_text).select(parse_day(day_text).alias("play_date"))
-
-
-def _weekly(workspace: Workspace, name: str, schema: str) -> SlicedTable:
-    return SlicedTable(workspace, name, schema, week_of("play_date"))
+def _first_wins(reports: DataFrame) -> DataFrame:
+    counted, total = reports.withColumnRenamed("report_count", "reports"), F.sum("reports").alias("report_count")
+    return keep_first(counted, feeds.DAY_AND_GROUP, "line_no", total).drop("reports")
 
 
 def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,21 +42,14 @@ def upsert_performance(spark: SparkSession, data_dir: str, out_dir: str | None =
     Rows without a day or a group are set aside in ``rejected``.
     """
     workspace = Workspace(spark, out_dir)
-    takings = _weekly(workspace, "takings", f"{_REPORT}, ggr double, distinct_accounts bigint, report_count bigint")
-    rejected = SlicedTable(workspace, "rejected", TABLES["performance_daily"], F.lit(0))
-
-    def first_wins(reports: DataFrame) -> DataFrame:
-        counted, total = reports.withColumnRenamed("report_count", "reports"), F.sum("reports").alias("report_count")
-        return keep_first(counted, feeds.DAY_AND_GROUP, "line_no", total).drop("reports")
+    schema = f"{_REPORT}, ggr double, distinct_accounts bigint, report_count bigint"
+    takings = LogTable(workspace, "takings", schema, _first_wins, feeds.DAY_AND_GROUP)
+    rejected = LogTable(workspace, "rejected", TABLES["performance_daily"])
 
     def handle(daily: DataFrame, batch: int) -> None:
         reports = feeds.dated_takings(daily).selectExpr("*", "1L AS report_count")
         unusable = daily.where(parse_day("begin_time").isNull() | F.isnull("game_group_id"))
-        run_together(
-            spark,
-            lambda: takings.merge(batch, reports, first_wins, takings.slices_in(_days_in(daily, "begin_time"))),
-            lambda: rejected.write(batch, unusable),
-        )
+        run_together(spark, lambda: takings.append(batch, reports), lambda: rejected.append(batch, unusable))
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_daily"), handle)
     return takings.read().select(*feeds.DAY_AND_GROUP, "line_no", *MEASURES, "report_count")
@@ -72,16 +59,15 @@ def refresh_name_matches(spark: SparkSession, data_dir: str, out_dir: str | None
     """Keep the repair dictionary current as game descriptions arrive; titles meet only each batch's own names."""
     games, partner_brands = read_tables(spark, data_dir, "games", "partner_brands").values()
     workspace = Workspace(spark, out_dir)
-    titles = materialise(distinct_values(feeds.partner_games(games, partner_brands), "game").toDF("name"), "titles")
-    slice_of = F.expr(f"pmod(hash(name), {DICTIONARY_SLICES})")
-    best = SlicedTable(workspace, "best_matches", "name string, match_name string, score int", slice_of)
+    titles = NameIndex.of(feeds.partner_games(games, partner_brands).select("game"))
+    schema = "name string, match_name string, score int"
+    best = LogTable(workspace, "best_matches", schema, partial(keep_best, key="name"))
 
     def handle(metadata: DataFrame, batch: int) -> None:
-        found = best_matches(titles, metadata.select("game_group_name")).drop("is_candidate").dropna()
-        best.merge(batch, materialise(found, "new-matches"), partial(keep_best, key="name"))
+        best.append(batch, titles.best_matches(metadata.select("game_group_name")))
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_metadata"), handle)
-    return repair_dictionary(titles.join(best.read(), "name", "left"), "game")
+    return repair_dictionary(titles.spellings.join(best.read(), "name", "left"), "game")
 
 
 def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,20 +78,20 @@ def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
     games, grid, pages = read_tables(spark, data_dir, "games", "location_grid", "site_pages").values()
     brands, page_types = games.select("search_string_id", "brand"), pages.select("page_id", "page_type")
     workspace, group = Workspace(spark, out_dir), ("play_date", "brand", "page_type")
-    seen, totals = _weekly(workspace, "seen", _SEEN), _weekly(workspace, "exposure", _EXPOSURE)
+    seen = LogTable(workspace, "seen", _SEEN, order=("play_date", "tracking_id"))
+    totals = LogTable(workspace, "exposure", _EXPOSURE, partial(add_up, group))
 
     def handle(rows: DataFrame, batch: int) -> None:
+        dated = rows.withColumn("play_date", parse_day("track_date")).dropna(subset=["play_date"])
         # Fingerprints find the few stored rows that may be repeats, so that only those are compared in full.
-        earlier = seen.read(seen.slices_in(_days_in(rows, "track_date")), before=batch)
-        suspects = earlier.join(rows.select("fingerprint").distinct(), "fingerprint", "left_semi")
-        dated = rows.subtract(suspects.select(*rows.columns)).withColumn("play_date", parse_day("track_date"))
-        weeks = seen.write(batch, dated.dropna(subset=["play_date"]))
+        nearby = seen.read(around(dated, "tracking_id"), before=batch)
+        suspects = nearby.join(dated.select("fingerprint").distinct(), "fingerprint", "left_semi")
+        seen.append(batch, dated.subtract(suspects.select(*dated.columns)))
 
         new = seen.read_batch(batch).withColumnRenamed("fingerprint", "line_no")
         branded = lookup_join(new, brands, "search_string_id", spread_by="line_no")
-        tiles = feeds.with_pages(branded, grid, page_types, keys_from=new)
-        terms = tiles.selectExpr(*group, "1L AS tile_count", "weighted_days")
-        totals.merge(batch, terms, partial(add_up, group), weeks)
+        tiles = feeds.with_pages(branded, grid, page_types, probe_of(new))
+        totals.append(batch, tiles.selectExpr(*group, "1L AS tile_count", "weighted_days"))
 
     tracking = read_stream(workspace, data_dir, "daily_tracking").drop("line_no")
     catch_up(workspace, tracking.select(F.xxhash64("*").alias("fingerprint"), "*"), handle)
@@ -115,43 +101,53 @@ def stream_brand_exposure(spark: SparkSession, data_dir: str, out_dir: str | Non
 class _Linker:
     """The stored tiles and takings of both streams, and the links between them.
 
-    A lower line that arrives late can withdraw links, which a stream-to-stream join can't do. Here new links are
-    appended, and only a week in which a report was overturned is linked anew.
+    A lower line that arrives late can withdraw links, which a stream-to-stream join can't do. Here nothing is ever
+    changed in place: a batch appends its tiles, the reports that now count, the lines that these ``overturned``, and
+    the new links. A link stands unless its report is among the overturned.
     """
 
     def __init__(self, workspace: Workspace, titles: DataFrame, names: DataFrame):
         self.titles, self.names = titles, names
-        self.tiles = _weekly(workspace, "tiles", f"line_no bigint, {_TILE}")
-        self.takings = _weekly(workspace, "takings", _REPORT)
-        self.links = _weekly(workspace, "links", _LINK)
+        self.first_wins = partial(keep_first, keys=feeds.DAY_AND_GROUP, order="line_no")
+        self.tiles = LogTable(workspace, "tiles", f"line_no bigint, {_TILE}", order=feeds.DAY_AND_GAME)
+        self.takings = LogTable(workspace, "takings", f"{_REPORT}, beaten bigint", self.first_wins, feeds.DAY_AND_GROUP)
+        self.overturned = LogTable(workspace, "overturned", "performance_line_no bigint")
+        self.links = LogTable(workspace, "links", _LINK)
 
     def handle(self, arrivals: DataFrame, batch: int) -> None:
         """Store a batch of rows that each hold a ``tile`` or a ``report``, and bring the links up to date."""
         stores = (partial(store, arrivals, batch) for store in (self._store_tiles, self._store_takings))
-        tile_weeks, report_weeks = run_together(self.titles.sparkSession, *stores)
-        before, after = self.takings.read(report_weeks, before=batch), self.takings.read(report_weeks)
-        overturned = self.links.slices_in(before.join(after, "line_no", "left_anti"))
-        unlinked = after.join(self.takings.read(report_weeks - overturned, before=batch), "line_no", "left_anti")
-        of_new_tiles = self._link(self.tiles.read_batch(batch), self.takings.read(tile_weeks))
-        of_old_tiles = self._link(self.tiles.read(report_weeks, before=batch), unlinked)
-        self.links.write(batch, of_new_tiles.unionByName(of_old_tiles), replaces=overturned)
-
-    def _store_tiles(self, arrivals: DataFrame, batch: int) -> set[int]:
+        tile_days, report_days = run_together(self.titles.sparkSession, *stores)
+        of_new_tiles = self._link(self.tiles.read_batch(batch), self.takings.read(tile_days))
+        of_old_tiles = self._link(self.tiles.read(report_days, before=batch), self.takings.read_batch(batch))
+        self.links.append(batch, of_new_tiles.unionByName(of_old_tiles))
+
+    def standing_links(self) -> DataFrame:
+        """The links of the reports that count."""
+        links, overturned = self.links.read(), self.overturned.read()
+        return lookup_join(links, overturned, "performance_line_no", "left_anti", spread_by="line_no").select(links.columns)
+
+    def _store_tiles(self, arrivals: DataFrame, batch: int) -> Column:
         titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), self.titles, "inner")
-        usable = titled.dropna(subset=feeds.DAY_AND_GAME)
-        return self.tiles.write(batch, usable.select("line_no", *feeds.DAY_AND_GAME, *CELL))
+        self.tiles.append(batch, titled.dropna(subset=feeds.DAY_AND_GAME).select("line_no", *feeds.DAY_AND_GAME, *CELL))
+        return around(self.tiles.read_batch(batch))
 
-    def _store_takings(self, arrivals: DataFrame, batch: int) -> set[int]:
+    def _store_takings(self, arrivals: DataFrame, batch: int) -> Column:
         daily = arrivals.where("report IS NOT NULL").select("report.*")
         reports = feeds.dated_takings(daily).drop("ggr", "distinct_accounts")
-        first_wins = partial(keep_first, keys=feeds.DAY_AND_GROUP, order="line_no")
-        return self.takings.merge(batch, reports, first_wins, self.takings.slices_in(_days_in(daily, "begin_time")))
+        standing = self.takings.read(around(reports, "game_group_id"), before=batch)
+        rivals = standing.selectExpr(*feeds.DAY_AND_GROUP, "line_no AS beaten")
+        contests = self.first_wins(reports).join(rivals, list(feeds.DAY_AND_GROUP), "left")
+        self.takings.append(batch, contests.where("beaten IS NULL OR line_no < beaten"))
+        winners = self.takings.read_batch(batch)
+        self.overturned.append(batch, winners.selectExpr("beaten AS performance_line_no").dropna())
+        return around(winners)
 
     def _link(self, tiles: DataFrame, takings: DataFrame) -> DataFrame:
         named = lookup_join(
             takings.dropna(subset=["turnover"]), self.names, "game_group_id", "inner", spread_by="line_no"
         )
-        return feeds.link_takings(tiles, named).drop(*self.names.columns)
+        return feeds.link_takings(tiles, named).drop("beaten", *self.names.columns)
 
 
 def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,4 +159,4 @@ def stream_link_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     tiles = read_stream(workspace, data_dir, "daily_tracking").select(F.struct("*").alias("tile"))
     reports = read_stream(workspace, data_dir, "performance_daily").select(F.struct("*").alias("report"))
     catch_up(workspace, tiles.unionByName(reports, allowMissingColumns=True), linker.handle)
-    return linker.links.read()
+    return linker.standing_links()

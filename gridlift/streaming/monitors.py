@@ -5,14 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlift.functions.days import week_start
 from gridlift.plans.evaluation import stored_model
 from gridlift.sources.schemas import CELL
 from gridlift.sources.stages import Workspace
 from gridlift.streaming.source import catch_up, read_stream
-from gridlift.streaming.tables import SlicedTable, add_up
+from gridlift.streaming.tables import LogTable, add_up
 
 
 def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,10 +19,10 @@ def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace, keys = Workspace(spark, out_dir), ("week_start", *CELL)
     schema = """week_start date, grid_row int, grid_col int,
         row_count bigint, turnover double, bet_rows bigint, bets double"""
-    sums = SlicedTable(workspace, "grid_turnover", schema, F.year("week_start"))
+    sums = LogTable(workspace, "grid_turnover", schema, partial(add_up, keys))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        sums.merge(batch, rows, partial(add_up, keys))
+        sums.append(batch, rows)
 
     placed = read_stream(workspace, data_dir, "position_history").dropna(subset=CELL)
     terms = placed.withColumn("week_start", week_start("play_date")).selectExpr(
@@ -37,19 +36,19 @@ def stream_grid_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score arriving rows with the stored model, keep each once in ``scored``, and track the error per day."""
-    workspace, year = Workspace(spark, out_dir), F.year("play_date")
+    workspace = Workspace(spark, out_dir)
     row = "row_id bigint, play_date date, game string, turnover double, prediction double"
-    scored = SlicedTable(workspace, "scored", row, year)
+    scored = LogTable(workspace, "scored", row)
     schema = "play_date date, row_count bigint, turnover double, prediction double, absolute double, squared double"
-    sums = SlicedTable(workspace, "daily_errors", schema, year)
+    sums = LogTable(workspace, "daily_errors", schema, partial(add_up, ["play_date"]))
 
     def handle(rows: DataFrame, batch: int) -> None:
-        years = scored.write(batch, rows)
+        scored.append(batch, rows)
         terms = scored.read_batch(batch).selectExpr(
             *("play_date", "1L AS row_count", "turnover", "prediction"),
             *("abs(turnover - prediction) AS absolute", "pow(turnover - prediction, 2) AS squared"),
         )
-        sums.merge(batch, terms, partial(add_up, ["play_date"]), years)
+        sums.append(batch, terms)
 
     history = read_stream(workspace, data_dir, "position_history")
     prediction = stored_model(spark, data_dir, history).prediction().alias("prediction")

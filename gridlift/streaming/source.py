@@ -8,28 +8,48 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridlift.sources.schemas import schema_of
-from gridlift.sources.stages import Workspace
-from gridlift.sources.storage import exists, is_folder
+from gridlift.sources.stages import StageError, Workspace
+from gridlift.sources.storage import describe_files, is_folder, read_json, write_json
 from gridlift.sources.tables import read_table, table_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def read_stream(workspace: Workspace, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """Stream a table, working off what is there in about so many batches.
-
-    A table that is a folder is read in place, and a later run picks up the files that have arrived since. A batch
-    is made of whole files, so a table that is one file is first cut into deliveries under ``landing``, once.
+def _land(workspace: Workspace, data_dir: str, table: str, batches: int) -> str:
+    """Cut the rows of a one-file table that haven't been seen yet into a new delivery; returns all deliveries' path."""
+    spark, folder = workspace.spark, workspace.claim(f"landing/{table}")
+    state = list(describe_files(spark, table_path(data_dir, table))[1:])
+    landed = []
+    while (record := read_json(spark, f"{folder}/{len(landed)}/_source.json")) is not None:
+        landed.append(record)
+    if landed[-1:] != [state]:
+        new = stored = read_table(spark, data_dir, table)
+        if landed:
+            earlier = spark.read.schema(stored.schema).parquet(*(f"{folder}/{number}" for number in range(len(landed))))
+            if not earlier.exceptAll(stored).isEmpty():
+                raise StageError(f"rows of {table} that were already streamed have changed; start in a new folder")
+            new = stored.exceptAll(earlier)
+        delivery = f"{folder}/{len(landed)}"
+        new.write.option("maxRecordsPerFile", math.ceil(new.count() / batches)).parquet(delivery, "overwrite")
+        write_json(spark, f"{delivery}/_source.json", state)
+    return f"{folder}/*"
+
+
+def read_stream(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
+    """Stream a table, working off what is there in about ``BATCHES`` batches.
+
+    A table that is a folder is read in place, and a later run picks up the files that have arrived since. A batch is
+    made of whole files, so a table that is one file is first cut into deliveries under ``landing``. If that file has
+    grown, a later run takes in the new rows; if rows were changed or removed, it fails.
     """
     spark, path = workspace.spark, table_path(data_dir, table)
-    stored = read_table(spark, data_dir, table)
-    if not is_folder(spark, path):
-        path = workspace.claim(f"landing/{table}")
-        if not exists(spark, f"{path}/_SUCCESS"):
-            stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path, "overwrite")
+    if is_folder(spark, path):
+        read_table(spark, data_dir, table)
+    else:
+        path = _land(workspace, data_dir, table, BATCHES)
     files = len(spark.read.schema(schema_of(table)).parquet(path).inputFiles())
-    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / batches)))
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(files / BATCHES)))
     return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 

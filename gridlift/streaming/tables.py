@@ -1,25 +1,35 @@
-"""Parquet tables that a stream updates exactly once per batch.
+"""Parquet tables that a stream updates exactly once per batch, at a cost that follows the batch.
 
-No row is ever too late for these jobs, so there is no watermark behind which a state store could forget. The
-stored table is the state instead: it is cut into slices, and a batch reads and writes only the slices it touches.
+No row is ever too late for these jobs, so there is no watermark behind which a state store could forget. The stored
+table is the state instead. A batch only appends a run with the keys that it changes; a key's rows are resolved when
+the table is read, and runs of similar size are merged, so a row is rewritten once per fourfold growth of the table.
 A batch writes its own folder and builds only on earlier ones, so running it again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gridlift.operators.sizing import collect_if_small
 from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import list_names, read_json, write_json
 from gridlift.sources.tables import small_table
 
+# So many runs of one size tier are merged, and each tier is so many times the one below.
+FAN_IN = 4
+# A batch with more days than this is compared with the whole table.
+_MAX_FILTERED_DAYS = 400
 
-def week_of(day: str) -> Column:
-    """A slice per week: late rows touch few slices, and the number of slices grows slowly."""
-    return F.expr(f"unix_date(trunc({day}, 'week'))")
+
+class Run(NamedTuple):
+    """A folder under the table's, and the rows in it."""
+
+    folder: str
+    rows: int
 
 
 def add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
@@ -27,72 +37,79 @@ def add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-class SlicedTable:
-    """A stage made of folders ``batch=N/slice=S``; ``slice_of`` gives a row's slice as a whole number."""
+def _any_of(conditions: Sequence[str]) -> str:
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else next(iter(conditions), "false")
+
+
+def around(rows: DataFrame, key: str | None = None) -> Column:
+    """A filter for the days (``play_date``) of some rows and, within each day, for their range of a numeric ``key``.
+
+    Runs are sorted, so Parquet's statistics let a scan with this filter skip the rest of a table.
+    """
+    ends = [F.min(key), F.max(key)] if key else [F.count("*")]
+    days = collect_if_small(rows.dropna(subset=["play_date"]).groupBy("play_date").agg(*ends), _MAX_FILTERED_DAYS)
+    if days is None:
+        return F.lit(True)
+    pattern = "play_date = DATE'{0}'" + (f" AND {key} BETWEEN {{1}} AND {{2}}" if key else "")
+    return F.expr(_any_of([pattern.format(*day) for day in days]))
+
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, slice_of: Column):
+class LogTable:
+    """A stage made of sorted runs. ``resolve`` reduces the rows of each key to one, in any grouping of the runs."""
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
+    ):
         self.spark, self.path = workspace.spark, workspace.claim(name)
-        self.schema, self.slice_of = schema, slice_of
-        found = {batch: read_json(self.spark, self._commit_path(batch)) for batch in self._numbers(self.path, "batch=")}
-        self._commits = {batch: commit for batch, commit in found.items() if commit}
-
-    def slices_in(self, df: DataFrame) -> set[int]:
-        """The slices that some rows fall in."""
-        return {number for (number,) in df.select(self.slice_of).distinct().collect()} - {None}
-
-    def folders(self, slices: Collection[int] | None = None, before: int | None = None) -> list[str]:
-        """The folders that ``read`` reads. Any others hold old versions, which a retention job may remove."""
-        live: dict[int, list[str]] = {}
-        for batch, commit in sorted(self._commits.items()):
-            if before is None or batch < before:
-                live = {number: own for number, own in live.items() if number not in commit["replaced"]}
-                for number in commit["filled"]:
-                    live.setdefault(number, []).append(f"{self.path}/batch={batch}/slice={number}")
-        return [folder for number, own in live.items() if slices is None or number in slices for folder in own]
-
-    def read(self, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
-        """The table, or some of its slices, as it stands or as it stood before a batch."""
-        return self._scan(self.folders(slices, before))
+        self.schema, self.resolve, self.order = schema, resolve, order
+        folders = (name for name in list_names(self.spark, self.path) if name.startswith("batch="))
+        self._batches = {int(name.removeprefix("batch=")) for name in folders}
+
+    def runs(self, before: int | None = None) -> list[Run]:
+        """The runs that ``read`` reads. Any other folders were merged away, and a retention job may remove them."""
+        for batch in sorted(self._batches, reverse=True):
+            if (before is None or batch < before) and (commit := read_json(self.spark, self._commit_path(batch))):
+                return [Run(*run) for run in commit["runs"]]
+        return []
+
+    def read(self, where: Column | str = "true", before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch. ``where`` may only test a row's key."""
+        return self.resolve(self._scan(self.runs(before)).where(where))
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([f"{self.path}/batch={batch}/slice={number}" for number in self._commits[batch]["filled"]])
-
-    def write(self, batch: int, rows: DataFrame, replaces: Collection[int] = ()) -> set[int]:
-        """Add a batch's rows, in place of all earlier rows of the slices in ``replaces``. Returns the slices filled.
-
-        The rows count once the batch's commit file is there, and a batch that has one isn't written again.
-        """
-        if batch not in self._commits:
-            folder = f"{self.path}/batch={batch}"
-            writer = rows.withColumn("slice", self.slice_of).write.partitionBy("slice")
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-            commit = {"filled": self._numbers(folder, "slice="), "replaced": sorted(replaces)}
-            write_json(self.spark, self._commit_path(batch), commit)
-            self._commits[batch] = commit
-        return set(self._commits[batch]["filled"])
-
-    def merge(
-        self,
-        batch: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        touched: Collection[int] | None = None,
-    ) -> set[int]:
-        """Rewrite the slices that the changes touch as ``combine`` of their stored rows and the changes.
-
-        A caller that knows the ``touched`` slices saves a pass over the changes.
-        """
-        touched = self.slices_in(changes) if touched is None else touched
-        return self.write(batch, combine(self.read(touched, before=batch).unionByName(changes)), touched)
+        """The rows that one batch appended."""
+        return self._scan([Run(f"batch={batch}/rows", 0)])
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a batch's rows. They count once its commit file is there, and a batch that has one isn't written again."""
+        if batch in self._batches and read_json(self.spark, self._commit_path(batch)):
+            return
+        new = self._write(f"batch={batch}/rows", rows)
+        runs = sorted((run for run in (*self.runs(before=batch), new) if run.rows), key=lambda run: run.rows)
+        for first, run in enumerate(runs):
+            tier = [other for other in runs[first:] if other.rows < FAN_IN * run.rows]
+            if len(tier) >= FAN_IN:
+                runs[first : first + len(tier)] = [self._write(f"batch={batch}/merged", self._scan(tier))]
+                break
+        write_json(self.spark, self._commit_path(batch), {"runs": runs})
+        self._batches.add(batch)
+
+    def _write(self, folder: str, rows: DataFrame) -> Run:
+        resolved, written = self.resolve(rows), Observation()
+        ordered = resolved.sortWithinPartitions(*self.order) if self.order else resolved
+        ordered.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        return Run(folder, written.get["rows"])
 
     def _commit_path(self, batch: int) -> str:
         return f"{self.path}/batch={batch}/_commit.json"
 
-    def _numbers(self, folder: str, prefix: str) -> list[int]:
-        return [int(name.removeprefix(prefix)) for name in list_names(self.spark, folder) if name.startswith(prefix)]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, runs: Sequence[Run]) -> DataFrame:
+        if not runs:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{run.folder}" for run in runs))

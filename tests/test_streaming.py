@@ -8,13 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from gridlift.sources.stages import Workspace
+from gridlift.sources.stages import StageError, Workspace
 from gridlift.sources.tables import small_table
-from gridlift.streaming import feeds, monitors, tables
-from gridlift.streaming.tables import SlicedTable
-from tests.support import assert_matches_sql, rows_of
+from gridlift.streaming import feeds, monitors, source, tables
+from gridlift.streaming.tables import LogTable
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 # Each job, and the table whose commit of the second batch is made to fail.
 LAST_TABLES = {
@@ -57,15 +56,45 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(resumed, smal
     assert len(list((folder / LAST_TABLES[job]).glob("batch=*"))) == 3
 
 
-def test_a_replayed_batch_changes_nothing_and_other_slices_are_left_alone(spark, tmp_path):
-    def merge(batch, rows):
-        table = SlicedTable(Workspace(spark, tmp_path), "sums", "key int, total bigint", F.col("key"))
-        table.merge(batch, small_table(spark, rows, table.schema), partial(tables.add_up, ["key"]))
+def rows_under(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_a_replayed_batch_changes_nothing_and_other_keys_are_left_alone(spark, tmp_path):
+    def append(batch, rows):
+        table = LogTable(Workspace(spark, tmp_path), "sums", "key int, total bigint", partial(tables.add_up, ["key"]))
+        table.append(batch, small_table(spark, rows, table.schema))
         return rows_of(table.read())
 
-    merge(0, [(1, 10), (2, 20)])
-    assert merge(1, [(2, 5)]) == merge(1, [(2, 5)]) == merge(2, []) == [(1, 10), (2, 25)]
-    assert [folder.name for folder in (tmp_path / "sums" / "batch=1").glob("slice=*")] == ["slice=2"]
+    append(0, [(1, 10), (2, 20)])
+    assert append(1, [(2, 5)]) == append(1, [(2, 5)]) == append(2, []) == [(1, 10), (2, 25)]
+    assert rows_under(tmp_path / "sums" / "batch=1") == 1
+
+
+def test_twenty_batches_with_late_rows_write_a_small_multiple_of_their_input(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "BATCHES", 20)
+    assert_matches_sql(feeds.upsert_performance(spark, small_dir, tmp_path), small_dir, "upsert_performance")
+    assert len(list((tmp_path / "takings").glob("batch=*"))) == 20
+    assert rows_under(tmp_path / "takings") < 3 * rows_under(tmp_path / "landing")
+    assert len(LogTable(Workspace(spark, tmp_path), "takings", "line_no bigint").runs()) <= 2 * tables.FAN_IN
+
+
+def test_a_batch_asks_the_stored_table_only_for_its_days_and_keys(spark, tmp_path, capsys):
+    table, day = LogTable(Workspace(spark, tmp_path), "seen", "play_date date, key bigint"), datetime.date(2022, 1, 3)
+    table.append(0, small_table(spark, [(day, 1), (day, 5), (day, 9), (day.replace(day=4), 5)], table.schema))
+    nearby = table.read(tables.around(small_table(spark, [(day, 4), (day, 6)], table.schema), "key"))
+    assert rows_of(nearby) == [(day, 5)] and "EqualTo(play_date,2022-01-03)" in plan_of(nearby, capsys)
+
+
+def test_rows_added_to_a_one_file_table_are_taken_in_and_changed_rows_are_refused(spark, small_dir, tmp_path):
+    history, path = pq.read_table(f"{small_dir}/position_history.parquet"), tmp_path / "position_history.parquet"
+    for rows in (history[:300], pa.concat_tables([history, history[:5]])):
+        pq.write_table(rows, path)
+        result = monitors.stream_grid_turnover(spark, tmp_path, tmp_path / "out")
+        assert_matches_sql(result, tmp_path, "stream_grid_turnover")
+    pq.write_table(history[1:], path)
+    with pytest.raises(StageError, match="have changed"):
+        monitors.stream_grid_turnover(spark, tmp_path, tmp_path / "out")
 
 
 def test_a_lower_line_that_arrives_in_a_later_run_withdraws_a_link(spark, small_dir, tmp_path):
@@ -87,3 +116,4 @@ def test_a_lower_line_that_arrives_in_a_later_run_withdraws_a_link(spark, small_
     assert links() == [(1, 20, datetime.date(2022, 1, 3), "Comet", None, None, None, 9.0)]
     deliver("performance_daily", "late", line_no=10, begin_time="03/01/2022", game_group_id=5)
     assert links() == []
+    assert rows_under(tmp_path / "out" / "links") == rows_under(tmp_path / "out" / "tiles") == 1
