@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from gridlift.functions.days import calendar_features
 from gridlift.functions.grid import grid_zone
 from gridlift.functions.text import sql_text
-from gridlift.operators.distributions import MAX_WIDE_COLUMNS
+from gridlift.operators.distributions import BLOCK_COLUMNS
 from gridlift.operators.feeds import DAY_AND_GAME
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.ordering import number_rows
 from gridlift.operators.relational import count_values, keep_first, summarise_columns
-from gridlift.operators.sizing import collect_if_small
+from gridlift.operators.sizing import collect_if_small, value_pages
 from gridlift.sources.stages import Workspace
 from gridlift.sources.tables import small_table
 
@@ -130,7 +130,7 @@ def split_by_vocabulary(df: DataFrame, key: str, tokens: str, vocabulary: DataFr
     A short vocabulary is looked up in place; a long one is joined token by token.
     """
     unseen = f"unseen_{tokens}"
-    short = collect_if_small(vocabulary, MAX_WIDE_COLUMNS)
+    short = collect_if_small(vocabulary, BLOCK_COLUMNS)
     if short:
         known = ", ".join(sql_text(entry.token) for entry in short)
         marked = df.withColumn(unseen, F.expr(f"filter({tokens}, token -> token NOT IN ({known}))"))
@@ -147,16 +147,15 @@ def indicator_name(prefix: str, number: int, token: str) -> str:
     return f"{prefix}_{number}_{re.sub(r'[^0-9A-Za-z]+', '_', token)}"
 
 
-def widen(df: DataFrame, tokens: str, vocabulary: DataFrame, prefix: str) -> DataFrame:
+def widen(df: DataFrame, key: str, tokens: str, vocabulary: DataFrame, prefix: str) -> Iterator[DataFrame]:
     """Replace an array of tokens by one 0/1 column per token of the vocabulary, in code point order.
 
-    With more than ``MAX_WIDE_COLUMNS`` tokens the array stays: it is the sparse form of the same indicators.
+    The columns come in blocks of ``BLOCK_COLUMNS``. The first block has all other columns too, the rest only ``key``.
     """
-    short = collect_if_small(vocabulary, MAX_WIDE_COLUMNS)
-    if short is None:
-        return df
-    indicators = [
-        f"int(array_contains({tokens}, {sql_text(token)})) AS {indicator_name(prefix, number, token)}"
-        for number, token in enumerate(sorted(entry.token for entry in short))
-    ]
-    return df.selectExpr(*(name for name in df.columns if name != tokens), *indicators)
+    kept = [name for name in df.columns if name != tokens]
+    for block, page in enumerate(value_pages(vocabulary, "token", BLOCK_COLUMNS)):
+        indicators = (
+            f"int(array_contains({tokens}, {sql_text(token)})) AS {indicator_name(prefix, number, token)}"
+            for number, token in enumerate(page, start=block * BLOCK_COLUMNS)
+        )
+        yield df.selectExpr(*([key] if block else kept), *indicators)

@@ -46,10 +46,14 @@ def _intervals(df: DataFrame, edges: Sequence[float], noun: str, first: int) ->
     return small_table(df.sparkSession, rows, f"{noun}_no int, {noun}_low double, {noun}_high double")
 
 
+def band_of(label: str, edges: Sequence[float]) -> Column:
+    """The label's band, from 1. A band includes its upper edge, and the outer two are open."""
+    return F.expr(" + ".join(["1", *(f"int({label} > {float(edge)}D)" for edge in edges)]))
+
+
 def banded_mae(df: DataFrame, label: str, prediction: str, edges: Sequence[float]) -> DataFrame:
-    """Mean absolute error per band of the label. A band includes its upper edge, and the outer two are open."""
-    band_no = F.expr(" + ".join(["1", *(f"int({label} > {float(edge)}D)" for edge in edges)])).alias("band_no")
-    errors = df.groupBy(band_no).agg(*error_metrics(label, prediction)[:2])
+    """Mean absolute error per band of the label."""
+    errors = df.groupBy(band_of(label, edges).alias("band_no")).agg(*error_metrics(label, prediction)[:2])
     return _intervals(df, edges, "band", 1).join(errors, "band_no", "left").fillna({"row_count": 0})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -32,6 +33,16 @@ def collect_small(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def value_pages(df: DataFrame, column: str, size: int) -> Iterator[list]:
+    """A column's distinct non-null values in ascending order, ``size`` at a time. Only the first page can be empty."""
+    values = df.select(column).dropna().distinct().orderBy(column)
+    page = [value for (value,) in values.limit(size + 1).collect()]
+    while len(page) > size:
+        yield page[:size]
+        page = [value for (value,) in values.where(values[column] >= page[size]).limit(size + 1).collect()]
+    yield page
+
+
 def scanned_bytes(df: DataFrame, unknown: int = _UNKNOWN_BYTES) -> int:
     """The stored size of all the tables that a plan reads; no job is run. An input without one counts as ``unknown``."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()

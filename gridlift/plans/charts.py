@@ -20,6 +20,7 @@ from gridlift.sources.tables import read_table
 
 PLOTTED = ("distinct_accounts", "num_bets", "tile_no", "turnover")
 POSITION_AXES = ("tile_no", "grid_col", "grid_row")
+CELL_MEANS = {"mean_turnover": "turnover", "mean_bets": "num_bets"}
 HISTOGRAM_BINS = 50
 DENSITY_POINTS = 200
 PAIR_BINS = 20
@@ -29,33 +30,77 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "position_history")
 
 
+def normal_fits_of(rows: DataFrame) -> DataFrame:
+    """The moments of the turnover of linked rows, and of its logarithm."""
+    logged, targets = rows.withColumn("log10_turnover", log_target("turnover")), ("turnover", "log10_turnover")
+    return labelled_union({target: distributions.normal_fit(logged, [], target) for target in targets}, "target")
+
+
+def histograms_of(rows: DataFrame, key: str) -> DataFrame:
+    """The histograms of the turnover of linked rows, which ``key`` tells apart."""
+    faceted = with_facets(rows, ["game_type", "provider_party"])
+    return distributions.histogram(faceted, ["facet", "facet_value"], "turnover", HISTOGRAM_BINS, key)
+
+
+def densities_of(rows: DataFrame) -> DataFrame:
+    """The density curves of the takings and tile numbers of linked rows."""
+    return distributions.density_curves(rows, PLOTTED, DENSITY_POINTS)
+
+
+def pair_counts_of(rows: DataFrame) -> DataFrame:
+    """The joint distributions of the takings and tile numbers of linked rows."""
+    return distributions.joint_counts(rows, PLOTTED, ["game_type", "page_type"], PAIR_BINS)
+
+
+def boxes_of(rows: DataFrame) -> DataFrame:
+    """The box plots of the turnover of linked rows by position."""
+    placed = melt(rows, POSITION_AXES, "int", ["turnover"]).toDF("turnover", "axis", "axis_value")
+    return distributions.box_stats(placed, ["axis", "axis_value"], "turnover")
+
+
+def heatmap_of(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """The mean takings of linked rows in every cell of the grid. A ``workspace`` gets each mean as a matrix."""
+    means = (F.avg(measure).alias(name) for name, measure in CELL_MEANS.items())
+    cells = materialise(rows.dropna(subset=CELL).groupBy(*CELL).agg(F.count("*").alias("row_count"), *means), "cells")
+
+    def write_matrix(name: str) -> None:
+        workspace.write_blocks(f"{name}_matrix", distributions.as_matrix(cells, *CELL, name))
+
+    if workspace:
+        run_together(rows.sparkSession, *(partial(write_matrix, name) for name in CELL_MEANS))
+    return distributions.fill_grid(cells, *CELL).fillna({"row_count": 0})
+
+
+def trends_of(rows: DataFrame) -> DataFrame:
+    """The mean takings of linked rows per day and page type."""
+    by = ["play_date", "page_type"]
+    values = melt(rows.dropna(subset=by), ["turnover", "num_bets"], "double", by)
+    return distributions.mean_with_band(values.withColumnRenamed("column_name", "measure"), [*by, "measure"], "value")
+
+
 def turnover_distribution_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a normal distribution to turnover and to its logarithm, and measure how far each is from normal."""
-    history = _history(spark, data_dir).withColumn("log10_turnover", log_target("turnover"))
-    targets = ("turnover", "log10_turnover")
-    return labelled_union({target: distributions.normal_fit(history, [], target) for target in targets}, "target")
+    return normal_fits_of(_history(spark, data_dir))
 
 
 def turnover_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the histogram of turnover overall, per game type and per provider party."""
-    rows = with_facets(_history(spark, data_dir), ["game_type", "provider_party"])
-    return distributions.histogram(rows, ["facet", "facet_value"], "turnover", HISTOGRAM_BINS)
+    return histograms_of(_history(spark, data_dir), "row_id")
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density curves of turnover, players, bets and tile number, beside the fitted normal curve."""
-    return distributions.density_curves(_history(spark, data_dir), PLOTTED, DENSITY_POINTS)
+    return densities_of(_history(spark, data_dir))
 
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the joint distribution of takings and position per game type and page type, in place of scatter plots."""
-    return distributions.joint_counts(_history(spark, data_dir), PLOTTED, ["game_type", "page_type"], PAIR_BINS)
+    return pair_counts_of(_history(spark, data_dir))
 
 
 def position_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare turnover across tile numbers, columns and rows by quartiles, whiskers and outliers."""
-    rows = melt(_history(spark, data_dir), POSITION_AXES, "int", ["turnover"]).toDF("turnover", "axis", "axis_value")
-    return distributions.box_stats(rows, ["axis", "axis_value"], "turnover")
+    return boxes_of(_history(spark, data_dir))
 
 
 def position_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,23 +110,12 @@ def position_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay out mean turnover and mean bets over the page grid. Each mean is also written as a matrix."""
-    means = {"mean_turnover": F.avg("turnover"), "mean_bets": F.avg("num_bets")}
-    placed = _history(spark, data_dir).dropna(subset=CELL).groupBy(*CELL)
-    cells = materialise(placed.agg(F.count("*").alias("row_count"), *(c.alias(n) for n, c in means.items())), "cells")
-    workspace = Workspace(spark, out_dir)
-
-    def write_matrix(name: str) -> None:
-        workspace.write(f"{name}_matrix", distributions.as_matrix(cells, *CELL, name))
-
-    run_together(spark, *(partial(write_matrix, name) for name in means))
-    return distributions.fill_grid(cells, *CELL).fillna({"row_count": 0})
+    return heatmap_of(_history(spark, data_dir), Workspace(spark, out_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow mean turnover and bets per day and page type, with a 95% band."""
-    by = ["play_date", "page_type"]
-    values = melt(_history(spark, data_dir).dropna(subset=by), ["turnover", "num_bets"], "double", by)
-    return distributions.mean_with_band(values.withColumnRenamed("column_name", "measure"), [*by, "measure"], "value")
+    return trends_of(_history(spark, data_dir))
 
 
 def zone_move_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlift.functions.text import split_tags
 from gridlift.operators import encode, feeds, impute
 from gridlift.operators.encode import FeatureEncoder
-from gridlift.operators.joins import lookup_join
+from gridlift.operators.joins import lookup_join, probe_of
 from gridlift.parallel import run_together
 from gridlift.plans.wrangling import FILL_SEED, FILL_WEIGHTS
 from gridlift.sources.schemas import TRACKER_FEEDS
@@ -33,7 +33,8 @@ def write_feature_table(workspace: Workspace, days: DataFrame, legacy_weekday: b
     """Write the stages ``game_days``, ``features`` (indicators as a list) and ``model_table`` (a column for each)."""
     days = workspace.write("game_days", days)
     features = workspace.write("features", encode_days(days, legacy_weekday=legacy_weekday))
-    workspace.write("model_table", encode.widen(features, "flags", encode.fit_vocabulary(features, "flags"), "is"))
+    indicators = encode.fit_vocabulary(features, "flags")
+    workspace.write_blocks("model_table", encode.widen(features, "row_id", "flags", indicators, "is"))
     return features
 
 
@@ -45,6 +46,14 @@ def build_feature_table(
     return write_feature_table(Workspace(spark, out_dir), days, legacy_weekday)
 
 
+def new_tiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The tracked tiles of partner brands that have a day, with all that a model's features are made from."""
+    tracker = {**tables, "games": feeds.partner_games(tables["games"], tables["partner_brands"])}
+    tiles = feeds.flatten_tracking(*(tracker[name] for name in TRACKER_FEEDS), how="inner")
+    # Only the operator knows a game's provider party, so tracked tiles have no such indicator.
+    return tiles.dropna(subset=["play_date"]).withColumn("provider_party", F.lit(None).cast("string"))
+
+
 def encode_new_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode newly tracked partner tiles with the scales, counts and indicators that were fitted on the archive."""
     tables = read_tables(spark, data_dir, *TRACKER_FEEDS, "partner_brands", "position_history")
@@ -55,11 +64,7 @@ def encode_new_tracking(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: FeatureEncoder.fit(days).save(workspace),
         lambda: workspace.write("indicators", encode.fit_vocabulary(days, encode.indicator_flags())),
     )
-    tracker = {**tables, "games": feeds.partner_games(tables["games"], tables["partner_brands"])}
-    tiles = feeds.flatten_tracking(*(tracker[name] for name in TRACKER_FEEDS), how="inner")
-    # Only the operator knows a game's provider party, so tracked tiles have no such indicator.
-    dated = tiles.dropna(subset=["play_date"]).withColumn("provider_party", F.lit(None).cast("string"))
-    return encode_with_stored(workspace, dated, "line_no")
+    return encode_with_stored(workspace, new_tiles(tables), "line_no")
 
 
 def encode_with_stored(workspace: Workspace, rows: DataFrame, key: str) -> DataFrame:
@@ -76,9 +81,10 @@ def game_theme_flags(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lists, tokens = materialise(feeds.theme_lists(games, themes), "theme-lists"), split_tags("themes")
     vocabulary = workspace.write("theme_vocabulary", encode.number_vocabulary(encode.fit_vocabulary(lists, tokens)))
     themed = lookup_join(games, lists, "game_id", spread_by="search_string_id")
-    workspace.write("wide_games", encode.widen(themed.withColumn("tokens", tokens), "tokens", vocabulary, "theme"))
+    wide = encode.widen(themed.withColumn("tokens", tokens), "search_string_id", "tokens", vocabulary, "theme")
+    workspace.write_blocks("wide_games", wide)
     numbers = encode.token_numbers(lists, "game_id", tokens, vocabulary, "theme_indexes")
-    return lookup_join(themed, numbers, "game_id", spread_by="search_string_id", keys_from=games).selectExpr(
+    return lookup_join(themed, numbers, "game_id", spread_by="search_string_id", probe=probe_of(games)).selectExpr(
         "search_string_id",
         "game_id",
         "themes",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlift.functions.grid import position_product
 from gridlift.operators.encode import game_days
 from gridlift.operators.feeds import DAY_AND_GAME
-from gridlift.operators.ordering import number_rows
+from gridlift.operators.ordering import number_rows, top_k
 from gridlift.operators.relational import later_rows
 from gridlift.sources.schemas import CELL
 from gridlift.sources.stages import Workspace
@@ -21,16 +21,18 @@ LOW_TURNOVER = 50
 # The game days that are looked at unless others are asked for.
 INSPECTED_RANGE = range(10)
 INSPECTED_NUMBERS = (12, 28, 2238, 4654, 4807)
+DAY_ORDER = ("play_date", "row_id")
+# Up to this number, only the first rows are put in order; a higher one needs all rows numbered.
+TOP_ROWS = 100_000
 
 
-def _numbered_days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    days = game_days(read_table(spark, data_dir, "position_history"), columns)
-    return number_rows(days, ["play_date", "row_id"], "row_no")
+def _days(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return game_days(read_table(spark, data_dir, "position_history"), columns)
 
 
 def number_game_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each game's first tile of a day, number the rows by date without gaps, and write them in that order."""
-    numbered = _numbered_days(spark, data_dir, *CELL, "turnover")
+    numbered = number_rows(_days(spark, data_dir, *CELL, "turnover"), DAY_ORDER, "row_no")
     rows = numbered.select(*numbered.columns[:-1], position_product().alias("row_times_col"), "turnover")
     return Workspace(spark, out_dir).write("numbered_game_days", rows)
 
@@ -39,10 +41,14 @@ def lookup_game_days(
     spark: SparkSession, data_dir: str, span: range = INSPECTED_RANGE, numbers: Sequence[int] = INSPECTED_NUMBERS
 ) -> DataFrame:
     """Fetch a range of rows, and single rows by number, from the date-sorted game days."""
-    numbered = _numbered_days(spark, data_dir, "brand", *CELL, "turnover")
-    row_no = F.col("row_no")
+    days, row_no = _days(spark, data_dir, "brand", *CELL, "turnover"), F.col("row_no")
+    needed = max([span.stop, *(number + 1 for number in numbers)])
+    if needed <= TOP_ROWS:
+        numbered = top_k(days, DAY_ORDER, needed, "row_no").withColumn("row_no", row_no.cast("bigint") - 1)
+    else:
+        numbered = number_rows(days, DAY_ORDER, "row_no")
     picked_by = F.when(row_no.between(span.start, span.stop - 1), "range").when(row_no.isin(list(numbers)), "number")
-    return numbered.select("row_no", picked_by.alias("picked_by"), *numbered.columns[1:]).dropna(subset=["picked_by"])
+    return numbered.select("row_no", picked_by.alias("picked_by"), *days.columns).dropna(subset=["picked_by"])
 
 
 def low_turnover_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ COUNTED_COLUMNS = {
     "position_history": ("game_type", "brand", "provider_party", "page_type", "page_name"),
 }
 MOST_MISSING = 15
+ROW_NUMBERS = ("row_id", "line_no", "performance_line_no")
 
 
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +52,15 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gaps_of(rows: DataFrame) -> DataFrame:
+    """The columns that lack the most values."""
+    ranked = top_k(profile.missing_values(rows), [F.desc("null_count"), "column_name"], MOST_MISSING)
+    return ranked.select("column_name", "ranking", "null_count", "percent_missing")
+
+
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fifteen columns of the archive that lack the most values."""
-    gaps = profile.missing_values(read_table(spark, data_dir, "position_history"))
-    ranked = top_k(gaps, [F.desc("null_count"), "column_name"], MOST_MISSING)
-    return ranked.select("column_name", "ranking", "null_count", "percent_missing")
+    return gaps_of(read_table(spark, data_dir, "position_history"))
 
 
 def uninformative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +69,23 @@ def uninformative_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union({table: profile.droppable_columns(df) for table, df in tables.items()}, "table_name")
 
 
+def correlations_of(rows: DataFrame) -> DataFrame:
+    """The correlation of every two numeric columns of linked rows."""
+    return correlations(rows, list(combinations(sorted(numeric_columns(rows, ROW_NUMBERS)), 2)))
+
+
+def turnover_correlations_of(rows: DataFrame) -> DataFrame:
+    """The numeric columns of linked rows, ranked by their correlation with turnover."""
+    pairs = [(name, "turnover") for name in numeric_columns(rows, [*ROW_NUMBERS, "turnover"])]
+    ranked = top_k(correlations(rows, pairs), [F.round("correlation", 9).asc_nulls_last(), "column_a"], len(pairs))
+    return ranked.selectExpr("column_a AS column_name", "ranking", "pair_count", "correlation")
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric columns of the archive with each other."""
-    history = read_table(spark, data_dir, "position_history")
-    return correlations(history, list(combinations(sorted(numeric_columns(history, ["row_id"])), 2)))
+    return correlations_of(read_table(spark, data_dir, "position_history"))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric columns by their correlation with turnover, to spot measures that give the target away."""
-    history = read_table(spark, data_dir, "position_history")
-    pairs = [(name, "turnover") for name in numeric_columns(history, ["row_id", "turnover"])]
-    ranked = top_k(correlations(history, pairs), [F.round("correlation", 9).asc_nulls_last(), "column_a"], len(pairs))
-    return ranked.selectExpr("column_a AS column_name", "ranking", "pair_count", "correlation")
+    return turnover_correlations_of(read_table(spark, data_dir, "position_history"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,6 +53,14 @@ class Workspace:
         log.info("wrote %d rows to %s", rows, self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def write_blocks(self, name: str, blocks: Iterable[DataFrame]) -> None:
+        """Write a wide table's blocks of columns as ``name``, ``name_2``, ..., and list them in a report ``name``."""
+        stages = []
+        for number, block in enumerate(blocks, start=1):
+            stages.append(name if number == 1 else f"{name}_{number}")
+            self.write(stages[-1], block)
+        self.report(name, {"stages": stages})
+
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage as CSV files, in place of an earlier one, and return it as read back."""
         write_csv(df, self.claim(name), "overwrite")

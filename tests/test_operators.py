@@ -2,8 +2,10 @@
 
 import datetime
 import math
+import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from gridlift.operators import distributions, encode, evaluate, feeds, joins, or
 from gridlift.operators.correlation import correlations
 from gridlift.operators.relational import drop_columns, keep_first
 from gridlift.operators.sizing import TooLargeError, collect_small
+from gridlift.plans.linking import exact_name_link
 from gridlift.plans.wrangling import build_tracking
+from gridlift.sources.stages import Workspace
 from gridlift.sources.tables import SchemaError, small_table
 from tests.support import assert_matches_sql, plan_of, rows_of
 
@@ -154,16 +158,37 @@ def test_tags_that_differ_in_case_or_spaces_get_their_own_columns(spark):
     rows = small_table(spark, enumerate(["a, b,a", None, "b,,B"]), "n int, tags string").withColumn(
         "tags", split_tags("tags")
     )
-    wide = encode.widen(rows, "tags", encode.fit_vocabulary(rows, "tags"), "tag")
+    (wide,) = encode.widen(rows, "n", "tags", encode.fit_vocabulary(rows, "tags"), "tag")
     assert len({name.lower() for name in wide.columns}) == 5
     assert rows_of(wide) == [(0, 1, 0, 1, 0), (1, 0, 0, 0, 0), (2, 0, 1, 0, 1)]
 
 
 @pytest.mark.parametrize("widest", [1, 100])
 def test_a_long_vocabulary_is_joined_with_the_same_result(spark, monkeypatch, widest):
-    monkeypatch.setattr(encode, "MAX_WIDE_COLUMNS", widest)
+    monkeypatch.setattr(encode, "BLOCK_COLUMNS", widest)
     known = ["${spark.app.name}", "a", "it's"]
     rows = small_table(spark, enumerate([[*known, "new"], [], ["a"]]), "n int, flags array<string>")
     vocabulary = small_table(spark, [(token,) for token in known], "token string")
     expected = [(0, known, ["new"]), (1, [], []), (2, ["a"], [])]
     assert rows_of(encode.split_by_vocabulary(rows, "n", "flags", vocabulary)) == expected
+
+
+def test_every_indicator_and_every_grid_column_is_delivered_beyond_one_block(spark, tmp_path):
+    count, workspace = distributions.BLOCK_COLUMNS + 100, Workspace(spark, tmp_path)
+    rows = spark.range(count, numPartitions=1).selectExpr("id", "id % 2 AS line", "array(format_string('%04d', id)) tags")
+    workspace.write_blocks("wide", encode.widen(rows.where("id >= 1990"), "id", "tags", encode.fit_vocabulary(rows, "tags"), "is"))
+    blocks = [pd.read_parquet(tmp_path / stage).set_index("id") for stage in workspace.read_report("wide")["stages"]]
+    wide = pd.concat(blocks, axis=1).sort_index().drop(columns="line")
+    assert np.array_equal(wide, np.eye(count)[1990:]) and wide.columns[-1] == "is_2099_2099"
+
+    first, second = distributions.as_matrix(rows, "line", "id", "tags")
+    assert first.columns[1:] + second.columns[1:] == [str(number) for number in range(count)]
+    assert second.select("2098", "2099").collect() == [(["2098"], None), (None, ["2099"])]
+    assert distributions.fill_grid(rows, "line", "id").count() == 2 * count
+
+
+def test_hot_days_and_names_are_looked_for_in_a_sample_of_the_scan(spark, awkward_dir, nothing_is_small, monkeypatch, capsys):
+    probes, hot_keys = {}, joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda probe, on: hot_keys(probes.setdefault(tuple(on), probe), on))
+    assert_matches_sql(exact_name_link(spark, awkward_dir), awkward_dir, "exact_name_link")
+    assert re.search(r"Sample .*\n[^\n]*FileScan", plan_of(probes["play_date", "game"], capsys))

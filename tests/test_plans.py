@@ -44,3 +44,7 @@ def test_worst_errors_are_cut_down_before_the_shuffle(plan):
 def test_filters_and_columns_reach_the_scan(plan):
     assert "LessThan(turnover,50.0)" in plan("low_turnover_rows")
     assert "ReadSchema: struct<track_date:string>" in plan("parse_feed_days")
+
+
+def test_a_few_game_days_are_fetched_without_sorting_all(plan):
+    assert "TakeOrderedAndProject" in plan("lookup_game_days") and "rangepartitioning" not in plan("lookup_game_days")
