@@ -12,12 +12,14 @@ from gridlift.plans import (
     comparison,
     evaluation,
     explanation,
+    exploration,
     features,
     ingestion,
     inspection,
     linking,
     profiling,
     recommendation,
+    scoring,
     splitting,
     study,
     training,
@@ -27,8 +29,8 @@ from gridlift.plans import (
 from gridlift.streaming import feeds, monitors
 
 MODULES = (
-    *(study, ingestion, wrangling, linking, profiling, inspection, charts, features, splitting),
-    *(training, tuning, comparison, evaluation, explanation, recommendation, feeds, monitors),
+    *(study, ingestion, wrangling, linking, profiling, inspection, charts, exploration, features, splitting),
+    *(training, tuning, comparison, evaluation, scoring, explanation, recommendation, feeds, monitors),
 )
 
 

@@ -1,5 +1,6 @@
 """The jobs that fit models: exact where the optimum is unique, and by held-out error elsewhere."""
 
+import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,10 +9,13 @@ import pandas as pd
 import pytest
 
 from gridlift.models import suite
+from gridlift.models.shards import Target
 from gridlift.models.store import load_model
+from gridlift.models.trees import TreeSettings
 from gridlift.operators.encode import NUMBERS, POSITION_FEATURES
-from gridlift.plans import comparison, explanation, recommendation, training, tuning
+from gridlift.plans import comparison, explanation, recommendation, scoring, training, tuning
 from gridlift.plans.evaluation import stored_model
+from gridlift.plans.training_set import TrainingSet, archive_features, holdout
 from gridlift.sources.stages import Workspace
 from gridlift.sources.tables import read_table
 from tests.support import copy_tables, sql_frame, to_pandas
@@ -42,26 +46,59 @@ def awkward(awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def main_model(spark, awkward_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("model")
-    result = to_pandas(training.boosted_trees(spark, awkward_dir, folder), "row_id")
-    return result, load_model(Workspace(spark, folder), "model"), Workspace(spark, folder)
+def changed_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward tables in reverse order, with other turnovers on the test rows."""
+    split = TrainingSet.of(archive_features(spark, awkward_dir)).rows
+    test_rows = set(to_pandas(split.where("split = 'test'")).row_id)
+
+    def change(rows):
+        return [{**row, "turnover": 1e6} if row["row_id"] in test_rows else row for row in reversed(rows)]
+
+    return copy_tables(awkward_dir, tmp_path_factory.mktemp("changed"), position_history=change)
 
 
 @pytest.fixture(scope="module")
-def long_fits(spark, small_dir, tmp_path_factory):
+def long_fits(spark, small_dir, medium_dir, awkward_dir, changed_dir, tmp_path_factory):
     """The jobs that take many passes, run at the same time. Gives a job's rows and its workspace."""
-    plain = (training.stochastic_boosted_trees, training.stacked_regression)
-    staged = (training.neural_net_regression, comparison.model_leaderboard, comparison.attention_net_explain)
-    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in (*plain, *staged)}
+    # The first jobs are hundreds of tiny steps, which would starve behind the long tasks of the second.
+    many_steps = {
+        awkward_dir: (
+            *(training.boosted_trees, explanation.explain_turnover, scoring.analyse_fitted_errors),
+            *(recommendation.recommend_positions, recommendation.recommend_positions_with_zones),
+        ),
+        changed_dir: (training.boosted_trees,),
+        medium_dir: (comparison.position_ablation, scoring.score_new_tracking),
+        small_dir: (tuning.early_stopping_fit, training.neural_net_regression, comparison.attention_net_explain),
+    }
+    long_tasks = {
+        small_dir: (
+            *(training.stochastic_boosted_trees, training.stacked_regression),
+            *(training.train_model_suite, comparison.model_leaderboard),
+        )
+    }
+
+    def run(job, data_dir, folder):
+        staged = {"out_dir": folder} if "out_dir" in inspect.signature(job).parameters else {}
+        return to_pandas(job(spark, data_dir, **staged)), Workspace(spark, folder)
 
-    def run(job):
-        rows = job(spark, small_dir, folders[job]) if job in staged else job(spark, small_dir)
-        return to_pandas(rows), Workspace(spark, folders[job])
+    runs = {}
+    for group in (many_steps, long_tasks):
+        with ThreadPoolExecutor(16) as pool:
+            for data_dir, jobs in group.items():
+                for job in jobs:
+                    runs[job, data_dir] = pool.submit(run, job, data_dir, tmp_path_factory.mktemp(job.__name__))
+                    runs.setdefault((job, None), runs[job, data_dir])
+    return lambda job, data_dir=None: runs[job, data_dir].result()
 
-    with ThreadPoolExecutor(len(folders)) as pool:
-        runs = {job: pool.submit(run, job) for job in folders}
-    return lambda job: runs[job].result()
+
+def in_order(run, *order):
+    return run[0].sort_values(list(order), ignore_index=True)
+
+
+@pytest.fixture(scope="module")
+def main_model(long_fits):
+    run = long_fits(training.boosted_trees)
+    return in_order(run, "row_id"), load_model(run[1], "model"), run[1]
 
 
 def test_least_squares_is_exact_on_both_scales(spark, awkward_dir, awkward):
@@ -114,15 +151,9 @@ def test_the_main_model_learns_and_is_stored_with_its_features(main_model, awkwa
     assert workspace.read_report("mae")["prediction"] == pytest.approx(dict(errors))
 
 
-def test_neither_test_labels_nor_stored_order_reach_the_model(spark, awkward_dir, main_model, tmp_path):
-    result = main_model[0]
-    test_rows = set(result.row_id[result.split == "test"])
-
-    def change(rows):
-        return [{**row, "turnover": 1e6} if row["row_id"] in test_rows else row for row in reversed(rows)]
-
-    changed = copy_tables(awkward_dir, tmp_path, position_history=change)
-    again = to_pandas(training.boosted_trees(spark, changed), "row_id")
+def test_neither_test_labels_nor_stored_order_reach_the_model(long_fits, main_model, changed_dir):
+    result, again = main_model[0], in_order(long_fits(training.boosted_trees, changed_dir), "row_id")
+    assert (again.turnover[again.split == "test"] == 1e6).all()
     assert again.prediction.to_numpy() == pytest.approx(result.prediction.to_numpy(), rel=1e-12)
 
 
@@ -154,12 +185,12 @@ def test_the_leaderboard_ranks_models_on_the_logarithm(long_fits):
     assert workspace.rows("blend_test_predictions") == math.ceil(len(logs) * 15 / 100)
 
 
-def test_growing_stops_ten_trees_after_the_best(spark, small_dir, tmp_path):
-    curve = to_pandas(tuning.early_stopping_fit(spark, small_dir, tmp_path), "round_no")
+def test_growing_stops_ten_trees_after_the_best(long_fits):
+    curve = in_order(long_fits(tuning.early_stopping_fit), "round_no")
     (best,) = curve[curve.is_best].itertuples()
     assert list(curve.round_no) == list(range(1, best.round_no + 11)) and best.Index == curve.valid_mae.idxmin()
     assert curve.test_mae.count() == 1 and best.test_mae <= 0.8 * best.baseline_mae
-    assert load_model(Workspace(spark, tmp_path), "model").model.trees.max() == best.round_no
+    assert load_model(long_fits(tuning.early_stopping_fit)[1], "model").model.trees.max() == best.round_no
 
 
 def test_random_settings_are_ranked_by_validation_error(spark, small_dir):
@@ -171,8 +202,8 @@ def test_random_settings_are_ranked_by_validation_error(spark, small_dir):
     assert trials.test_mae.count() == 1 and trials.test_mae[0] <= 0.8 * trials.baseline_mae[0]
 
 
-def test_position_helps_and_both_variants_beat_the_mean(spark, medium_dir):
-    result = to_pandas(comparison.position_ablation(spark, medium_dir))
+def test_position_helps_and_both_variants_beat_the_mean(long_fits):
+    result, _ = long_fits(comparison.position_ablation)
     assert set(result.target) == {"log10_turnover", "num_bets"}
     for _, own in result.groupby("target"):
         seeing, blind = (error_ratio(own, name, label="actual") for name in comparison.POSITION_SETS)
@@ -216,9 +247,9 @@ def test_attention_masks_name_the_leading_features(long_fits):
     assert masks.min() == 0 and masks.sum(axis=1).max() <= 1 and np.median(masks.sum(axis=1)) == pytest.approx(1)
 
 
-def test_every_game_day_gets_a_waterfall_that_adds_up(spark, awkward_dir, main_model, tmp_path):
-    steps = to_pandas(explanation.explain_turnover(spark, awkward_dir, tmp_path), "row_id", "step_no")
-    workspace, (fitted, scorer, _) = Workspace(spark, tmp_path), main_model
+def test_every_game_day_gets_a_waterfall_that_adds_up(long_fits, main_model):
+    run, (fitted, scorer, _) = long_fits(explanation.explain_turnover), main_model
+    steps, workspace = in_order(run, "row_id", "step_no"), run[1]
     phi, full = steps.phi.to_numpy().reshape(-1, 14), np.vstack(to_pandas(workspace.read("attributions"), "row_id").phi)
     assert steps.base_value[0] + phi.sum(axis=1) == pytest.approx(fitted.prediction.to_numpy())
     assert np.abs(phi[:, :13]) == pytest.approx(-np.sort(-np.abs(full))[:, :13], abs=1e-6)
@@ -250,7 +281,7 @@ def test_dependence_over_the_archive_equals_scoring_changed_copies(spark, awkwar
 
 
 @pytest.mark.parametrize("job", [recommendation.recommend_positions, recommendation.recommend_positions_with_zones])
-def test_recommendations_are_the_nearest_cells_in_range(spark, awkward_dir, awkward, main_model, job):
+def test_recommendations_are_the_nearest_cells_in_range(long_fits, awkward_dir, awkward, main_model, job):
     (x, table), model = awkward, main_model[1].model
     placed = pd.read_parquet(f"{awkward_dir}/position_history.parquet")[["grid_row", "grid_col"]].dropna()
     deviations, tries = (placed - placed.median()).abs().median().replace(0, 1), []
@@ -265,8 +296,67 @@ def test_recommendations_are_the_nearest_cells_in_range(spark, awkward_dir, awkw
         tries.append(table[["row_id"]].assign(distance=distance, row=row, col=col, prediction=prediction))
     fitting = pd.concat(tries).query("distance > 0 and 20000 <= prediction <= 25000")
     fitting = fitting.sort_values(["distance", "row", "col"])
-    result = to_pandas(job(spark, awkward_dir), "row_id")
+    result = in_order(long_fits(job), "row_id")
     for place, choice in enumerate(("first", "second")):
         expected = fitting.groupby("row_id").nth(place).reindex(table.index)[["row", "col", "prediction"]]
         np.testing.assert_allclose(result.filter(like=choice).to_numpy(float), expected.to_numpy())
         assert expected.row.count() > 10
+
+
+def test_the_suite_keeps_its_error_limits_on_raw_turnover(long_fits):
+    result, workspace = long_fits(training.train_model_suite)
+    limits = {"boosted": 0.85, "stacked": 0.85, "weighted_blend": 0.85, "stochastic": 0.9}
+    assert all(error_ratio(result, name) <= limit for name, limit in limits.items())
+    assert np.isfinite(result[list(suite.SUITE)]).all(axis=None) and set(workspace.read_report("mae")) == set(suite.SUITE)
+    assert sum(band["row_count"] for band in workspace.read_report("test_mae_by_band")) == (result.split == "test").sum()
+
+
+def test_the_grid_scores_equal_separate_fits(spark, small_dir):
+    grid = {"max_trees": (10, 40), "max_depth": (3, 6), "learning_rate": (0.2,), "min_leaf_rows": (1, 10)}
+    found = to_pandas(tuning.tune_boosted_trees(spark, small_dir, grid=grid), "ranking")
+    assert found.test_mae.count() == 1 and found.test_mae[0] <= 0.8 * found.baseline_mae[0]
+    folded = TrainingSet.of(archive_features(spark, small_dir), holdout(folds=2))
+    for setting in found[found.setting_no.isin([2, 7])].to_dict("records"):
+        settings = TreeSettings(**{name: setting[name] for name in grid})
+        model, _ = suite.fit_trees(folded.shards("turnover"), [Target("turnover", (fold,)) for fold in (2, 1)], settings)
+        fold = to_pandas(folded.scored(prediction=model).where("part = 1"))
+        unexplained = ((fold.turnover - fold.prediction) ** 2).mean() / fold.turnover.var(ddof=0)
+        assert setting["fold1_r2"] == pytest.approx(1 - unexplained)
+
+
+def test_weights_with_and_without_themes_equal_direct_fits(spark, awkward_dir, awkward):
+    x, y = awkward[0][awkward[1].turnover > 0], np.log10(awkward[1].query("turnover > 0").turnover.to_numpy())
+    found, plain = to_pandas(comparison.coefficient_shift(spark, awkward_dir), "ranking"), x.filter(regex="^(?!theme=)")
+    for name, own in {"with_themes": x, "without_themes": plain}.items():
+        weights = dict(zip(own, least_squares(own.to_numpy(), y)[0]))
+        assert list(found[name]) == pytest.approx([weights[feature] for feature in found.feature], abs=1e-8)
+    assert list(found.feature) == sorted(plain, key=lambda feature: (-round(weights[feature], 6), feature))
+
+
+def test_errors_of_the_fitted_model_are_ranked_and_explained(long_fits, main_model):
+    run = long_fits(scoring.analyse_fitted_errors)
+    result, workspace = in_order(run, "row_id"), run[1]
+    assert result.prediction.to_numpy() == pytest.approx(main_model[0].prediction.to_numpy())
+    assert result.is_suspect.equals(result.turnover < 50) and result.is_suspect.any()
+    assert error_ratio(result[~result.is_suspect], "refit_prediction") <= 0.8
+    for _, own in result.groupby("split"):
+        assert list(own.dropna(subset="worst_rank").sort_values("worst_rank").index) == list(own.percent_error.nlargest(10).index)
+    steps = to_pandas(workspace.read("extreme_waterfalls")).groupby("list_name")
+    extremes = result.loc[[result.residual.idxmin(), result.residual.idxmax()]]
+    assert list(steps.row_id.first()) == list(extremes.row_id)
+    assert list(steps.base_value.first() + steps.phi.sum()) == pytest.approx(list(extremes.prediction))
+    assert len(workspace.read_report("errors")) == 8
+
+
+def test_new_tiles_are_scored_from_the_stored_state(spark, long_fits, medium_dir):
+    run = long_fits(scoring.score_new_tracking)
+    result, scorer = in_order(run, "line_no"), load_model(run[1], "model")
+    tiles = sql_frame(medium_dir, "encode_new_tracking").merge(sql_frame(medium_dir, "build_tracking"), on="line_no")
+    tiles = tiles.sort_values("line_no", ignore_index=True)
+    numbers = tiles[list(NUMBERS)].astype(float).fillna(dict(zip(NUMBERS, scorer.design.fills)))
+    indicators = [np.isin(scorer.design.indicators, flags.astype(str)) for flags in tiles["flags"]]
+    assert result.prediction.to_numpy() == pytest.approx(scorer.model.predict(np.hstack([numbers, indicators])))
+    days = result.dropna(subset="turnover").drop_duplicates(["play_date", "game"])
+    assert days.prediction.rank().corr(days.turnover.rank()) >= 0.3
+    again = scoring.score_new_tracking(spark, medium_dir, run[1].folder, refit=False)
+    pd.testing.assert_frame_equal(to_pandas(again, "line_no"), result)
