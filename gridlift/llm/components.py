@@ -44,7 +44,7 @@ def _contract(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From a stored table of pairs of longs: each ``node`` that isn't the lowest of its component, with that ``root``."""
+    """From stored pairs of longs: each ``node`` that isn't the lowest of its component, with that ``root``."""
     limit = TASK_LINKS
     shares = links.repartition(max(1, math.ceil(links.count() / limit)))
     contracted = shares.mapInArrow(lambda batches: _contract(batches, limit), "high bigint, low bigint")

@@ -68,7 +68,8 @@ def compare_groups(batches: Iterable[pa.RecordBatch], threshold: float, keep: in
 
 def exact_links(batches: Iterable[pa.RecordBatch], queries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     """Every (``query``, ``node``) of the same ``space`` at the threshold, by brute force in blocks."""
-    asking, spaces, vectors = queries["node"].to_numpy(), queries["space"].to_numpy(), queries["vector"].combine_chunks()
+    asking, spaces = queries["node"].to_numpy(), queries["space"].to_numpy()
+    vectors = queries["vector"].combine_chunks()
     for batch in batches:
         nodes, own_spaces = batch["node"].to_numpy(), batch["space"].to_numpy()
         for space in np.intersect1d(spaces, own_spaces):

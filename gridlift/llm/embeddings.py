@@ -109,7 +109,9 @@ def _grown_circles(links: DataFrame, saturated: DataFrame, descent: Descent) ->
         lookup_join(pools, parts, "hub", "inner", spread_by="node")
         .selectExpr("hub", "node", "pmod(node, parts) AS own", "explode(sequence(0L, parts - 1)) AS facing")
         .selectExpr(
-            "xxhash64(hub, least(own, facing), greatest(own, facing)) AS group", "int(sign(own - facing)) AS side", "node"
+            "xxhash64(hub, least(own, facing), greatest(own, facing)) AS group",
+            "int(sign(own - facing)) AS side",
+            "node",
         )
     )
 

@@ -91,7 +91,7 @@ def _rank(sets: DataFrame, percent: int) -> DataFrame:
 def _prefixes(ranked: DataFrame, percent: int) -> DataFrame:
     """Two linked sets have their first common shingle here. Shingles of one set alone count as its first ones."""
     prefix = f"slice(shared, 1, int(size(shared) - ({percent} * size + 99) div 100 + 1))"
-    rows = ranked.selectExpr("* EXCEPT (shared)", "size(shared) AS rest", f"posexplode({prefix}) AS (position, shingle)")
+    rows = ranked.selectExpr("* EXCEPT (shared)", "size(shared) rest", f"posexplode({prefix}) AS (position, shingle)")
     limit = f"(rest - position) * {100 + percent}L div {percent} - size AS limit"
     return rows.selectExpr("* EXCEPT (rest, position)", limit)
 

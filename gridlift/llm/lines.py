@@ -63,7 +63,8 @@ def _whole_line_anchors(edits: int) -> list[tuple[int, Column, Column]]:
 def _shared_contexts(anchored: DataFrame, line: str, edits: int) -> DataFrame:
     """The contexts of two or more lines. No gap need be empty in both, so one line has at most half of them empty."""
     shared = (F.min(line) < F.max(line)) & (2 * F.min("slack") <= edits)
-    return materialise(anchored.groupBy("context").agg(shared.alias("shared")).where("shared").drop("shared"), "anchors")
+    contexts = anchored.groupBy("context").agg(shared.alias("shared"))
+    return materialise(contexts.where("shared").drop("shared"), "anchors")
 
 
 def _suspects(docs: DataFrame, places: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def _suspects(docs: DataFrame, places: DataFrame, contexts: DataFrame) -> DataFr
     firsts = sharing.groupBy("line_key").agg(F.min("place").alias("place"))
     wanted = firsts.groupBy("place.row_key").agg(F.collect_list("place.line_no").alias("wanted"))
     holders = join_documents(docs, row_key(), wanted, "inner").withColumn("lines", F.split("text", "\n"))
-    picked = F.transform("wanted", lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
+    picked = F.expr("transform(wanted, number -> struct(number AS line_no, lines[number] AS line))")
+    # Naming ``lines`` a second time keeps Spark from splitting the text anew for each wanted line.
     lines = holders.select("doc_id", row_key().alias("row_key"), F.when(F.size("lines") > 0, picked).alias("picked"))
     stored = materialise(lines.select("doc_id", "row_key", F.inline("picked")).distinct(), "suspects")
     ranked = stored.orderBy(F.asc_nulls_last("doc_id"), "row_key", "line_no")

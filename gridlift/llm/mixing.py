@@ -57,9 +57,9 @@ def _share_out(children: DataFrame) -> DataFrame:
     """
     siblings = Window.partitionBy("parent")
     ordered = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    so_far, from_here = ordered.rowsBetween(Window.unboundedPreceding, 0), ordered.rowsBetween(Window.unboundedPreceding, -1)
+    so_far, earlier = (ordered.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     left = F.col("allowance") - F.sum("capacity").over(so_far) + F.col("capacity")
-    open_weight = F.sum("weight").over(siblings) - F.coalesce(F.sum("weight").over(from_here), F.lit(0.0))
+    open_weight = F.sum("weight").over(siblings) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
     dry = F.col("dry")
     return (
         children.withColumn("dry", F.col("capacity") * open_weight <= left * F.col("weight"))

@@ -193,7 +193,8 @@ def _after_their_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
     large = materialise(salts.where("salts > 1"), "hosts")
     dealt = lookup_join(hosted, large, "host", spread_by="page_id")
     dealt = dealt.withColumn("salt", F.expr("pmod(xxhash64(page_id, url), nvl(salts, 1))"))
-    repeated = wrappers.join(large, "host", "left").withColumn("salt", F.expr("explode(sequence(0, nvl(salts, 1) - 1))"))
+    every_salt = F.expr("explode(sequence(0, nvl(salts, 1) - 1))")
+    repeated = wrappers.join(large, "host", "left").withColumn("salt", every_salt)
     both = dealt.unionByName(repeated, allowMissingColumns=True)
     return both.repartition("host", "salt").sortWithinPartitions("host", F.isnull("wrapper"))
 

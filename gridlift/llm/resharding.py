@@ -207,7 +207,8 @@ def reshard(
     ordered.write.partitionBy(name).parquet(folder)
 
     written = spark.read.schema(layout.schema).option("recursiveFileLookup", True).parquet(folder)
-    files += [ShardFile(int(file.split("/")[-2].partition("=")[2]), file, *totals) for file, *totals in _measure(written)]
+    for file, *totals in _measure(written):
+        files.append(ShardFile(int(file.split("/")[-2].removeprefix(f"{name}=")), file, *totals))
     result = Layout(layout.schema, sorted(files, key=lambda entry: entry.shard))
     write_json(spark, f"{folder}/_layout.json", {"schema": result.schema.jsonValue(), "files": result.files})
     return result

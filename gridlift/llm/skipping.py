@@ -50,7 +50,7 @@ def _probe(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             stops = np.searchsorted(places, (block << 32) - size[probes[asker]], "right")
             for visit, place in _visits(block_starts[block], stops - block_starts[block]):
                 own, other = probes[asker[visit]], entries[place]
-                outranks = np.where(weight[own] == weight[other], leader[own] > leader[other], weight[own] > weight[other])
+                outranks = weight[own] + (leader[own] > leader[other]) > weight[other]
                 found = pa.table({"leader": leader[own], "other": set_id[other], "other_leader": leader[other]})
                 yield from found.filter(outranks).group_by(found.column_names, False).aggregate([]).to_batches()
 

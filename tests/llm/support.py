@@ -10,8 +10,8 @@ from gridlift.sources.tables import small_table
 from tests.support import assert_same_rows
 
 # Names that operators use for their results or on the way there.
-CLASHING = """record document result_key row_key key size shard slot file row line lines gone more wanted shingles set_id
-    path tokens score spans host wrapper node count _metadata""".split()
+CLASHING = """record document result_key row_key key size shard slot file row line lines gone more wanted shingles
+    set_id path tokens score spans host wrapper node count _metadata""".split()
 
 
 def words(count, seed, vocabulary=100_000):

@@ -51,7 +51,7 @@ def test_hits_are_those_of_a_plain_search_with_one_automaton_or_several(spark, m
     chance = random.Random(0)
 
     def babble(count):
-        return "".join(chance.choice(["a", "B", "é", "É", "7"]) + chance.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(chance.choice("aBéÉ7") + chance.choice([" ", ", ", "_", "\n"]) for _ in range(count))
 
     items = [(number % 25, babble(chance.randrange(3, 14))) for number in range(30)]
     items += [(40, None), (41, " ... "), (None, "twice over"), (42, LONG_TEXT[-90:]), (43, "solo"), (43, "solo")]
@@ -65,7 +65,7 @@ def test_hits_are_those_of_a_plain_search_with_one_automaton_or_several(spark, m
 
 def test_covered_documents_go_and_long_spans_are_cut_out_of_the_others(spark):
     item, before, after = prose(20, "item"), "é😀 " + prose(600, 1), prose(600, 2)
-    rows = [(1, f"{prose(50, 3)} {item}"), (2, f"{before}: {item.upper()}; {after} {item}"), (3, f"{before} short item")]
+    rows = [(1, f"{prose(50, 3)} {item}"), (2, f"{before}: {item.upper()}; {after} {item}"), (3, f"{after} short item")]
     docs = documents(spark, [*ODD_ROWS, *rows])
     kept = decontaminate(docs, small_table(spark, [(1, item), (2, "short item")], ITEMS))
     assert kept.columns == docs.columns

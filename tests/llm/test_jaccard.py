@@ -68,7 +68,8 @@ def test_tiles_and_further_elections_change_nothing(spark, monkeypatch, width, p
     chance = random.Random(width)
     crowded = [" ".join(words(chance.randrange(1, 14), seed, vocabulary=22)) for seed in range(300)]
     rows = list(enumerate(crowded + drifting_texts(chance)))
-    assert_same_rows(similarity_classes(documents(spark, rows), width, percent).collect(), all_pairs(rows, width, percent))
+    found = similarity_classes(documents(spark, rows), width, percent)
+    assert_same_rows(found.collect(), all_pairs(rows, width, percent))
 
 
 def test_one_row_of_each_class_stays(spark):

@@ -74,9 +74,10 @@ def test_a_single_page(source, text):
 
 def unmarked_page(number):
     """A page whose tags and classes say nothing; only the site's other pages show what the article is."""
-    blocks = [prose(4, number), *(prose(3 if number == 0 else 40, (100 + number) * part) for part in range(1, 2 + number % 4))]
+    paragraphs = (prose(40 if number else 3, (100 + number) * part) for part in range(1, 2 + number % 4))
+    blocks = [prose(4, number), *paragraphs]
     body = "".join(f"<p>{block}</p>" for block in blocks[1:])
-    replies = "".join(f"<div class=r><b>{prose(1, -n)}</b><p>{prose(25, -n - number)}</p></div>" for n in range(number % 7))
+    replies = "".join(f"<div class=r><b>{prose(1, -n)}</b><p>{prose(25, -n - number)}</div>" for n in range(number % 7))
     source = f"""<div><p>{prose(200, "the same notice everywhere")}</p></div>
         <div><ul>{"".join(f"<li><a href=/>{prose(30, number + n / 10)}</a>" for n in range(9))}</ul></div>
         <div class=a{number}><h1>{blocks[0]}</h1><div class=b>{body}<div class=c>Print this</div></div></div>

@@ -38,7 +38,7 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-FRAGMENTS = ["a", "@", ".", "-", "+", " ", "(", "0", "1", "25", "256", "x.y", "1.2", "4111 1111 1111 1111", "é", "\n", "_"]
+FRAGMENTS = [*"a@.-+ (01é\n_", "25", "256", "x.y", "1.2", "4111 1111 1111 1111"]
 
 
 @settings(max_examples=1500, deadline=None)

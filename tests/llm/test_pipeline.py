@@ -41,7 +41,8 @@ def test_columns_pass_through_every_stage(stages):
 
 
 def test_only_texts_without_a_language_go(stages):
-    assert {row[0] for row in set(texts_of(stages["input"])) - set(texts_of(stages["language_id"]))} == {1000, 1001, 1002}
+    gone = set(texts_of(stages["input"])) - set(texts_of(stages["language_id"]))
+    assert {doc_id for doc_id, _ in gone} == {1000, 1001, 1002}
 
 
 def test_one_document_of_each_group_stays(stages):

@@ -29,7 +29,7 @@ TRICKY = [
 @given(st.integers(0, 700), st.integers(0, 32), st.floats(0, 1), st.sampled_from([1, 50, 90, 100]), st.integers(0, 99))
 def test_blocks_come_back_exactly(count, bits, outliers, percentile, seed):
     chance = np.random.default_rng(seed)
-    values = np.where(chance.random(count) < outliers, chance.integers(0, 2**32, count), chance.integers(0, 2**bits, count))
+    values = chance.integers(0, np.where(chance.random(count) < outliers, 2**32, 2**bits))
     data, offsets = pack(values, percentile)
     assert np.array_equal(unpack(data, offsets[:-1])[:count], values)
     assert np.array_equal(unpack(data, offsets[1:-1])[: max(0, count - 128)], values[128:])
@@ -45,9 +45,10 @@ def test_the_minimum_is_taken_off_and_outliers_are_patched():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_in_order(spark, tmp_path, name):
-    chance, folder, tokenizer = random.Random(0), str(tmp_path / "token files"), Tokenizer.from_file(tokenizer_file(name))
+    chance, folder = random.Random(0), str(tmp_path / "token files")
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     rows = [*ODD_ROWS, *((-number, "".join(chance.choices(TRICKY, k=14))) for number in range(3000))]
-    manifest = write_token_files(documents(spark, rows), folder, tokenizer_file(name), end_id=2).orderBy("file").collect()
+    manifest = sorted(write_token_files(documents(spark, rows), folder, tokenizer_file(name), end_id=2).collect())
 
     rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1] is not None, row[1]))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
