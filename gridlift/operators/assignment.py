@@ -64,7 +64,8 @@ def rearrange(places: DataFrame, scorer: Scorer, group: str, key: str, fixed: Se
 
     sizes = places.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_PLACES).alias("blocks"))
     sized = lookup_join(places, sizes, group, "inner", spread_by=key)
-    dealt = sized.select(group, F.pmod(lot(0, "block", key), "blocks").alias("block"), key, design.inputs().alias("inputs"))
+    block = F.pmod(lot(0, "block", key), "blocks")
+    dealt = sized.select(group, block.alias("block"), key, design.inputs().alias("inputs"))
     schema = f"{key} bigint, prediction double, new_{key} bigint, new_prediction double"
     tasks = shuffle_partitions(places.sparkSession)
     return dealt.repartition(tasks, group, "block").groupBy(group, "block").applyInArrow(arrange, schema)

@@ -114,7 +114,9 @@ def link_takings(
     return lookup_join(tiles, takings, ["play_date", name], how, spread_by="line_no", probe=probe)
 
 
-def link_tracking(tracking: DataFrame, games: DataFrame, takings: DataFrame, name: str = "game", how: str = "inner") -> DataFrame:
+def link_tracking(
+    tracking: DataFrame, games: DataFrame, takings: DataFrame, name: str = "game", how: str = "inner"
+) -> DataFrame:
     """The tiles of the given games, joined to takings as in ``link_takings``."""
     return link_takings(with_games(tracking, games, "inner"), takings, name, how, tile_probe(tracking, games))
 

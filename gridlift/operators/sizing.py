@@ -44,7 +44,7 @@ def value_pages(df: DataFrame, column: str, size: int) -> Iterator[list]:
 
 
 def scanned_bytes(df: DataFrame, unknown: int = _UNKNOWN_BYTES) -> int:
-    """The stored size of all the tables that a plan reads; no job is run. An input without one counts as ``unknown``."""
+    """The stored size of the tables that a plan reads; no job is run. An input without one counts as ``unknown``."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
     return sum(unknown if size >= _UNKNOWN_BYTES else size for size in sizes)

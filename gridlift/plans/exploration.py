@@ -60,10 +60,13 @@ def write_reports(workspace: Workspace) -> DataFrame:
     # Columns that were filled by draws say more about the draws than about the games.
     drawn = F.col("column_a").isin(*FILL_WEIGHTS) | F.col("column_b").isin(*FILL_WEIGHTS)
     written["correlation_matrix"] = written["correlation_matrix"].where(~drawn)
-    return labelled_union({name: _as_statistics(written[name], keys) for name, (_, keys) in REPORTS.items() if keys}, "report")
+    summed_up = {name: _as_statistics(written[name], keys) for name, (_, keys) in REPORTS.items() if keys}
+    return labelled_union(summed_up, "report")
 
 
-def explore_linked_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, relink: bool = True) -> DataFrame:
+def explore_linked_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, relink: bool = True
+) -> DataFrame:
     """Link and clean the feeds, and report on the result: distributions, counts, correlations, positions and trends.
 
     Without ``relink``, the reports are made from the stage ``clean`` that an earlier run left in ``out_dir``.

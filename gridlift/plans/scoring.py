@@ -75,7 +75,8 @@ def _report_fitted_errors(workspace: Workspace, scored: DataFrame) -> None:
     for model in _MODELS:
         report_bands(workspace, f"{model}_test_mae_by_band", scored.where("split = 'test'"), model)
     train = scored.where("split = 'train'")
-    workspace.write("train_residuals", evaluate.residual_histogram(train, "residual", RESIDUAL_REACH, RESIDUAL_BIN_WIDTH))
+    counts = evaluate.residual_histogram(train, "residual", RESIDUAL_REACH, RESIDUAL_BIN_WIDTH)
+    workspace.write("train_residuals", counts)
 
 
 def _explain_extremes(workspace: Workspace, scored: DataFrame, scorer: Scorer) -> None:
@@ -100,7 +101,9 @@ def analyse_fitted_errors(spark: SparkSession, data_dir: str, out_dir: str | Non
     both = training.spread().scored(prediction=first.model, refit_prediction=second.model)
     marks = {"band_no": evaluate.band_of("turnover", TURNOVER_BANDS), "is_suspect": F.expr(suspect)}
     scored = workspace.write("scored", evaluate.with_residuals(both, "turnover", "prediction").withColumns(marks))
-    run_together(spark, lambda: _report_fitted_errors(workspace, scored), lambda: _explain_extremes(workspace, scored, first))
+    run_together(
+        spark, lambda: _report_fitted_errors(workspace, scored), lambda: _explain_extremes(workspace, scored, first)
+    )
 
     per_split = {split: f"if(split = '{split}', percent_error, NULL)" for split in ("train", "test")}
     worst = evaluate.worst_rows(scored, per_split, "row_id", WORST_ROWS).selectExpr("row_id", "ranking AS worst_rank")

@@ -125,7 +125,8 @@ class _Linker:
     def standing_links(self) -> DataFrame:
         """The links of the reports that count."""
         links, overturned = self.links.read(), self.overturned.read()
-        return lookup_join(links, overturned, "performance_line_no", "left_anti", spread_by="line_no").select(links.columns)
+        standing = lookup_join(links, overturned, "performance_line_no", "left_anti", spread_by="line_no")
+        return standing.select(links.columns)
 
     def _store_tiles(self, arrivals: DataFrame, batch: int) -> Column:
         titled = feeds.with_games(arrivals.where("tile IS NOT NULL").select("tile.*"), self.titles, "inner")

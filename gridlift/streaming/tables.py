@@ -39,7 +39,9 @@ def add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
 
 def _any_of(conditions: Sequence[str]) -> str:
     half = len(conditions) // 2
-    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})" if half else next(iter(conditions), "false")
+    if not half:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
 
 
 def around(rows: DataFrame, key: str | None = None) -> Column:
@@ -87,7 +89,7 @@ class LogTable:
         return self._scan([Run(f"batch={batch}/rows", 0)])
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch's rows. They count once its commit file is there, and a batch that has one isn't written again."""
+        """Add a batch's rows. They count once its commit file is there; a batch that has one isn't written again."""
         if batch in self._batches and read_json(self.spark, self._commit_path(batch)):
             return
         new = self._write(f"batch={batch}/rows", rows)

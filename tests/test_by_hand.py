@@ -31,7 +31,7 @@ def write_tables(folder, **tables):
 def feeds_dir(spark, tmp_path_factory):
     titles = ["Comet", "Gold Rusj", "LANTERN", "Unheard Of", None, "Quiet"]
     names = [(1, "Comet", "Maker"), (2, "Gold Rush", "Rival"), (3, "Lantern", "Maker"), (4, "Quiet", "Maker")]
-    tiles = [(1, "3/1/22"), (1, "3/1/22"), *((string, "3/1/22") for string in range(2, 8)), (1, "4/1/22"), (1, "?"), (9, "3/1/22")]
+    tiles = [*((string, "3/1/22") for string in (1, *range(1, 8))), (1, "4/1/22"), (1, "?"), (9, "3/1/22")]
     return write_tables(
         tmp_path_factory.mktemp("feeds"),
         partner_brands=["brand", ["Maker"], ["Idle"]],
@@ -61,7 +61,8 @@ def test_match_rates(spark, feeds_dir):
 
 def test_reasons_for_unmatched_tiles(spark, feeds_dir):
     reasons = dict(linking.unmatched_tracking(spark, feeds_dir).select("line_no", "reason").collect())
-    assert reasons == {4: "unknown_name", 5: "unknown_name", 6: "no_name", 7: "no_turnover", 9: "day_missing", 10: "no_day"}
+    assert reasons.pop(4) == reasons.pop(5) == "unknown_name"
+    assert reasons == {6: "no_name", 7: "no_turnover", 9: "day_missing", 10: "no_day"}
 
 
 def test_join_audit(spark, feeds_dir):
@@ -81,13 +82,14 @@ def test_matched_brands_take_the_place_of_the_list(spark, feeds_dir, tmp_path):
         (3, "exact", "Maker", True, "Gold Rush", False, 20.0),
         (8, "similar", "Newcomer Studios", False, "Tin Soldier", True, 50.0),
     ]
-    assert rows_of(Workspace(spark, tmp_path).read("brand_changes")) == [("gained", "Newcomer Studio"), ("lost", "Idle")]
+    changes = Workspace(spark, tmp_path).read("brand_changes")
+    assert rows_of(changes) == [("gained", "Newcomer Studio"), ("lost", "Idle")]
 
 
 def test_zone_moves(spark, tmp_path):
     days = [("a", 1, 4, 10), ("a", 2, 5, 40), ("a", 2, 1, 99), ("a", 4, 5, 7), ("a", 5, None, 14)]
     days += [("b", 1, 1, 30), ("b", 2, 8, 30), ("b", 3, 8, 0)]
-    rows = [(number, game, DAY.replace(day=day), row, 1, turnover) for number, (game, day, row, turnover) in enumerate(days)]
+    rows = [(at, game, DAY.replace(day=day), row, 1, turnover) for at, (game, day, row, turnover) in enumerate(days)]
     folder = write_tables(tmp_path, position_history=["row_id game play_date grid_row grid_col turnover", *rows])
     expected = [(1, 2, 2, 2, 20.0, 35.0, 2.0), (2, 4, 1, 1, 7.0, 14.0, 2.0)]
     assert_same_rows(charts.zone_move_effect(spark, folder).collect(), expected)

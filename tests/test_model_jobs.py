@@ -307,8 +307,10 @@ def test_the_suite_keeps_its_error_limits_on_raw_turnover(long_fits):
     result, workspace = long_fits(training.train_model_suite)
     limits = {"boosted": 0.85, "stacked": 0.85, "weighted_blend": 0.85, "stochastic": 0.9}
     assert all(error_ratio(result, name) <= limit for name, limit in limits.items())
-    assert np.isfinite(result[list(suite.SUITE)]).all(axis=None) and set(workspace.read_report("mae")) == set(suite.SUITE)
-    assert sum(band["row_count"] for band in workspace.read_report("test_mae_by_band")) == (result.split == "test").sum()
+    assert np.isfinite(result[list(suite.SUITE)]).all(axis=None)
+    assert set(workspace.read_report("mae")) == set(suite.SUITE)
+    bands = workspace.read_report("test_mae_by_band")
+    assert sum(band["row_count"] for band in bands) == (result.split == "test").sum()
 
 
 def test_the_grid_scores_equal_separate_fits(spark, small_dir):
@@ -318,7 +320,8 @@ def test_the_grid_scores_equal_separate_fits(spark, small_dir):
     folded = TrainingSet.of(archive_features(spark, small_dir), holdout(folds=2))
     for setting in found[found.setting_no.isin([2, 7])].to_dict("records"):
         settings = TreeSettings(**{name: setting[name] for name in grid})
-        model, _ = suite.fit_trees(folded.shards("turnover"), [Target("turnover", (fold,)) for fold in (2, 1)], settings)
+        targets = [Target("turnover", (fold,)) for fold in (2, 1)]
+        model, _ = suite.fit_trees(folded.shards("turnover"), targets, settings)
         fold = to_pandas(folded.scored(prediction=model).where("part = 1"))
         unexplained = ((fold.turnover - fold.prediction) ** 2).mean() / fold.turnover.var(ddof=0)
         assert setting["fold1_r2"] == pytest.approx(1 - unexplained)
@@ -340,7 +343,7 @@ def test_errors_of_the_fitted_model_are_ranked_and_explained(long_fits, main_mod
     assert result.is_suspect.equals(result.turnover < 50) and result.is_suspect.any()
     assert error_ratio(result[~result.is_suspect], "refit_prediction") <= 0.8
     for _, own in result.groupby("split"):
-        assert list(own.dropna(subset="worst_rank").sort_values("worst_rank").index) == list(own.percent_error.nlargest(10).index)
+        assert list(own.worst_rank.dropna().sort_values().index) == list(own.percent_error.nlargest(10).index)
     steps = to_pandas(workspace.read("extreme_waterfalls")).groupby("list_name")
     extremes = result.loc[[result.residual.idxmin(), result.residual.idxmax()]]
     assert list(steps.row_id.first()) == list(extremes.row_id)

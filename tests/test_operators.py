@@ -175,8 +175,9 @@ def test_a_long_vocabulary_is_joined_with_the_same_result(spark, monkeypatch, wi
 
 def test_every_indicator_and_every_grid_column_is_delivered_beyond_one_block(spark, tmp_path):
     count, workspace = distributions.BLOCK_COLUMNS + 100, Workspace(spark, tmp_path)
-    rows = spark.range(count, numPartitions=1).selectExpr("id", "id % 2 AS line", "array(format_string('%04d', id)) tags")
-    workspace.write_blocks("wide", encode.widen(rows.where("id >= 1990"), "id", "tags", encode.fit_vocabulary(rows, "tags"), "is"))
+    rows = spark.range(count, numPartitions=1).selectExpr("id", "id % 2 line", "array(format_string('%04d', id)) tags")
+    vocabulary = encode.fit_vocabulary(rows, "tags")
+    workspace.write_blocks("wide", encode.widen(rows.where("id >= 1990"), "id", "tags", vocabulary, "is"))
     blocks = [pd.read_parquet(tmp_path / stage).set_index("id") for stage in workspace.read_report("wide")["stages"]]
     wide = pd.concat(blocks, axis=1).sort_index().drop(columns="line")
     assert np.array_equal(wide, np.eye(count)[1990:]) and wide.columns[-1] == "is_2099_2099"
@@ -187,7 +188,7 @@ def test_every_indicator_and_every_grid_column_is_delivered_beyond_one_block(spa
     assert distributions.fill_grid(rows, "line", "id").count() == 2 * count
 
 
-def test_hot_days_and_names_are_looked_for_in_a_sample_of_the_scan(spark, awkward_dir, nothing_is_small, monkeypatch, capsys):
+def test_hot_links_are_looked_for_in_a_sample_of_the_scan(spark, awkward_dir, nothing_is_small, monkeypatch, capsys):
     probes, hot_keys = {}, joins.hot_keys
     monkeypatch.setattr(joins, "hot_keys", lambda probe, on: hot_keys(probes.setdefault(tuple(on), probe), on))
     assert_matches_sql(exact_name_link(spark, awkward_dir), awkward_dir, "exact_name_link")
