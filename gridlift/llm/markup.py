@@ -22,6 +22,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Kinds of tags, after the HTML standard.
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 _INLINE = set(
     "a abbr b bdi bdo big body cite code data del dfn em font head html i img ins kbd label link mark meta nobr "
     "picture q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -56,7 +57,8 @@ def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE + tag if tag in _FURNITURE_TAGS else tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    # A heading's id is made from its text, and says nothing about its role.
+    names = " ".join(values.get(name, "") for name in ("class", "role") + ("id",) * (tag not in HEADINGS)).split()
     phrases = [words for name in names if (words := [word.lower() for word in _WORD.findall(name)])]
     telling = {word for words in phrases if words[0] not in _QUALIFIERS for word in words}
     if tag in ("html", "body"):

@@ -6,7 +6,6 @@ host costs one wrapper per task. What the wrapper learned about its slots then s
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlift.llm.markup import FURNITURE, TEXT, Node, read_page
+from gridlift.llm.markup import FURNITURE, HEADINGS, TEXT, Node, read_page
 from gridlift.llm.texts import text_portions
 from gridlift.llm.wrappers import Term, align, from_json, match, to_json, wrapper_of
 from gridlift.operators.joins import lookup_join
@@ -31,8 +30,7 @@ SALTS = 32
 HOST_PAGES = 5000
 
 # Tags that make up running text, as opposed to those that lay out a page.
-_PROSE = set("h1 h2 h3 h4 h5 h6 hgroup header p pre blockquote ul ol li dl dt dd figure figcaption".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
+_PROSE = HEADINGS | set("header p pre blockquote ul ol li dl dt dd figure figcaption".split())
 _CELLS = {"td", "th", "caption"}
 # Share of linked text from which a slot outside paragraphs, headings and tables is a menu.
 _MENU_LINKS = 0.9
@@ -47,18 +45,29 @@ class _Slot(NamedTuple):
 
 
 def _tag(term: Term) -> str:
-    return re.split(r"[.>]", term.label)[0]
+    return term.label.partition(">")[0].partition(".")[0]
 
 
-def _is_furniture(path: tuple[Term, ...]) -> bool:
+def _own_text(element: Term) -> int:
+    """The characters under an element that are neither links nor part of the template."""
+    return sum(term.chars - term.linked for term in element.descendants() if not term.is_template)
+
+
+def _frames(wrapper: Term) -> set[Term]:
+    """The elements that are named like furniture but hold the title, paragraphs and most of the pages' own text."""
+    named = (term for term in wrapper.descendants() if term.label.startswith(FURNITURE))
+    titled = (term for term in named if {"h1", "p"} <= set(map(_tag, term.descendants())))
+    return {term for term in titled if 2 * _own_text(term) > _own_text(wrapper)}
+
+
+def _is_furniture(tags: list[str]) -> bool:
     """Judge by markup. A ``main`` counts wherever it stands, and an article in another is a reader's comment."""
-    tags = [_tag(term) for term in path]
     inner = tags[tags.index("main") :] if "main" in tags else tags
     if any(tag.startswith(FURNITURE) for tag in inner) or inner.count("article") > 1:
         return True
     if "header" not in inner:
         return False
-    return _HEADINGS.isdisjoint(inner) or {"article", "main"}.isdisjoint(inner[: inner.index("header")])
+    return HEADINGS.isdisjoint(inner) or {"article", "main"}.isdisjoint(inner[: inner.index("header")])
 
 
 class Reader:
@@ -69,14 +78,14 @@ class Reader:
     """
 
     def __init__(self, wrapper: Term):
-        self.wrapper = wrapper
+        self.wrapper, self.frames = wrapper, _frames(wrapper)
         self.slots: dict[Term, _Slot] = {}
         self.merits: dict[Term, tuple[bool, bool, float]] = {}
         self._survey((wrapper,), wrapper)
 
     def _survey(self, path: tuple[Term, ...], container: Term) -> None:
-        element, tag = path[-1], _tag(path[-1])
-        open_to_text = not _is_furniture(path)
+        tags = [_tag(term).removeprefix(FURNITURE) if term in self.frames else _tag(term) for term in path]
+        element, tag, open_to_text = path[-1], tags[-1], not _is_furniture(tags)
         if open_to_text and element is container:
             self.merits[element] = (tag == "article", tag == "main", 0.0)
         for group in element.groups:
@@ -89,7 +98,7 @@ class Reader:
 
     def _weigh(self, slot: Term, path: tuple[Term, ...], container: Term) -> None:
         tag = _tag(path[-1])
-        if slot.linked >= _MENU_LINKS * slot.chars and tag not in _HEADINGS | _CELLS | {"p"}:
+        if slot.linked >= _MENU_LINKS * slot.chars and tag not in HEADINGS | _CELLS | {"p"}:
             return
         if slot.is_template and path[-1].label not in _PROSE | _CELLS | {"article", "main"}:
             return
@@ -208,7 +217,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Null or empty HTML, and a page without an article, give the empty text. Long pages are read whole. Copies of a page
     don't make its text look like the template. Of two elements with the same merit the first is the article. Every
-    row, repeated or not, gives one row. Other columns are ignored.
+    row, repeated or not, gives one row with its id and address, null or not; an empty table gives none. Other
+    columns are ignored, whatever they are called.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))

@@ -65,6 +65,8 @@ def test_a_wrapper_matches_all_its_pages_however_they_were_grouped(sources, cut)
         ("<div class='page has-sidebar'><p>x <span hidden>no <span>no</span> no</span>y</p></div>", "x y"),
         ("<nav>no</nav><div>stray</div><article></article><footer>no</footer>", ""),
         ("<div>" * 5000 + "deep<nav>no</nav>", "deep"),
+        ("<form><div class=sidebar-wrap><h1>T</h1><p>the text<div class=sidebar>no</div></div></form>", "T the text"),
+        ("<article><h2 id=related-work>Related work</h2><p class=related>no</article>", "Related work"),
         ("plain words", "plain words"),
     ],
 )
