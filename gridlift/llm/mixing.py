@@ -17,9 +17,6 @@ from gridlift.llm.tables import join_documents, row_key, with_running_total
 from gridlift.operators.joins import lookup_join
 from gridlift.sources.storage import materialise
 
-# Documents of one leaf that are put in order together.
-BLOCK_DOCUMENTS = 256
-
 
 class Level(NamedTuple):
     """One level of the tree: what names a document's node, and the nodes' weights relative to their siblings."""
@@ -85,13 +82,16 @@ def _leaf_budgets(leaves: DataFrame, levels: list[Level], total: Column, max_epo
 
 
 def _select(counted: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Take each leaf's budget from the front of its epochs. Only the last, partial epoch has to be put in order."""
+    """Take each leaf's budget from the front of its epochs. Only the last, partial epoch has to be put in order.
+
+    A leaf of ``n`` documents is cut into the root of ``n`` blocks, so no step orders many more rows than that.
+    """
 
     def draw(epoch: str) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "row_key"), 11) / 2.0**53
 
     funded = budgets.where("budget > 0").selectExpr(
-        "path", "budget div tokens AS epochs", "budget % tokens AS rest", f"ceil(documents / {BLOCK_DOCUMENTS}) blocks"
+        "path", "budget div tokens AS epochs", "budget % tokens AS rest", "ceil(sqrt(documents)) AS blocks"
     )
     drawn = lookup_join(counted, funded, "path", "inner", spread_by="row_key").withColumn("draw", draw("epochs"))
     blocks = drawn.withColumn("block", F.floor(F.col("draw") * F.col("blocks")))

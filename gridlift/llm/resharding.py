@@ -7,6 +7,7 @@ them: no text is shuffled. The old files are never changed, so the old layout st
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
@@ -28,8 +29,6 @@ from gridlift.sources.tables import small_table
 RECORD_OVERHEAD = 16
 # The plan has a row or two per file and goes to every task. At 128 MB each, this many files hold 128 TB.
 MAX_FILES = 1_000_000
-# Rows of a file whose sizes are added up in one place.
-BLOCK_ROWS = 256
 
 
 class Transfer(NamedTuple):
@@ -166,7 +165,8 @@ def _blocks(spark: SparkSession, layout: Layout, transfers: Sequence[Transfer])
     cells = small_table(spark, stretches, "shard int, target int, low bigint, high bigint").withColumn(
         "cell", F.expr(f"explode(sequence(low div {step}, high div {step}))")
     )
-    slim = layout.scan(spark).selectExpr("* EXCEPT (document)", f"slot div {BLOCK_ROWS} AS block")
+    block_rows = 1 + math.isqrt(sum(entry.rows for entry in layout.files))
+    slim = layout.scan(spark).selectExpr("* EXCEPT (document)", f"slot div {block_rows} AS block")
     placed = with_running_total(materialise(slim, "sizes"), "shard", "block", ["slot"], "size")
     middles = placed.selectExpr("*", "before + size div 2 AS middle").selectExpr("*", f"middle div {step} AS cell")
     routed = middles.join(F.broadcast(cells), ["shard", "cell"]).where("low <= middle AND middle < high")

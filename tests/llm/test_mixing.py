@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from gridlift.llm import jobs, mixing
+from gridlift.llm import jobs
 from gridlift.llm.mixing import Level, mix, selected_documents
 from gridlift.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, assert_passed_through, prose, with_clashes
@@ -46,9 +46,8 @@ def test_shortages_go_to_siblings_before_ancestors(corpus, budget, max_epochs, e
     assert budgets_of(mix(corpus, LEVELS, budget, max_epochs=max_epochs)) == expected
 
 
-def test_each_leaf_takes_the_front_of_its_seeded_epochs(corpus, monkeypatch):
+def test_each_leaf_takes_the_front_of_its_seeded_epochs(corpus):
     whole = mix(corpus, LEVELS, 1207, max_epochs=2.5)
-    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 7)
     assert rows_of(mix(corpus.repartition(5), LEVELS, 1207, max_epochs=2.5).selection) == rows_of(whole.selection)
     everything = to_pandas(mix(corpus, LEVELS, 10**9, max_epochs=3).selection, "epoch", "draw")
     chosen, budgets = to_pandas(whole.selection, "epoch", "draw"), budgets_of(whole)
