@@ -26,6 +26,14 @@ _SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start", "end"), pa.i
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string())})
 
 
+def _fused(passages: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of words that passages (start to end) cover."""
+    starts, ends = np.array(sorted(passages.items())).T
+    reach = np.maximum.accumulate(ends)
+    apart = starts[1:] > reach[:-1]
+    return starts[np.append(True, apart)], reach[np.append(apart, True)]
+
+
 class _Scanner:
     """Finds the windows of some items in batches of texts."""
 
@@ -59,7 +67,7 @@ class _Scanner:
         for text, (passages, windows) in hits.items():
             own = np.frombuffer(data, np.uint8)[offsets[text] : offsets[text + 1]]
             characters = np.flatnonzero(own & 0xC0 != 0x80) + offsets[text]
-            first, end = np.array(list(passages.items())).T
+            first, end = _fused(passages)
             places = np.searchsorted(characters, [words.starts[first], words.ends[end - 1]])
             spans = np.vstack([first - words.bounds[text], end - words.bounds[text], places]).T.tolist()
             ids = {self.item_ids[item] for window in windows for item in self.automaton.items_with(window)}
@@ -86,7 +94,7 @@ def _item_groups(benchmark: DataFrame, max_words: int) -> Sequence[DataFrame]:
 
 
 def _merged(spans: Column) -> Column:
-    """Sort spans and fuse those that overlap or touch."""
+    """Sort the spans of several automata, and fuse those that overlap or touch."""
 
     def add(done: Column, span: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
@@ -113,7 +121,8 @@ def find_contamination(
 
     Null and empty texts have no words: such a document is clean, and such an item hits nothing. Long texts are read
     to their end. Items that share an id count as one; an item without an id hits words but isn't listed. Every row,
-    repeated or not, gives one row; other columns pass through, unless an added one replaces them.
+    repeated or without an id, gives one row; other columns pass through, unless an added one replaces them. An empty
+    table stays empty, and an empty benchmark leaves all documents clean.
     """
     *earlier, last = _item_groups(benchmark, max_words)
     found = with_fields(docs, _findings(last, window))
@@ -126,14 +135,11 @@ def find_contamination(
         lists = [F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids")]
         found = join_documents(found, row_key(), hits.groupBy("key").agg(F.struct(*lists).alias(more)), "left")
         both = {name: F.coalesce(F.array_union(name, found[more][name]), name) for name in ("spans", "item_ids")}
-        found = found.withColumns(both).drop(more)
+        found = found.withColumns(both).drop(more).withColumn("spans", _merged(F.col("spans")))
 
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda words, span: words + span["end_word"] - span["first_word"])
-    return (
-        found.withColumns({"spans": _merged(F.col("spans")), "item_ids": F.sort_array("item_ids")})
-        .withColumn("n_hit", hit)
-        .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {max_percent} * n_words"))
-    )
+    counted = found.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": hit})
+    return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {max_percent} * n_words"))
 
 
 def _without(text: Column, spans: Column) -> Column:
