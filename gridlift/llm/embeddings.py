@@ -182,7 +182,8 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
 
     A vector links with nothing if its label is null, or if it is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths don't link. Every row gives one row, and repeated rows link with each
-    other. A row without an id links like any other but is never kept. Other columns are ignored.
+    other. A row without an id links like any other but is never kept. An empty table gives no rows and a recall of
+    1. Other columns are ignored, whatever they are called.
     """
     node = F.when(F.expr(_USABLE), F.xxhash64("label", "embedding")).alias("node")
     space = F.xxhash64("label", F.size("embedding")).alias("space")

@@ -197,7 +197,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
 
     A text that is null or has no words has the empty set and links with nothing. Every row gives one row, so an id
     that repeats is listed again, with the class of that row's text. A row without an id links like any other, but
-    names no class. Other columns are ignored.
+    names no class. An empty table gives no rows. Other columns are ignored, whatever they are called.
     """
     return _classes(docs, width, percent).drop("row_key")
 

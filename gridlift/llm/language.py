@@ -139,8 +139,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Words are runs of ASCII letters and of characters beyond ASCII, in lower case. A text that is null or has no
     letter gets ``und`` and 0, as does every text if the model knows no language. A tie goes to the language that
-    sorts first. Every row, repeated or not, gives one row; other columns pass through, unless an added one replaces
-    them. Nothing is shuffled.
+    sorts first. Every row, repeated or not, gives one row, so an empty table stays empty. Other columns pass through,
+    null or not, unless an added one replaces them. Nothing is shuffled.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

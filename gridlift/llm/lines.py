@@ -143,7 +143,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
     Blank lines always stay. A null text stays null and has no lines; a text that loses all its lines becomes empty.
     Lines of any length are compared whole. Null ids come last, and different texts under one id in the order of a
     hash; rows with the same id and text are one document and all get its result. Other columns pass through, unless
-    an added one replaces them.
+    an added one replaces them. An empty table stays empty.
     """
     plain = docs.select("doc_id", "text")
     anchors = [F.struct(F.lit(a).alias("slack"), b.alias("context")) for a, b, _ in _whole_line_anchors(max_edits)]

@@ -179,8 +179,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     ``RECOGNISERS``. Each kind takes its leftmost matches that don't overlap; a match that fails its check is dropped
     without a second try. A span of a further kind needs ``min_score`` and must not lie wholly within other spans.
 
-    A null or empty text has no spans, and a long one is read to its end. Every row, repeated or not, gives one row;
-    other columns pass through, but one named ``spans`` is replaced.
+    A null or empty text has no spans, and a long one is read to its end. Every row, repeated or not, gives one row,
+    so an empty table stays empty. Other columns pass through, null or not, but one named ``spans`` is replaced.
     """
     return docs.withColumn("spans", map_texts("text", SPANS, lambda: partial(_scan, min_score=min_score)))
 

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from gridlift.llm.frames import BLOCK, pack, unpack
 from gridlift.llm.texts import WHITE_SPACE, WordMemo, portions, split_words, text_portions
 from gridlift.operators.sizing import cores, scanned_bytes
-from gridlift.sources.storage import exists
+from gridlift.sources.storage import exists, qualified
 
 # Stored input per file.
 FILE_BYTES = 128 << 20
@@ -164,7 +164,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id`` and write the ids, by ascending ``doc_id``, into a new folder.
 
-    ``folder`` is an absolute path or URI that both Spark and Arrow can reach; ``tokenizer_path`` is a file of the
+    ``folder`` lies on a file system that both Spark and Arrow can reach; ``tokenizer_path`` is a file of the
     ``tokenizers`` library. Returns the manifest: ``file``, ``documents``, ``tokens``, ``bytes``, ``start``.
 
     A null or empty text gives the end id alone, and long texts are encoded whole. Repeated rows are written
@@ -172,6 +172,7 @@ def write_token_files(
     Other columns are ignored.
     """
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
@@ -179,7 +180,8 @@ def write_token_files(
     tasks = max(cores(spark), math.ceil(scanned_bytes(rows, unknown=0) / FILE_BYTES))
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     write = partial(_write_file, folder=folder, definition=definition, end_id=end_id, percentile=percentile)
-    ordered = rows.repartitionByRange(tasks, order).sortWithinPartitions(order, "text")
+    # The ranges' bounds also hold the start of a text, so that an id that many rows have can span several files.
+    ordered = rows.repartitionByRange(tasks, order, F.left("text", F.lit(32))).sortWithinPartitions(order, "text")
     written = ordered.mapInArrow(write, "file string, documents bigint, tokens bigint, bytes bigint")
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     written.where("documents > 0").withColumn("start", start).write.parquet(f"{folder}/manifest")
@@ -205,6 +207,7 @@ def _read_file(source: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids`` (4 bytes each, little-endian)."""
+    folder = qualified(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, place = _locate(folder)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gridlift.llm import jobs
+from gridlift.llm.__main__ import main
 from gridlift.llm.frames import pack, unpack
 from gridlift.llm.tables import tokenizer_file
 from gridlift.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -69,9 +69,11 @@ def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
         write_token_files(*arguments)
 
 
-def test_the_job_reports_positions_and_checksums(spark, small_dir):
+def test_the_command_line_job_reports_positions_and_checksums(spark, small_dir, tmp_path):
     docs = pd.read_parquet(f"{small_dir}/documents.parquet").sort_values("doc_id")
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in docs.text]
     expected = zip(docs.doc_id, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
-    assert sorted(map(tuple, jobs.token_id_files(spark, small_dir).collect())) == list(expected)
+    main(["token_id_files", "--data", small_dir, "--out", str(tmp_path)])
+    assert sorted(map(tuple, pd.read_parquet(tmp_path / "result").values)) == list(expected)
+    assert list((tmp_path / "files").glob("tokens-*.pfor"))
