@@ -43,27 +43,42 @@ def _alike_groups(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[np.ndar
             yield rows[start : start + step]
 
 
-def compare_groups(batches: Iterable[pa.RecordBatch], threshold: float, keep: int) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors within each ``group``; those on ``side`` 1 or -1 only with the opposite side.
+def _cosines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some groups at a time: their batch, their rows in it, and the cosines between different nodes within each.
 
-    Gives every pair at the threshold once, as a ``link``, and for each node its ``keep`` nearest above its ``floor``.
+    Vectors on ``side`` 1 or -1 are compared only with the opposite side. What isn't compared is minus infinity.
     """
     for batch, bounds in whole_groups(batches, "group"):
-        nodes, sides, floors = (batch[name].to_numpy() for name in ("node", "side", "floor"))
         for rows in _alike_groups(batch, bounds):
-            units, own, side = unit_vectors(batch["vector"], rows), nodes[rows], sides[rows]
+            own, side = (batch[name].to_numpy()[rows] for name in ("node", "side"))
+            units = unit_vectors(batch["vector"], rows)
             cosines = units @ units.mT
             cosines[(side[:, :, None] != -side[:, None]) | (own[:, :, None] == own[:, None])] = -np.inf
-            linked = np.nonzero((cosines >= threshold) & (own[:, :, None] < own[:, None]))
-            count = min(keep, rows.shape[1])
-            nearest = np.argpartition(cosines, -count, axis=2)[:, :, -count:]
-            closer = np.take_along_axis(cosines, nearest, 2).astype(np.float32) > floors[rows][:, :, None]
-            offered = (*np.nonzero(closer)[:2], nearest[closer])
-            for link, (group, source, target) in ((True, linked), (False, offered)):
-                yield pa.record_batch({
-                    "source": own[group, source], "target": own[group, target],
-                    "cosine": cosines[group, source, target], "link": np.full(len(group), link),
-                })
+            yield batch, rows, cosines
+
+
+def offer_neighbours(batches: Iterable[pa.RecordBatch], threshold: float, keep: int) -> Iterator[pa.RecordBatch]:
+    """Offer each node its ``keep`` nearest in the group above its ``floor``, and the lowest node that it links with.
+
+    A group that is ``grown`` from saturated lists gives all its links.
+    """
+    for batch, rows, cosines in _cosines(batches):
+        own, floors, grown = (batch[name].to_numpy(zero_copy_only=False)[rows] for name in ("node", "floor", "grown"))
+        count, offered = min(keep, rows.shape[1]), np.zeros(cosines.shape, bool)
+        np.put_along_axis(offered, np.argpartition(cosines, -count, axis=2)[:, :, -count:], True, 2)
+        offered &= cosines > floors[:, :, None]
+        downwards = (cosines >= threshold) & (own[:, :, None] > own[:, None])
+        lowest = np.where(downwards, own[:, None], own[:, :, None]).min(axis=2, keepdims=True)
+        group, source, target = np.nonzero(offered | downwards & (grown[:, :, None] | (own[:, None] == lowest)))
+        found = {"source": own[group, source], "target": own[group, target], "cosine": cosines[group, source, target]}
+        yield pa.record_batch(found)
+
+
+def count_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """For each node and group, the ``copies`` of the other nodes there that it links with. No pair leaves the task."""
+    for batch, rows, cosines in _cosines(batches):
+        own, copies = (batch[name].to_numpy()[rows] for name in ("node", "copies"))
+        yield pa.record_batch({"node": own.ravel(), "others": ((cosines >= threshold) @ copies[:, :, None]).ravel()})
 
 
 def exact_links(batches: Iterable[pa.RecordBatch], queries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:

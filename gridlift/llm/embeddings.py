@@ -4,6 +4,9 @@ Leaves of random projection trees give every vector a first list of neighbours.
 vector are then compared with each other, and the lists keep the best. A list is saturated when even its last entry
 reaches the threshold; it then grows to hold every link, and the grown lists of a dense region are joined once, at one
 of its vectors. A brute-force audit measures the recall, and the search goes on until it is high and links stop coming.
+
+Lists don't grow without end. In a *crowd*, a dense region beyond that bound, the descent only keeps enough links to
+connect it. Its members' links are then counted exactly, tile by tile, without ever being listed.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlift.llm.components import component_roots, name_components
-from gridlift.llm.cosines import compare_groups, exact_links, projection_codes
+from gridlift.llm.cosines import count_links, exact_links, offer_neighbours, projection_codes
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.sizing import shuffle_partitions
 from gridlift.sources.storage import materialise
@@ -31,15 +35,18 @@ _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 class Descent:
     """The settings of the search.
 
-    ``neighbours`` is the length of a list that isn't saturated. The first lists come from ``trees`` trees with ``leaf``
-    vectors per leaf; as many more are grown after each step that leaves the recall short of ``min_recall``. The audit
-    asks ``audit_vectors`` random vectors. A step that adds less than ``min_gain`` of the links may be the last.
+    A list has ``neighbours`` entries, and a saturated one grows to ``max_neighbours``. The first lists come from
+    ``trees`` trees with ``leaf`` vectors per leaf; as many more are grown whenever the links have settled with a recall
+    short of ``min_recall``. They have settled when a step adds no more than ``min_gain`` of them. The audit asks
+    ``audit_vectors`` random vectors. A tile of a crowd has ``tile`` vectors on each side.
     """
 
     threshold: float = 0.98
     neighbours: int = 6
+    max_neighbours: int = 256
     trees: int = 10
     leaf: int = 128
+    tile: int = 512
     min_recall: float = 0.99
     min_gain: float = 0.001
     max_steps: int = 12
@@ -50,8 +57,9 @@ class Descent:
 class NearDuplicates(NamedTuple):
     """``classes`` has a row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
-    ``links`` has the ``cosine`` of each linked pair of different vectors, ``vec_id`` and ``other_id`` being the lowest
-    ids among their copies. ``recall`` is the mean share of its true links that an audited vector has in ``links``.
+    ``links`` has the ``cosine`` of linked pairs of different vectors, ``vec_id`` and ``other_id`` being the lowest ids
+    among their copies; within a crowd, only of those that the descent met. ``recall`` is the mean share of its true
+    links that an audited vector is credited with.
     """
 
     classes: DataFrame
@@ -59,10 +67,14 @@ class NearDuplicates(NamedTuple):
     recall: float
 
 
-def _compare(groups: DataFrame, descent: Descent) -> DataFrame:
-    compare = partial(compare_groups, threshold=descent.threshold, keep=descent.neighbours)
-    members = groups.select("group", "side", "node", "floor", "vector")
-    return members.mapInArrow(compare, "source bigint, target bigint, cosine double, link boolean")
+def _offers(groups: DataFrame, descent: Descent) -> DataFrame:
+    offer = partial(offer_neighbours, threshold=descent.threshold, keep=descent.neighbours)
+    members = groups.selectExpr("group", "0 AS side", "node", "floor", "grown", "vector")
+    return members.mapInArrow(offer, "source bigint, target bigint, cosine double")
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    return members.repartition(shuffle_partitions(members.sparkSession), "group").sortWithinPartitions("group", "node")
 
 
 def _leaves(nodes: DataFrame, descent: Descent, step: int) -> DataFrame:
@@ -77,16 +89,17 @@ def _leaves(nodes: DataFrame, descent: Descent, step: int) -> DataFrame:
     placed = placed.withColumn("tie", F.xxhash64("node", "tree", F.lit(step)))
     ordered = placed.repartitionByRange(shuffle_partitions(nodes.sparkSession), *order).sortWithinPartitions(*order)
     leaf = f"xxhash64(tree, space, monotonically_increasing_id() div {descent.leaf})"
-    return ordered.selectExpr(f"{leaf} AS group", "0 AS side", "node", "float(-2) AS floor", "vector")
+    return ordered.selectExpr(f"{leaf} AS group", "node", "-2D AS floor", "false AS grown", "vector")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
 
-def _best(edges: DataFrame, of: str, among: str, count: int) -> DataFrame:
-    rank = F.dense_rank().over(Window.partitionBy(of).orderBy(F.desc("cosine"), among))
-    return edges.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def _best(edges: DataFrame, of: str, among: str, places: int) -> DataFrame:
+    """Rank at single precision, so that a pair that was worked out twice takes one place."""
+    rank = F.dense_rank().over(Window.partitionBy(of).orderBy(F.col("cosine").cast("float").desc(), among))
+    return edges.withColumn("rank", rank).where(F.col("rank") <= places).drop("rank")
 
 
 def _circles(nearest: DataFrame, descent: Descent) -> DataFrame:
@@ -94,44 +107,48 @@ def _circles(nearest: DataFrame, descent: Descent) -> DataFrame:
     backwards = _best(nearest, "target", "source", descent.neighbours).select("target", "source", "fresh")
     around = nearest.select("source", "target", "fresh").union(backwards)
     stirred = around.withColumn("fresh", F.max("fresh").over(Window.partitionBy("source"))).where("fresh")
-    return stirred.distinct().selectExpr("source AS group", "0 AS side", "target AS node")
+    return stirred.distinct().selectExpr("source AS group", "target AS node", "false AS grown")
 
 
-def _grown_circles(links: DataFrame, saturated: DataFrame, descent: Descent) -> DataFrame:
-    """Pool the grown lists at the lowest vector two links away, and cut each pool into tiles of two leaves' size."""
+def _grown_circles(links: DataFrame, saturated: DataFrame) -> DataFrame:
+    """Pool all links of each saturated vector at the lowest vector two links away: ``group``, ``node``, ``members``."""
     ends = _both_ways(links)
     lowest = materialise(ends.groupBy("source").agg(F.least("source", F.min("target")).alias("via")), "hubs")
     hubs = lookup_join(lowest.join(saturated, "source"), lowest.toDF("via", "hub"), "via", "inner", spread_by="source")
     lists = lookup_join(ends, hubs, "source", "inner", spread_by="target")
-    pools = materialise(lists.selectExpr("hub", "explode(array(source, target)) AS node").distinct(), "pools")
-    parts = pools.groupBy("hub").agg(F.ceil(F.count("*") / descent.leaf).alias("parts"))
-    return (
-        lookup_join(pools, parts, "hub", "inner", spread_by="node")
-        .selectExpr("hub", "node", "pmod(node, parts) AS own", "explode(sequence(0L, parts - 1)) AS facing")
-        .selectExpr(
-            "xxhash64(hub, least(own, facing), greatest(own, facing)) AS group",
-            "int(sign(own - facing)) AS side",
-            "node",
-        )
-    )
+    pools = lists.selectExpr("xxhash64(hub) AS group", "explode(array(source, target)) AS node").distinct()
+    sizes = pools.groupBy("group").agg(F.count("*").alias("members"))
+    return materialise(lookup_join(pools, sizes, "group", "inner", spread_by="node"), "pools")
 
 
-def _neighbourhoods(nodes: DataFrame, nearest: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
-    """The groups of one step, with each member's vector and the cosine that a newcomer to its list has to beat."""
+def _step(nodes: DataFrame, nearest: DataFrame, links: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """What neighbours' neighbours offer, and the nodes in crowds. A full list's last cosine is its ``floor``."""
     lists = nearest.groupBy("source").agg(F.min("cosine").alias("floor"), F.count("*").alias("entries"))
     floors = lists.where(F.col("entries") >= descent.neighbours).drop("entries")
-    saturated = floors.where(F.col("floor") >= F.lit(descent.threshold).cast("float")).select("source")
-    members = materialise(_circles(nearest, descent).union(_grown_circles(links, saturated, descent)), "circles")
+    pools = _grown_circles(links, floors.where(F.col("floor") >= descent.threshold).select("source"))
+    fits = F.col("members") <= descent.max_neighbours
+    grown = pools.where(fits).selectExpr("group", "node", "true AS grown")
+    members = materialise(_circles(nearest, descent).union(grown), "circles")
     described = nodes.join(floors.toDF("node", "floor"), "node", "left").fillna({"floor": -2.0})
-    filled = lookup_join(members, described, "node", "inner", spread_by="group")
-    return filled.repartition(shuffle_partitions(nodes.sparkSession), "group").sortWithinPartitions("group", "node")
+    groups = _gathered(lookup_join(members, described, "node", "inner", spread_by="group"))
+    return _offers(groups, descent), pools.where(~fits).select("node").distinct()
+
+
+def _with_older(new: DataFrame, older: DataFrame | None) -> DataFrame:
+    fresh = new.withColumn("fresh", F.lit(True))
+    return fresh if older is None else fresh.union(older.withColumn("fresh", F.lit(False)))
+
 
+def _stored_pairs(edges: DataFrame, label: str) -> DataFrame:
+    pairs = edges.groupBy("source", "target").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    return materialise(pairs, label)
 
-def _merge_lists(nearest: DataFrame | None, found: DataFrame, descent: Descent) -> DataFrame:
-    offers = found.where("NOT link").selectExpr("source", "target", "float(cosine) AS cosine", "true AS fresh")
-    edges = offers if nearest is None else offers.union(nearest.withColumn("fresh", F.lit(False)))
-    pairs = _best(edges, "source", "target", descent.neighbours).groupBy("source", "target")
-    return materialise(pairs.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh")), "neighbours")
+
+def _outside(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The links that don't have both ends in one of the ``crowds`` (``node``, ``crowd``)."""
+    for end, other in (("source", "target"), ("target", "source")):
+        links = lookup_join(links, crowds.toDF(end, f"{end}_crowd"), end, spread_by=other)
+    return links.where("(source_crowd = target_crowd) IS NOT TRUE").drop("source_crowd", "target_crowd")
 
 
 def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
@@ -142,35 +159,57 @@ def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
     return materialise(pairs.selectExpr("query", "least(query, node) source", "greatest(query, node) target"), "audit")
 
 
-def _recall(truth: DataFrame, links: DataFrame) -> float:
-    checked = truth.join(links, ["source", "target"], "left")
-    shares = checked.groupBy("query").agg((F.count("cosine") / F.count("*")).alias("share"))
+def _recall(truth: DataFrame, links: DataFrame, crowds: DataFrame) -> float:
+    missed = _outside(truth, crowds).join(links, ["source", "target"], "left_anti")
+    marked = truth.selectExpr("query", "false AS missed").union(missed.selectExpr("query", "true"))
+    shares = marked.groupBy("query").agg(F.expr("1 - count_if(missed) / count_if(NOT missed) AS share"))
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The links (``source`` below ``target``, ``cosine``) and their recall. Every step is stored before the next."""
-    truth = _audit(nodes, descent)
-    nearest, links, known, recall = None, None, 0, 0.0
-    found = _compare(_leaves(nodes, descent, 0), descent)
-    for step in range(descent.max_steps + 1):
-        found = materialise(found, "comparisons")
-        more = found.where("link").drop("link")
-        pairs = (more if links is None else links.union(more)).groupBy("source", "target")
-        links = materialise(pairs.agg(F.max("cosine").alias("cosine")), "links")
-        before, known = known, links.count()
-        settled = step > 0 and known - before <= descent.min_gain * known
-        if settled or step == descent.max_steps:
-            recall = _recall(truth, links)
+def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """The links (``source`` below ``target``), their components' roots, the crowds and the recall.
+
+    Every step is stored before the next. The crowded nodes of one component are one crowd.
+    """
+    truth, offers = _audit(nodes, descent), _offers(_leaves(nodes, descent, 0), descent)
+    nearest, links, crowded = None, None, nodes.select("node").limit(0)
+    for step in count():
+        offers = materialise(offers, "offers")
+        linking = offers.where(F.col("cosine") >= descent.threshold)
+        ordered = linking.selectExpr("least(source, target) source", "greatest(source, target) target", "cosine")
+        links = _stored_pairs(_with_older(ordered, links), "links")
+        settled = step == descent.max_steps
+        if step and not settled:
+            listed = _outside(links, crowded.withColumn("crowd", F.lit(0)))
+            (settled,) = listed.agg(F.count_if("fresh") <= descent.min_gain * F.count("*")).first()
+        if settled:
+            roots = component_roots(links.select("source", "target"))
+            rooted = crowded.join(roots, "node", "left")
+            crowds = materialise(rooted.selectExpr("node", "nvl(root, node) AS crowd"), "crowds")
+            recall = _recall(truth, links, crowds)
             if recall >= descent.min_recall or step == descent.max_steps:
-                break
-        nearest = _merge_lists(nearest, found, descent)
-        found = _compare(_neighbourhoods(nodes, nearest, links, descent), descent)
+                return links, roots, crowds, recall
+        nearest = _stored_pairs(_best(_with_older(offers, nearest), "source", "target", descent.neighbours), "lists")
+        offers, crowded = _step(nodes, nearest, links, descent)
         if settled:
-            found = found.union(_compare(_leaves(nodes, descent, step), descent))
-    if recall < descent.min_recall:
-        warnings.warn(f"the neighbour search ended at a recall of {recall:.3f}", stacklevel=3)
-    return links, recall
+            offers = offers.union(_offers(_leaves(nodes, descent, step), descent))
+
+
+def _link_counts(nodes: DataFrame, links: DataFrame, crowds: DataFrame, descent: Descent) -> DataFrame:
+    """For each node, the rows of the ``others`` that it links with: counted within its crowd, and listed beyond."""
+    ends = _both_ways(_outside(links, crowds))
+    listed = lookup_join(ends, nodes.selectExpr("node AS target", "copies"), "target", spread_by="source")
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / descent.tile).alias("parts"))
+    tiles = (
+        lookup_join(crowds, parts, "crowd", "inner", spread_by="node")
+        .join(nodes, "node")
+        .selectExpr("*", "pmod(node, parts) AS own", "explode(sequence(0L, parts - 1)) AS facing")
+        .withColumn("group", F.expr("xxhash64(crowd, least(own, facing), greatest(own, facing))"))
+        .selectExpr("group", "int(sign(own - facing)) AS side", "node", "copies", "vector")
+    )
+    in_tiles = partial(count_links, threshold=descent.threshold)
+    counted = _gathered(tiles).mapInArrow(in_tiles, "node bigint, others bigint")
+    return counted.union(listed.select("source", "copies")).groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) -> NearDuplicates:
@@ -190,12 +229,12 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
     rows = vectors.select("vec_id", node, space, F.col("embedding").alias("vector"))
     copies = rows.where("node IS NOT NULL").groupBy("node", "space", "vector")
     nodes = materialise(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "vectors")
-    links, recall = _descend(nodes.select("node", "space", "vector"), descent)
+    links, roots, crowds, recall = _descend(nodes.select("node", "space", "vector"), descent)
+    if recall < descent.min_recall:
+        warnings.warn(f"the neighbour search ended at a recall of {recall:.3f}", stacklevel=2)
 
-    weighed = lookup_join(_both_ways(links), nodes.selectExpr("node AS target", "copies"), "target", spread_by="source")
-    degrees = weighed.groupBy(F.col("source").alias("node")).agg(F.sum("copies").alias("others"))
-    counted = nodes.join(degrees, "node", "left").selectExpr("node", "first_id", "copies - 1 + nvl(others, 0) n_links")
-    named = name_components(counted, component_roots(links.select("source", "target")))
+    counted = nodes.join(_link_counts(nodes, links, crowds, descent), "node", "left")
+    named = name_components(counted.selectExpr("node", "first_id", "copies - 1 + nvl(others, 0) AS n_links"), roots)
     classes = (
         lookup_join(rows.select("vec_id", "node"), named, "node", spread_by="vec_id")
         .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component_id, vec_id) AS component_id")

@@ -1,5 +1,6 @@
 """The neighbour search against all pairs."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -55,12 +56,15 @@ def all_pairs(rows):
 
 def test_links_and_components_are_those_of_all_pairs(spark):
     rows = planted_rows() + odd_rows()
-    found = near_duplicate_vectors(with_clashes(small_table(spark, rows, SCHEMA)), Descent(leaf=48, min_recall=1.0))
+    descent = Descent(leaf=48, max_neighbours=100, tile=40, min_recall=1.0)
+    found = near_duplicate_vectors(with_clashes(small_table(spark, rows, SCHEMA)), descent)
     ids, links = [row[0] for row in rows], list(all_pairs(rows))
     counts = np.bincount([one for one, _ in links], minlength=len(rows)).tolist()
     named = zip(ids, counts, lowest_reachable(ids, links))
     assert_same_rows(found.classes.collect(), [(own, n, low, own == low is not None) for own, n, low in named])
-    assert found.recall == 1 and found.links.toArrow()["cosine"].to_numpy().min() >= 0.98
+    cosines = found.links.toArrow()["cosine"].to_numpy()
+    assert found.recall == 1 and cosines.min() >= 0.98
+    assert len(cosines) < math.comb(150, 2), "the tight crowd's pairs are counted, not listed"
 
 
 def test_the_descent_and_not_the_trees_completes_the_links_and_the_audit_notices(spark):
