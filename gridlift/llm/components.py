@@ -1,4 +1,4 @@
-"""Connected components of similarity links: contract each task's share, then let star steps join the shares."""
+"""Connected components of similarity links: collapse each task's share, then let star steps join the shares."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from gridlift.operators.components import as_stars
 from gridlift.operators.joins import lookup_join
 from gridlift.sources.storage import materialise
 
-# Links that one task contracts at a time.
+# Links that one task collapses at a time.
 TASK_LINKS = 1_000_000
 
 
@@ -32,7 +32,7 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"high": nodes[below], "low": nodes[parents[below]]})
 
 
-def _contract(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
@@ -47,8 +47,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From stored pairs of longs: each ``node`` that isn't the lowest of its component, with that ``root``."""
     limit = TASK_LINKS
     shares = links.repartition(max(1, math.ceil(links.count() / limit)))
-    contracted = shares.mapInArrow(lambda batches: _contract(batches, limit), "high bigint, low bigint")
-    return as_stars(materialise(contracted, "links")).toDF("node", "root")
+    collapsed = shares.mapInArrow(lambda batches: _collapse(batches, limit), "high bigint, low bigint")
+    return as_stars(materialise(collapsed, "links")).toDF("node", "root")
 
 
 def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def _frames(wrapper: Term) -> set[Term]:
 
 
 def _is_furniture(tags: list[str]) -> bool:
-    """Judge by markup. A ``main`` counts wherever it stands, and an article in another is a reader's comment."""
+    """Decide by markup. A ``main`` counts wherever it stands, and an article in another is a reader's comment."""
     inner = tags[tags.index("main") :] if "main" in tags else tags
     if any(tag.startswith(FURNITURE) for tag in inner) or inner.count("article") > 1:
         return True
@@ -81,9 +81,9 @@ class Reader:
         self.wrapper, self.frames = wrapper, _frames(wrapper)
         self.slots: dict[Term, _Slot] = {}
         self.merits: dict[Term, tuple[bool, bool, float]] = {}
-        self._survey((wrapper,), wrapper)
+        self._visit((wrapper,), wrapper)
 
-    def _survey(self, path: tuple[Term, ...], container: Term) -> None:
+    def _visit(self, path: tuple[Term, ...], container: Term) -> None:
         tags = [_tag(term).removeprefix(FURNITURE) if term in self.frames else _tag(term) for term in path]
         element, tag, open_to_text = path[-1], tags[-1], not _is_furniture(tags)
         if open_to_text and element is container:
@@ -92,7 +92,7 @@ class Reader:
             for term in group.terms.values():
                 if term.label != TEXT:
                     paragraphs = group.repeated and term.seen > element.seen and len(list(term.descendants())) == 2
-                    self._survey((*path, term), container if paragraphs or _tag(term) in _PROSE else term)
+                    self._visit((*path, term), container if paragraphs or _tag(term) in _PROSE else term)
                 elif open_to_text:
                     self._weigh(term, path, container)
 

@@ -1,4 +1,4 @@
-"""The pipeline's stages on the sample corpus with planted cases, each judged on what the stage before it kept."""
+"""The pipeline's stages on the sample corpus with planted cases, each tested on what the stage before it kept."""
 
 import shutil
 
