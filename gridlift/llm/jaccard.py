@@ -29,8 +29,8 @@ from gridlift.llm.texts import WHITE_SPACE, map_texts, offsets_of, ranges, split
 from gridlift.operators.joins import lookup_join, probe_of, tiled_join, with_crowd_sizes
 from gridlift.sources.storage import materialise
 
-# Leaders are chosen again, up to ``MAX_ELECTIONS`` times, while so many sets chose one that they don't link with.
-# Both numbers bear on the work alone: a set without a leader leads itself.
+# Leaders are chosen again, up to ``MAX_ELECTIONS`` times, while so many sets chose one that they don't link with and
+# choosing again places so many. Both numbers bear on the work alone: a set without a leader leads itself.
 CROWD = 256
 MAX_ELECTIONS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -115,17 +115,19 @@ def _compare(pairs: DataFrame, member: str, ranked: DataFrame, percent: int) ->
 
 
 def _elect(ranked: DataFrame, percent: int) -> DataFrame:
-    """The links from sets to the most central set that they share a list with."""
+    """The links from sets to the most central head of their lists, among the heads that positions don't rule out."""
     free, links = ranked, None
     for _ in range(MAX_ELECTIONS):
         postings = _prefixes(free, percent)
-        heads = postings.groupBy("shingle").agg(F.max(F.struct("central", "set_id")).alias("head"))
-        offers = lookup_join(postings, heads, "shingle", "inner", spread_by="set_id")
+        heads = postings.groupBy("shingle").agg(F.max(F.struct("central", "set_id", "size", "limit")).alias("head"))
+        listed = lookup_join(postings, heads, "shingle", "inner", spread_by="set_id")
+        offers = listed.where("limit >= head.size AND head.limit >= size")
         choices = offers.groupBy("set_id").agg(F.max("head")["set_id"].alias("leader")).where("set_id != leader")
         tried = _compare(choices, "set_id", ranked, percent)
         links = tried.where("linked") if links is None else links.union(tried.where("linked"))
         refused = tried.where("NOT linked")
-        if refused.groupBy("leader").count().where(F.col("count") >= CROWD).isEmpty():
+        fruitless = free is not ranked and tried.where("linked").count() < CROWD
+        if fruitless or refused.groupBy("leader").count().where(F.col("count") >= CROWD).isEmpty():
             break
         unsettled = refused.select("set_id").subtract(tried.select("leader"))
         free = materialise(ranked.join(unsettled, "set_id"), "ranked")
@@ -152,12 +154,11 @@ def _set_roots(ranked: DataFrame, percent: int) -> DataFrame:
     leaders = elected.selectExpr("leader AS set_id").distinct()
     followers = materialise(elected.join(leaders, "set_id", "left_anti"), "followers")
     weights = followers.groupBy("leader").agg(F.count("*").alias("weight"))
-    led = ranked.select("set_id").join(followers.select("set_id", "leader"), "set_id", "left")
-    members = materialise(led.withColumn("leader", F.coalesce("leader", "set_id")), "families")
-    families = lookup_join(members, weights, "leader", spread_by="set_id").fillna({"weight": 0})
-    postings = _prefixes(materialise(ranked.join(families, "set_id"), "families"), percent)
+    led = ranked.join(followers.select("set_id", "leader"), "set_id", "left")
+    led = led.withColumn("leader", F.coalesce("leader", "set_id"))
+    members = materialise(lookup_join(led, weights, "leader", spread_by="set_id").fillna({"weight": 0}), "families")
 
-    answers = _compare(family_candidates(postings, percent), "other", ranked, percent)
+    answers = _compare(family_candidates(_prefixes(members, percent), percent), "other", ranked, percent)
     between_leaders = elected.join(leaders, "set_id", "left_semi").select("leader", "set_id")
     direct = answers.where("linked").select("leader", "other_leader").union(between_leaders)
     joined = materialise(direct.union(direct.select("other_leader", "leader")).distinct(), "links")
@@ -165,7 +166,7 @@ def _set_roots(ranked: DataFrame, percent: int) -> DataFrame:
     derived = materialise(_derived_links(followers, undecided, percent).distinct(), "links")
 
     roots = component_roots(joined.union(derived)).toDF("leader", "root")
-    rooted = lookup_join(members, roots, "leader", spread_by="set_id")
+    rooted = lookup_join(members.select("set_id", "leader"), roots, "leader", spread_by="set_id")
     return rooted.selectExpr("set_id AS node", "coalesce(root, leader) AS root")
 
 
