@@ -109,6 +109,9 @@ def map_texts(text: Column | str, kind: pa.DataType, start: Callable[[], Callabl
         for texts in batches:
             for part in text_portions(texts):
                 yield function(texts[part])
+        # The worker outlives the task, and would otherwise keep the task's peak memory.
+        del function
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, Spark would evaluate the function once more for each filter on its result.
     return F.arrow_udf(apply, from_arrow_type(kind)).asNondeterministic()(text)
