@@ -7,6 +7,7 @@ and each distinct word is worked out once per task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -35,11 +36,15 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 class LanguageModel(NamedTuple):
-    """``log_probabilities`` has a row per piece, a last row for no piece, and a column per language."""
+    """``log_probabilities`` has a row per piece, a last row for no piece, and a column per language.
+
+    ``alphabet`` holds the letters of the texts that were learned from.
+    """
 
     vocabulary: Vocabulary
     languages: list[str]
     log_probabilities: np.ndarray
+    alphabet: str = ""
 
 
 def _words(texts: pa.Array) -> Words:
@@ -76,6 +81,11 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.vstack([logs, np.full((1, counts.shape[1]), -np.inf)]).astype(np.float32)
 
 
+def _alphabet(words: DataFrame) -> str:
+    letters = words.select(F.explode(F.regexp_extract_all("word", F.lit(r"\p{L}"), 0))).distinct()
+    return "".join(sorted(letter for (letter,) in collect_small(letters, sys.maxunicode, "letters")))
+
+
 def fit_languages(
     labelled: DataFrame, vocabulary: Vocabulary, sample_texts: int = 2000, max_word_bytes: int = 1024, passes: int = 3
 ) -> LanguageModel:
@@ -107,15 +117,18 @@ def fit_languages(
         counts = np.zeros((vocabulary.size, len(sizes)))
         counts[totals["piece"].to_numpy(), totals["language"].to_numpy()] = totals["uses"].to_numpy()
         model = model._replace(log_probabilities=_log_probabilities(counts))
-    return model
+    return model._replace(alphabet=_alphabet(words))
 
 
 def _word_scores(words: pa.Array, model: LanguageModel) -> pa.Array:
+    """Per word: its letters, those of them that the model has never met, and its log likelihood in each language."""
     width = len(model.languages)
-    scores = np.empty((len(words), width))
+    scores = np.empty((len(words), 2 + width))
+    strange = pc.replace_substring_regex(words, f"[ {model.alphabet}]+", "")
+    scores[:, 0], scores[:, 1] = (pc.count_substring_regex(own, r"\pL").to_numpy() for own in (words, strange))
     for part in text_portions(words, _LATTICE_CELLS // width):
-        scores[part] = Lattice(model.vocabulary, words[part]).log_likelihoods(model.log_probabilities)
-    return pa.FixedSizeListArray.from_arrays(scores.ravel(), width)
+        scores[part, 2:] = Lattice(model.vocabulary, words[part]).log_likelihoods(model.log_probabilities)
+    return pa.FixedSizeListArray.from_arrays(scores.ravel(), 2 + width)
 
 
 def _classifier(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
@@ -123,19 +136,23 @@ def _classifier(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
 
     def classify(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        scores = memo(words.distinct).flatten().to_numpy().reshape(-1, len(names))
+        scores = memo(words.distinct).flatten().to_numpy().reshape(-1, 2 + len(names))
         owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        totals = np.array([np.bincount(owners, own.take(words.codes), len(texts)) for own in scores.T])
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        sums = np.array([np.bincount(owners, own.take(words.codes), len(texts)) for own in scores.T])
+        letters, strange, totals = sums[0], sums[1], sums[2:]
+        score = (1 - strange / np.maximum(letters, 1)) / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         readable = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pc.if_else(readable, names.take(totals.argmax(axis=0)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(readable, posterior, 0.0)], type=_PREDICTION)
+        return pa.StructArray.from_arrays([best, pc.if_else(readable, score, 0.0)], type=_PREDICTION)
 
     return classify
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior at even odds.
+    """Add ``lang_pred``, the likeliest language of the whole ``text``, and its ``score`` from 0 to 1.
+
+    The score is the language's posterior at even odds, times the share of the text's letters that are in the model's
+    alphabet. A text in a script that was never learned is thus not mistaken for the least unlikely known language.
 
     Words are runs of ASCII letters and of characters beyond ASCII, in lower case. A text that is null or has no
     letter gets ``und`` and 0, as does every text if the model knows no language. A tie goes to the language that

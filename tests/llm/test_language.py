@@ -75,6 +75,13 @@ def test_the_filter_keeps_wanted_languages_unchanged(spark, model):
     assert rows_of(keep_languages(docs, model, ["x"])) == rows_of(docs.where("doc_id = 1"))
 
 
+def test_a_script_that_was_never_learned_scores_nothing_and_is_filtered_out(spark, model):
+    docs = documents(spark, [(1, "这是 一个 句子 " * 50), (2, "это просто текст aaa"), (3, "aaa aaa aaa я")])
+    scores = dict(identify_languages(docs, model).select("doc_id", "score").collect())
+    assert model.alphabet == "ab" and scores == pytest.approx({1: 0, 2: 3 / 17, 3: 0.9}, abs=0.01)
+    assert [row.doc_id for row in keep_languages(docs, model).collect()] == [3]
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     ignorant = fit_languages(small_table(spark, [], "lang string, text string"), Vocabulary(PIECES), passes=1)
