@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,19 @@ from gridlift.sources.storage import materialise
 CROWD = 256
 MAX_ELECTIONS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A member's overlap with an answer, from the leader's overlap with it and how each of the two differs from the leader.
+_DERIVED_OVERLAP = "overlap + size(array_intersect(added, extra)) - size(array_except(removed, missing))"
+
+
+class SimilarPairs(NamedTuple):
+    """``members`` has a row per document: ``doc_id``, ``n_shingles`` and the ``set_id`` that it shares with its copies.
+
+    ``pairs`` has a row per link between different sets: ``set_id``, the higher ``other_set_id``, their ``overlap`` in
+    shingles and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def _shingle(texts: pa.Array, width: int) -> pa.Array:
@@ -134,22 +148,20 @@ def _elect(ranked: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def _derived_links(followers: DataFrame, answers: DataFrame, percent: int) -> DataFrame:
-    """The answers that fall short of their leader but link with one of its followers."""
+def _derived_links(members: DataFrame, answers: DataFrame, percent: int, how: str) -> DataFrame:
+    """Join a leader's answers to the members of its family that they link with. The leader is the ``signature``."""
     asked = answers.selectExpr(
         "leader AS signature", "other", "other_leader", "overlap", "size AS other_size", "added AS extra",
         "removed AS missing",
     )
-    asking = followers.selectExpr("leader AS signature", "set_id", "size", "added", "removed")
+    asking = members.selectExpr("leader AS signature", "set_id", "size", "added", "removed")
     at_best = "overlap + least(size(added), size(extra)) - greatest(size(removed) - size(missing), 0)"
-    exactly = "overlap + size(array_intersect(added, extra)) - size(array_except(removed, missing))"
-    condition = " AND ".join(_links(overlap, "size", "other_size", percent) for overlap in (at_best, exactly))
-    found = tiled_join(*with_crowd_sizes(asked, asking), ("other", "set_id"), F.expr(condition), how="left_semi")
-    return found.select("signature", "other_leader")
+    condition = " AND ".join(_links(overlap, "size", "other_size", percent) for overlap in (at_best, _DERIVED_OVERLAP))
+    return tiled_join(*with_crowd_sizes(asked, asking), ("other", "set_id"), F.expr(condition), how)
 
 
-def _set_roots(ranked: DataFrame, percent: int) -> DataFrame:
-    """Name, as ``node`` and ``root``, one set of each component. Families that are joined already aren't compared."""
+def _families(ranked: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The followers, the links that the election found between leaders, and the answers to the leaders' probes."""
     elected = _elect(ranked, percent)
     leaders = elected.selectExpr("leader AS set_id").distinct()
     followers = materialise(elected.join(leaders, "set_id", "left_anti"), "followers")
@@ -159,18 +171,39 @@ def _set_roots(ranked: DataFrame, percent: int) -> DataFrame:
     members = materialise(lookup_join(led, weights, "leader", spread_by="set_id").fillna({"weight": 0}), "families")
 
     answers = _compare(family_candidates(_prefixes(members, percent), percent), "other", ranked, percent)
-    between_leaders = elected.join(leaders, "set_id", "left_semi").select("leader", "set_id")
+    return followers, elected.join(leaders, "set_id", "left_semi").select("leader", "set_id"), answers
+
+
+def _set_roots(ranked: DataFrame, percent: int) -> DataFrame:
+    """Name, as ``node`` and ``root``, one set of each component. Families that are joined already aren't compared."""
+    followers, between_leaders, answers = _families(ranked, percent)
     direct = answers.where("linked").select("leader", "other_leader").union(between_leaders)
     joined = materialise(direct.union(direct.select("other_leader", "leader")).distinct(), "links")
     undecided = lookup_join(answers, joined, ["leader", "other_leader"], "left_anti", spread_by="other")
-    derived = materialise(_derived_links(followers, undecided, percent).distinct(), "links")
-
-    roots = component_roots(joined.union(derived)).toDF("leader", "root")
-    rooted = lookup_join(members.select("set_id", "leader"), roots, "leader", spread_by="set_id")
-    return rooted.selectExpr("set_id AS node", "coalesce(root, leader) AS root")
+    derived = _derived_links(followers, undecided, percent, "left_semi").select("signature", "other_leader")
+
+    roots = component_roots(joined.union(materialise(derived.distinct(), "links")))
+    led = lookup_join(followers.select("set_id", "leader"), roots.toDF("leader", "root"), "leader", spread_by="set_id")
+    return roots.union(led.selectExpr("set_id", "coalesce(root, leader)"))
+
+
+def _set_pairs(ranked: DataFrame, percent: int) -> DataFrame:
+    """Every link once. A leader is a member without differences, and its own followers are among its answers."""
+    followers, _, answers = _families(ranked, percent)
+    same = F.array().cast("array<bigint>")
+    leaders = ranked.join(followers, "set_id", "left_anti").select("set_id", "set_id", "size", same, same)
+    members = followers.select("leader", "set_id", "size", "added", "removed").union(leaders)
+    own = followers.selectExpr("* EXCEPT (set_id)", "set_id AS other", "leader AS other_leader")
+    found = _derived_links(members, answers.unionByName(own), percent, "inner")
+    once = found.where("signature != other_leader OR set_id = signature OR set_id < other")
+    return once.withColumn("overlap", F.expr(_DERIVED_OVERLAP).cast("long")).selectExpr(
+        "least(set_id, other) AS set_id", "greatest(set_id, other) AS other_set_id", "overlap",
+        "overlap / (size + other_size - overlap) AS similarity",
+    )
 
 
-def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _prepare(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set, the distinct sets, and, with their shingles ranked, those of them that might link."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word at least, and the similarity is a percentage above 0")
     plain = docs.select("doc_id", "text")
@@ -181,7 +214,11 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     hopeful = bounded.where(f"100 * (size - coalesce(private, 0)) >= {percent} * size").select("row_key")
     chosen = _sets(join_documents(plain, row_key(), hopeful, "left_semi"), width)
     ranked = _rank(materialise(chosen.select("set_id", "size", "shingles").distinct(), "shingles"), percent)
+    return members, distinct, ranked
+
 
+def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    members, distinct, ranked = _prepare(docs, width, percent)
     named = name_components(distinct.selectExpr("set_id AS node", "first_id"), _set_roots(ranked, percent))
     classes = lookup_join(members, named.toDF("set_id", "component_id"), "set_id", spread_by="row_key")
     return classes.selectExpr(
@@ -203,6 +240,18 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     return _classes(docs, width, percent).drop("row_key")
 
 
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> SimilarPairs:
+    """The links behind ``similarity_classes``, with their exact similarity; the odd cases are the same.
+
+    Copies share a set and aren't expanded into pairs, but no link between different sets is left out. The result is
+    as large as those links are many, so take the classes where only the groups matter. A text without words has a
+    null ``set_id``.
+    """
+    members, _, ranked = _prepare(docs, width, percent)
+    named = members.selectExpr("doc_id", "size AS n_shingles", "if(size > 0, set_id, NULL) AS set_id")
+    return SimilarPairs(named, _set_pairs(ranked, percent))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep, unchanged, the row with the lowest id of each of the ``similarity_classes``.
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from gridlift.llm import jaccard, jobs, skipping
-from gridlift.llm.jaccard import drop_near_duplicates, similarity_classes
+from gridlift.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from gridlift.operators import joins
 from tests.llm.support import (
     LONG_TEXT,
@@ -22,16 +22,21 @@ from tests.llm.support import (
 from tests.support import assert_same_rows
 
 
-def all_pairs(rows, width, percent):
+def sets_and_links(rows, width, percent):
+    """Each row's shingles, and the overlap and similarity of all linked pairs of rows, by their places."""
     sets = []
     for _, text in rows:
         own = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
         sets.append({tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, min(len(own), 1)))})
-    links = [
-        (one, other)
+    return sets, {
+        (one, other): (common, common / (len(a) + len(b) - common))
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common)
-    ]
+    }
+
+
+def all_pairs(rows, width, percent):
+    sets, links = sets_and_links(rows, width, percent)
     ids = [doc_id for doc_id, _ in rows]
     return list(zip(ids, map(len, sets), lowest_reachable(ids, links)))
 
@@ -72,6 +77,17 @@ def test_tiles_and_further_elections_change_nothing(spark, monkeypatch, width, p
     assert_same_rows(found.collect(), all_pairs(rows, width, percent))
 
 
+def test_every_link_between_different_sets_is_listed_once_with_its_similarity(spark):
+    texts = drifting_texts(random.Random(3))
+    rows = list(enumerate([*texts, texts[0].upper(), *(text for _, text in ODD_ROWS)]))
+    found, (sets, links) = similar_pairs(documents(spark, rows)), sets_and_links(rows, 5, 75)
+    names = dict(found.members.select("doc_id", "set_id").collect())
+    assert [names[doc_id] is None for doc_id, _ in rows] == [not own for own in sets]
+    expected = {(*sorted((names[a], names[b])), *measures) for (a, b), measures in links.items() if sets[a] != sets[b]}
+    assert len(expected) > len(rows)
+    assert_same_rows(found.pairs.collect(), expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(100, 1)
     docs = documents(spark, [*ODD_ROWS, (3, text), (1, f"{text} end"), (2, text.upper()), (None, text)])
