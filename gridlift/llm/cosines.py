@@ -81,15 +81,18 @@ def count_links(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator
         yield pa.record_batch({"node": own.ravel(), "others": ((cosines >= threshold) @ copies[:, :, None]).ravel()})
 
 
-def exact_links(batches: Iterable[pa.RecordBatch], queries: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Every (``query``, ``node``) of the same ``space`` at the threshold, by brute force in blocks."""
+def count_true_links(
+    batches: Iterable[pa.RecordBatch], queries: pa.Table, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """For each query, the ``copies`` of the task's other nodes in its ``space`` that it links with, by brute force."""
     asking, spaces = queries["node"].to_numpy(), queries["space"].to_numpy()
-    vectors = queries["vector"].combine_chunks()
+    vectors, totals = queries["vector"].combine_chunks(), np.zeros(len(queries), np.int64)
     for batch in batches:
-        nodes, own_spaces = batch["node"].to_numpy(), batch["space"].to_numpy()
+        nodes, own_spaces, copies = (batch[name].to_numpy() for name in ("node", "space", "copies"))
         for space in np.intersect1d(spaces, own_spaces):
             asked, rows = np.flatnonzero(spaces == space), np.flatnonzero(own_spaces == space)
             directions, step = unit_vectors(vectors, asked), max(1, _CELLS // len(asked))
             for block in np.split(rows, range(step, len(rows), step)):
-                query, row = np.nonzero(directions @ unit_vectors(batch["vector"], block).T >= threshold)
-                yield pa.record_batch({"query": asking[asked[query]], "node": nodes[block[row]]})
+                near = directions @ unit_vectors(batch["vector"], block).T >= threshold
+                totals[asked] += (near & (asking[asked, None] != nodes[block])) @ copies[block]
+    yield pa.record_batch({"node": asking[totals > 0], "expected": totals[totals > 0]})

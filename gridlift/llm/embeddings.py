@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlift.llm.components import component_roots, name_components
-from gridlift.llm.cosines import count_links, exact_links, offer_neighbours, projection_codes
+from gridlift.llm.cosines import count_links, count_true_links, offer_neighbours, projection_codes
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.sizing import shuffle_partitions
 from gridlift.sources.storage import materialise
@@ -152,26 +152,26 @@ def _outside(links: DataFrame, crowds: DataFrame) -> DataFrame:
 
 
 def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """All true links of a bounded number of vectors. Nodes are hashes, so the lowest are a random choice."""
+    """The number of links that is ``expected`` for each of a bounded, random choice of vectors, where it has any."""
     queries = nodes.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.audit_vectors).toArrow()
-    search = partial(exact_links, queries=queries, threshold=descent.threshold)
-    pairs = nodes.mapInArrow(search, "query bigint, node bigint").where("query != node")
-    return materialise(pairs.selectExpr("query", "least(query, node) source", "greatest(query, node) target"), "audit")
+    search = partial(count_true_links, queries=queries, threshold=descent.threshold)
+    counts = nodes.mapInArrow(search, "node bigint, expected bigint")
+    return materialise(counts.groupBy("node").agg(F.sum("expected").alias("expected")), "audit")
 
 
-def _recall(truth: DataFrame, links: DataFrame, crowds: DataFrame) -> float:
-    missed = _outside(truth, crowds).join(links, ["source", "target"], "left_anti")
-    marked = truth.selectExpr("query", "false AS missed").union(missed.selectExpr("query", "true"))
-    shares = marked.groupBy("query").agg(F.expr("1 - count_if(missed) / count_if(NOT missed) AS share"))
+def _recall(truth: DataFrame, counts: DataFrame) -> float:
+    """No link that is found is false, so comparing their numbers is as good as comparing the links."""
+    shares = truth.join(counts, "node", "left").selectExpr("least(nvl(others, 0) / expected, 1D) AS share")
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, DataFrame, float]:
-    """The links (``source`` below ``target``), their components' roots, the crowds and the recall.
+def _descend(distinct: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """The links (``source`` below ``target``), their components' roots, their counts and the recall.
 
     Every step is stored before the next. The crowded nodes of one component are one crowd.
     """
-    truth, offers = _audit(nodes, descent), _offers(_leaves(nodes, descent, 0), descent)
+    nodes = distinct.drop("copies")
+    truth, offers = _audit(distinct, descent), _offers(_leaves(nodes, descent, 0), descent)
     nearest, links, crowded = None, None, nodes.select("node").limit(0)
     for step in count():
         offers = materialise(offers, "offers")
@@ -186,9 +186,10 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
             roots = component_roots(links.select("source", "target"))
             rooted = crowded.join(roots, "node", "left")
             crowds = materialise(rooted.selectExpr("node", "nvl(root, node) AS crowd"), "crowds")
-            recall = _recall(truth, links, crowds)
+            counts = materialise(_link_counts(distinct, links, crowds, descent), "counts")
+            recall = _recall(truth, counts)
             if recall >= descent.min_recall or step == descent.max_steps:
-                return links, roots, crowds, recall
+                return links, roots, counts, recall
         nearest = _stored_pairs(_best(_with_older(offers, nearest), "source", "target", descent.neighbours), "lists")
         offers, crowded = _step(nodes, nearest, links, descent)
         if settled:
@@ -229,11 +230,11 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
     rows = vectors.select("vec_id", node, space, F.col("embedding").alias("vector"))
     copies = rows.where("node IS NOT NULL").groupBy("node", "space", "vector")
     nodes = materialise(copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "vectors")
-    links, roots, crowds, recall = _descend(nodes.select("node", "space", "vector"), descent)
+    links, roots, counts, recall = _descend(nodes.drop("first_id"), descent)
     if recall < descent.min_recall:
         warnings.warn(f"the neighbour search ended at a recall of {recall:.3f}", stacklevel=2)
 
-    counted = nodes.join(_link_counts(nodes, links, crowds, descent), "node", "left")
+    counted = nodes.join(counts, "node", "left")
     named = name_components(counted.selectExpr("node", "first_id", "copies - 1 + nvl(others, 0) AS n_links"), roots)
     classes = (
         lookup_join(rows.select("vec_id", "node"), named, "node", spread_by="vec_id")
