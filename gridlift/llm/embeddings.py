@@ -6,7 +6,7 @@ reaches the threshold; it then grows to hold every link, and the grown lists of
 of its vectors. A brute-force audit measures the recall, and the search goes on until it is high and links stop coming.
 
 Lists don't grow without end. In a *crowd*, a dense region beyond that bound, the descent only keeps enough links to
-connect it. Its members' links are then counted exactly, tile by tile, without ever being listed.
+connect it. Its members' links are then counted exactly, without ever being listed (``crowds``).
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlift.llm.components import component_roots, name_components
-from gridlift.llm.cosines import count_links, count_true_links, offer_neighbours, projection_codes
+from gridlift.llm.cosines import count_true_links, offer_neighbours, projection_codes
+from gridlift.llm.crowds import crowd_link_counts
 from gridlift.operators.joins import lookup_join
 from gridlift.operators.sizing import shuffle_partitions
 from gridlift.sources.storage import materialise
@@ -200,17 +201,11 @@ def _link_counts(nodes: DataFrame, links: DataFrame, crowds: DataFrame, descent:
     """For each node, the rows of the ``others`` that it links with: counted within its crowd, and listed beyond."""
     ends = _both_ways(_outside(links, crowds))
     listed = lookup_join(ends, nodes.selectExpr("node AS target", "copies"), "target", spread_by="source")
-    parts = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / descent.tile).alias("parts"))
-    tiles = (
-        lookup_join(crowds, parts, "crowd", "inner", spread_by="node")
-        .join(nodes, "node")
-        .selectExpr("*", "pmod(node, parts) AS own", "explode(sequence(0L, parts - 1)) AS facing")
-        .withColumn("group", F.expr("xxhash64(crowd, least(own, facing), greatest(own, facing))"))
-        .selectExpr("group", "int(sign(own - facing)) AS side", "node", "copies", "vector")
-    )
-    in_tiles = partial(count_links, threshold=descent.threshold)
-    counted = _gathered(tiles).mapInArrow(in_tiles, "node bigint, others bigint")
-    return counted.union(listed.select("source", "copies")).groupBy("node").agg(F.sum("others").alias("others"))
+    counts = listed.selectExpr("source AS node", "copies AS others")
+    if not crowds.isEmpty():
+        members = crowds.join(nodes.drop("space"), "node")
+        counts = counts.union(crowd_link_counts(members, descent.threshold, descent.tile))
+    return counts.groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) -> NearDuplicates:

@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from gridlift.llm.crowds import crowd_link_counts
 from gridlift.llm.embeddings import Descent, near_duplicate_vectors
 from gridlift.sources.tables import small_table
 from tests.llm.support import lowest_reachable, with_clashes
@@ -76,6 +77,21 @@ def test_the_descent_and_not_the_trees_completes_the_links_and_the_audit_notices
     assert {row.n_links for row in near_duplicate_vectors(vectors, weak).classes.collect()} == {119}
 
 
+def test_a_tight_crowd_is_counted_without_tiles_and_looser_ones_stay_exact(spark):
+    chance, rows, expected = np.random.default_rng(2), [], []
+    for crowd, noise in enumerate((0.01, 0.1, 0.2)):
+        vectors, copies = chance.normal(1, noise, (300, 8)), chance.integers(1, 4, 300)
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        expected += ((units @ units.T >= 0.98) @ copies - copies).tolist()
+        scaled = (vectors * 10.0 ** chance.integers(-200, 200, (300, 1))).tolist()
+        rows += [(crowd, 300 * crowd + at, int(copies[at]), scaled[at]) for at in range(300)]
+    members = small_table(spark, rows, "crowd bigint, node bigint, copies bigint, vector array<double>")
+    counts = crowd_link_counts(members, 0.98, tile=16).toPandas().groupby("node").others
+    assert counts.sum().tolist() == expected
+    tiles = counts.size().to_numpy().reshape(3, 300) - 1
+    assert tiles[0].max() == 0 < tiles[1].mean() < tiles[2].mean()
+
+
 def test_an_empty_table(spark):
     found = near_duplicate_vectors(small_table(spark, [], SCHEMA))
     assert found.classes.isEmpty() and found.recall == 1
