@@ -25,8 +25,8 @@ TOKEN_SHARE = 0.8
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one language, as learned from the ``lang`` labels.
 
-    Texts that are null or have no letter go, and so does everything if no document has a label. A document's own
-    label, which may be null, doesn't decide; repeated rows stay or go together.
+    Texts that are null, have no letter or are mostly in a script that no labelled text has go, and so does everything
+    if no document has a label. A document's own label, null or not, doesn't decide; repeated rows stay or go together.
     """
     return keep_languages(docs, learn_languages(docs))
 
