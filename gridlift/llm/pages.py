@@ -2,11 +2,13 @@
 
 Each task aligns the pages that it reads, and the tasks' wrappers are aligned with each other in two steps, so a large
 host costs one wrapper per task. What the wrapper learned about its slots then says which of them hold the article.
+A wrapper that is too large for one task is kept as a table of terms instead, and gives the same texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -14,14 +16,16 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridlift.llm.excerpts import Excerpt, TermTable, map_rows, page_digest
 from gridlift.llm.markup import FURNITURE, HEADINGS, TEXT, Node, read_page
 from gridlift.llm.texts import text_portions
 from gridlift.llm.wrappers import Term, align, from_json, match, to_json, wrapper_of
 from gridlift.operators.joins import lookup_join
 from gridlift.sources.storage import materialise
 
-# A host whose wrapper would need more terms has no common template; its pages are read by their own wrappers.
+# A wrapper of up to this many terms is held in one piece. The bound decides the plan alone, never a text.
 MAX_TERMS = 20_000
 # Wrappers of up to this many characters in all are sent to every task. More are shuffled to the pages.
 BROADCAST_CHARS = 8 << 20
@@ -44,20 +48,36 @@ class _Slot(NamedTuple):
     title: bool
 
 
+class _Extent(NamedTuple):
+    """Sums over a term and all below it. ``own_text`` counts the characters that are neither links nor template."""
+
+    terms: int = 0
+    own_text: int = 0
+    titles: int = 0
+    paragraphs: int = 0
+
+
 def _tag(term: Term) -> str:
     return term.label.partition(">")[0].partition(".")[0]
 
 
-def _own_text(element: Term) -> int:
-    """The characters under an element that are neither links nor part of the template."""
-    return sum(term.chars - term.linked for term in element.descendants() if not term.is_template)
+def _extents(wrapper: Term, counted: Container[Term] | None = None) -> dict[Term, _Extent]:
+    """The extent of each term, made up of the ``counted`` terms (all by default)."""
+    extents = {}
+    for term in reversed(list(wrapper.descendants())):
+        own, tag = _Extent(), _tag(term)
+        if counted is None or term in counted:
+            own = _Extent(1, 0 if term.is_template else term.chars - term.linked, tag == "h1", tag == "p")
+        below = (extents[child] for group in term.groups for child in group.terms.values())
+        extents[term] = _Extent(*map(sum, zip(own, *below)))
+    return extents
 
 
-def _frames(wrapper: Term) -> set[Term]:
+def _frames(wrapper: Term, extents: Mapping[Term, _Extent]) -> set[Term]:
     """The elements that are named like furniture but hold the title, paragraphs and most of the pages' own text."""
-    named = (term for term in wrapper.descendants() if term.label.startswith(FURNITURE))
-    titled = (term for term in named if {"h1", "p"} <= set(map(_tag, term.descendants())))
-    return {term for term in titled if 2 * _own_text(term) > _own_text(wrapper)}
+    named = (term for term in extents if term.label.startswith(FURNITURE))
+    titled = (term for term in named if extents[term].titles and extents[term].paragraphs)
+    return {term for term in titled if 2 * extents[term].own_text > extents[wrapper].own_text}
 
 
 def _is_furniture(tags: list[str]) -> bool:
@@ -75,23 +95,32 @@ class Reader:
 
     Slots in furniture, menus and the site's fixed texts are ruled out. Among the elements that a page has, the article
     is its ``article`` or ``main``, or else the one that holds the most running text on the host's average page.
+    An excerpt comes with the ``extents`` and ``masses`` that its terms have in the whole wrapper.
     """
 
-    def __init__(self, wrapper: Term):
-        self.wrapper, self.frames = wrapper, _frames(wrapper)
+    def __init__(
+        self, wrapper: Term, extents: Mapping[Term, _Extent] | None = None, masses: Mapping[Term, int] | None = None
+    ):
+        self.wrapper, self.extents = wrapper, extents or _extents(wrapper)
+        self.frames = _frames(wrapper, self.extents)
         self.slots: dict[Term, _Slot] = {}
-        self.merits: dict[Term, tuple[bool, bool, float]] = {}
+        self.containers: dict[Term, str] = {}
         self._visit((wrapper,), wrapper)
+        masses = masses or self.masses(self.slots)
+        self.merits: dict[Term, tuple[bool, bool, float]] = {}
+        for term in (*self.containers, *masses):
+            tag = self.containers.get(term)
+            self.merits[term] = (tag == "article", tag == "main", masses[term] / term.seen)
 
     def _visit(self, path: tuple[Term, ...], container: Term) -> None:
         tags = [_tag(term).removeprefix(FURNITURE) if term in self.frames else _tag(term) for term in path]
         element, tag, open_to_text = path[-1], tags[-1], not _is_furniture(tags)
         if open_to_text and element is container:
-            self.merits[element] = (tag == "article", tag == "main", 0.0)
+            self.containers[element] = tag
         for group in element.groups:
             for term in group.terms.values():
                 if term.label != TEXT:
-                    paragraphs = group.repeated and term.seen > element.seen and len(list(term.descendants())) == 2
+                    paragraphs = group.repeated and term.seen > element.seen and self.extents[term].terms == 2
                     self._visit((*path, term), container if paragraphs or _tag(term) in _PROSE else term)
                 elif open_to_text:
                     self._weigh(term, path, container)
@@ -103,10 +132,16 @@ class Reader:
         if slot.is_template and path[-1].label not in _PROSE | _CELLS | {"article", "main"}:
             return
         self.slots[slot] = _Slot(path, container, tag == "h1" and not slot.is_template)
-        for holder in path:
-            is_article, is_main, mass = self.merits.get(holder, (False, False, 0.0))
-            if not slot.is_template and (holder is container or is_article):
-                self.merits[holder] = (is_article, is_main, mass + (slot.chars - slot.linked) / holder.seen)
+
+    def masses(self, counted: Container[Term]) -> Counter[Term]:
+        """The characters of running text that each element holds in the ``counted`` slots."""
+        masses = Counter()
+        for term, slot in self.slots.items():
+            if term in counted and not term.is_template:
+                for holder in slot.path:
+                    if holder is slot.container or self.containers.get(holder) == "article":
+                        masses[holder] += term.chars - term.linked
+        return masses
 
     def read(self, page: Node) -> str | None:
         """The article's blocks, joined by spaces; ``None`` if the wrapper doesn't match the page."""
@@ -168,7 +203,10 @@ def _align_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table with the ``wrapper`` (JSON) of each ``host`` of some pages (``url``, ``html``)."""
+    """A stored table with the ``wrapper`` (JSON) of each ``host`` of some pages (``url``, ``html``).
+
+    It is null where it has over ``MAX_TERMS`` terms, which tells ``extract_main_text`` to infer it as a table.
+    """
     schema = "host string, wrapper string"
     hosted = pages.select(host_of("url").alias("host"), "html").where("host != '' AND html IS NOT NULL")
     wrappers = hosted.mapInArrow(_align_pages, schema)
@@ -176,7 +214,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         # What a task puts together depends on the rows it met, so a repeated task must not meet other ones.
         dealt = materialise(wrappers, "wrappers").repartition(*keys)
         wrappers = dealt.sortWithinPartitions("host").mapInArrow(_align_wrappers, schema)
-    return materialise(wrappers.dropna(), "wrappers")
+    return materialise(wrappers, "wrappers")
 
 
 def _extract(batches: Iterable[pa.RecordBatch], wrappers: dict[str, str]) -> Iterator[pa.RecordBatch]:
@@ -208,12 +246,43 @@ def _after_their_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
     return both.repartition("host", "salt").sortWithinPartitions("host", F.isnull("wrapper"))
 
 
+def _read_by_wrappers(hosted: DataFrame, wrappers: DataFrame, schema: StructType) -> DataFrame:
+    if (wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0) <= BROADCAST_CHARS:
+        rows, known = hosted.withColumn("wrapper", F.lit(None).cast("string")), dict(wrappers.collect())
+    else:
+        rows, known = _after_their_wrappers(hosted, wrappers), {}
+    return rows.mapInArrow(partial(_extract, wrappers=known), schema)
+
+
+def _read_by_excerpts(hosted: DataFrame, schema: StructType) -> DataFrame:
+    """Let Spark sum up all that a reader asks of a whole wrapper, and read each page by its excerpt."""
+
+    def extents(excerpt: Excerpt) -> dict[Term, _Extent]:
+        return {term: _Extent(*map(row.get, _Extent._fields)) for term, row in excerpt.rows.items()}
+
+    def weigh(excerpt: Excerpt) -> dict[Term, list[int]]:
+        masses = Reader(excerpt.wrapper, extents(excerpt)).masses(excerpt.counted)
+        return {term: [mass] for term, mass in masses.items()}
+
+    def read(page_id: object, url: str, html: str | None, listed: list[dict] | None) -> list[tuple]:
+        if html is None:
+            return [(page_id, url, "")]
+        excerpt = Excerpt(listed)
+        masses = {term: row["mass"] for term, row in excerpt.rows.items()}
+        return [(page_id, url, Reader(excerpt.wrapper, extents(excerpt), masses).read(read_page(html)))]
+
+    table = TermTable.infer(hosted).with_sums(_Extent._fields, lambda own: _extents(own.wrapper, own.counted))
+    excerpts = materialise(table.with_sums(["mass"], weigh).excerpts(), "excerpts")
+    rows = lookup_join(hosted.withColumn("page", page_digest()), excerpts, "page", spread_by="page_id")
+    return map_rows(rows.select("page_id", "url", "html", "excerpt"), read, schema)
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """From pages (``page_id``, ``url``, ``html``) to ``page_id``, ``url`` and the ``text`` of their articles.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space. ``wrappers``
     may come from ``infer_wrappers`` on an earlier crawl. A page that has no host, or that its host's wrapper doesn't
-    match, is read by a wrapper of its own.
+    match, is read by a wrapper of its own. A wrapper that is null there is inferred from the pages given here.
 
     Null or empty HTML, and a page without an article, give the empty text. Long pages are read whole. Copies of a page
     don't make its text look like the template. Of two elements with the same merit the first is the article. Every
@@ -223,8 +292,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema.toNullable()
-    if (wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0) <= BROADCAST_CHARS:
-        rows, known = hosted.withColumn("wrapper", F.lit(None).cast("string")), dict(wrappers.collect())
-    else:
-        rows, known = _after_their_wrappers(hosted, wrappers), {}
-    return rows.mapInArrow(partial(_extract, wrappers=known), schema)
+    large = wrappers.where("wrapper IS NULL").select("host")
+    if large.isEmpty():
+        return _read_by_wrappers(hosted, wrappers, schema)
+    large = materialise(large, "hosts")
+    theirs, others = (lookup_join(hosted, large, "host", how, spread_by="url") for how in ("left_semi", "left_anti"))
+    return _read_by_wrappers(others, wrappers.dropna(), schema).union(_read_by_excerpts(theirs, schema))

@@ -1,6 +1,7 @@
 """Wrappers and articles, on made-up pages whose main text is known."""
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -101,6 +102,44 @@ def test_the_template_of_a_host_is_learned_and_odd_rows_are_kept(spark, monkeypa
     assert_same_rows(extract_main_text(table).collect(), [(*case[:2], case[3]) for case in cases])
 
 
+def page_with_ids(number, paragraphs):
+    """A page whose paragraphs have ids of their own, under a long notice that only other pages show to be fixed."""
+    letters = str.maketrans("0123456789", "qwxzjkvbfg")
+    texts = {f"{number}y{at}".translate(letters): f"text {number} {at}" for at in range(paragraphs)}
+    body = "".join(f"<p id={name}>{text}</p>" for name, text in texts.items())
+    source = f"<div class=a><p>{'the same notice ' * 200}</div><div class=b>{body}<div class=c>Print this</div></div>"
+    return source, " ".join(texts.values())
+
+
+def test_a_host_gives_the_same_texts_on_both_sides_of_the_bound(spark):
+    sizes = {"few": [100] * 5, "many": [100] * (pages.MAX_TERMS // 190), "huge": [3] * 4 + [pages.MAX_TERMS // 2]}
+    cases = [
+        (number, f"http://{host}.example/{number}", *page_with_ids(number, paragraphs))
+        for host, own in sizes.items()
+        for number, paragraphs in enumerate(own)
+    ]
+    table = small_table(spark, [case[:3] for case in cases], SCHEMA).repartition(4)
+    wrappers = infer_wrappers(table)
+    assert_same_rows(extract_main_text(table, wrappers).collect(), [(*case[:2], case[3]) for case in cases])
+    assert {row.host for row in wrappers.collect() if row.wrapper is None} == {"many.example", "huge.example"}
+
+
+def test_the_bound_changes_no_text(spark, monkeypatch):
+    # Made-up tag soup, with a start that a host's pages share.
+    tokens = """<p>,</p>,<div>,</div>,</div>,<div id=a>,<div id=b>,<div id=sidebar>,<h1>,</h1>,<header>,</header>,<ul>,
+        <li>,<td>,<article>,</article>,<main>,</main>,<a>,</a>,x,yy,zzz,some words,some more words""".split(",")
+    chance, sources = random.Random(0), [("site", unmarked_page(number)[0]) for number in range(24)]
+    for host in range(200):
+        start = "".join(chance.choices(tokens, k=12))
+        own = [start + "".join(chance.choices(tokens, k=chance.randrange(40))) for _ in range(8)]
+        sources += [(host, source) for source in chance.choices([*own, "", None], k=1 + host % 12)]
+    rows = [(number, f"http://{host}.example/", source) for number, (host, source) in enumerate(sources)]
+    table = with_clashes(small_table(spark, [*rows, *rows[:3], (None, None, "<p>x")], SCHEMA).repartition(4))
+    expected = extract_main_text(table).collect()
+    monkeypatch.setattr(pages, "MAX_TERMS", 10)
+    assert_same_rows(extract_main_text(table).collect(), expected)
+
+
 def test_a_page_that_an_older_wrapper_does_not_match_is_read_alone(spark):
     older = infer_wrappers(small_table(spark, [(1, "http://a.example/", "<p>old</p>")], SCHEMA))
     newer = small_table(spark, [(2, "http://a.example/", "<nav>no</nav><main>new</main>")], SCHEMA)
