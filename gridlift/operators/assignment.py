@@ -1,22 +1,34 @@
-"""Rearrange the occupants of a group's places, one each, so that a model's predictions add up to the most."""
+"""Rearrange the occupants of a group's places, one each, so that a model's predictions add up to the most.
+
+A tree model tells only so many kinds of occupants and of places apart. For a large group Spark counts these, one task
+works out how many of which kind go where, and Spark hands out the places by rank.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlift.functions.draws import lot
 from gridlift.models.design import Scorer
+from gridlift.models.leaves import LeafModel
 from gridlift.operators.explain import predict_variants
 from gridlift.operators.joins import lookup_join
+from gridlift.operators.ordering import number_rows
 from gridlift.operators.sizing import shuffle_partitions
+from gridlift.operators.transport import best_transport
+from gridlift.sources.storage import materialise
 
-# Places that are arranged together. Random blocks this large resemble their group so much that little gain is lost.
+# Places that one task arranges one by one. A larger group is arranged by kinds, with the same total worth.
 BLOCK_PLACES = 2048
+# A table of the kinds' worths is kept up to this many cells; of a larger one, each row is worked out when needed.
+TABLE_CELLS = 1 << 24
+
+_RUN = pa.schema(dict.fromkeys(("rank", "new_rank", "length"), pa.int64()))
 
 
 def best_assignment(worth: np.ndarray) -> np.ndarray:
@@ -44,12 +56,104 @@ def best_assignment(worth: np.ndarray) -> np.ndarray:
     return column_of
 
 
+def _staying_bonus(largest: float) -> float:
+    """Just enough worth to decide a tie for staying, in spite of rounding."""
+    return 1e-12 * (1 + largest)
+
+
+def _runs(taken: list[dict[int, int]], site_of: np.ndarray, first: list[int], counts: list[int]) -> Iterator[tuple]:
+    """The moves as runs of ranks. In each row those who stay come first, and the others free their places."""
+    freed, leaving = [[] for _ in taken], []
+    for row, site in enumerate(site_of):
+        staying = taken[site].get(row, 0)
+        yield first[row], first[row], staying
+        leaving.append(first[row] + staying)
+        freed[site].append((leaving[row], counts[row] - staying))
+    for site, arrivals in enumerate(taken):
+        for row, units in arrivals.items():
+            while units and site_of[row] != site:
+                rank, room = freed[site].pop()
+                length = min(units, room)
+                yield leaving[row], rank, length
+                leaving[row], units = leaving[row] + length, units - length
+                if length < room:
+                    freed[site].append((rank + length, room - length))
+
+
+def _plan_moves(values: np.ndarray, counted: pa.Table) -> pa.Table:
+    """A group's best moves, from the ``count`` and the ``first`` rank of each ``kind`` of occupant on each ``site``.
+
+    Kinds and sites are a bit per leaf, and a pair is worth the ``values`` of the leaves that both have.
+    """
+    counted = counted.sort_by("first")
+    kinds, sites = (
+        np.frombuffer(b"".join(counted[name].to_pylist()), np.uint8).reshape(len(counted), (len(values) + 7) // 8)
+        for name in ("kind", "site")
+    )
+    site_of = np.append(0, (sites[1:] != sites[:-1]).any(axis=1).cumsum())
+    starts, counts = np.unique(site_of, return_index=True)[1], counted["count"].to_numpy()
+    offers = (np.unpackbits(sites[starts], axis=1, count=len(values)) * values).T
+    bonus = _staying_bonus(np.abs(values).sum())
+
+    def worth(rows: np.ndarray) -> np.ndarray:
+        found = np.unpackbits(kinds[rows], axis=1, count=len(values)).astype(float) @ offers
+        found[np.arange(len(rows)), site_of[rows]] += bonus
+        return found
+
+    kept = len(kinds) * max(offers.shape) <= TABLE_CELLS
+    rows_of = partial(worth(np.arange(len(kinds))).take, axis=0) if kept else worth
+    taken = best_transport(rows_of, counts, np.add.reduceat(counts, starts))
+    pieces = (
+        (rank + at, new_rank + at, min(BLOCK_PLACES, length - at))
+        for rank, new_rank, length in _runs(taken, site_of, counted["first"].to_pylist(), counts.tolist())
+        for at in range(0, length, BLOCK_PLACES)
+    )
+    return pa.table(list(map(list, zip(*pieces))), schema=_RUN)
+
+
+def _rearrange_kinds(places: DataFrame, scorer: Scorer, group: str, key: str, of_place: list[int]) -> DataFrame:
+    """Arrange by the leaves that test both the occupant and the place; the others add the same to every arrangement."""
+    design, model = scorer.design, scorer.model
+    on_place = np.isin(model.feature, of_place)
+    sides = {"kind": np.append(~on_place, False), "site": np.append(on_place, False)}
+    joint = sides["kind"][model.paths].any(axis=1) & sides["site"][model.paths].any(axis=1)
+    names = [key, "prediction", f"new_{key}", "new_prediction"]
+
+    def passed(tests: np.ndarray, x: np.ndarray) -> pa.Array:
+        holds, reached = model.holds(x) | ~tests[:, None], np.ones((joint.sum(), len(x)), bool)
+        for step in model.paths[joint].T:
+            reached &= holds[step]
+        return pa.array([bits.tobytes() for bits in np.packbits(reached.T, axis=1)], pa.binary())
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = design.matrix(batch["inputs"])
+            before = model.predict(x)
+            x[:, of_place] = design.matrix(batch["new_inputs"])[:, of_place]
+            yield pa.record_batch([batch["place"], before, batch["new_place"], model.predict(x)], names)
+
+    signs = [design.apply(partial(passed, tests), "binary").alias(name) for name, tests in sides.items()]
+    named = F.col(group).alias("group"), F.col(key).alias("place"), design.inputs().alias("inputs")
+    signed = materialise(places.select(*named, *signs), "kinds")
+    ranked = number_rows(signed, ["group", "site", "kind", "place"], "rank")
+    counted = ranked.groupBy("group", "site", "kind").agg(F.count("*").alias("count"), F.min("rank").alias("first"))
+    tasks, schema = shuffle_partitions(places.sparkSession), "rank bigint, new_rank bigint, length bigint"
+    groups = counted.repartition(tasks, "group").groupBy("group")
+    # Both ends of every move must come from one and the same solution, also if a task is repeated.
+    runs = materialise(groups.applyInArrow(lambda own: _plan_moves(model.values[joint], own), schema), "moves")
+    steps = runs.repartition(tasks, "rank").withColumn("step", F.expr("explode(sequence(0, length - 1))"))
+    moves = steps.selectExpr("rank + step AS rank", "new_rank + step AS new_rank")
+    ends = ranked.select("rank", "place", "inputs")
+    paired = moves.join(ends, "rank").join(ends.toDF("new_rank", "new_place", "new_inputs"), "new_rank")
+    return paired.mapInArrow(score, "{} bigint, {} double, {} bigint, {} double".format(*names))
+
+
 def rearrange(places: DataFrame, scorer: Scorer, group: str, key: str, fixed: Sequence[str]) -> DataFrame:
     """For the occupant of each place (``key``): its ``prediction``, the place ``new_<key>`` and its worth there.
 
-    The features in ``fixed`` belong to the place, and all others move with the occupant. A group of up to
-    ``BLOCK_PLACES`` places gets its best arrangement, in which nobody moves for nothing; a larger one is dealt into
-    random blocks that each get theirs.
+    The features in ``fixed`` belong to the place, and all others move with the occupant. Every group, whatever its
+    size, gets its best arrangement, in which nobody moves for nothing. Under a model that isn't made of trees there
+    are no kinds, so a task holds the worth of each of a group's occupants in each of its places.
     """
     design, model = scorer.design, scorer.model
     of_place = [at for at, name in enumerate(design.names) if name in fixed]
@@ -58,14 +162,19 @@ def rearrange(places: DataFrame, scorer: Scorer, group: str, key: str, fixed: Se
         block = block.sort_by(key)
         x = design.matrix(block["inputs"].combine_chunks())
         worth = predict_variants(model, x, of_place, x[:, of_place])
-        moves = best_assignment(worth + 1e-12 * (1 + np.abs(worth).max()) * np.eye(len(x)))
+        moves = best_assignment(worth + _staying_bonus(np.abs(worth).max()) * np.eye(len(x)))
         figures = worth.diagonal().copy(), block[key].take(moves), worth[np.arange(len(x)), moves]
         return pa.table([block[key], *figures], [key, "prediction", f"new_{key}", "new_prediction"])
 
-    sizes = places.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_PLACES).alias("blocks"))
-    sized = lookup_join(places, sizes, group, "inner", spread_by=key)
-    block = F.pmod(lot(0, "block", key), "blocks")
-    dealt = sized.select(group, block.alias("block"), key, design.inputs().alias("inputs"))
-    schema = f"{key} bigint, prediction double, new_{key} bigint, new_prediction double"
-    tasks = shuffle_partitions(places.sparkSession)
-    return dealt.repartition(tasks, group, "block").groupBy(group, "block").applyInArrow(arrange, schema)
+    def one_by_one(own: DataFrame) -> DataFrame:
+        dealt = own.select(group, key, design.inputs().alias("inputs"))
+        schema = f"{key} bigint, prediction double, new_{key} bigint, new_prediction double"
+        tasks = shuffle_partitions(own.sparkSession)
+        return dealt.repartition(tasks, group).groupBy(group).applyInArrow(arrange, schema)
+
+    grouped = places.where(F.col(group).isNotNull())
+    large = materialise(grouped.groupBy(group).count().where(F.col("count") > BLOCK_PLACES).select(group), "groups")
+    if not isinstance(model, LeafModel) or large.isEmpty():
+        return one_by_one(grouped)
+    many, few = (lookup_join(grouped, large, group, how, spread_by=key) for how in ("left_semi", "left_anti"))
+    return one_by_one(few).union(_rearrange_kinds(many, scorer, group, key, of_place))

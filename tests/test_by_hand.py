@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridlift.operators import assignment
+from gridlift.operators.transport import best_transport
 from gridlift.plans import charts, explanation, linking, recommendation, wrangling
 from gridlift.sources.schemas import TABLES, schema_of
 from gridlift.sources.stages import Workspace
@@ -146,3 +147,50 @@ def test_an_assignment_is_the_best_of_all(size):
     for worth in np.random.default_rng(size).normal(0, 3, (200, size, size)).round():
         found = assignment.best_assignment(worth)
         assert sorted(found) == list(rows) and worth[rows, found].sum() == worth[rows, every].sum(axis=1).max()
+
+
+def test_a_transport_is_worth_as_much_as_the_best_assignment_of_its_units():
+    chance = np.random.default_rng(0)
+    for worth in chance.normal(0, 3, (200, 7, 5)).round():
+        rows, columns = chance.integers(7, size=30), chance.integers(5, size=30)
+        supply, demand = np.bincount(rows, minlength=7), np.bincount(columns, minlength=5)
+        taken, units = best_transport(worth.__getitem__, supply, demand), worth[rows][:, columns]
+        flows = np.array([[own.get(row, 0) for own in taken] for row in range(7)])
+        assert flows.min() >= 0 and (flows.sum(axis=1) == supply).all() and (flows.sum(axis=0) == demand).all()
+        assert (flows * worth).sum() == units[np.arange(30), assignment.best_assignment(units)].sum()
+
+
+@pytest.mark.parametrize("anywhere", [False, True])
+def test_on_a_large_page_every_game_that_gains_gets_a_prominent_tile(spark, tmp_path, anywhere):
+    prominent, branded = ("location_weighting", 0.5, None, False), ("branded_game", 1, None, False)
+    tiles, tests = range(5000), [branded] if anywhere else [prominent, branded]
+    folder = write_tables(
+        tmp_path,
+        model_leaves=["leaf_id tree_no leaf_value tests", (0, 0, 10, [prominent]), (1, 1, 100, tests)],
+        site_pages=["page_id weighting_page weighting_site", (1, 1, 1)],
+        location_grid=[
+            "location_id page_id grid_row grid_col weighting_tile", *((at, 1, at, 1, float(at < 20)) for at in tiles)
+        ],
+        games=["search_string_id game branded_game", (1, "Plain", 0), (2, "Star", 1)],
+        daily_tracking=[
+            "line_no location_id search_string_id track_date", *((at, at, 1 + (at >= 4980), "2/1/22") for at in tiles)
+        ],
+    )
+    found = recommendation.plan_page_layouts(spark, folder).collect()
+    assert sorted(row.location_id for row in found) == sorted(row.new_location_id for row in found) == list(tiles)
+    assert sum(row.new_prediction - row.prediction for row in found) == (0 if anywhere else 2000)
+    assert sum(row.new_location_id != row.location_id for row in found) == (0 if anywhere else 40)
+
+
+def test_pages_arranged_by_kinds_are_worth_as_much_as_tile_by_tile(spark, medium_dir, monkeypatch):
+    def figures():
+        layouts = recommendation.plan_page_layouts(spark, medium_dir).toPandas()
+        pages = layouts.assign(moved=layouts.location_id != layouts.new_location_id).groupby("page_id")
+        assert all(sorted(page.location_id) == sorted(page.new_location_id) for _, page in pages)
+        return pages[["prediction", "new_prediction", "moved"]].sum().to_numpy()
+
+    expected = figures()
+    monkeypatch.setattr(assignment, "BLOCK_PLACES", 3)
+    np.testing.assert_allclose(figures(), expected, rtol=1e-9)
+    monkeypatch.setattr(assignment, "TABLE_CELLS", 0)
+    np.testing.assert_allclose(figures(), expected, rtol=1e-9)
