@@ -168,8 +168,10 @@ def _spans(text: str, min_score: float) -> list[tuple[str, int, int, float]]:
 
 
 def _scan(texts: pa.Array, min_score: float) -> pa.Array:
-    suspects = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-    return pa.array([_spans(text, min_score) if text else [] for text in suspects.to_pylist()], SPANS)
+    # Arrow's ``if_else`` garbles a slice of a string array, so it can't be used to blank the texts without suspects.
+    suspects = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    spans = [_spans(text.as_py(), min_score) if suspect else [] for text, suspect in zip(texts, suspects)]
+    return pa.array(spans, SPANS)
 
 
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:

@@ -5,12 +5,13 @@ import re
 import time
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridlift.llm import jobs
-from gridlift.llm.personal_data import BASE_KINDS, _spans, find_personal_data, redact
+from gridlift.llm.personal_data import BASE_KINDS, _scan, _spans, find_personal_data, redact
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_passed_through, documents
 from tests.support import rows_of
 
@@ -73,6 +74,13 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - began < 10
 
 
+def test_texts_from_the_middle_of_a_batch_arrive_undamaged():
+    texts = ["中文" * 40, "ä 10.0.0.1 中", None, "no digits", "", "中文 a@example.org ü"]
+    for first in range(len(texts)):
+        found = _scan(pa.array(texts)[first:], 0.5).to_pylist()
+        assert [[tuple(span.values())[:3] for span in own] for own in found] == list(map(plain_spans, texts[first:]))
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [*ODD_ROWS, (1, f"😀 {LONG_TEXT} last@example.org"), (2, "é a@10.0.0.1.example or +1 555 010 0199.")]
     result = find_personal_data(documents(spark, rows))
