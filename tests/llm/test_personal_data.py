@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlift.llm import jobs
 from gridlift.llm.personal_data import BASE_KINDS, _scan, _spans, find_personal_data, redact
+from gridlift.llm.texts import SLICE_BYTES
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_passed_through, documents
 from tests.support import rows_of
 
@@ -81,6 +82,13 @@ def test_texts_from_the_middle_of_a_batch_arrive_undamaged():
         assert [[tuple(span.values())[:3] for span in own] for own in found] == list(map(plain_spans, texts[first:]))
 
 
+def test_every_slice_of_a_large_batch_gives_its_own_spans(spark):
+    filler = "word " * (SLICE_BYTES // 50)
+    rows = [(at, f"{filler[at:]} a@example.org, 10.0.0.{at}, 4111 1111 1111 1111, +1 555 010 0199") for at in range(25)]
+    found = find_personal_data(documents(spark, rows).coalesce(1)).select("doc_id", "spans").collect()
+    assert {at: [span[:3] for span in spans] for at, spans in found} == {at: plain_spans(text) for at, text in rows}
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [*ODD_ROWS, (1, f"😀 {LONG_TEXT} last@example.org"), (2, "é a@10.0.0.1.example or +1 555 010 0199.")]
     result = find_personal_data(documents(spark, rows))
