@@ -1,5 +1,6 @@
 """The learners on made rows with a known answer, and against direct solutions."""
 
+import weakref
 from dataclasses import replace
 from itertools import combinations
 from math import comb
@@ -135,6 +136,32 @@ def test_trees_are_the_same_from_one_eight_and_sixty_four_blocks(table, monkeypa
                 assert own.mae(0) == pytest.approx(expected.mae(0)) and own.trees[-1][0].shape[1] > 3
 
 
+def test_a_search_fetches_each_histogram_once_and_holds_few_trees(shards, monkeypatch):
+    fits = [Fit(TARGET, TreeSettings(1, 2, l1_penalty=penalty), keep_trees=False) for penalty in (0, 40, 80, 120)]
+    whole, fetched, add_packed = boost(shards, fits), [], sharding._add_packed
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", ROWS // 4)
+    monkeypatch.setattr(boosting, "PASS_CELLS", 7 * whole[0].splits.cells)
+    monkeypatch.setattr(boosting, "HELD_NODES", 16)
+    monkeypatch.setattr(sharding, "_add_packed", lambda sums: fetched.append(sums.nbytes) or add_packed(sums))
+    searched = boost(shards, fits)
+    _value_counts, *passes = fetched
+    assert max(passes) < 16 * boosting.PASS_CELLS
+    for own, expected in zip(searched, whole, strict=True):
+        assert own.mae(0) == pytest.approx(expected.mae(0)) and own.trees == [None, None]
+
+
+def test_a_waiting_fit_lets_go_of_its_last_histograms(runs):
+    asker = replace(runs["plain"], fit=Fit(Target("y", (1,)), TreeSettings()), trees=[]).questions()
+    histograms = np.zeros((2, 1, runs["plain"].splits.cells))
+    histograms[:, 0, :2] = [[0, 50], [10, 5]]
+    next(asker)
+    asker.send(histograms.copy())
+    assert len(asker.send(histograms).nodes) == 2
+    answer = weakref.ref(histograms)
+    del histograms
+    assert answer() is None
+
+
 def test_under_absolute_error_a_leaf_takes_the_median_of_all_its_rows(shards, made):
     (run,), x, y = boost(shards, [Fit(TARGET, TreeSettings(1, 2, 1.0, "absolute", l2_penalty=0))]), *made[:2]
     start, predictions = run.trees[0][1][0], run.model().predict(x[made[2]])
