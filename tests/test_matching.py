@@ -4,13 +4,13 @@ import os
 import random
 import re
 from fractions import Fraction
-from itertools import combinations, product
+from itertools import batched, combinations, product
 
 import pytest
 
 from gridlift.functions.similarity import with_score, with_similarity
 from gridlift.operators import joins, matching
-from gridlift.operators.candidates import meetings
+from gridlift.operators.candidates import Signer, meetings
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
 from gridlift.operators.matching import best_matches, contested_matches, repair_dictionary
@@ -169,6 +169,20 @@ def test_ten_times_the_names_meet_less_than_twenty_times_as_often(spark, monkeyp
     assert counts[0] < counts[1] < 20 * counts[0]
 
 
+def signed(spark, lefts, rights):
+    rows = [*product(lefts, [True]), *product(rights, [False])]
+    return Signer(87, max_edits=3).sign(small_table(spark, rows, "text string, is_left boolean").coalesce(1))
+
+
+def test_names_that_share_only_a_slogan_seldom_leave_the_join(spark):
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghilmnorstu", k=5)) for _ in range(600)]
+    names = [f"{a} {b} {c} jackpot edition" for a, b, c in batched(words, 3)]
+    both = signed(spark, names[:100], names[100:]).localCheckpoint()
+    assert meetings(both).distinct().count() < 100 * 100 / 10
+    assert both.count() < 250 * len(names)
+
+
 @pytest.mark.parametrize("edits, tile_rows", [(2, 3), (1, joins.TILE_ROWS)])
 def test_edit_distance_join_misses_no_pair(spark, monkeypatch, edits, tile_rows):
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
