@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlift.operators.sizing import shuffle_partitions, tasks_for
 from gridlift.sources.storage import checkpoint, materialise
 from gridlift.sources.tables import small_table
 
@@ -52,7 +53,9 @@ def tally(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def sort_tally(tallied: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store a tally in order of group and value, cut into numbered blocks."""
-    ordered = tallied.repartitionByRange(*keys, "value").sortWithinPartitions(*keys, "value")
+    tasks = tasks_for(tallied, TALLIED_BYTES)
+    ranges = [tasks] if tasks > shuffle_partitions(tallied.sparkSession) else []
+    ordered = tallied.repartitionByRange(*ranges, *keys, "value").sortWithinPartitions(*keys, "value")
     return materialise(ordered.selectExpr("*", f"monotonically_increasing_id() >> {BLOCK_BITS} AS block"), "tally")
 
 
