@@ -10,7 +10,7 @@ import pytest
 
 from gridlift.functions.similarity import with_score, with_similarity
 from gridlift.operators import joins, matching
-from gridlift.operators.candidates import Signer, meetings
+from gridlift.operators.candidates import _ALPHABET, MOST_EDITS, Signer, _allowed_edits, _struck_out, meetings
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
 from gridlift.operators.matching import best_matches, contested_matches, repair_dictionary
@@ -183,6 +183,28 @@ def test_names_that_share_only_a_slogan_seldom_leave_the_join(spark):
     assert both.count() < 250 * len(names)
 
 
+@pytest.mark.parametrize("edits", range(MOST_EDITS + 1))
+def test_any_edits_leave_a_projection_untouched(edits):
+    chance, struck = random.Random(edits), list(map(set, _struck_out(edits)))
+    for _ in range(2000):
+        touched = set(chance.sample(_ALPHABET, edits))
+        assert any(touched <= own for own in struck)
+
+
+@pytest.mark.parametrize("ratio", [0.865 - 1e-9, 0.915 - 1e-9])
+def test_both_texts_of_a_pair_sign_for_its_edits(ratio):
+    left, right = _allowed_edits(ratio, None)
+    for own, other in product(range(1, len(left)), range(1, len(right))):
+        for common in range(min(own, other) + 1):
+            if 2 * common >= ratio * (own + other):
+                assert max(set(left[own]) & set(right[other])) >= own + other - 2 * common
+
+
+def test_exact_matching_signs_a_candidate_a_few_hundred_times(spark):
+    texts = small_table(spark, [("copper comet of the north", False)], "text string, is_left boolean")
+    assert Signer(87).sign(texts.coalesce(1)).count() < 400
+
+
 @pytest.mark.parametrize("edits, tile_rows", [(2, 3), (1, joins.TILE_ROWS)])
 def test_edit_distance_join_misses_no_pair(spark, monkeypatch, edits, tile_rows):
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
