@@ -64,7 +64,7 @@ def refresh_name_matches(spark: SparkSession, data_dir: str, out_dir: str | None
     best = LogTable(workspace, "best_matches", schema, partial(keep_best, key="name"))
 
     def handle(metadata: DataFrame, batch: int) -> None:
-        best.append(batch, titles.best_matches(metadata.select("game_group_name")))
+        best.append(batch, titles.best_matches(metadata.select("game_group_name"), best.read(before=batch)))
 
     catch_up(workspace, read_stream(workspace, data_dir, "performance_metadata"), handle)
     return repair_dictionary(titles.spellings.join(best.read(), "name", "left"), "game")

@@ -13,7 +13,7 @@ from gridlift.operators import joins, matching
 from gridlift.operators.candidates import _ALPHABET, MOST_EDITS, Signer, _allowed_edits, _struck_out, meetings
 from gridlift.operators.components import clusters_by_shared_key
 from gridlift.operators.edit_distance import pairs_within
-from gridlift.operators.matching import best_matches, contested_matches, repair_dictionary
+from gridlift.operators.matching import NameIndex, best_matches, contested_matches, repair_dictionary
 from gridlift.plans.linking import match_game_names, match_search_names_approx
 from gridlift.sources.tables import read_table, small_table
 from tests.awkward import ODD_NAMES
@@ -205,6 +205,21 @@ def test_exact_matching_signs_a_candidate_a_few_hundred_times(spark):
     assert Signer(87).sign(texts.coalesce(1)).count() < 400
 
 
+def test_names_with_a_perfect_match_are_not_searched_for_again(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(matching, "meetings", lambda signed: searches.append(signed) or meetings(signed))
+    index = NameIndex.of(column(spark, "a", ["Gold Rush", "Copper Comet", "Lone Lanter", "Tin Tower", None]))
+    rows = [("Gold Rush", "gold rush", 100), ("Tin Tower", "Tin Tower", 100), ("Lone Lanter", "Lone Lanterns", 92)]
+    earlier = small_table(spark, rows, "name string, match_name string, score int")
+    offered = column(spark, "b", ["GOLD RUSH", "Copper Comet", "Copper Comet 2", "Lone Lantern", "Tin Towers", None])
+    assert rows_of(index.best_matches(offered, earlier)) == [
+        ("Copper Comet", "Copper Comet", 100),
+        ("Gold Rush", "GOLD RUSH", 100),
+        ("Lone Lanter", "Lone Lantern", 96),
+    ]
+    assert rows_of(searches[0].where("is_left").select("chars").distinct()) == [(len("Lone Lanter"),)]
+
+
 @pytest.mark.parametrize("edits, tile_rows", [(2, 3), (1, joins.TILE_ROWS)])
 def test_edit_distance_join_misses_no_pair(spark, monkeypatch, edits, tile_rows):
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
