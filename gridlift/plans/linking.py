@@ -156,13 +156,21 @@ def match_rate_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if(score < {PERFECT}, match_name, game) AS repaired",
         "if(is_candidate, game, coalesce(match_name, game)) AS widened",
     )
-    rules = ("exact", "repaired", "widened")
-    tiles = feeds.with_games(tables["daily_tracking"], games, "inner").groupBy("brand", "play_date", *rules).count()
-    attempts = tiles.unpivot(["brand", "play_date", "count"], list(rules), "rule", "game")
-    tried = lookup_join(attempts, feeds.named_days(takings_of(tables)), feeds.DAY_AND_GAME, spread_by="count")
+    rules, tracking = ("exact", "repaired", "widened"), tables["daily_tracking"]
+
+    def attempts(tiles: DataFrame) -> DataFrame:
+        """Per day and name, the tiles that each rule tries under it. Rules that agree on the name share a row."""
+        counted = tiles.groupBy("brand", "play_date", *rules).count()
+        named = counted.withColumn("game", F.explode(F.array_distinct(F.array(*rules))))
+        tries = (f"if({rule} <=> game, count, 0) AS {rule}" for rule in rules)
+        return named.selectExpr("brand", *feeds.DAY_AND_GAME, "xxhash64(brand, exact) AS title_id", *tries)
+
+    every, probe = attempts(feeds.with_games(tracking, games, "inner")), attempts(feeds.tile_probe(tracking, games))
+    days = feeds.named_days(takings_of(tables))
+    tried = lookup_join(every, days, feeds.DAY_AND_GAME, spread_by="title_id", probe=probe)
     totals = tried.groupBy("brand").agg(
-        F.expr("sum(count) FILTER (WHERE rule = 'exact') AS tracked_rows"),
-        *(F.expr(f"sum(count) FILTER (WHERE rule = '{rule}' AND has_turnover) AS {rule}_rows") for rule in rules),
+        F.sum("exact").alias("tracked_rows"),
+        *(F.expr(f"sum({rule}) FILTER (WHERE has_turnover) AS {rule}_rows") for rule in rules),
     )
     brands = tables["partner_brands"].join(totals, "brand", "left").fillna(0)
     return brands.selectExpr(
