@@ -7,8 +7,10 @@ scoring and explanations.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 
@@ -70,6 +72,14 @@ class LeafModel:
                 reached &= holds[tests]
             yield self.values[some], reached
 
+    def _alike(self, holds: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, list[int]]]:
+        """Each set of rows that is the one to reach some of the leaves, with those leaves."""
+        groups = defaultdict(list)
+        lines = (line for _, reached in self._reached(holds, leaves) for line in np.packbits(reached, axis=1))
+        for leaf, line in zip(leaves, lines):
+            groups[line.tobytes()].append(leaf)
+        return ((np.unpackbits(np.frombuffer(bits, np.uint8))[: holds.shape[1]], own) for bits, own in groups.items())
+
     def _sum(self, holds: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         total = np.zeros(holds.shape[1])
         subsets = np.arange(256)[:, None] >> np.arange(8) & 1
@@ -99,7 +109,8 @@ class LeafModel:
         """Each row's prediction under each line of ``settings`` for the given features: rows by settings.
 
         A leaf is reached if the row passes its other tests and the setting passes those on the features, so the
-        whole table is a matrix product and no changed copy of a row is ever made.
+        whole table is a matrix product and no changed copy of a row is ever made. Leaves that the same settings pass
+        are added up first, and share one line of that product.
         """
         varied = np.append(np.isin(self.feature, features), False)
         changed = np.zeros((len(settings), x.shape[1]))
@@ -107,7 +118,11 @@ class LeafModel:
         by_row, by_setting = self.holds(x) | varied[:, None], self.holds(changed) | ~varied[:, None]
         touched = varied[self.paths].any(axis=1)
         total = np.repeat(self._sum(by_row, np.flatnonzero(~touched))[:, None], len(settings), axis=1)
-        sides = (self._reached(holds, np.flatnonzero(touched)) for holds in (by_row, by_setting))
-        for (values, rows), (_, variants) in zip(*sides):
-            total += rows.astype(float).T @ (values[:, None] * variants)
+        for some in batched(self._alike(by_setting, np.flatnonzero(touched)), _LEAVES_PER_STEP):
+            variants, groups = zip(*some)
+            sums, owners = np.zeros((len(some), len(x))), iter(np.repeat(np.arange(len(some)), list(map(len, groups))))
+            for values, reached in self._reached(by_row, np.concatenate(groups)):
+                for value, rows, owner in zip(values, reached, owners):
+                    sums[owner, rows.nonzero()[0]] += value
+            total += sums.T @ np.array(variants, float)
         return total
