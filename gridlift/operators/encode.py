@@ -14,7 +14,7 @@ from gridlift.functions.grid import grid_zone
 from gridlift.functions.text import sql_text
 from gridlift.operators.distributions import BLOCK_COLUMNS
 from gridlift.operators.feeds import DAY_AND_GAME
-from gridlift.operators.joins import lookup_join
+from gridlift.operators.joins import lookup_join, measured_for
 from gridlift.operators.ordering import number_rows
 from gridlift.operators.relational import count_values, keep_first, summarise_columns
 from gridlift.operators.sizing import collect_if_small, value_pages
@@ -104,7 +104,8 @@ class FeatureEncoder:
             f"{name}_z": (F.col(name) - mean) / deviation if deviation else F.when(F.col(name).isNotNull(), 0.0)
             for name, mean, deviation in self.scales
         }
-        counted = lookup_join(df, self.occurrences, "game", spread_by=spread_by).fillna({"occurrences": 0})
+        occurrences = measured_for(df, self.occurrences)
+        counted = lookup_join(df, occurrences, "game", spread_by=spread_by).fillna({"occurrences": 0})
         return with_rtp(counted).withColumns({**scores, "flags": indicator_flags(legacy_weekday)}).drop("rtp")
 
 
