@@ -16,6 +16,7 @@ from gridlift.operators.joins import audit_join, lookup_join
 from gridlift.operators.matching import PERFECT, best_matches, contested_matches, repair_dictionary
 from gridlift.operators.relational import distinct_values, union_all
 from gridlift.operators.sizing import spread
+from gridlift.parallel import run_together
 from gridlift.sources.schemas import CELL, FEEDS, OPERATOR_FEEDS
 from gridlift.sources.stages import Workspace
 from gridlift.sources.storage import materialise
@@ -139,9 +140,14 @@ def _repaired_games(tables: Tables) -> DataFrame:
 def unmatched_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the partner tiles that find no takings even after name repair, and say what is at fault."""
     tables = read_tables(spark, data_dir, *LINK_TABLES)
-    known = distinct_values(_reported(tables), "game_group_name").selectExpr("game_group_name game", "true is_known")
-    games = lookup_join(_repaired_games(tables), known, "game", spread_by="search_string_id")
-    unlinked = feeds.unlinked_tiles(tables["daily_tracking"], games, takings_of(tables))
+    repaired, takings = run_together(
+        spark,
+        lambda: _repaired_games(tables),
+        lambda: materialise(takings_of(tables).select("play_date", "game_group_name", "turnover"), "takings"),
+    )
+    known = distinct_values(takings, "game_group_name").selectExpr("game_group_name game", "true is_known")
+    games = materialise(lookup_join(repaired, known, "game", spread_by="search_string_id"), "games")
+    unlinked = feeds.unlinked_tiles(tables["daily_tracking"], games, takings)
     return unlinked.select("line_no", "play_date", "brand", "game", "reason")
 
 
