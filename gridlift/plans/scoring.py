@@ -81,7 +81,9 @@ def _report_fitted_errors(workspace: Workspace, scored: DataFrame) -> None:
 
 def _explain_extremes(workspace: Workspace, scored: DataFrame, scorer: Scorer) -> None:
     explainer = explain.Explainer.against(scorer, draw_sample(scored, "row_id", BACKGROUND_ROWS, BACKGROUND_SEED))
-    extremes = evaluate.worst_rows(scored, {name: ERROR_SIZES[name] for name in ("under", "over")}, "row_id", 1)
+    worst = evaluate.worst_rows(scored, {name: ERROR_SIZES[name] for name in ("under", "over")}, "row_id", 1)
+    # Only keys and errors are sorted; the features are fetched for the two rows that come first.
+    extremes = scored.join(F.broadcast(worst.select("list_name", "row_id")), "row_id")
     steps = explain.waterfall(explainer.exact(extremes), explainer.features, WATERFALL_STEPS)
     shown = ("list_name", "row_id", "step_no", "split", "turnover", "prediction", "base_value", "feature", "phi")
     workspace.write("extreme_waterfalls", steps.select(*shown))
