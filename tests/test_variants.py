@@ -16,3 +16,15 @@ def test_leaves_that_the_same_settings_reach_are_added_up_first(monkeypatch):
     np.testing.assert_allclose(model.predict_variants(x, [0], settings).T, expected, atol=1e-12)
     groups = [own for _, own in model._alike(model.holds(np.hstack([settings, np.full((5, 2), 9)])), np.arange(200))]
     assert len(groups) == 5 and sorted(np.concatenate(groups)) == list(range(200))
+
+
+def test_large_trees_are_scored_without_trying_every_leaf_on_every_row(monkeypatch):
+    monkeypatch.setattr(LeafModel, "_reached", lambda self, holds, leaves: iter(()))
+    chance, low = np.random.default_rng(0), np.r_[0:300.0, 0:40.0]
+    # The first tree has a leaf for each whole number, and the leaves of the second overlap.
+    trees = np.repeat([1, 2], [300, 40])
+    tests = np.zeros(340, int), low, low + trees**3, np.zeros(340, bool)
+    model = LeafModel(*tests, np.arange(340)[:, None], chance.normal(size=340), trees)
+    x = np.r_[-3:304.0, np.nan][:, None]
+    np.testing.assert_allclose(model.predict(x), ((x >= model.low) & (x < model.high)) @ model.values, atol=1e-12)
+    assert np.array_equal(model.predict(x), np.concatenate([model.predict(row[None]) for row in x]))
