@@ -40,15 +40,17 @@ def store_scoring_state(workspace: Workspace, history: DataFrame) -> None:
     report_errors(workspace, training.rows.withColumn("prediction", scorer.prediction()), ["prediction"])
 
 
-def score_from_stored(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Score the tracked partner tiles by the state stored in ``out_dir``, and write the stage ``scored_tiles``."""
-    workspace = Workspace(spark, out_dir)
-    tiles = new_tiles(read_tables(spark, data_dir, *TRACKER_FEEDS, "partner_brands"))
+def _predicted_tiles(workspace: Workspace, data_dir: str) -> DataFrame:
+    tiles = new_tiles(read_tables(workspace.spark, data_dir, *TRACKER_FEEDS, "partner_brands"))
     encoded = FeatureEncoder.load(workspace).transform(tiles, "line_no")
     prediction = load_model(workspace, "model").prediction().alias("prediction")
-    pairs = link_feeds(spark, data_dir, workspace.folder).select("line_no", "performance_line_no", "turnover")
+    return encoded.select("line_no", *DAY_AND_GAME, "brand", *CELL, prediction)
+
+
+def _write_scored(workspace: Workspace, predicted: DataFrame, linked_rows: DataFrame) -> DataFrame:
+    pairs = linked_rows.select("line_no", "performance_line_no", "turnover")
     takings = keep_first(pairs, ["line_no"], "performance_line_no").drop("performance_line_no")
-    scored = encoded.select("line_no", *DAY_AND_GAME, "brand", *CELL, prediction).join(takings, "line_no", "left")
+    scored = predicted.join(takings, "line_no", "left")
     stage = workspace.write("scored_tiles", scored.withColumn("residual", F.expr("turnover - prediction")))
     (linked,) = stage.agg(F.avg(F.abs("residual"))).first()
     archive = workspace.read_report("mae")["prediction"].get("test")
@@ -57,15 +59,26 @@ def score_from_stored(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     return stage
 
 
+def score_from_stored(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Score the tracked partner tiles by the state stored in ``out_dir``, and write the stage ``scored_tiles``."""
+    workspace = Workspace(spark, out_dir)
+    return _write_scored(workspace, _predicted_tiles(workspace, data_dir), link_feeds(spark, data_dir, out_dir))
+
+
 def score_new_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None, refit: bool = True) -> DataFrame:
     """Predict every newly tracked partner tile by a model of the archive, beside its takings where they are known.
 
     The model, its encoding and its fill values are stored and read back; without ``refit``, an earlier run's are used.
     """
     workspace = Workspace(spark, out_dir)
-    if refit:
-        store_scoring_state(workspace, read_table(spark, data_dir, "position_history"))
-    return score_from_stored(spark, data_dir, workspace.folder)
+    if not refit:
+        return score_from_stored(spark, data_dir, workspace.folder)
+    _, linked = run_together(
+        spark,
+        lambda: store_scoring_state(workspace, read_table(spark, data_dir, "position_history")),
+        lambda: link_feeds(spark, data_dir, workspace.folder),
+    )
+    return _write_scored(workspace, _predicted_tiles(workspace, data_dir), linked)
 
 
 def _report_fitted_errors(workspace: Workspace, scored: DataFrame) -> None:
