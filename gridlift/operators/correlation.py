@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlift.functions.stats import varies
 from gridlift.functions.text import quoted, text_array
 from gridlift.operators.ordering import sort_tally, values_at
 from gridlift.operators.profile import tally_numbers
@@ -17,6 +19,8 @@ from gridlift.sources.tables import small_table
 
 # A spread this small beside the signal's own size is what rounding leaves of a constant.
 _CONSTANT_BELOW = 1e-24
+# What a task knows of two columns, over the rows that have both. Squares and products are taken around the means.
+_MOMENTS = ("rows", "mean_a", "mean_b", "low_a", "low_b", "high_a", "high_b", "aa", "bb", "ab")
 
 
 def column_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], kind: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,13 +42,60 @@ def _name_pairs(figures: DataFrame, pairs: Sequence[tuple[str, str]], noun: str)
     return names.join(figures, "pair_no", "left").drop("pair_no")
 
 
+def _batch_moments(pairs: Sequence[tuple[int, int]], batch: pa.RecordBatch) -> np.ndarray:
+    """A line for each of the ``_MOMENTS``, with a column per pair."""
+    values = [column.fill_null(0).to_numpy() for column in batch.columns]
+    filled = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]
+
+    def moments(first: int, second: int) -> tuple:
+        both = np.flatnonzero(filled[first] & filled[second])
+        if not len(both):
+            return 0, 0, 0, np.nan, np.nan, -np.inf, -np.inf, 0, 0, 0
+        a, b = values[first].take(both), values[second].take(both)
+        # As in Spark, NaN is the highest value.
+        figures = len(both), a.mean(), b.mean(), np.fmin.reduce(a), np.fmin.reduce(b), a.max(), b.max()
+        a, b = a - figures[1], b - figures[2]
+        return *figures, a @ a, b @ b, a @ b
+
+    return np.array([moments(*pair) for pair in pairs], float).reshape(len(pairs), len(_MOMENTS)).T
+
+
+def _pooled(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan et al. 1983)."""
+    rows, gaps = one[0] + other[0], other[1:3] - one[1:3]
+    share = other[0] / np.maximum(1, rows)
+    products = one[7:] + other[7:] + one[0] * share * gaps[[0, 1, 0]] * gaps[[0, 1, 1]]
+    extremes = np.fmin(one[3:5], other[3:5]), np.maximum(one[5:7], other[5:7])
+    return np.vstack([rows, one[1:3] + share * gaps, *extremes, products])
+
+
+def _task_moments(pairs: Sequence[tuple[int, int]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with np.errstate(all="ignore"):
+        parts = (_batch_moments(pairs, batch) for batch in batches)
+        moments = reduce(_pooled, parts, next(parts, None))
+    if moments is not None:
+        (seen,) = moments[0].nonzero()
+        yield pa.record_batch([seen.astype(np.int32), *moments.take(seen, axis=1)], ["pair_no", *_MOMENTS])
+
+
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's coefficient per pair, over the rows that have both values; null if either side is constant there."""
-    coefficient = F.expr("greatest(-1D, least(1D, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))))")
+    """Pearson's coefficient per pair, over the rows that have both values; null if either side is constant there.
+
+    Each task sums up its own rows column by column, and Spark pools the tasks' moments. No row is repeated per pair.
+    """
+    names = sorted({name for pair in pairs for name in pair})
+    numbers = df.selectExpr(*(f"double({quoted(name)}) AS value_{at}" for at, name in enumerate(names)))
+    measure = partial(_task_moments, [(names.index(a), names.index(b)) for a, b in pairs])
+    moments = numbers.mapInArrow(measure, ", ".join(["pair_no int", *(f"{name} double" for name in _MOMENTS)]))
+    over = "OVER (PARTITION BY pair_no)"
+    gaps = (f"mean_{end} - sum(rows * mean_{end}) {over} / sum(rows) {over} AS gap_{end}" for end in "ab")
+    aa, bb, ab = (f"sum({one}{other} + rows * gap_{one} * gap_{other})" for one, other in ("aa", "bb", "ab"))
+    varying = F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b)")
+    coefficient = F.expr(f"greatest(-1D, least(1D, try_divide({ab}, sqrt({aa}) * sqrt({bb}))))")
     figures = (
-        column_pairs(spread(df), pairs, "double")
+        moments.selectExpr("*", *gaps)
         .groupBy("pair_no")
-        .agg(F.count("*").alias("pair_count"), F.when(varies("a") & varies("b"), coefficient).alias("correlation"))
+        .agg(F.expr("bigint(sum(rows)) AS pair_count"), F.when(varying, coefficient).alias("correlation"))
     )
     return _name_pairs(figures, pairs, "column").fillna({"pair_count": 0})
 
