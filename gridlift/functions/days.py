@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -23,6 +23,14 @@ def parse_day(text: Column | str) -> Column:
     return F.when(~trimmed.contains("0000"), iso).try_cast("date")
 
 
+def with_day(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the day that a text names, reading each row's text only once.
+
+    A filter or an inner join on a plain ``parse_day`` column repeats all the parsing at the scan, for every row there.
+    """
+    return df.withColumn(name, F.explode(F.array(parse_day(text))))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a day."""
     return F.trunc(day, "week")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlift.functions.days import parse_day
+from gridlift.functions.days import parse_day, with_day
 from gridlift.operators.joins import lookup_join, measured_for, probe_of, thinned_for
 from gridlift.operators.relational import distinct_values, group_concat, keep_first, prefix_clashes, replace_values
 from gridlift.operators.sizing import will_be_broadcast
@@ -18,7 +18,7 @@ DESCRIPTION = ("game_group_name", "game_provider_name", "provider_party")
 
 def dated_takings(daily: DataFrame) -> DataFrame:
     """The operator's daily rows that name both a day (``play_date``) and a game group."""
-    dated = daily.select("line_no", parse_day("begin_time").alias("play_date"), "game_group_id", *MEASURES)
+    dated = with_day(daily, "begin_time", "play_date").select("line_no", *DAY_AND_GROUP, *MEASURES)
     return dated.dropna(subset=DAY_AND_GROUP)
 
 
@@ -71,7 +71,9 @@ def with_games(tracking: DataFrame, games: DataFrame, how: str = "left") -> Data
     tiles = prefix_clashes(tracking, games, "search_string_id", "tracked_")
     games = measured_for(tiles, games)
     if how == "inner":
-        tiles = thinned_for(tiles, games, "search_string_id")
+        thinned = thinned_for(tiles, games, "search_string_id")
+        joined = lookup_join(thinned, games, "search_string_id", how, spread_by="line_no")
+        return with_day(joined, "track_date", "play_date")
     joined = lookup_join(tiles, games, "search_string_id", how, spread_by="line_no")
     return joined.withColumn("play_date", parse_day("track_date"))
 

@@ -21,6 +21,8 @@ HOT_KEY_SIGHTINGS = 100
 TILE_ROWS = 2048
 # Of the rows that fill a tile, so many are counted where crowds are only estimated.
 _SIGHTINGS_PER_TILE = 32
+# Words of 64 bits in which keys that are too many to broadcast are marked by their hashes.
+SIEVE_WORDS = 1 << 18
 
 
 def probe_of(facts: DataFrame) -> DataFrame:
@@ -52,14 +54,29 @@ def measured_for(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     return lookup if _needs_no_care(facts, lookup) else materialise(lookup, "lookup")
 
 
+def _sieved(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Every row that has one of the keys, and of the others only those whose hash marks the same bit as a key's."""
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = materialise(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "sieve")
+    return facts.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def thinned_for(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Spare an inner join the shuffle of rows that find nothing, if the lookup's keys alone can be broadcast."""
+    """Spare an inner join the shuffle of rows that find nothing.
+
+    All of them are dropped if the lookup's keys alone can be broadcast, and otherwise most, by a bitmap of fixed size.
+    """
     keys = lookup.select(key)
-    if _needs_no_care(facts, lookup) or not will_be_broadcast(keys):
+    if _needs_no_care(facts, lookup):
         return facts
-    # A column's estimate is a share of the table's stored size, which is far too low for keys that don't compress.
-    keys = materialise(keys, "keys")
-    return facts.join(keys, key, "left_semi") if will_be_broadcast(keys) else facts
+    if will_be_broadcast(keys):
+        # A column's estimate is a share of the table's stored size, which is far too low for keys that don't compress.
+        keys = materialise(keys, "keys")
+    if will_be_broadcast(keys):
+        return facts.join(keys, key, "left_semi")
+    return _sieved(facts, keys, key) if keys.schema[key].dataType == facts.schema[key].dataType else facts
 
 
 def lookup_join(

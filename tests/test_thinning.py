@@ -1,7 +1,8 @@
-"""Inner joins whose lookup is too large to broadcast, while its keys are not."""
+"""Inner joins whose lookup is too large to broadcast, and the work that their rows are spared."""
 
-from gridlift.operators import joins
+from gridlift.operators import feeds, joins
 from gridlift.sources.tables import small_table
+from tests.support import plan_of
 
 
 def test_only_rows_that_find_nothing_are_dropped_before_the_shuffle(spark, monkeypatch):
@@ -11,3 +12,23 @@ def test_only_rows_that_find_nothing_are_dropped_before_the_shuffle(spark, monke
     thinned = joins.thinned_for(facts, lookup, "key")
     assert sorted(row.line_no for row in thinned.collect()) == [0, 1, 3]
     assert sorted(thinned.join(lookup, "key").collect()) == sorted(facts.join(lookup, "key").collect())
+
+
+def test_keys_that_are_too_many_to_broadcast_still_thin_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "will_be_broadcast", lambda df: False)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 32, raising=False)
+    facts = spark.range(6000).selectExpr("id AS line_no", "nullif(id % 3000 - 1500, 0) AS key")
+    lookup = spark.range(600).selectExpr("nullif(id % 300 * 10 - 1500, 0) AS key", "id AS name")
+    thinned = joins.thinned_for(facts, lookup, "key")
+    assert 598 <= thinned.count() < 2000
+    assert sorted(thinned.join(lookup, "key").collect()) == sorted(facts.join(lookup, "key").collect())
+
+
+def test_a_link_reads_each_day_once_and_only_for_the_given_games(spark, capsys):
+    tracking = spark.range(1, 9).selectExpr("id line_no", "id % 2 search_string_id", "id || '/1/22' track_date")
+    games = small_table(spark, [(1, "Gems")], "search_string_id bigint, game string")
+    days = "date_add(DATE '2022-01-01', int(id)) AS play_date"
+    linked = feeds.link_tracking(tracking, games, spark.range(4).selectExpr("id AS line_no", days, "'Gems' AS game"))
+    assert sum("RLIKE" in line for line in plan_of(linked, capsys).splitlines()) == 1
+    assert sorted(linked.select("line_no", "performance_line_no").collect()) == [(1, 0), (3, 2)]
